@@ -1,14 +1,11 @@
 """The command line: ``python -m riskloom JOB DATA_DIR [--out-dir DIR] ...``."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Sequence
 
-from riskloom import plans, streaming
-from riskloom.jobs import JOBS
+from riskloom.jobs import all_jobs
 from riskloom.profiles import Profile, load_profile
 from riskloom.session import build_session
 from riskloom.sources.storage import output_folder
@@ -20,12 +17,9 @@ log = logging.getLogger("riskloom")
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, with one option per keyword argument of its function."""
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            importlib.import_module(module.name)
     parser = argparse.ArgumentParser(prog="riskloom", description="Binary risk scoring jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job.run)
         command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
         command.add_argument("data_dir", help="the folder with the input tables")
@@ -61,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    job = JOBS[options.pop("job")]
+    job = all_jobs()[options.pop("job")]
     parameters = inspect.signature(job.run).parameters
     if "profile" in options:
         try:

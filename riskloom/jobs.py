@@ -1,10 +1,14 @@
 """The catalogue of jobs that the command line offers."""
 
+import importlib
+import pkgutil
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from riskloom import plans, streaming
+
 JobFunction = Callable[..., DataFrame]
 
 
@@ -16,14 +20,22 @@ class Job:
     fails_when: str | None
 
 
-JOBS: dict[str, Job] = {}
+_JOBS: dict[str, Job] = {}
 
 
 def job(fails_when: str | None = None) -> Callable[[JobFunction], JobFunction]:
     """Offer a function on the command line. Called from Python, it reports a failed gate only in its result."""
 
     def register(function: JobFunction) -> JobFunction:
-        JOBS[function.__name__] = Job(function, fails_when)
+        _JOBS[function.__name__] = Job(function, fails_when)
         return function
 
     return register
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every batch and streaming job by name."""
+    for package in (plans, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
+    return dict(_JOBS)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskloom.functions.distributions import chi_square_tail, kolmogorov_tail
 from riskloom.functions.frames import extend, summarise
@@ -149,7 +150,7 @@ def drift_by_period(reference: DataFrame, current: DataFrame, features: Sequence
     periods = [row[0] for row in current.select(period).distinct().collect()]
     keys = [period, "feature_no", "value"]
     baseline = summarise(feature_values(reference, features), keys[1:], r="count(*)", c="0L")
-    per_period = baseline.withColumn(period, F.explode(F.lit(periods).cast("array<date>")))
+    per_period = baseline.withColumn(period, F.explode(F.lit(periods).cast(ArrayType(current.schema[period].dataType))))
     both = per_period.unionByName(feature_values(current, features, period, "0L AS r", "1L AS c"))
     statistics = _statistics(summarise(both, keys, r="sum(r)", c="sum(c)"), keys[:2])
     named = extend(statistics, normalized_distance=_NORMALIZED_DISTANCE).withColumn(

@@ -12,6 +12,11 @@ MAX_BROADCAST_ROWS = 200_000
 SALTS = 1024
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether a narrow table of that many rows may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def join_keeping_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null keys match each other, as they do in a ``groupBy``."""
     renamed = {key: f"_right_{key}" for key in on}
@@ -26,7 +31,7 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str
     ``spread_by``, and a table row is copied only for the salts that occur with its key.
     """
     table, n_rows = pin_and_count(table)
-    if n_rows <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(n_rows):
         return join_keeping_nulls(rows, F.broadcast(table), on, how)
     salted = extend(rows, _salt=f"pmod(xxhash64({spread_by}), {SALTS})")
     copies = join_keeping_nulls(salted.select(*on, "_salt").distinct(), table, on)

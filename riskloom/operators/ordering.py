@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from riskloom.functions.frames import extend, summarise
-from riskloom.operators.joins import MAX_BROADCAST_ROWS, join_keeping_nulls
+from riskloom.operators.joins import fits_broadcast, join_keeping_nulls
 from riskloom.sources.storage import JSON_OPTIONS, pin_and_count
 
 RANGE = "_range"
@@ -145,7 +145,7 @@ def at_ranks(ranged: DataFrame, by: Sequence[str], order: Sequence[str], ranks:
             _ranks="collect_list(struct(slot, _rank))",
         )
     )
-    if n_wanted <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(n_wanted):
         wanted = F.broadcast(wanted)
         ranged = join_keeping_nulls(ranged, wanted.select(*keys), keys)
     distinct = summarise(ranged, [*keys, *order], _ties="count(*)")

@@ -56,6 +56,8 @@ class BoostingSettings:
             raise ValueError("max_depth must be within 1 to 8 and n_bins within 2 to 255")
         if min(self.n_trees, self.trees_per_pass) < 1 or self.l2_penalty <= 0:
             raise ValueError("n_trees, trees_per_pass and l2_penalty must be positive")
+        if isinstance(self.positive_weight, str):
+            _require_one_of("a positive_weight that is no number", self.positive_weight, "auto")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.frames import extend, summarise
 from riskloom.operators.joins import look_up
@@ -11,8 +12,6 @@ from riskloom.sources.storage import Location, pin
 
 LINES_PER_PART = 1_000_000
 
-_PART = f"line_no div {LINES_PER_PART}"
-
 
 def read_export(spark: SparkSession, path: str, profile: Profile) -> DataFrame:
     """Files with exactly the profile's source columns, as text for ``typed_rows``. Another header is an error."""
@@ -52,10 +51,10 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def stream_paths(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The ``path`` of each file that arrives in a folder, at most ``files_per_batch`` at a time."""
+    """The ``path`` of each arriving file, escaped so that no reader takes it for a pattern; a bounded number at a time."""
     reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
     files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
-    return files.select("path")
+    return files.select(F.regexp_replace("path", r"[\[\]{}*?\\]", r"\\$0").alias("path"))
 
 
 def write_cells(cells: DataFrame, names: Sequence[str], folder: Location) -> None:
@@ -63,19 +62,23 @@ def write_cells(cells: DataFrame, names: Sequence[str], folder: Location) -> Non
 
     Files go to ``file_name=<name>/part=<number>``. A long one has several parts, which are written in parallel.
     """
-    in_order = _in_parts(extend(cells.select("file_name", "line_no", "cells"), part=_PART))
+    in_order = _in_parts(_with_part(cells.select("file_name", "line_no", "cells")))
     columns = (f"cells[{i}] AS `{name}`" for i, name in enumerate(names))
     folder.write_csv(in_order.selectExpr("file_name", "part", *columns), ["file_name", "part"])
 
 
 def append_lines(lines: DataFrame, folder: Location) -> None:
     """Add files to a folder of ``write_cells``, line by line as they are. Every part starts with the header."""
-    parted = extend(lines, part=_PART)
+    parted = _with_part(lines)
     parts = parted.select("file_name", "part").distinct()
     headers = parts.join(lines.where("line_no = 1"), "file_name", "left").fillna(1, ["line_no"])
     text = _in_parts(parted.where("line_no != 1").unionByName(headers)).select("file_name", "part", "line")
     text.write.mode("append").partitionBy("file_name", "part").text(folder.path)
 
 
+def _with_part(lines: DataFrame) -> DataFrame:
+    return extend(lines, part=f"line_no div {LINES_PER_PART}")
+
+
 def _in_parts(lines: DataFrame) -> DataFrame:
     return lines.repartition("file_name", "part").sortWithinPartitions("file_name", "part", "line_no")

@@ -40,6 +40,13 @@ def add_file(folder: Path, name: str, part: pa.Table) -> None:
     pq.write_table(part, table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
+def forget_last_commit(out: Path) -> None:
+    """Leave a stream's checkpoint as if the job had crashed after storing its last batch, which forces a replay."""
+    for commit in sorted(out.glob("*checkpoint/commits/[0-9]*"))[-1:]:
+        commit.unlink()
+        commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
+
+
 def duckdb_rows(sql: str, folder: Path | str) -> Rows:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
