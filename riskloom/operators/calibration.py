@@ -83,7 +83,7 @@ def calibrate(scored: DataFrame, levels: DataFrame, by: Sequence[str] = ()) -> D
     placed = extend(scored, _cell=log_odds_cell("score", CELLS_PER_LOG_ODDS))
     rise = "(piece.next_value - piece.value) * (greatest(score - piece.high, 0D) / (piece.stop - piece.high))"
     value = f"if(score >= piece.start AND score < piece.stop, least(piece.value + {rise}, piece.next_value), NULL)"
-    found = look_up(placed, cells, [*by, "_cell"], spread_by="score", how="left")
+    found = look_up(placed, cells, [*by, "_cell"], spread_by=", ".join(scored.columns), how="left")
     return extend(found, calibrated=f"array_max(transform(_pieces, piece -> {value}))").drop("_cell", "_pieces")
 
 

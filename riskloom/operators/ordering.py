@@ -10,7 +10,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from riskloom.functions.frames import extend, summarise
 from riskloom.operators.joins import fits_broadcast, join_keeping_nulls
@@ -29,6 +29,11 @@ def range_count(spark: SparkSession, n_rows: int) -> int:
     return max(MIN_RANGES, min(n_rows // MIN_ROWS_PER_RANGE, RANGES_PER_TASK * tasks))
 
 
+def array_literal(json_text: str, element_type: DataType) -> Column:
+    """A constant array of any type, sent in one call rather than one per element."""
+    return F.from_json(F.lit(json_text), ArrayType(element_type), JSON_OPTIONS)
+
+
 def count_edges(frame: DataFrame, name: str, edges: Column, max_edges: int, test: str) -> DataFrame:
     """Add how many of the sorted ``edges`` pass ``test``, such as ``"<= amount"``.
 
@@ -53,7 +58,7 @@ def with_ranges(frame: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame
         sample, [], cuts=f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {SAMPLES_PER_RANGE} = 0)"
     )
     text, n_cuts = cuts.select(F.to_json("cuts", JSON_OPTIONS), F.size("cuts")).first()
-    edges = F.from_json(F.lit(text), ArrayType(keyed.schema["_key"].dataType), JSON_OPTIONS)
+    edges = array_literal(text, keyed.schema["_key"].dataType)
     return count_edges(keyed, RANGE, edges, max(n_cuts, 1), "<= _key").drop("_key")
 
 

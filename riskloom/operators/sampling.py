@@ -9,12 +9,16 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.frames import extend, summarise
 from riskloom.functions.hashing import shuffle_key
 from riskloom.operators.joins import look_up
-from riskloom.operators.ordering import RANGE, at_ranks, range_count, with_ranges
-from riskloom.sources.storage import pin
+from riskloom.operators.ordering import RANGE, array_literal, at_ranks, range_count, with_ranges
+from riskloom.sources.storage import JSON_OPTIONS
+
+# Up to this many cuts become constants in the plan; more are joined to the rows.
+MAX_INLINED_STARTS = 16
 
 
 def exact_share(share: float) -> Fraction:
@@ -41,15 +45,21 @@ def deal_in_order(rows: DataFrame, order: Sequence[str], ends: str, name: str) -
 def _deal(
     rows: DataFrame, ranged: DataFrame, by: Sequence[str], order: Sequence[str], ends: str, name: str
 ) -> DataFrame:
-    key = f"struct({', '.join(order)})"
+    """Number each row by how many parts of its group, after the first, start at or before it."""
+    group, key = f"struct({', '.join(['0 AS _whole', *by])})", f"struct({', '.join(order)})"
     firsts = at_ranks(ranged, by, order, f"transform({ends}, last -> last + 1)")
-    starts = summarise(firsts, by, _starts=f"collect_list({key})")
-    if by:
-        rows = look_up(rows, starts, by, spread_by=key, how="left")
+    starts = firsts.selectExpr(f"struct({group} AS of_group, {key} AS key) AS start")
+    few = [row[0] for row in starts.select(F.to_json("start", JSON_OPTIONS)).take(MAX_INLINED_STARTS + 1)]
+    if len(few) <= MAX_INLINED_STARTS:
+        rows = rows.withColumn("_starts", array_literal(f"[{','.join(few)}]", starts.schema["start"].dataType))
+        passed = " + ".join(
+            ["0", *(f"int(_starts[{i}].of_group = {group} AND _starts[{i}].key <= {key})" for i in range(len(few)))]
+        )
     else:
-        rows = rows.withColumn("_starts", pin(starts).scalar())
-    passed = f"coalesce(array_size(filter(_starts, start -> start <= {key})), 0)"
-    return extend(rows, **{name: passed}).drop("_starts")
+        per_group = summarise(extend(starts, _group="start.of_group"), ["_group"], _starts="collect_list(start)")
+        rows = look_up(extend(rows, _group=group), per_group, ["_group"], spread_by=key, how="left")
+        passed = f"coalesce(array_size(filter(_starts, start -> start.key <= {key})), 0)"
+    return extend(rows, **{name: passed}).drop("_starts", "_group")
 
 
 def mark_sample(rows: DataFrame, by: Sequence[str], id_column: str, share: float, seed: int) -> DataFrame:

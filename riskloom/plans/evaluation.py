@@ -7,10 +7,10 @@ from riskloom.jobs import job
 from riskloom.operators import curves, gates, metrics
 from riskloom.operators.splitting import temporal_split
 from riskloom.plans.preprocessing import clean_rows
-from riskloom.profiles import CARD, LABEL, PROFILES, Profile
+from riskloom.profiles import CARD, PROFILES, Profile
 from riskloom.session import concurrently
 from riskloom.sources.datasets import canonical_rows, run_scores, stored_bundles
-from riskloom.sources.storage import output_folder, pin, pin_and_count
+from riskloom.sources.storage import output_folder, pin
 from riskloom.sources.tables import read_table
 
 RUN = ["run_id"]
@@ -58,8 +58,7 @@ def evaluate_holdout(
         scored = bundles["champion"].score(scored, "champion_score")
     else:
         scored = extend(scored, champion_score="double(NULL)")
-    scored, n_rows = pin_and_count(scored.select(LABEL, "score", "champion_score"))
-    duel = pin(gates.duel(scored, bundles["challenger"].threshold))
+    duel, n_rows = concurrently(spark, lambda: pin(gates.duel(scored, bundles["challenger"].threshold)), holdout.count)
     champion_f1 = "coalesce(champion.f1_fraud, 0D)" if "champion" in bundles else "double(NULL)"
     decisions = ["precision_fraud", "recall_fraud", "f1_fraud"]
     suite = duel.selectExpr(f"{n_rows}L AS n_rows", "challenger.*", f"{champion_f1} AS champion_f1")

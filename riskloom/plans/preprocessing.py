@@ -18,7 +18,7 @@ from riskloom.plans.validation import quarantine
 from riskloom.profiles import CARD, CHAIN, CREDIT, LABEL, Profile
 from riskloom.session import concurrently
 from riskloom.sources.datasets import LAST_TRAIN_STEP, canonical_rows, labelled_transfers
-from riskloom.sources.storage import Location, output_folder, pin
+from riskloom.sources.storage import Location, output_folder, pin, pin_columns
 from riskloom.sources.tables import read_table
 
 
@@ -38,12 +38,12 @@ class Prepared:
 def clean_rows(rows: DataFrame, profile: Profile) -> DataFrame:
     """The valid canonical rows, each once, with ``n_copies``."""
     valid = extend(rows.where(is_valid(profile)), **{LABEL: f"int({LABEL})"})
-    return pin(drop_copies(valid, profile.columns, profile.id_column))
+    return pin_columns(drop_copies(valid, profile.columns, profile.id_column))
 
 
 def prepare(clean: DataFrame, profile: Profile) -> Prepared:
     """Split clean rows and fit the scaler."""
-    rows = pin(splitting.split_rows(clean.drop("n_copies"), profile))
+    rows = splitting.split_rows(clean.drop("n_copies"), profile)
     return Prepared(rows, Scaler.fit(rows.where("split = 'train'"), profile.scaled))
 
 

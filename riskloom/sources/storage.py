@@ -49,6 +49,11 @@ def pin_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
     return pinned, size.get["n_rows"]
 
 
+def pin_columns(frame: DataFrame) -> DataFrame:
+    """Like ``pin`` but as Parquet, for wide rows of which most later steps read only a few columns."""
+    return output_folder(frame.sparkSession, None).write_table(frame)
+
+
 @dataclass(frozen=True)
 class Location:
     """A folder or file. Writing a table replaces an earlier table of the same name."""
