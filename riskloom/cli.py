@@ -21,7 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job.run)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--out-dir", help="where to write; by default a new folder in spark.checkpoint.dir")
         for option in list(inspect.signature(job.run).parameters.values())[2:]:
@@ -58,8 +58,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = all_jobs()[options.pop("job")]
     parameters = inspect.signature(job.run).parameters
     if "profile" in options:
+        default = parameters["profile"].default
         try:
-            options["profile"] = _chosen_profile(options["profile"], options.pop("config"), parameters["profile"].default)
+            options["profile"] = _chosen_profile(options["profile"], options.pop("config"), default)
         except (KeyError, OSError, TypeError, ValueError) as error:
             parser.error(str(error))
     spark = build_session()

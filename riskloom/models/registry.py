@@ -21,9 +21,15 @@ class Registry:
         self.history = UpsertTable(folder / "history", SCHEMAS["registry_events"])
         self.stages = UpsertTable(folder / "stages", SCHEMAS["registry_events"], current_versions)
 
+    @classmethod
+    def within(cls, out: Location) -> "Registry":
+        """The registry of an output folder."""
+        return cls(out / "registry")
+
     def copy_from(self, events: Location) -> None:
         """Take over the events of another registry's table that this one lacks."""
-        self._commit(f"copy-{events.fingerprint()}", events.read_table(self.history.schema).subtract(self.history.read()))
+        unknown = events.read_table(self.history.schema).subtract(self.history.read())
+        self._commit(f"copy-{events.fingerprint()}", unknown)
 
     def step_name(self, action: str) -> str:
         """A name for doing ``action`` now. It stays the same until something else has changed the registry."""

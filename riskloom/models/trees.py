@@ -107,7 +107,7 @@ class TreeEnsemble:
         gains = np.bincount(self.splits.ravel(), self.gains.ravel(), len(self.features))
         ranked = sorted((-gain / gains.sum(), name) for name, gain in zip(self.features, gains) if gain > 0)
         rows = [{"rank_no": i, "feature": name, "importance": -share} for i, (share, name) in enumerate(ranked, 1)]
-        return literal_rows(spark, rows, "rank_no int, feature string, importance double")
+        return literal_rows(spark, rows, "rank_no int, feature string, importance double").coalesce(1)
 
 
 def probability_by(ensembles: Sequence[TreeEnsemble], model_no: str = "0") -> Column:

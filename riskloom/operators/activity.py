@@ -25,10 +25,8 @@ def payment_velocity(payments: DataFrame) -> DataFrame:
     subtracted, which would lose precision: with time cut into window-long blocks, a window holds what has
     arrived in this block plus what is still to leave in it.
     """
-    counted = payments.where(_COUNTED)
-    located = counted.selectExpr(
-        "txn_id", "card_id", "amount", "unix_micros(txn_ts) AS t", f"if({is_valid_place('place')}, place, NULL) AS place"
-    )
+    place = f"if({is_valid_place('place')}, place, NULL) AS place"
+    located = payments.where(_COUNTED).selectExpr("txn_id", "card_id", "amount", "unix_micros(txn_ts) AS t", place)
     events = located.selectExpr(
         "*", f"posexplode(array(t, t, t + {HOUR_MICROS}L, t + {BASELINE_MICROS}L)) AS (kind, instant)"
     )

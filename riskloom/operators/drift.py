@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from riskloom.functions.distributions import chi_square_tail, kolmogorov_tail
 from riskloom.functions.frames import extend, summarise
@@ -145,13 +144,17 @@ def suitable_tests(statistics: DataFrame, few_values: int = FEW_VALUES) -> DataF
     return scored.selectExpr("feature", "n_distinct", "test_name", "drift_score", f"{drifted} AS drifted")
 
 
-def drift_by_period(reference: DataFrame, current: DataFrame, features: Sequence[str], period: str) -> DataFrame:
-    """The Wasserstein test of each calendar period's rows against the whole reference."""
-    periods = [row[0] for row in current.select(period).distinct().collect()]
+def drift_by_period(
+    reference: DataFrame, current: DataFrame, features: Sequence[str], period: str, periods: list
+) -> DataFrame:
+    """The Wasserstein test of the rows of each of ``periods`` against the whole reference.
+
+    The reference is read and counted once; its counts then take part in every period's test.
+    """
     keys = [period, "feature_no", "value"]
     baseline = summarise(feature_values(reference, features), keys[1:], r="count(*)", c="0L")
-    per_period = baseline.withColumn(period, F.explode(F.lit(periods).cast(ArrayType(current.schema[period].dataType))))
-    both = per_period.unionByName(feature_values(current, features, period, "0L AS r", "1L AS c"))
+    tested = feature_values(current.where(F.col(period).isin(periods)), features, period, "0L AS r", "1L AS c")
+    both = baseline.withColumn(period, F.explode(F.lit(periods))).unionByName(tested)
     statistics = _statistics(summarise(both, keys, r="sum(r)", c="sum(c)"), keys[:2])
     named = extend(statistics, normalized_distance=_NORMALIZED_DISTANCE).withColumn(
         "feature", F.lit(list(features))[F.col("feature_no")]

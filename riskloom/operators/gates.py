@@ -64,7 +64,9 @@ def comparison_table(duels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         f"stack({len(COMPARED_METRICS)}, {pairs}) AS (metric, ours, theirs)",
         "coalesce(challenger.f1_fraud >= champion.f1_fraud, true) AS passed",
     )
-    return rows.selectExpr(*by, "metric", "ours AS challenger", "theirs AS champion", "ours - theirs AS delta", "passed")
+    return rows.selectExpr(
+        *by, "metric", "ours AS challenger", "theirs AS champion", "ours - theirs AS delta", "passed"
+    )
 
 
 def holdout_verdict(metrics: DataFrame, targets: Mapping[str, float]) -> DataFrame:

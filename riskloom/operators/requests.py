@@ -73,7 +73,8 @@ def check_requests(requests: DataFrame, profile: Profile) -> DataFrame:
 
 def rejections(checked: DataFrame) -> DataFrame:
     """The rejected deliveries with their reasons."""
-    return checked.where("reason IS NOT NULL").select("delivery_id", "request_id", "reason", "n_bad_items", "bad_fields")
+    rejected = checked.where("reason IS NOT NULL")
+    return rejected.select("delivery_id", "request_id", "reason", "n_bad_items", "bad_fields")
 
 
 def transactions(checked: DataFrame, profile: Profile) -> DataFrame:

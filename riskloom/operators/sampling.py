@@ -22,7 +22,7 @@ MAX_INLINED_STARTS = 16
 
 
 def exact_share(share: float) -> Fraction:
-    """The decimal fraction as it was written: 0.15 is 3/20, so that sizes round as a person would round them."""
+    """The decimal fraction as it was written: 0.15 is 3/20, so that no size is off by one."""
     return Fraction(str(share))
 
 

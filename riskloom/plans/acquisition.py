@@ -13,7 +13,7 @@ from riskloom.session import concurrently
 from riskloom.sources.csv_files import append_lines, read_lines, write_cells
 from riskloom.sources.datasets import labelled_transfers
 from riskloom.sources.storage import Location, output_folder, pin
-from riskloom.sources.tables import SCHEMAS, read_table, use_all_cores
+from riskloom.sources.tables import SCHEMAS, read_table
 
 
 def delivered_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
@@ -38,7 +38,8 @@ def acquire_card_files(
     out = output_folder(spark, out_dir)
     lines = delivered_lines(spark, data_dir, csv_dir)
     awaited = ({"file_name": name, "line_no": 1} for name in expected_files.split(",") if name)
-    headers = pin(deliveries.file_headers(lines.union(literal_rows(spark, awaited, SCHEMAS["card_csv_lines"])), profile))
+    with_awaited = lines.unionByName(literal_rows(spark, awaited, SCHEMAS["card_csv_lines"]))
+    headers = pin(deliveries.file_headers(with_awaited, profile))
     cells = deliveries.declared_cells(lines, headers, profile)
     report = (out / "acquisition_report").write_report(deliveries.acquisition_report(cells, headers, profile))
     write_cells(cells.where("canonical"), profile.source_columns, out / "raw")

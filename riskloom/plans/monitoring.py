@@ -24,7 +24,7 @@ CURRENT_FROM = "2024-01-29"
 Sides = tuple[DataFrame, DataFrame]
 
 _WEEKLY_HISTORY = """week_start date, n_current bigint, drift_share double, drifted_columns array<string>,
-    decision string, revision int"""
+    decision string, inputs bigint, revision int"""
 
 
 def payment_sides(payments: DataFrame, current_from: str) -> Sides:
@@ -45,10 +45,13 @@ def _chain_sides(spark: SparkSession, data_dir: str, last_train_step: int) -> Si
 def _coded_credit_statistics(spark: SparkSession, data_dir: str, current_from: str) -> DataFrame:
     codes = typed_rows(read_table(spark, data_dir, "credit_accounts"), CREDIT.narrowed(CREDIT.coded), "loaded_on")
     start = f"DATE {string(current_from)}"
-    return drift.compare_features(codes.where(f"loaded_on < {start}"), codes.where(f"loaded_on >= {start}"), CREDIT.coded)
+    reference, current = codes.where(f"loaded_on < {start}"), codes.where(f"loaded_on >= {start}")
+    return drift.compare_features(reference, current, CREDIT.coded)
 
 
-def report_drift(sides: Sides, profile: Profile, out: Location, few_values: int = drift.FEW_VALUES) -> Sides:
+def report_drift(
+    sides: Sides, profile: Profile, out: Location, few_values: int = drift.FEW_VALUES
+) -> tuple[DataFrame, DataFrame]:
     """Write today's per-feature report and the summary with the retraining decision, and return both."""
     reference, current = sides
     now = datetime.now(UTC)
@@ -108,16 +111,25 @@ def holdout_drift_check(
 def weekly_drift_decisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, current_from: str = CURRENT_FROM
 ) -> DataFrame:
-    """Judge each week of current payments alone against the reference, and keep the decisions in a history table."""
+    """Judge each week of current payments alone against the reference, and keep the decisions in a history table.
+
+    A rerun tests only the weeks that are new or got late rows, or all if the reference did.
+    """
     reference, current = _card_sides(spark, data_dir, current_from)
     weekly, week = extend(current, week_start=utc_week("txn_ts")), ["week_start"]
-    tested = drift.drift_by_period(reference, weekly, CARD.features, "week_start")
-    weeks = summarise(weekly, week, n_current="count(*)").join(tested, week, "left")
-    decisions = drift.drift_summary(weeks, len(CARD.features), CARD.retrain_share, [*week, "n_current"])
-    history = UpsertTable(output_folder(spark, out_dir) / "drift_history", _WEEKLY_HISTORY, latest_by("revision", *week))
-    revision = len(history.load_ids())
-    history.upsert(revision, extend(decisions, revision=str(revision)))
-    return history.read().drop("revision")
+    folder = output_folder(spark, out_dir) / "drift_history"
+    history = UpsertTable(folder, _WEEKLY_HISTORY, latest_by("revision", *week))
+    content = "coalesce(bit_xor(xxhash64(txn_id)), 0)"
+    inputs = f"xxhash64({content}, {reference.selectExpr(content).first()[0]}L)"
+    weeks = summarise(weekly, week, n_current="count(*)", inputs=inputs)
+    due = pin(weeks.join(history.read(), [*week, "inputs"], "left_anti"))
+    if mondays := [row.week_start for row in due.collect()]:
+        recent = weekly.where(f"txn_ts >= {utc_midnight(str(min(mondays)))}")
+        tested = due.join(drift.drift_by_period(reference, recent, CARD.features, "week_start", mondays), week, "left")
+        decisions = drift.drift_summary(tested, len(CARD.features), CARD.retrain_share, due.columns)
+        revision = len(history.load_ids())
+        history.upsert(revision, extend(decisions, revision=str(revision)))
+    return history.read().drop("inputs", "revision")
 
 
 @job()

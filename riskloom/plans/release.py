@@ -1,41 +1,44 @@
 """Moving model versions through Staging and Production.
 
-Each job works on a copy of the registry in its output folder. It decides from the history as it was before its
-own changes, so repeating an interrupted job gives the same answer and records nothing twice.
+Each job works on the registry in its output folder, after copying the table ``registry_events`` into it if there
+is one. It decides from the history as it was before its own changes, so repeating an interrupted job gives the
+same answer and records nothing twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.frames import extend
 from riskloom.jobs import job
 from riskloom.models.registry import Registry
 from riskloom.operators import releases
 from riskloom.profiles import PROFILES, Profile
-from riskloom.sources.storage import output_folder, pin
+from riskloom.sources.runs import read_runs
+from riskloom.sources.storage import Location, output_folder, pin
 from riskloom.sources.tables import table_location
 
 
-def _open_registry(spark: SparkSession, data_dir: str, out_dir: str | None) -> Registry:
-    registry = Registry(output_folder(spark, out_dir) / "registry")
-    registry.copy_from(table_location(spark, data_dir, "registry_events"))
+def _open_registry(data_dir: str, out: Location) -> Registry:
+    registry, events = Registry.within(out), table_location(out.spark, data_dir, "registry_events")
+    if events.exists():
+        registry.copy_from(events)
     return registry
 
 
 @job()
 def staging_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register the finished runs that clear their profile's validation F1 floor as new Staging versions."""
-    registry = _open_registry(spark, data_dir, out_dir)
+    registry = _open_registry(data_dir, output_folder(spark, out_dir))
     runs = table_location(spark, data_dir, "model_runs")
     step = registry.step_name(f"stage-{runs.fingerprint()}")
     decisions = pin(releases.staging_decisions(runs.read_table(), registry.history.read(before=step), PROFILES))
-    staged = decisions.where("staged")
-    registry.record(step, staged.selectExpr("model_name", "new_version AS model_version", "run_id", "'Staging' AS stage"))
+    registry.record(step, extend(decisions.where("staged"), model_version="new_version", stage="'Staging'"))
     return decisions
 
 
 @job()
 def promote_staging_to_production(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move each model's newest Staging version to Production and archive the versions that it replaces."""
-    registry = _open_registry(spark, data_dir, out_dir)
+    registry = _open_registry(data_dir, output_folder(spark, out_dir))
     step = registry.step_name("release")
     plan = pin(releases.release_plan(releases.current_versions(registry.history.read(before=step))))
     registry.record(step, releases.stage_changes(plan))
@@ -47,10 +50,12 @@ def compare_and_promote(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, margin: float = Profile.promotion_margin
 ) -> DataFrame:
     """Release each model's Staging challenger only if its holdout F1 beats the champion's by the margin."""
-    registry = _open_registry(spark, data_dir, out_dir)
-    runs = table_location(spark, data_dir, "model_runs")
-    step = registry.step_name(f"compare-{runs.fingerprint()}-{margin}")
+    out = output_folder(spark, out_dir)
+    registry = _open_registry(data_dir, out)
+    runs, fingerprint = read_runs(data_dir, out)
+    step = registry.step_name(f"compare-{fingerprint}-{margin}")
     versions = releases.current_versions(registry.history.read(before=step))
-    decisions = pin(releases.promotion_decisions(versions, runs.read_table(), margin))
-    registry.record(step, releases.stage_changes(releases.release_plan(versions, decisions.where("action = 'promote'"))))
+    decisions = pin(releases.promotion_decisions(versions, runs, margin))
+    plan = releases.release_plan(versions, decisions.where("action = 'promote'"))
+    registry.record(step, releases.stage_changes(plan))
     return decisions

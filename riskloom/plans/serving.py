@@ -21,8 +21,13 @@ from riskloom.sources.tables import read_table, use_all_cores
 ANSWER = ("fraud_probability", "is_fraud", "threshold_used", "model_version")
 
 
-def stored_champion(spark: SparkSession, data_dir: str) -> Bundle:
-    """The model in service. Without it, or with a part of it missing, nothing is scored."""
+def stored_champion(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> Bundle:
+    """The model in service: the Production version of a registry, or else the bundle named ``champion``.
+
+    Without it, or with a part of it missing, nothing is scored.
+    """
+    if registry_dir:
+        return Registry(Location(spark, registry_dir)).load(CARD.model_name, "Production")
     return stored_bundles(spark, data_dir, "champion")["champion"]
 
 
@@ -50,9 +55,11 @@ def answer_requests(requests: DataFrame, bundle: Bundle, profile: Profile, out:
 
 
 @job()
-def serve_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def serve_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Check the waiting single and batch requests, score them with the champion and keep an audit trail."""
-    champion = stored_champion(spark, data_dir)
+    champion = stored_champion(spark, data_dir, registry_dir)
     return answer_requests(read_table(spark, data_dir, "score_requests"), champion, CARD, output_folder(spark, out_dir))
 
 
@@ -63,10 +70,12 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job()
-def score_card_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_card_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Score the whole card table with the champion, and quarantine the rows that cannot be scored."""
     out = output_folder(spark, out_dir)
-    champion = stored_champion(spark, data_dir)
+    champion = stored_champion(spark, data_dir, registry_dir)
     payments = read_table(spark, data_dir, "card_txns")
     predicted = champion.predict(_scorable(payments))
     predictions = predicted.selectExpr("txn_id", *scaled_time_and_amount(champion.scaler), *ANSWER)
@@ -100,17 +109,19 @@ def shadow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job()
-def explain_flagged_transactions(spark: SparkSession, data_dir: str, n_features: int = 3) -> DataFrame:
+def explain_flagged_transactions(
+    spark: SparkSession, data_dir: str, n_features: int = 3, registry_dir: str | None = None
+) -> DataFrame:
     """Give the strongest feature contributions for every payment that the champion flags."""
-    champion = stored_champion(spark, data_dir)
+    champion = stored_champion(spark, data_dir, registry_dir)
     scored = champion.score(_scorable(read_table(spark, data_dir, "card_txns")))
     explained = shapley.with_contributions(scored.where(f"score >= {double(champion.threshold)}"), champion)
     return shapley.top_contributions(explained, champion, "txn_id", n_features)
 
 
 @job()
-def feature_contribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_contribution_summary(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Summarise over all payments how strongly each feature moves the champion's output."""
-    champion = stored_champion(spark, data_dir)
+    champion = stored_champion(spark, data_dir, registry_dir)
     payments = use_all_cores(_scorable(read_table(spark, data_dir, "card_txns")))
     return shapley.contribution_summary(shapley.with_contributions(payments, champion), champion)

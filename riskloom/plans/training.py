@@ -37,11 +37,8 @@ def train_card_model(
     The result is every row's score from the model as it was saved.
     """
     run = TrainingRun(spark, data_dir, profile, output_folder(spark, out_dir))
-    record = run.fit()
-    bundle = run.bundle()
-    staged = record["val_metrics"]["f1_fraud"] >= profile.staging_f1
-    if staged:
-        Registry(run.out / "registry").register(profile.model_name, record["run_id"], bundle)
+    run.fit()
+    bundle, staged = run.bundle(), run.register_if_good_enough()
     scored = bundle.for_scaled_rows().score(run.splits()).select(profile.id_column, LABEL, "split", "score")
     return extend(classify(scored, bundle.threshold), staged=str(staged))
 
@@ -68,7 +65,8 @@ def full_training_run(
 ) -> DataFrame:
     """Acquire, validate, preprocess, train and evaluate as one restartable job, or only as far as ``stage``.
 
-    Stages that are up to date in ``out_dir`` are not redone. Failed validation stops the run.
+    Stages that are up to date in ``out_dir`` are not redone. Failed validation stops the run. A model that clears
+    the validation F1 floor is registered in Staging.
     """
     if stage not in STAGES:
         raise ValueError(f"stage must be one of {', '.join(STAGES)}, not {stage!r}")
@@ -78,8 +76,11 @@ def full_training_run(
         report = run.validate()
         return {"n_valid": report["n_rows"], "validated": report["passed"]}
 
+    def train() -> Result:
+        return {"threshold": run.train()["val_metrics"]["threshold"], "staged": run.register_if_good_enough()}
+
     summary = {}
-    for name, step in zip(STAGES, (run.acquire, validate, run.preprocess, run.train, run.evaluate)):
+    for name, step in zip(STAGES, (run.acquire, validate, run.preprocess, train, run.evaluate)):
         summary |= step()
         if name == stage or summary.get("validated") is False:
             break
@@ -105,7 +106,8 @@ def train_all_profiles(
         return {**record["parameters"], **metrics, "profile": chosen.name, "n_rows": n_rows}
 
     results = concurrently(spark, *(partial(train, one) for one in ([profile] if profile else PROFILES)))
-    schema = f"profile string, n_rows bigint, positive_weight double, threshold double, {_GATED_METRICS}, passed boolean"
+    schema = f"""profile string, n_rows bigint, positive_weight double,
+        threshold double, {_GATED_METRICS}, passed boolean"""
     return literal_rows(spark, results, schema)
 
 
@@ -124,7 +126,7 @@ def retrain_on_drift(
         run = TrainingRun(spark, data_dir, profile, out / "challenger")
         run_id, metrics = run.fit()["run_id"], run.evaluate()
         champion = stored_bundles(spark, data_dir).get("champion")
-        release = partial(_release_if_better, run, run_id, metrics, champion, Registry(out / "registry"))
+        release = partial(_release_if_better, run, run_id, metrics, champion, Registry.within(out))
         outcome |= metrics | run.stage("release", [champion and champion.version, profile.promotion_margin], release)
     schema = f"""drift_share double, retrained boolean, {_GATED_METRICS},
         challenger_f1 double, champion_f1 double, action string"""
@@ -156,7 +158,7 @@ def train_register_serve(
 ) -> DataFrame:
     """Put a first card model into service: train, register and promote it, then answer the waiting requests."""
     run = TrainingRun(spark, data_dir, profile, output_folder(spark, out_dir))
-    registry = Registry(run.out / "registry")
+    registry = Registry.within(run.out)
     registry.promote(profile.model_name, registry.register(profile.model_name, run.fit()["run_id"], run.bundle()))
     requests = read_table(spark, data_dir, "score_requests")
     answers = answer_requests(requests, registry.load(profile.model_name, "Production"), profile, run.out / "serving")

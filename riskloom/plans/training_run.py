@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.frames import extend
 from riskloom.models.boosting import Fit, fit_ensembles
 from riskloom.models.bundle import Bundle, Calibrator
+from riskloom.models.registry import Registry
+from riskloom.models.shapley import contribution_summary, with_contributions
 from riskloom.operators import curves
 from riskloom.operators.balance import resolve_weight
 from riskloom.operators.calibration import fit_levels
@@ -24,9 +26,10 @@ from riskloom.operators.thresholds import DEFAULT_THRESHOLD, choose_thresholds
 from riskloom.operators.validation import is_valid, table_report
 from riskloom.plans.preprocessing import preprocess, read_splits
 from riskloom.plans.validation import quarantine
-from riskloom.profiles import LABEL, Profile
+from riskloom.profiles import Profile
 from riskloom.session import concurrently
 from riskloom.sources.datasets import canonical_rows, source_fingerprint
+from riskloom.sources.runs import save_run
 from riskloom.sources.storage import Location, pin
 
 STAGES = ("acquire", "validate", "preprocess", "train", "evaluate")
@@ -48,6 +51,7 @@ class TrainingRun:
         self.out = out
         self.rows = canonical_rows(spark, data_dir, profile)
         self._fingerprint = source_fingerprint(spark, data_dir, profile)
+        self._record: Result = {}
 
     def acquire(self) -> Result:
         """Freeze the input as the canonical raw table, so that all later stages see the same rows."""
@@ -86,7 +90,16 @@ class TrainingRun:
     def train(self) -> Result:
         """Fit on train, calibrate and choose the threshold on val, and save the model with its diagnostics."""
         profile = self.profile
-        return self.stage("train", [asdict(profile.boosting), asdict(profile.threshold), profile.calibration], self._train)
+        settings = [asdict(profile.boosting), asdict(profile.threshold), profile.calibration]
+        self._record = self.stage("train", settings, self._train)
+        return self._record
+
+    def register_if_good_enough(self) -> bool:
+        """Add the trained model to the folder's registry in Staging if it clears the validation F1 floor."""
+        staged = self._record["val_metrics"]["f1_fraud"] >= self.profile.staging_f1
+        if staged:
+            Registry.within(self.out).register(self.profile.model_name, self._record["run_id"], self.bundle())
+        return staged
 
     def evaluate(self) -> Result:
         """Measure the reloaded model on the test split and hold it against the benchmarks."""
@@ -97,6 +110,7 @@ class TrainingRun:
             suite = metric_suite(curves.score_curve(test), bundle.threshold)
             metrics = extend(suite, failures=benchmark_failures(self.profile.benchmarks)).first().asDict()
             (self.out / "holdout_metrics.json").write_document(metrics)
+            save_run(self.out, {**self._record, "holdout_metrics": metrics})
             return {**metrics, "passed": not metrics["failures"]}
 
         return self.stage("evaluate", dict(self.profile.benchmarks), work)
@@ -110,10 +124,7 @@ class TrainingRun:
         """Do ``work`` unless it has been finished for these inputs and settings."""
         self._fingerprint = hashlib.sha256(json.dumps([self._fingerprint, name, settings]).encode()).hexdigest()
         marker = self.out / "stages" / f"{name}.json"
-        try:
-            earlier = marker.read_document()
-        except (FileNotFoundError, json.JSONDecodeError):
-            earlier = {}
+        earlier = marker.find_document() or {}
         if earlier.get("fingerprint") == self._fingerprint:
             log.info("stage %s is up to date", name)
             return earlier["result"]
@@ -144,14 +155,8 @@ class TrainingRun:
         curve = pin(curves.score_curve(bundle.for_scaled_rows().score(val)))
         bundle = replace(bundle, threshold=choose_thresholds(curve, profile.threshold).first().threshold)
         bundle.save(self.out / "model")
-        diagnostics = self.out / "diagnostics"
-        metrics, *_ = concurrently(
-            self.out.spark,
-            metric_suite(curve, bundle.threshold).first,
-            lambda: (diagnostics / "pr_curve").write_table(curves.pr_points(curve)),
-            lambda: (diagnostics / "roc_curve").write_table(curves.roc_points(curve)),
-            lambda: (diagnostics / "confusion_matrix").write_csv(confusion_cells(outcomes_at(curve, bundle.threshold))),
-            lambda: (diagnostics / "feature_importance").write_csv(trees.importances(self.out.spark).coalesce(1)),
+        metrics, _ = concurrently(
+            self.out.spark, metric_suite(curve, bundle.threshold).first, lambda: self._diagnose(bundle, val, curve)
         )
         record = {
             "run_id": int(self._fingerprint[:15], 16),
@@ -161,5 +166,16 @@ class TrainingRun:
             "parameters": {**asdict(settings), **asdict(profile.threshold), "calibration": profile.calibration},
             "val_metrics": metrics.asDict(),
         }
-        (self.out / "runs" / f"{record['run_id']}.json").write_document(record)
+        save_run(self.out, record)
         return record
+
+    def _diagnose(self, bundle: Bundle, val: DataFrame, curve: DataFrame) -> None:
+        spark, folder, model = self.out.spark, self.out / "diagnostics", bundle.for_scaled_rows()
+        concurrently(
+            spark,
+            lambda: (folder / "contributions").write_csv(contribution_summary(with_contributions(val, model), model)),
+            lambda: (folder / "pr_curve").write_table(curves.pr_points(curve)),
+            lambda: (folder / "roc_curve").write_table(curves.roc_points(curve)),
+            lambda: (folder / "confusion_matrix").write_csv(confusion_cells(outcomes_at(curve, bundle.threshold))),
+            lambda: (folder / "feature_importance").write_csv(bundle.trees.importances(spark)),
+        )

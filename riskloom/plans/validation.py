@@ -36,7 +36,8 @@ def validate_card_files(
     """Check every delivered file against the strict schema, and write it a JSON report of all its failures."""
     lines = delivered_lines(spark, data_dir, csv_dir)
     headers = pin(deliveries.file_headers(lines, profile))
-    reports = deliveries.validation_reports(deliveries.declared_cells(use_all_cores(lines), headers, profile), headers, profile)
+    cells = deliveries.declared_cells(use_all_cores(lines), headers, profile)
+    reports = deliveries.validation_reports(cells, headers, profile)
     return (output_folder(spark, out_dir) / "validation_reports").write_report(reports, ["file_name"])
 
 

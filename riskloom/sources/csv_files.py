@@ -51,7 +51,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def stream_paths(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The ``path`` of each arriving file, escaped so that no reader takes it for a pattern; a bounded number at a time."""
+    """The ``path`` of each arriving file, a bounded number at a time, escaped so that it is not read as a pattern."""
     reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
     files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
     return files.select(F.regexp_replace("path", r"[\[\]{}*?\\]", r"\\$0").alias("path"))

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-CSV_OPTIONS = {
+# Set per write, because reruns and commits rely on them whatever the cluster's defaults are.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "emptyValue": "",
@@ -66,7 +68,7 @@ class Location:
 
     def write_table(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the written table, so that later steps do not recompute it."""
-        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path)
+        _writer(frame, partition_by).parquet(self.path)
         table = self.read_table(frame.schema)
         return table.selectExpr(*(f"`{name}`" for name in frame.columns)) if partition_by else table
 
@@ -76,7 +78,7 @@ class Location:
 
     def write_json(self, frame: DataFrame, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
         """Write JSON lines, keeping nulls and full precision."""
-        frame.write.mode(mode).options(**JSON_OPTIONS).partitionBy(*partition_by).json(self.path)
+        _writer(frame, partition_by, mode).options(**JSON_OPTIONS).json(self.path)
 
     def write_report(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write JSON lines and return the rows, computed once."""
@@ -86,7 +88,7 @@ class Location:
 
     def write_csv(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write CSV with a header in every part file, leaving the cells as they are."""
-        frame.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*partition_by).csv(self.path)
+        _writer(frame, partition_by).options(**_CSV_OPTIONS).csv(self.path)
 
     def write_document(self, content: Any) -> None:
         """Write settings or a few results as one JSON file."""
@@ -108,6 +110,13 @@ class Location:
         finally:
             stream.close()
 
+    def find_document(self) -> Any:
+        """Like ``read_document``, but None if the file is missing or its write was cut off."""
+        try:
+            return self.read_document()
+        except (FileNotFoundError, json.JSONDecodeError):
+            return None
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         file_system, path = self._hadoop()
@@ -133,6 +142,10 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def _writer(frame: DataFrame, partition_by: Sequence[str], mode: str = "overwrite") -> DataFrameWriter:
+    return frame.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
     """The folder that a job writes to: the one given, or else a new one in the shared folder."""
     if out_dir:

@@ -63,13 +63,15 @@ def ingest_card_files_stream(
 
 
 @job()
-def serve_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def serve_requests_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Score requests as they arrive. The audit table shows only a request's first accepted delivery.
 
     A delivery's predictions, at most 1,000, are stored as one row, so a retry is outranked as a whole.
     """
     out = output_folder(spark, out_dir)
-    champion = stored_champion(spark, data_dir)
+    champion = stored_champion(spark, data_dir, registry_dir)
     answers = UpsertTable(out / "audit_table", _ANSWERS, latest_by("~delivery_id", "request_id"))
     dead_letters = UpsertTable(out / "dead_letters", _DEAD_LETTERS)
 
@@ -81,7 +83,9 @@ def serve_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
             predictions="collect_list(struct(item_no, input_hash, fraud_probability, is_fraud, latency_ms))",
         )
         concurrently(
-            spark, lambda: answers.upsert(batch_id, answered), lambda: dead_letters.upsert(batch_id, rejections(checked))
+            spark,
+            lambda: answers.upsert(batch_id, answered),
+            lambda: dead_letters.upsert(batch_id, rejections(checked)),
         )
 
     drain(stream_table(spark, data_dir, "score_requests"), out / "serving_checkpoint", answer)

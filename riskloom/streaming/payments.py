@@ -33,7 +33,7 @@ def drift_stream(
     """
     out = output_folder(spark, out_dir)
     saved = out / "drift_baseline.json"
-    if not saved.exists():
+    if not saved.find_document():
         reference, _ = payment_sides(read_table(spark, data_dir, "card_txns"), current_from)
         saved.write_document(asdict(DecileBaseline.fit(reference, CARD.features)))
     baseline = DecileBaseline(**saved.read_document())
@@ -69,5 +69,6 @@ def card_velocity_stream(spark: SparkSession, data_dir: str, out_dir: str | None
         recent = around(history.read(), "txn_ts", cards, "last_ts", before=BASELINE_MICROS)
         lookup.upsert(batch_id, extend(latest_velocity(recent, cards), batch_id=f"{batch_id}L"))
 
-    drain(stream_table(spark, data_dir, "card_txns").select("txn_id", "txn_ts", "card_id", "amount"), out / "velocity_checkpoint", update)
+    stream = stream_table(spark, data_dir, "card_txns").select("txn_id", "txn_ts", "card_id", "amount")
+    drain(stream, out / "velocity_checkpoint", update)
     return lookup.read().drop("batch_id")

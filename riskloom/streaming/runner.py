@@ -24,7 +24,7 @@ def around(stored: DataFrame, column: str, rows: DataFrame, time: str, before: i
     first, last = rows.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
     if first is None:
         return stored.where("false")
-    return stored.where(f"{column} >= timestamp_micros({first - before}) AND {column} <= timestamp_micros({last + after})")
+    return stored.where(f"{column} BETWEEN timestamp_micros({first - before}) AND timestamp_micros({last + after})")
 
 
 def remember_new(seen: UpsertTable, batch_id: int, rows: DataFrame, time: str) -> DataFrame:

@@ -79,9 +79,10 @@ def test_stability_index_of_constant_and_absent_features(spark):
 
 def test_each_period_is_compared_with_the_whole_reference(spark):
     reference = sample(300, 0, seed=1)
-    current = [{**row, "period": float(k)} for k, size in enumerate([1, 40, 300]) for row in sample(size, k % 2, seed=k)]
+    current = [{**row, "period": float(k)} for k, n in enumerate([1, 40, 300]) for row in sample(n, k % 2, seed=k)]
     features = list(reference[0])
-    result = drift.drift_by_period(as_frame(spark, reference), as_frame(spark, current), features, "period")
+    sides = as_frame(spark, reference), as_frame(spark, current)
+    result = drift.drift_by_period(*sides, features, "period", [0.0, 1.0, 2.0])
     found = {(row["period"], row["feature"]): row["normalized_distance"] for row in rows_of(result)}
     for period, rows in grouped(current, "period").items():
         for name in features:
@@ -99,7 +100,8 @@ def test_retraining_needs_a_share_strictly_above_the_limit(spark, n_drifted, exp
 
 
 def test_chain_drift_report(spark, small_data, tmp_path):
-    sides = grouped(({**row, "late": row["time_step"] > 34} for row in table_rows(small_data, "chain_features")), "late")
+    transfers = table_rows(small_data, "chain_features")
+    sides = grouped(({**row, "late": row["time_step"] > 34} for row in transfers), "late")
     expected = [
         suitable_test(name, *(finite(row[name] for row in sides[late]) for late in (False, True)))
         for name in CHAIN.features

@@ -145,8 +145,9 @@ def test_explanations_of_the_champion(spark, tiny_data):
     ]
     assert strongest
     assert_same_rows(serving.explain_flagged_transactions(spark, tiny_data), strongest)
+    columns = ("feature", "n_rows", "mean_abs_shap", "min_shap", "max_shap")
     summary = [
-        {"feature": name, "n_rows": len(line), "mean_abs_shap": abs(line).mean(), "min_shap": min(line), "max_shap": max(line)}
+        dict(zip(columns, (name, len(line), abs(line).mean(), min(line), max(line))))
         for name, line in zip(CARD.features, values.T)
     ]
     assert_same_rows(serving.feature_contribution_summary(spark, tiny_data), summary)

@@ -63,7 +63,8 @@ def test_temporal_split_cuts_through_equal_times(spark):
 def test_stable_split_depends_on_the_features_alone(spark):
     profile = Profile("pairs", "id", ("a", "b"))
     rows = [{"a": a, "b": float(b)} for b in range(300) for a in (0.0, -0.0, None, None, NAN, NAN)]
-    split = [row["split"] for row in rows_of(splitting.stable_split(literal_rows(spark, rows, "a double, b double"), profile))]
+    whole = splitting.stable_split(literal_rows(spark, rows, "a double, b double"), profile)
+    split = [row["split"] for row in rows_of(whole)]
     assert split[0::2] == split[1::2]
     fewer = splitting.stable_split(literal_rows(spark, rows[900:], "a double, b double"), profile)
     assert [row["split"] for row in rows_of(fewer)] == split[900:]
@@ -131,7 +132,8 @@ def test_credit_preprocessing_falls_back_to_a_stratified_split(spark, small_data
 def test_stratified_sample_is_exact(spark, small_data, tmp_path):
     rows = rows_of(preprocessing.stratified_sample(spark, small_data, str(tmp_path)))
     for stratum in grouped(rows, "tx_class").values():
-        assert {row["n_sampled"] for row in stratum} == {sum(r["sampled"] for r in stratum)} == {round(len(stratum) / 5)}
+        assert {row["n_sampled"] for row in stratum} == {round(len(stratum) / 5)}
+        assert sum(row["sampled"] for row in stratum) == round(len(stratum) / 5)
     written = pq.read_table(tmp_path / "sample")
     assert "f165" in written.column_names
     assert sorted(written["tx_id"].to_pylist()) == sorted(row["tx_id"] for row in rows if row["sampled"])

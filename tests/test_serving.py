@@ -90,9 +90,10 @@ def test_served_answers_and_their_audit_trail(spark, tiny_data, tmp_path):
 
 def test_stream_keeps_the_first_accepted_delivery_across_restarts(spark, tiny_data, tmp_path):
     shutil.copy(f"{tiny_data}/model_bundles.parquet", tmp_path)
-    pair = {"transactions": [GOOD, GOOD]}
-    first = [delivery(1, "{", request_id="a"), delivery(2, GOOD, request_id="b"), delivery(9, pair, "/predict/batch", "c")]
-    later = [delivery(3, GOOD, request_id="a"), delivery(4, pair, "/predict/batch", "b"), delivery(5, GOOD, request_id="c")]
+    broken, single = ("{", "/predict"), (GOOD, "/predict")
+    pair = {"transactions": [GOOD, GOOD]}, "/predict/batch"
+    first = [delivery(1, *broken, "a"), delivery(2, *single, "b"), delivery(9, *pair, "c")]
+    later = [delivery(3, *single, "a"), delivery(4, *pair, "b"), delivery(5, *single, "c")]
     out = tmp_path / "out"
     add_rows(tmp_path, "score_requests", first, SCHEMAS["score_requests"])
     serve_requests_stream(spark, str(tmp_path), str(out))

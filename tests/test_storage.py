@@ -49,12 +49,15 @@ def test_loads_are_atomic_repeatable_and_folded_into_snapshots(spark, tmp_path):
     assert (table.read().first().total, table.read(before=2).first().total) == (4, 2)
 
 
-@pytest.mark.parametrize("run", [release.staging_gate, release.promote_staging_to_production, release.compare_and_promote])
+@pytest.mark.parametrize(
+    "run", [release.staging_gate, release.promote_staging_to_production, release.compare_and_promote]
+)
 def test_repeating_a_release_job_adds_nothing(spark, tiny_data, tmp_path, run):
     registry = Registry(Location(spark, str(tmp_path / "registry")))
     first = rows_of(run(spark, tiny_data, str(tmp_path)))
     history, stages = rows_of(registry.history.read()), rows_of(registry.stages.read())
-    assert len({event["change_id"] for event in history}) == len(history) > len(table_rows(tiny_data, "registry_events"))
+    assert len({event["change_id"] for event in history}) == len(history)
+    assert len(history) > len(table_rows(tiny_data, "registry_events"))
     # As if the job had stopped between writing the history and updating the current stages.
     max(tmp_path.glob("registry/stages/*/_SUCCESS")).unlink()
     assert_same_rows(run(spark, tiny_data, str(tmp_path)), first)

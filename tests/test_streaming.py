@@ -48,6 +48,16 @@ def test_two_runs_end_like_one(spark, tiny_data, tmp_path, run, tables, sql):
     assert_same_rows(result, duckdb_rows(sql, tmp_path))
 
 
+def test_a_late_payment_replaces_only_its_week(spark, tiny_data, tmp_path):
+    add_file(tmp_path, "card_txns", pq.read_table(f"{tiny_data}/card_txns.parquet"))
+    out = tmp_path / "out"
+    monitoring.weekly_drift_decisions(spark, str(tmp_path), str(out))
+    add_rows(tmp_path, "card_txns", [{"txn_id": -1, "txn_ts": START, "amount": 1.0}], SCHEMAS["card_txns"])
+    for _ in range(2):
+        assert monitoring.weekly_drift_decisions(spark, str(tmp_path), str(out)).count() == 4
+    assert [pq.read_table(load).num_rows for load in sorted((out / "drift_history").iterdir())] == [4, 1]
+
+
 def test_audit_lines_merge_into_one_record_per_request(spark, tmp_path):
     # Made-up audit lines, one deliberately cut off.
     def line(request, second, probability):
@@ -71,7 +81,8 @@ def test_audit_lines_merge_into_one_record_per_request(spark, tmp_path):
 def test_windows_close_with_the_watermark_and_ignore_later_rows(spark, tmp_path):
     def deliver(*hours):
         records = [
-            {"request_id": str(hour), "logged_at": START + timedelta(hours=hour), "is_fraud": hour == 2} for hour in hours
+            {"request_id": str(hour), "logged_at": START + timedelta(hours=hour), "is_fraud": hour == 2}
+            for hour in hours
         ]
         add_rows(tmp_path, "audit_log", records, SCHEMAS["audit_log"])
         closed = live.closed_alert_windows_stream(spark, str(tmp_path), str(tmp_path / "out"), lateness="1 day")

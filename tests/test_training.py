@@ -1,6 +1,7 @@
 """The training jobs. One test fits the full model; the others check the jobs' logic with a small one."""
 
 import json
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.models.registry import Registry
-from riskloom.plans import analysis, experiments, training, training_run
+from riskloom.plans import analysis, experiments, release, serving, training, training_run
 from riskloom.plans.preprocessing import clean_rows
 from riskloom.profiles import CARD, CARD_DELIVERY, CHAIN, CREDIT
 from riskloom.sources.datasets import canonical_rows
@@ -76,6 +77,18 @@ def test_full_run_resumes_and_redoes_only_what_changed(spark, small_data, tmp_pa
         run(profile.changed(split={"seed": 1}))
 
 
+def test_a_trained_model_is_staged_promoted_and_served(spark, small_data, tmp_path):
+    shutil.copy(f"{small_data}/card_txns.parquet", tmp_path)
+    data, out = str(tmp_path), str(tmp_path / "out")
+    trained = training.full_training_run(spark, data, out, small(CARD_DELIVERY, staging_f1=0.3)).first()
+    with pytest.raises(LookupError, match="Production"):
+        serving.score_card_table(spark, data, registry_dir=f"{out}/registry")
+    decision = release.compare_and_promote(spark, data, out).first()
+    assert (decision.challenger_version, decision.champion_version, decision.action) == (1, None, "promote")
+    answer = serving.score_card_table(spark, data, registry_dir=f"{out}/registry").first()
+    assert (answer.model_version, answer.threshold_used) == ("1", trained.threshold)
+
+
 def test_failed_validation_stops_the_run(spark, tiny_data, tmp_path):
     summary = training.full_training_run(spark, tiny_data, str(tmp_path)).first()
     assert summary.validated is False and set(summary[3:]) == {None}
@@ -103,7 +116,8 @@ def test_drift_leads_to_one_training_and_at_most_one_promotion(spark, small_data
     assert registry.history.load_ids() == []
     for margin in (-1.0, -0.9):
         assert act(retrain_share=0.0, benchmarks={}, promotion_margin=margin) == "promote"
-    assert {row.model_version: row.stage for row in registry.stages.read().collect()} == {4: "Archived", 5: "Production"}
+    stages = {row.model_version: row.stage for row in registry.stages.read().collect()}
+    assert stages == {4: "Archived", 5: "Production"}
     assert registry.history.read().count() == 4
 
 
@@ -127,7 +141,8 @@ def test_cross_validated_gate_averages_its_folds(spark, small_data):
     folds = grouped(rows, "fold_no")
     assert sorted(folds) == [0, 1, 2, 3, 4] and len({row["txn_id"] for row in rows}) == len(rows)
     assert np.ptp([sum(row["y_true"] for row in fold) for fold in folds.values()]) <= 1
-    auc, precision = (np.mean(list(map(f, folds.values()))) for f in (brute_force.roc_auc, brute_force.average_precision))
+    auc = np.mean([brute_force.roc_auc(fold) for fold in folds.values()])
+    precision = np.mean([brute_force.average_precision(fold) for fold in folds.values()])
     assert (rows[0]["mean_roc_auc"], rows[0]["mean_avg_precision"]) == pytest.approx((auc, precision))
     assert auc > 0.88 and rows[0]["passed"] == (auc >= 0.96 and precision >= 0.8)
 
