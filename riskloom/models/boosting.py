@@ -11,7 +11,9 @@ therefore chosen on slightly older gradients, while each tree's leaves are still
 all earlier trees leave unexplained.
 """
 
+import gc
 import math
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -124,6 +126,7 @@ def _run_pass(blocks: DataFrame, models: list[GrowingModel], n_tasks: int) -> No
                 yield from (((number, tree), content) for tree, content in sums)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         yield _keyed_arrays(_add_up(partial_sums(batches)).items())
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +142,15 @@ def _run_pass(blocks: DataFrame, models: list[GrowingModel], n_tasks: int) -> No
         model.pass_no += 1
 
 
+def _settle_worker() -> None:
+    """Exempt the imported libraries from garbage collection, once per Python worker.
+
+    A worker collects after every task, and walking through them takes longer than a pass over a small block.
+    """
+    if gc.get_freeze_count() < len(sys.modules):
+        gc.freeze()
+
+
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for cells in zip(*batch.columns):

@@ -29,6 +29,7 @@ class GrowingModel:
         n_trees, n_leaves = settings.n_trees, 2**settings.max_depth
         self.splits = np.zeros((n_trees, n_leaves - 1), np.int16)
         self.cuts = np.full((n_trees, n_leaves - 1), settings.n_bins, np.uint8)
+        self.is_open = np.tile(np.arange(2 * n_leaves - 1) == 0, (n_trees, 1))
         self.leaf_sums = np.zeros((n_trees, n_leaves), complex)
         random = np.random.default_rng(settings.seed)
         n_sampled = max(int(settings.feature_share * n_features), 1)
@@ -62,8 +63,9 @@ class GrowingModel:
             self.leaf_sums[cohort.start : cohort.stop] = decision.view(complex).reshape(len(cohort), -1)
         else:
             nodes = 2**level - 1 + np.flatnonzero(self._open_nodes(tree, level))
-            choices, self.cuts[tree, nodes] = decision.reshape(2, -1).astype(int)
-            self.splits[tree, nodes] = self.sampled_features[tree, choices]
+            choices, cuts, left_open, right_open = decision.reshape(4, -1).astype(int)
+            self.splits[tree, nodes], self.cuts[tree, nodes] = self.sampled_features[tree, choices], cuts
+            self.is_open[tree, 2 * nodes + 1], self.is_open[tree, 2 * nodes + 2] = left_open, right_open
 
     def finish(self, features: Sequence[str], edges: np.ndarray) -> TreeEnsemble:
         """The fitted ensemble, with cuts turned from bin numbers back into feature values."""
@@ -87,10 +89,8 @@ class GrowingModel:
         return range(self.settings.n_trees)[max(first, 0) : max(first + self.settings.trees_per_pass, 0)]
 
     def _open_nodes(self, tree: int, level: int) -> np.ndarray:
-        """Which nodes of a level may be split: the root, and the children of split nodes."""
-        if level == 0:
-            return np.ones(1, bool)
-        return np.repeat(self.cuts[tree, 2 ** (level - 1) - 1 : 2**level - 1] < self.settings.n_bins, 2)
+        """Which nodes of a level hold enough weight to be split."""
+        return self.is_open[tree, 2**level - 1 : 2 ** (level + 1) - 1]
 
     def _sampled_rows(self, tree: int, keys: np.ndarray) -> np.ndarray:
         return keys * self.row_mixers[tree] < int(self.settings.row_share * 2**64)
@@ -126,8 +126,11 @@ class GrowingModel:
         right = whole - left
         allowed = np.minimum(left.imag, right.imag) >= self.settings.min_child_weight
         gains = np.where(allowed, self._fit(left) + self._fit(right) - self._fit(whole), 0).reshape(len(left), -1)
-        choices, last_left = np.divmod(gains.argmax(axis=1), n_bins)
-        return np.concatenate([choices, np.where(gains.max(axis=1) > MIN_GAIN, last_left + 1, n_bins)], dtype=float)
+        best, worthwhile = gains.argmax(axis=1), gains.max(axis=1) > MIN_GAIN
+        choices, last_left = np.divmod(best, n_bins)
+        weights = [side.imag[np.arange(len(best)), choices, last_left] for side in (left, right)]
+        stay_open = [worthwhile & (weight >= 2 * self.settings.min_child_weight) for weight in weights]
+        return np.concatenate([choices, np.where(worthwhile, last_left + 1, n_bins), *stay_open], dtype=float)
 
     def _sum_leaves(
         self, cohort: range, reached: list[np.ndarray], gradients: np.ndarray, keys: np.ndarray
