@@ -4,14 +4,41 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from typing import Any
 
-from riskloom.jobs import all_jobs
+from pyspark.errors import AnalysisException
+
+from riskloom.jobs import Job, all_jobs
 from riskloom.profiles import Profile, load_profile
 from riskloom.session import build_session
 from riskloom.sources.storage import output_folder
 
 SHOWN_ROWS = 20
 
+_OPTION_HELP = {
+    "cost_fn": "the cost of a missed positive",
+    "cost_fp": "the cost of a false alarm",
+    "csv_dir": "read the CSV files in this folder instead of the table of lines",
+    "current_from": "the first UTC day of current rows; earlier ones are the drift reference",
+    "error": "the allowed absolute error",
+    "expected_files": "the names of files that must have arrived, separated by commas",
+    "fast": "fit only the main model",
+    "last_train_step": "the last time step of the training period",
+    "lateness": "how far behind the newest row a row may arrive and still count",
+    "margin": "how much higher the challenger's F1 must be",
+    "max_alert_ratio": "the highest acceptable alert rate, as a multiple of the main version's",
+    "min_recall": "the share of positives that must be caught",
+    "model_name": "the registered name of the model",
+    "n_features": "how many features to give per row",
+    "rank_error": "the allowed error, as a share of a feature's values",
+    "registry_dir": "score with this registry's Production version instead of the stored champion",
+    "seed": "the seed of the draw",
+    "share": "the share of each class to draw",
+    "size": "how many rows to draw",
+    "stage": "the stage to run",
+    "window": "the length of a time window",
+}
+
 log = logging.getLogger("riskloom")
 
 
@@ -35,10 +62,11 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument(flag, help="the name of a built-in or declared profile")
         command.add_argument("--config", help="a TOML file that changes or declares profiles")
     elif option.default is False:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=_OPTION_HELP[option.name])
     elif option.name != "out_dir":
         kind = str if option.default is None else type(option.default)
-        command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+        default = "" if option.default in (None, "") else " (default: %(default)s)"
+        command.add_argument(flag, type=kind, default=option.default, help=_OPTION_HELP[option.name] + default)
 
 
 def _chosen_profile(name: str | None, config_file: str | None, default: Profile | None) -> Profile | None:
@@ -49,20 +77,11 @@ def _chosen_profile(name: str | None, config_file: str | None, default: Profile
     return load_profile(name or default, config_file)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a job and save its result. The exit code is 1 if a gate failed, after all reports are written."""
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
-    parser = build_parser()
-    options = vars(parser.parse_args(arguments))
-    job = all_jobs()[options.pop("job")]
+def _run(job: Job, options: dict[str, Any]) -> bool:
+    """Run a job, save and show its result, and tell whether it passed its gate."""
     parameters = inspect.signature(job.run).parameters
     if "profile" in options:
-        default = parameters["profile"].default
-        try:
-            options["profile"] = _chosen_profile(options["profile"], options.pop("config"), default)
-        except (KeyError, OSError, TypeError, ValueError) as error:
-            parser.error(str(error))
+        options["profile"] = _chosen_profile(options["profile"], options.pop("config"), parameters["profile"].default)
     spark = build_session()
     out = output_folder(spark, options.pop("out_dir"))
     if "out_dir" in parameters:
@@ -70,7 +89,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     result = (out / "results" / job.run.__name__).write_table(job.run(spark, **options))
     result.show(SHOWN_ROWS, truncate=60)
     log.info("outputs are in %s", out.path)
-    if job.fails_when and not result.where(job.fails_when).isEmpty():
-        log.error("%s failed: %s", job.run.__name__, job.fails_when)
-        return 1
-    return 0
+    return not job.fails_when or result.where(job.fails_when).isEmpty()
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """The exit code is 1 if a gate failed, after all reports are written, and 2 if an option or input is wrong."""
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    options = vars(build_parser().parse_args(arguments))
+    name = options.pop("job")
+    job = all_jobs()[name]
+    try:
+        passed = _run(job, options)
+    except (AnalysisException, FileNotFoundError, LookupError, ValueError) as error:
+        log.error("%s could not run: %s: %s", name, type(error).__name__, error)
+        return 2
+    if not passed:
+        log.error("%s failed: its result has rows where %s", name, job.fails_when)
+    return int(not passed)

@@ -5,6 +5,7 @@ first, and only the few ranges that hold a wanted rank are sorted.
 """
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,16 +15,20 @@ from riskloom.functions.frames import extend, literal_rows, summarise, union_all
 from riskloom.functions.numbers import double, is_finite
 from riskloom.operators.ordering import RANGE, SAMPLES_PER_RANGE, at_ranks, count_edges, range_count
 
-# Spark gives up generated code and columnar reads beyond 100 columns, so wider tables are read in strips.
-FEATURES_PER_SCAN = 64
+# Features are read in strips, each by its own tasks. A narrow strip keeps a task's hash table in the CPU cache, and
+# beyond 100 columns Spark would give up generated code and columnar reads.
+MIN_STRIP_WIDTH = 10
+MAX_STRIP_WIDTH = 64
+PREFERRED_STRIPS = 8
 MIN_EDGES = 31
 
 
 def feature_values(frame: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """One row per finite cell: the ``keep`` expressions, ``feature_no`` (from 0) and ``value``."""
+    width = min(max(math.ceil(len(features) / PREFERRED_STRIPS), MIN_STRIP_WIDTH), MAX_STRIP_WIDTH)
     strips = []
-    for first in range(0, len(features), FEATURES_PER_SCAN):
-        cells = ", ".join(features[first : first + FEATURES_PER_SCAN])
+    for first in range(0, len(features), width):
+        cells = ", ".join(features[first : first + width])
         strip = frame.selectExpr(*keep, f"posexplode(array({cells})) AS (feature_no, value)")
         strips.append(extend(strip.where(is_finite("value")), feature_no=f"feature_no + {first}", value="value + 0D"))
     return union_all(strips)

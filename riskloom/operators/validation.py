@@ -34,20 +34,22 @@ def canonical_order(frame: DataFrame, profile: Profile) -> DataFrame:
     return frame.selectExpr(*(f"`{name}`" for name in profile.source_columns)) if complete else frame
 
 
-def typed_rows(untyped: DataFrame, profile: Profile, *keep: str) -> DataFrame:
-    """The supplier's text columns as doubles under their canonical names, null where a cell is unreadable.
+def typed_rows(supplied: DataFrame, profile: Profile, *keep: str) -> DataFrame:
+    """The supplier's columns as doubles under their canonical names, null where a text cell is unreadable.
 
     The class stays a double, so that a 1.5 is judged as such.
     """
-    parsed = compute_once(untyped, "_values", parse_doubles(_source_cells(untyped, profile)))
+    has_text = "string" in map(dict(supplied.dtypes).get, profile.source_columns)
+    cells = _source_cells(supplied, profile, "string" if has_text else "double")
+    parsed = compute_once(supplied, "_values", parse_doubles(cells) if has_text else cells)
     # Unpacked by aliases, the columns would make Spark derive exponentially many constraints from a row check.
     fields = ", ".join(f"_values[{i}] AS {name}" for i, name in enumerate(profile.columns))
     return parsed.selectExpr(*keep, f"inline_outer(array(struct({fields})))")
 
 
-def _source_cells(untyped: DataFrame, profile: Profile) -> str:
-    require_columns(untyped, profile.source_columns)
-    return f"array({', '.join(f'string(`{name}`)' for name in profile.source_columns)})"
+def _source_cells(supplied: DataFrame, profile: Profile, cell_type: str) -> str:
+    require_columns(supplied, profile.source_columns)
+    return f"array({', '.join(f'{cell_type}(`{name}`)' for name in profile.source_columns)})"
 
 
 def all_finite(names: Sequence[str]) -> str:
@@ -89,7 +91,8 @@ def with_reasons(rows: DataFrame, profile: Profile, check_label: bool = True) ->
     """Add ``rejected`` and ``reasons``, which lists every fault of a canonical row."""
     names = profile.columns if check_label else profile.features
     require_columns(rows, names)
-    judged = extend(rows, rejected=f"({is_valid(profile) if check_label else is_scorable(profile)}) IS NOT TRUE")
+    accepted = is_valid(profile) if check_label else is_scorable(profile)
+    judged = compute_once(rows, "rejected", f"({accepted}) IS NOT TRUE")
     reasons = fault_reasons(cell_faults(profile, f"array({', '.join(names)})"), names)
     return extend(judged, reasons=f"if(rejected, {reasons}, array())")
 
@@ -127,7 +130,7 @@ def finish_report(totals: DataFrame, profile: Profile, by: Sequence[str] = ()) -
 
 def cell_counts(untyped: DataFrame, profile: Profile) -> DataFrame:
     """Per supplier column, how many text cells are numbers and how many fail each check."""
-    cells = untyped.selectExpr(f"posexplode({_source_cells(untyped, profile)}) AS (feature_no, cell)")
+    cells = untyped.selectExpr(f"posexplode({_source_cells(untyped, profile, 'string')}) AS (feature_no, cell)")
     checks = {
         "n_numbers": is_finite("value"),
         "n_null": is_blank("cell"),

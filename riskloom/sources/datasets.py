@@ -44,13 +44,15 @@ def labelled_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_rows(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
     """All rows of a profile's data set, valid or not, with just its id, features and class.
 
-    A table whose class column is text is read as the supplier's untyped export.
+    A table with other names or types than the canonical ones is read as the supplier's export.
     """
     if profile.name == CHAIN.name:
         rows = labelled_transfers(spark, data_dir)
     else:
         rows = read_table(spark, data_dir, source_tables(profile)[0])
-    if dict(rows.dtypes).get(profile.source_target) == "string":
+    types = dict(rows.dtypes)
+    canonical = types.get(LABEL) == "int" and all(types.get(name) == "double" for name in profile.features)
+    if not canonical and set(profile.source_columns) <= set(types):
         return typed_rows(rows, profile, profile.id_column)
     require_columns(rows, profile.columns)
     return rows.selectExpr(profile.id_column, *profile.columns)

@@ -15,10 +15,10 @@ def test_a_failed_gate_exits_only_after_its_report(spark, tiny_data, tmp_path):
     assert [path.parts[-3] for path in tmp_path.glob("*/validation_report/_SUCCESS")] == ["credit"]
 
 
-def test_an_unknown_profile_is_refused(tiny_data, capsys):
-    with pytest.raises(SystemExit) as refusal:
-        main(["train_all_profiles", tiny_data, "--profile", "cards"])
-    assert refusal.value.code == 2 and "unknown profile" in capsys.readouterr().err
+def test_wrong_options_and_inputs_are_told_from_failed_gates(spark, tiny_data, tmp_path, caplog):
+    assert main(["train_all_profiles", tiny_data, "--profile", "cards"]) == 2
+    assert "unknown profile" in caplog.text
+    assert main(["drift_ks", str(tmp_path)]) == 2
 
 
 def test_help_lists_the_jobs(capsys):

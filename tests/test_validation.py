@@ -7,11 +7,12 @@ from riskloom.functions.frames import literal_rows
 from riskloom.operators import validation
 from riskloom.plans import acquisition
 from riskloom.plans.validation import check_file_headers, quarantine_card_rows, validate_card_files, validate_or_raise
-from riskloom.profiles import Profile
+from riskloom.profiles import Profile, numbered
 from riskloom.sources import csv_files
+from riskloom.sources.datasets import canonical_rows
 from riskloom.sources.storage import Location
 from riskloom.streaming.ingestion import ingest_card_files_stream
-from tests.helpers import INF, NAN, rows_of, table_rows
+from tests.helpers import INF, NAN, add_rows, rows_of, table_rows
 
 PROFILE = Profile(
     "small",
@@ -95,6 +96,15 @@ def test_uniform_and_headerless_exports(spark, tmp_path):
     assert rows_of(plain) == [{"tx_id": 10, "time_step": 1, "f1": 0.5, "f2": 2}]
 
 
+def test_a_wide_typed_table_is_read_under_the_suppliers_names(spark, tmp_path):
+    profile = Profile("wide", "id", numbered("f", 60), source_features=numbered("Field ", 60), source_target="bad")
+    schema = "id string, bad bigint, " + ", ".join(f"`{name}` float" for name in profile.source_features)
+    good = dict.fromkeys(profile.source_features, 0.5) | {"id": "a", "bad": 1}
+    add_rows(tmp_path, "wide", [good, good | {"id": "b", "Field 7": NAN}], schema)
+    rejected = validation.with_reasons(canonical_rows(spark, str(tmp_path), profile), profile).where("rejected")
+    assert [(row.id, row.f1, row.reasons) for row in rejected.collect()] == [("b", 0.5, ["f7:non_finite"])]
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"{i}\n" for i in range(1, 3001)))
     session = spark.newSession()
