@@ -101,7 +101,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = all_jobs()[name]
     try:
         passed = _run(job, options)
-    except (AnalysisException, FileNotFoundError, LookupError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
         log.error("%s could not run: %s: %s", name, type(error).__name__, error)
         return 2
     if not passed:

@@ -89,7 +89,7 @@ SELECT run_id, metric, metric_value, target_value,
 FROM targets LEFT JOIN ({_TEST_METRICS}) USING (run_id, metric)
 """
 
-_SHARED_ROWS = f"{_RUN_SCORES} WHERE split = 'test' AND champion_score BETWEEN 0 AND 1"
+_SHARED_ROWS = f"{_RUN_SCORES} WHERE split = 'test' AND isfinite(champion_score) AND champion_score BETWEEN 0 AND 1"
 
 REGRESSION_GATE = f"""
 SELECT run_id, unnest(['f1_fraud', 'precision_fraud', 'recall_fraud', 'roc_auc']) AS metric,

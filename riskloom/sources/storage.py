@@ -53,12 +53,12 @@ def pin_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
 
 def pin_columns(frame: DataFrame) -> DataFrame:
     """Like ``pin`` but as Parquet, for wide rows of which most later steps read only a few columns."""
-    return output_folder(frame.sparkSession, None).write_table(frame)
+    return (output_folder(frame.sparkSession, None) / "pinned").write_table(frame)
 
 
 @dataclass(frozen=True)
 class Location:
-    """A folder or file. Writing a table replaces an earlier table of the same name."""
+    """A folder or file. Writing a table replaces the library's earlier output of that name, and nothing else."""
 
     spark: SparkSession
     path: str
@@ -68,7 +68,7 @@ class Location:
 
     def write_table(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the written table, so that later steps do not recompute it."""
-        _writer(frame, partition_by).parquet(self.path)
+        self._writer(frame, partition_by).parquet(self.path)
         table = self.read_table(frame.schema)
         return table.selectExpr(*(f"`{name}`" for name in frame.columns)) if partition_by else table
 
@@ -78,7 +78,7 @@ class Location:
 
     def write_json(self, frame: DataFrame, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
         """Write JSON lines, keeping nulls and full precision."""
-        _writer(frame, partition_by, mode).options(**JSON_OPTIONS).json(self.path)
+        self._writer(frame, partition_by, mode).options(**JSON_OPTIONS).json(self.path)
 
     def write_report(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write JSON lines and return the rows, computed once."""
@@ -88,7 +88,7 @@ class Location:
 
     def write_csv(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write CSV with a header in every part file, leaving the cells as they are."""
-        _writer(frame, partition_by).options(**_CSV_OPTIONS).csv(self.path)
+        self._writer(frame, partition_by).options(**_CSV_OPTIONS).csv(self.path)
 
     def write_document(self, content: Any) -> None:
         """Write settings or a few results as one JSON file."""
@@ -137,15 +137,21 @@ class Location:
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
         return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
+    def _writer(self, frame: DataFrame, partition_by: Sequence[str], mode: str = "overwrite") -> DataFrameWriter:
+        """A hidden file beside a table marks it as an output, so that nobody's own data is ever written over."""
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        mark = Location(self.spark, parent or ".") / f".{name}.riskloom"
+        if not mark.exists():
+            if self.exists():
+                raise FileExistsError(f"{self.path} is not an earlier output; choose another output folder")
+            mark.write_document({})
+        return frame.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+
     def _hadoop(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def _writer(frame: DataFrame, partition_by: Sequence[str], mode: str = "overwrite") -> DataFrameWriter:
-    return frame.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(*partition_by)
-
-
 def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
     """The folder that a job writes to: the one given, or else a new one in the shared folder."""
     if out_dir:

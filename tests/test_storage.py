@@ -24,6 +24,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_stub("yarn"))
 
 
+def test_a_folder_that_is_no_earlier_output_is_not_written_over(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "mine.csv").write_text("kept")
+    with pytest.raises(FileExistsError):
+        Location(spark, str(tmp_path / "raw")).write_table(spark.range(1))
+    assert (tmp_path / "raw" / "mine.csv").read_text() == "kept"
+
+
 def test_fingerprint_follows_the_files(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     (tmp_path / "first").write_text("1")

@@ -55,7 +55,7 @@ def test_a_late_payment_replaces_only_its_week(spark, tiny_data, tmp_path):
     add_rows(tmp_path, "card_txns", [{"txn_id": -1, "txn_ts": START, "amount": 1.0}], SCHEMAS["card_txns"])
     for _ in range(2):
         assert monitoring.weekly_drift_decisions(spark, str(tmp_path), str(out)).count() == 4
-    assert [pq.read_table(load).num_rows for load in sorted((out / "drift_history").iterdir())] == [4, 1]
+    assert [pq.read_table(load).num_rows for load in sorted(out.glob("drift_history/[0-9]*"))] == [4, 1]
 
 
 def test_audit_lines_merge_into_one_record_per_request(spark, tmp_path):

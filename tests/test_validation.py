@@ -130,7 +130,9 @@ def test_delivered_files_are_judged_by_their_own_headers(spark, csv_dir, tmp_pat
 def test_acquired_files_are_rewritten_in_parts_with_headers(spark, csv_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_PART", 4)
     stale = tmp_path / "raw" / "file_name=old.csv"
-    stale.mkdir(parents=True)
+    earlier = literal_rows(spark, [{"file_name": "old.csv", "V1": "1"}], "file_name string, V1 string")
+    Location(spark, str(stale.parent)).write_csv(earlier, ["file_name"])
+    assert stale.exists()
     report = acquisition.acquire_card_files(spark, "", str(tmp_path), PROFILE, str(csv_dir), "bare.csv,absent.csv")
     assert {row.file_name for row in report.where("NOT passed").collect()} == {"bare.csv", "absent.csv"}
 
