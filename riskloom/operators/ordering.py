@@ -76,21 +76,24 @@ class Running:
     aggregate: Literal["sum", "max"] = "sum"
     within: tuple[str, ...] = ()
 
-    @property
-    def sides(self) -> tuple[str, ...]:
-        """The sort directions in which the other ranges of the span come before the row's own."""
-        return {"onward": ("DESC",), "group": ("ASC", "DESC")}.get(self.span, ("ASC",))
-
-    def value(self, name: str, scope: Sequence[str], order: Sequence[str]) -> str:
-        """The aggregate within the row's range, combined with what the other ranges carry in."""
-        if self.span == "group":
-            window = _window([*scope, RANGE])
-        else:
-            window = _window([*scope, RANGE], order, self.sides[0], include_row=self.span != "before")
-        parts = [f"{self.aggregate}({self.expression}) {window}", *(f"_{name}_{side}" for side in self.sides)]
+    def carry(self, range_total: str, scope: Sequence[str]) -> str:
+        """What a range gets from the others. A group's total is made once, so that all its ranges share its digits."""
+        order = [] if self.span == "group" else [RANGE]
+        return f"{self.aggregate}({range_total}) {_window(scope, order, self._side, include_row=False)}"
+
+    def value(self, carry: str, scope: Sequence[str], order: Sequence[str]) -> str:
+        """The aggregate within the row's range, combined with the range's carry."""
+        window = _window([*scope, RANGE], [] if self.span == "group" else order, self._side, self.span != "before")
+        local = f"{self.aggregate}({self.expression}) {window}"
         if self.aggregate == "max":
-            return f"greatest({', '.join(parts)})"
-        return " + ".join(f"coalesce({part}, 0)" for part in parts)
+            return f"greatest({carry}, {local})"
+        if self.span == "group":
+            return f"coalesce({carry}, {local}, 0)"
+        return f"coalesce({carry}, 0) + coalesce({local}, 0)"
+
+    @property
+    def _side(self) -> str:
+        return "DESC" if self.span == "onward" else "ASC"
 
 
 def running(frame: DataFrame, by: Sequence[str], order: Sequence[str], /, **columns: Running) -> DataFrame:
@@ -108,7 +111,7 @@ def running_in_ranges(ranged: DataFrame, by: Sequence[str], order: Sequence[str]
         carried = join_keeping_nulls(carried, F.broadcast(carries), [*scope, RANGE], "left")
     return carried.selectExpr(
         *(name for name in ranged.columns if name != RANGE),
-        *(f"{column.value(name, [*by, *column.within], order)} AS {name}" for name, column in columns.items()),
+        *(f"{c.value(f'_{name}_carry', [*by, *c.within], order)} AS {name}" for name, c in columns.items()),
     )
 
 
@@ -120,11 +123,7 @@ def _carries(ranged: DataFrame, scope: Sequence[str], columns: dict[str, Running
     totals = summarise(
         ranged, [*scope, RANGE], **{f"_{name}": f"{c.aggregate}({c.expression})" for name, c in columns.items()}
     )
-    carries = [
-        f"{column.aggregate}(_{name}) {_window(scope, [RANGE], side, include_row=False)} AS _{name}_{side}"
-        for name, column in columns.items()
-        for side in column.sides
-    ]
+    carries = [f"{column.carry(f'_{name}', scope)} AS _{name}_carry" for name, column in columns.items()]
     spanning = totals.selectExpr(*scope, RANGE, *carries, f"count(*) {_window(scope)} AS _n_ranges")
     return spanning.where("_n_ranges > 1").drop("_n_ranges")
 

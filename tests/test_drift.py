@@ -66,7 +66,7 @@ def test_each_feature_gets_the_right_test_and_score(spark, n_reference):
     features = list(sides[0][0])
     report = pin(drift.suitable_tests(drift.compare_features(*(as_frame(spark, side) for side in sides), features)))
     expected = [suitable_test(name, *(finite(row[name] for row in side) for side in sides)) for name in features]
-    assert_same_rows(report, expected, tolerance=1e-7)
+    assert_same_rows(report, expected)
     assert {"shifted", "new_code"} <= set(drift.drift_summary(report, len(features), 0.3).first().drifted_columns)
 
 

@@ -176,7 +176,7 @@ def test_chain_recall_collapses_on_the_last_steps(spark, small_data):
 
 def test_analysis_writes_all_nine_charts(spark, small_data, tmp_path):
     charts = grouped(rows_of(analysis.model_analysis_report(spark, small_data, str(tmp_path), small(CARD))), "chart")
-    assert len(charts) == 9 and set(charts) == {path.name for path in (tmp_path / "charts").iterdir()}
+    assert len(charts) == 9 and set(charts) == {path.parent.name for path in tmp_path.glob("charts/*/_SUCCESS")}
     assert sum(point["series"] == "operating point" for point in charts["pr_curve"]) == 1
     sweep, seeds, cells = (
         pq.read_table(tmp_path / "charts" / name).to_pylist()
