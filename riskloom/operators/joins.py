@@ -1,20 +1,44 @@
-"""A many-to-one join that holds up when one key owns a large share of the rows."""
+"""Joins that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from riskloom.functions.frames import extend
-from riskloom.sources.storage import pin_and_count
+from riskloom.sources.storage import pin
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 16 << 20
 SALTS = 1024
 
 
-def fits_broadcast(n_rows: int) -> bool:
-    """Whether a narrow table of that many rows may be sent to every executor."""
-    return n_rows <= MAX_BROADCAST_ROWS
+@dataclass(frozen=True)
+class Measured:
+    """A stored table and its size."""
+
+    table: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.n_rows <= MAX_BROADCAST_ROWS and self.n_bytes <= MAX_BROADCAST_BYTES
+
+    def for_join(self) -> DataFrame:
+        """The table, marked for a broadcast if it is small."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
+
+def measure(table: DataFrame) -> Measured:
+    """``pin`` a table, and count its rows and bytes on the way."""
+    size = Observation()
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
+    pinned = pin(table.observe(size, F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")))
+    return Measured(pinned, **size.get)
 
 
 def join_keeping_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,15 +48,28 @@ def join_keeping_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Attach to each row the narrow ``table`` row with its key.
+def look_up(
+    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Attach to each row the ``table`` row with its key.
 
-    The table is counted and broadcast if it is small. Otherwise each key is salted by the expression
+    The table is measured and broadcast if it is small. Otherwise each key is salted by the expression
     ``spread_by``, and a table row is copied only for the salts that occur with its key.
     """
-    table, n_rows = pin_and_count(table)
-    if fits_broadcast(n_rows):
-        return join_keeping_nulls(rows, F.broadcast(table), on, how)
+    measured = table if isinstance(table, Measured) else measure(table)
+    if measured.is_small:
+        return join_keeping_nulls(rows, measured.for_join(), on, how)
     salted = extend(rows, _salt=f"pmod(xxhash64({spread_by}), {SALTS})")
-    copies = join_keeping_nulls(salted.select(*on, "_salt").distinct(), table, on)
+    copies = join_keeping_nulls(salted.select(*on, "_salt").distinct(), measured.table, on)
     return join_keeping_nulls(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for roughly the bytes that a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 8L, (_sum, _item) -> _sum + {_bytes_of('_item', kind.elementType)}), 8L)"
+    return "8L"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from riskloom.functions.frames import extend, summarise
-from riskloom.operators.joins import fits_broadcast, join_keeping_nulls
+from riskloom.operators.joins import join_keeping_nulls, measure
 from riskloom.sources.storage import JSON_OPTIONS, pin_and_count
 
 RANGE = "_range"
@@ -142,15 +142,15 @@ def at_ranks(ranged: DataFrame, by: Sequence[str], order: Sequence[str], ranks:
         _before=f"sum(_size) {_window(by, [RANGE])} - _size",
     )
     ranked = sizes.selectExpr("*", f"posexplode({ranks}) AS (slot, _rank)")
-    wanted, n_wanted = pin_and_count(
+    measured = measure(
         summarise(
             ranked.where("_rank > _before AND _rank <= _before + _size"),
             [*keys, "n", "_before"],
             _ranks="collect_list(struct(slot, _rank))",
         )
     )
-    if fits_broadcast(n_wanted):
-        wanted = F.broadcast(wanted)
+    wanted = measured.for_join()
+    if measured.is_small:
         ranged = join_keeping_nulls(ranged, wanted.select(*keys), keys)
     distinct = summarise(ranged, [*keys, *order], _ties="count(*)")
     counted = extend(

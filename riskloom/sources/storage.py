@@ -122,6 +122,11 @@ class Location:
         file_system, path = self._hadoop()
         return file_system.exists(path)
 
+    def qualified_path(self) -> str:
+        """The path with its file system spelled out, for readers that do not know the cluster's default."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toString()
+
     def is_file(self) -> bool:
         """Whether there is a file here."""
         file_system, path = self._hadoop()
