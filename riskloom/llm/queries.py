@@ -12,9 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.frames import summarise
 from riskloom.llm.arrays import Ragged
 from riskloom.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from riskloom.llm.chat import format_conversations, read_windows
+from riskloom.llm.decontamination import flag_contamination
+from riskloom.llm.embeddings import embedding_groups
 from riskloom.llm.language import fit_language_model, identify_languages
+from riskloom.llm.lines import drop_repeated_lines
+from riskloom.llm.page_text import extract_main_text
+from riskloom.llm.simhash import simhash_groups
+from riskloom.llm.substrings import drop_repeated_substrings
 from riskloom.llm.token_files import Layout, TextEncoder, read_token_files, write_token_files
 from riskloom.sources.storage import output_folder
 from riskloom.sources.tables import read_table, use_all_cores
@@ -40,6 +48,68 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all vectors that are linked by a cosine of at least 0.95, and keep the first of each group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove what repeats 13 words of an earlier document, reporting counts and a digest of the words that stay."""
+    kept = drop_repeated_substrings(use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    words = r"trim(regexp_replace(coalesce(text, ''), r'[ \t-\r]{2,}|[\t-\r]', ' '))"
+    return kept.selectExpr("doc_id", "n_words", "n_removed", f"sha2({words}, 256) AS kept_sha256")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the runs of lines that occur earlier in the corpus."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose fingerprints over four-word shingles are linked within four bits."""
+    return simhash_groups(use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds at least 80% of the five-word shingles of a benchmark item."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return flag_contamination(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the site's template."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations, and report digests of each one's turns and loss targets as read back from its windows.
+
+    A SHA-256 digest needs its whole input in one row, so this report, unlike the operator, gathers each conversation.
+    """
+    windows = read_windows(format_conversations(turns)).selectExpr(
+        "conv_id",
+        "window_no",
+        "size(new_turns) AS n_turns",
+        r"array_join(transform(new_turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS said",
+        "array_join(targets, '') AS learned",
+        "length(text) AS n_chars",
+    )
+
+    def digest(column: str) -> str:
+        return f"sha2(array_join(sort_array(collect_list(struct(window_no, {column}))).{column}, ''), 256)"
+
+    return summarise(
+        windows,
+        ["conv_id"],
+        n_turns="sum(n_turns)",
+        turns_sha256=digest("said"),
+        loss_chars="sum(length(learned))",
+        loss_sha256=digest("learned"),
+        formatted_chars="sum(n_chars)",
+        n_windows="count(*)",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, reporting digests of the ids and of the decoded text."""
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir))
