@@ -1,41 +1,58 @@
 """Fitting gradient-boosted trees on Spark, many models at a time.
 
-Rows are binned to one byte per cell and checkpointed once. Each pass is then one Spark job: every partition
-sums gradient histograms, the sums are shuffled by model and tree, and the reducers pick the splits. Only those
-picks are collected. A pass depends on nothing but the checkpoint and the trees so far, so a lost executor costs
-only its running tasks.
-
-MLlib's ``GBTClassifier`` takes one pass per level of each tree of each model: 1,600 for 400 trees of depth 4.
-Here ``trees_per_pass`` trees start in every pass, which makes it 29, shared by all models of a sweep. Splits are
-therefore chosen on slightly older gradients, while each tree's leaves are still fitted, to second order, to what
-all earlier trees leave unexplained.
+Bin edges are quantiles of all training rows. Rows are binned to one byte per cell before they are shuffled, and models
+with the same training rows share one copy. Each pass is then one Spark job: every shard sums gradient histograms, the
+sums meet in as many levels as the number of shards needs, and the tasks that hold the totals pick the splits. Only
+those picks are collected. Rows carry their margins, which are stored every few passes and checkpointed, so a pass
+walks only the newest trees and a lost executor costs little.
+
+MLlib's ``GBTClassifier`` takes one pass per level of each tree of each model: 1,600 for 400 trees of depth 4. Here one
+tree starts in every pass, which makes it 404, shared by all models of a sweep. Leaves are always fitted to what all
+earlier trees leave unexplained, but a split ``k`` levels above the leaves has not yet seen the last ``k`` trees. With
+``passes_per_tree`` above the depth there is no such lag.
+
+The passes run on an RDD of NumPy blocks, since planning a query would cost more than many of them take.
 """
 
 import gc
 import math
+import operator
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import DataFrame, Row
 
+from riskloom.functions.frames import summarise
 from riskloom.functions.hashing import shuffle_key
-from riskloom.models.growth import GrowingModel
+from riskloom.models.growth import Grower
 from riskloom.models.trees import TreeEnsemble, feature_matrix
 from riskloom.operators.balance import resolve_weight
+from riskloom.operators.quantiles import feature_values
 from riskloom.profiles import LABEL, BoostingSettings
-from riskloom.sources.storage import pin
+from riskloom.session import concurrently, share
+from riskloom.sources.storage import shared_folder
 
-ROWS_FOR_BIN_EDGES = 50_000
-MIN_CELLS_PER_TASK = 60_000
-CELLS_FOR_EXTRA_TASK = 1 << 28
-MAX_TASKS_PER_CORE = 4
+SKETCH_ACCURACY = 10_000
+MIN_CELLS_PER_SHARD = 1 << 20
+MAX_CELLS_PER_SHARD = 1 << 27
+ROWS_PER_BLOCK = 1 << 16
 SUMS_PER_REDUCER = 256
+PASSES_PER_MARGIN = 8
+PASSES_PER_CHECKPOINT = 64
 
-_KEYED_ARRAYS = "model_no int, tree int, content binary"
-_BLOCKS = "model_no int, bins binary, labels binary, keys binary"
+_PACKED = "shard int, bins binary, labels binary, keys binary"
+
+# The ``bins``, ``labels`` and sampling ``keys`` of some rows, and their ``margins`` under each of their models.
+Block = dict[str, Any]
+# A histogram's model, tree and the share of the rows that it covers.
+Sums = tuple[tuple[int, int, int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -48,98 +65,173 @@ class Fit:
 
 def fit_ensembles(rows: DataFrame, features: Sequence[str], id_column: str, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     """Fit a weighted logistic-loss ensemble for each of ``fits``. Features must be finite and classes 0 or 1."""
-    models = [GrowingModel(resolve_weight(fit.settings, rows.where(fit.where)), len(features)) for fit in fits]
-    wanted_by = ", ".join(f"if({fit.where}, {number}, NULL)" for number, fit in enumerate(fits))
-    examples = rows.selectExpr(
-        f"explode(array({wanted_by})) AS model_no",
-        f"{shuffle_key(id_column, -1)} AS key",
-        f"{LABEL} = 1 AS label",
-        f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>) AS vector",
-    ).where("model_no IS NOT NULL")
-    sizes = list(rows.selectExpr(*(f"count_if({fit.where})" for fit in fits)).first())
-    edges = _bin_edges(examples, sizes, [model.settings.n_bins for model in models], len(features))
+    spark = rows.sparkSession
+    growers = [Grower(resolve_weight(fit.settings, rows.where(fit.where)), len(features)) for fit in fits]
+    row_sets = list(dict.fromkeys((fit.where, fit.settings.n_bins) for fit in fits))
+    set_of_model = [row_sets.index((fit.where, fit.settings.n_bins)) for fit in fits]
+    wanted_by = ", ".join(f"if({where}, {number}, NULL)" for number, (where, _) in enumerate(row_sets))
+    examples = rows.selectExpr(f"explode(array({wanted_by})) AS _set_no", "*").where("_set_no IS NOT NULL")
+    sizes, edges = concurrently(
+        spark,
+        rows.selectExpr(*(f"count_if({where})" for where, _ in row_sets)).first,
+        lambda: _bin_edges(examples, features, [n_bins for _, n_bins in row_sets]),
+    )
+    forests = [grower.seedlings() for grower in growers]
     if any(sizes):
-        n_tasks = _task_count(rows, sum(sizes) * len(features))
-        blocks = _binned_blocks(examples, edges, n_tasks).persist()
-        try:
-            for _ in range(max(model.n_passes for model in models)):
-                _run_pass(blocks, models, n_tasks)
-        finally:
-            blocks.unpersist()
-    return [model.finish(features, model_edges) for model, model_edges in zip(models, edges)]
-
-
-def _task_count(rows: DataFrame, n_cells: int) -> int:
-    """Few, long tasks: each sends one set of histograms per model however many rows it reads."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    per_core = min(math.ceil(n_cells / (cores * CELLS_FOR_EXTRA_TASK)), MAX_TASKS_PER_CORE)
-    return max(2, min(n_cells // MIN_CELLS_PER_TASK, cores * per_core))
-
-
-def _bin_edges(examples: DataFrame, sizes: list[int], n_bins: list[int], n_features: int) -> list[np.ndarray]:
-    """Per model and feature, quantiles of a bounded sample; closer together in the tails, where rare classes live."""
-
-    def quantiles(group: pa.Table) -> pa.Table:
-        number = group["model_no"][0].as_py()
-        levels = np.sin(np.pi / 2 * np.arange(1, n_bins[number]) / n_bins[number]) ** 2
-        values = np.sort(feature_matrix(group["vector"].combine_chunks(), n_features), axis=1)
-        return pa.table(_keyed_arrays([((number, 0), values[:, (levels * values.shape[1]).astype(int)])]))
-
-    shares = ", ".join(f"{ROWS_FOR_BIN_EDGES / max(size, 1)}D" for size in sizes)
-    sample = examples.where(f"key / {2**64}D + 0.5D <= array({shares})[model_no]").select("model_no", "vector")
-    edges = [np.zeros((n_features, count - 1)) for count in n_bins]
-    for number, _, content in sample.groupBy("model_no").applyInArrow(quantiles, _KEYED_ARRAYS).collect():
-        edges[number] = np.frombuffer(content).reshape(n_features, -1)
+        cores = spark.sparkContext.defaultParallelism
+        n_shards = [shard_count(size * len(features), math.ceil(cores / len(fits))) for size in sizes]
+        models_of_set = [[m for m, own in enumerate(set_of_model) if own == number] for number in range(len(sizes))]
+        shards = [(part, models) for count, models in zip(n_shards, models_of_set) for part in range(count)]
+        n_lanes = min(max(map(len, models_of_set)), math.ceil(cores / len(shards)))
+        blocks = _binned_blocks(examples, features, id_column, edges, n_shards)
+        _boost(blocks, _Tasks(growers, shards, n_lanes), forests)
+    return [grower.finish(trees, features, edges[own]) for grower, trees, own in zip(growers, forests, set_of_model)]
+
+
+def shard_count(n_cells: int, cores: int) -> int:
+    """Enough shards to bound their size, and one per core if each then has enough cells to be worth its histograms."""
+    return max(math.ceil(n_cells / MAX_CELLS_PER_SHARD), min(n_cells // MIN_CELLS_PER_SHARD, cores))
+
+
+@dataclass(frozen=True)
+class _Tasks:
+    """What the tasks of a pass do. ``shards`` has each shard's number within its row set, and that set's models.
+
+    While there are fewer shards than cores, ``n_lanes`` tasks read each shard and divide its models among them.
+    """
+
+    growers: list[Grower]
+    shards: list[tuple[int, list[int]]]
+    n_lanes: int
+
+    def store_margins(self, finished: list[np.ndarray], shard: int, blocks: Iterable[Block]) -> Iterator[Block]:
+        """Add the newly finished trees of each model to the rows' margins."""
+        _, models = self.shards[shard]
+        for block in blocks:
+            yield {**block, "margins": {model: self._margin(model, finished[model], block) for model in models}}
+
+    def sum_rows(self, state: tuple, task: int, blocks: Iterable[Block]) -> Iterator[Sums]:
+        """Sum one shard for the growing trees of one lane's models."""
+        _settle_worker()
+        pass_no, finished, growing = state
+        lane, shard = divmod(task, len(self.shards))
+        part, models = self.shards[shard]
+        totals = {}
+        for block in blocks:
+            for model in (model for model in models[lane :: self.n_lanes] if len(growing[model])):
+                margin = self._margin(model, finished[model], block)
+                for tree, sums in self.growers[model].partial_sums(pass_no, growing[model], margin, block):
+                    key = model, tree, part
+                    totals[key] = totals[key] + sums if key in totals else sums
+        return iter(totals.items())
+
+    def decide(self, pass_no: int, _: int, totals: Iterable[Sums]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Turn the sums over all rows into decisions."""
+        for (model, tree, _), sums in totals:
+            yield model, tree, self.growers[model].decide(pass_no, tree, sums)
+
+    def _margin(self, model: int, finished: np.ndarray, block: Block) -> np.ndarray:
+        return self.growers[model].add_trees(block["margins"].get(model, 0.0), finished, block["bins"])
+
+
+def _boost(blocks: RDD, tasks: _Tasks, forests: list[np.ndarray]) -> None:
+    """Run all passes. The code travels once, and each pass sends only the trees that the stored margins lack."""
+    context, growers = blocks.context, tasks.growers
+    shared = share(context, tasks)
+
+    def apply(rdd: RDD, step: str, argument: Any) -> RDD:
+        return rdd.mapPartitionsWithIndex(partial(_run_step, shared, step, argument))
+
+    cached: list[RDD] = []
+    n_stored = [0] * len(growers)
+    try:
+        for pass_no in range(max(grower.n_passes for grower in growers)):
+            spans = [grower.growing(pass_no) for grower in growers]
+            finished = [trees[first : span.start] for trees, first, span in zip(forests, n_stored, spans)]
+            if pass_no % PASSES_PER_MARGIN == 0:
+                blocks = apply(blocks, "store_margins", finished).persist(StorageLevel.MEMORY_AND_DISK)
+                if pass_no % PASSES_PER_CHECKPOINT == 0:
+                    blocks.checkpoint()
+                cached.append(blocks)
+                lanes = context.union([blocks] * tasks.n_lanes)
+                n_stored, finished = [span.start for span in spans], [trees[:0] for trees in forests]
+            growing = [trees[span.start : span.stop] for trees, span in zip(forests, spans)]
+            sums = apply(lanes, "sum_rows", (pass_no, finished, growing))
+            totals = _add_up(sums, 1 + max(part for part, _ in tasks.shards), sum(map(len, spans)))
+            for model, tree, decision in apply(totals, "decide", pass_no).collect():
+                growers[model].adopt(pass_no, tree, decision, forests[model])
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
+    finally:
+        for held in (*cached, shared):
+            held.unpersist()
+
+
+def _run_step(shared: Broadcast, step: str, argument: Any, task: int, items: Iterable) -> Iterator:
+    return getattr(shared.value, step)(argument, task, items)
+
+
+def _add_up(sums: RDD, n_parts: int, n_trees: int) -> RDD:
+    """Add the parts of each tree's sums in levels, so that no task reads more than a bounded number of them."""
+    while n_parts > 1:
+        n_parts = math.ceil(n_parts / SUMS_PER_REDUCER)
+        regrouped = sums.map(lambda pair: ((*pair[0][:2], pair[0][2] // SUMS_PER_REDUCER), pair[1]))
+        sums = regrouped.reduceByKey(operator.add, max(min(n_trees * n_parts, sums.getNumPartitions()), 1))
+    return sums
+
+
+def _bin_edges(examples: DataFrame, features: Sequence[str], n_bins: Sequence[int]) -> list[np.ndarray]:
+    """Per row set and feature, quantiles of all its rows; closer together in the tails, where rare classes live."""
+    levels = [np.sin(np.pi / 2 * np.arange(1, count) / count) ** 2 for count in n_bins]
+    asked = np.unique(np.concatenate(levels))
+    sketch = f"percentile_approx(value, array({', '.join(f'{level}D' for level in asked)}), {SKETCH_ACCURACY})"
+    found = summarise(feature_values(examples, features, "_set_no"), ["_set_no", "feature_no"], quantiles=sketch)
+    edges = [np.zeros((len(features), count - 1)) for count in n_bins]
+    for number, feature, quantiles in found.collect():
+        edges[number][feature] = np.take(quantiles, np.searchsorted(asked, levels[number]))
     return edges
 
 
-def _binned_blocks(examples: DataFrame, edges: list[np.ndarray], n_tasks: int) -> DataFrame:
-    """The examples as checkpointed blocks, with every model's rows divided over several evenly filled tasks."""
+def _binned_blocks(
+    examples: DataFrame, features: Sequence[str], id_column: str, edges: list[np.ndarray], n_shards: list[int]
+) -> RDD:
+    """The rows as ``Block``s, one partition per shard. Each Arrow batch is binned and dealt out in a few pieces."""
+    first_shard = [0, *accumulate(n_shards)]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = batch["model_no"].to_numpy()
+            numbers = batch["_set_no"].to_numpy()
             for number in np.unique(numbers):
-                block = batch.filter(numbers == number)
-                values = feature_matrix(block["vector"], len(edges[number]))
-                bins = [np.searchsorted(cuts, line, side="right") for cuts, line in zip(edges[number], values)]
-                yield pa.record_batch(
-                    {
-                        "model_no": pa.array([number], pa.int32()),
-                        "bins": [np.array(bins, np.uint8).tobytes()],
-                        "labels": [block["label"].to_numpy(zero_copy_only=False).tobytes()],
-                        "keys": [block["key"].to_numpy().tobytes()],
-                    }
-                )
-
-    shards = max(2, n_tasks // math.gcd(n_tasks, len(edges)))
-    placed = examples.selectExpr("*", f"int((model_no * {shards} + pmod(key, {shards})) % {n_tasks}) AS task")
-    return pin(placed.repartitionById(n_tasks, "task").sortWithinPartitions("model_no").mapInArrow(pack, _BLOCKS))
-
-
-def _run_pass(blocks: DataFrame, models: list[GrowingModel], n_tasks: int) -> None:
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-        for number, bins, labels, keys in _records(batches):
-            if models[number].pass_no < models[number].n_passes:
-                block = np.frombuffer(bins, np.uint8).reshape(-1, len(labels))
-                sums = models[number].partial_sums(block, np.frombuffer(labels, bool), np.frombuffer(keys, np.uint64))
-                yield from (((number, tree), content) for tree, content in sums)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _settle_worker()
-        yield _keyed_arrays(_add_up(partial_sums(batches)).items())
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _add_up(((number, tree), np.frombuffer(content)) for number, tree, content in _records(batches))
-        yield _keyed_arrays((key, models[key[0]].decide(key[1], sums)) for key, sums in totals.items())
-
-    n_keys = sum(model.settings.trees_per_pass * model.settings.max_depth for model in models)
-    n_reducers = min(n_keys, n_tasks, math.ceil(n_keys * n_tasks / SUMS_PER_REDUCER))
-    sums = blocks.mapInArrow(sum_partition, _KEYED_ARRAYS).repartition(n_reducers, "model_no", "tree")
-    for number, tree, decision in sums.mapInArrow(decide, _KEYED_ARRAYS).collect():
-        models[number].adopt(tree, np.frombuffer(decision))
-    for model in models:
-        model.pass_no += 1
+                own = batch.filter(numbers == number)
+                values, keys = feature_matrix(own["vector"], len(features)), own["key"].to_numpy()
+                bins = np.array([np.searchsorted(*pair, side="right") for pair in zip(edges[number], values)], np.uint8)
+                labels, n_pieces = own["label"].to_numpy(zero_copy_only=False), min(n_shards[number], len(own), 8)
+                shards = first_shard[number] + (keys[0] % n_shards[number] + np.arange(n_pieces)) % n_shards[number]
+                columns = {"bins": bins.T, "labels": labels, "keys": keys}
+                pieces = {name: [cut.tobytes() for cut in np.array_split(a, n_pieces)] for name, a in columns.items()}
+                yield pa.record_batch({"shard": shards.astype(np.int32), **pieces})
+
+    vector = f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>) AS vector"
+    narrow = examples.selectExpr("_set_no", f"{shuffle_key(id_column, -1)} AS key", f"{LABEL} = 1 AS label", vector)
+    shared_folder(examples.sparkSession)
+    return narrow.mapInArrow(pack, _PACKED).repartitionById(first_shard[-1], "shard").rdd.mapPartitions(_join_pieces)
+
+
+def _join_pieces(pieces: Iterable[Row]) -> Iterator[Block]:
+    def block(held: list[Row]) -> Block:
+        _, *columns = zip(*held)
+        bins, labels, keys = map(np.frombuffer, map(b"".join, columns), (np.uint8, bool, np.uint64))
+        return {"bins": bins.reshape(len(keys), -1).T.copy(), "labels": labels, "keys": keys, "margins": {}}
+
+    held, n_rows = [], 0
+    for piece in pieces:
+        held.append(piece)
+        n_rows += len(piece.labels)
+        if n_rows >= ROWS_PER_BLOCK:
+            yield block(held)
+            held, n_rows = [], 0
+    if held:
+        yield block(held)
 
 
 def _settle_worker() -> None:
@@ -149,21 +241,3 @@ def _settle_worker() -> None:
     """
     if gc.get_freeze_count() < len(sys.modules):
         gc.freeze()
-
-
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for cells in zip(*batch.columns):
-            yield tuple(cell.as_py() for cell in cells)
-
-
-def _add_up(parts: Iterable[tuple[tuple[int, int], np.ndarray]]) -> dict[tuple[int, int], np.ndarray]:
-    totals = {}
-    for key, part in parts:
-        totals[key] = totals[key] + part if key in totals else part
-    return totals
-
-
-def _keyed_arrays(items: Iterable[tuple[tuple[int, int], np.ndarray]]) -> pa.RecordBatch:
-    rows = [{"model_no": number, "tree": tree, "content": content.tobytes()} for (number, tree), content in items]
-    return pa.RecordBatch.from_pylist(rows, pa.schema({"model_no": "int32", "tree": "int32", "content": "binary"}))

@@ -1,99 +1,104 @@
 """The arithmetic inside the tasks of a boosting pass: summing gradients, and deciding from the sums."""
 
-import math
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 
-from riskloom.models.trees import TreeEnsemble, logistic, node_sums, reached_leaves, sum_leaves
+from riskloom.models.trees import TreeEnsemble, logistic, node_sums, reached_leaves
 from riskloom.profiles import BoostingSettings
 
-# Gradients are multiples of this, so they add up exactly and the fit does not depend on the order of the rows.
+# Gradients are multiples of this, so they add up exactly and the sums do not depend on the order of the rows.
 GRADIENT_UNIT = 2.0**-24
 MIN_GAIN = 1e-6
 
 
-class GrowingModel:
-    """One model's trees while they are fitted on binned features.
+class Grower:
+    """How one model's trees grow on binned features. The trees themselves are records of a NumPy array.
 
-    A cohort of ``trees_per_pass`` trees starts in every pass, gains one level per pass and then gets its leaves.
-    A node without a split has the cut ``n_bins``, which sends every row left. Sums of gradients and of their
-    curvatures are kept as the real and imaginary part of one complex number, which halves the memory accesses.
+    A tree starts every ``passes_per_tree`` passes, gains one level per pass and then gets its leaves. A node without
+    a split has the cut ``n_bins``, which sends every row left. Sums of gradients and of their curvatures are kept as
+    the real and imaginary part of one complex number, which halves the memory accesses.
     """
 
     def __init__(self, settings: BoostingSettings, n_features: int) -> None:
         self.settings = settings
-        self.pass_no = 0
-        self.n_passes = math.ceil(settings.n_trees / settings.trees_per_pass) + settings.max_depth
-        n_trees, n_leaves = settings.n_trees, 2**settings.max_depth
-        self.splits = np.zeros((n_trees, n_leaves - 1), np.int16)
-        self.cuts = np.full((n_trees, n_leaves - 1), settings.n_bins, np.uint8)
-        self.is_open = np.tile(np.arange(2 * n_leaves - 1) == 0, (n_trees, 1))
-        self.leaf_sums = np.zeros((n_trees, n_leaves), complex)
+        self.n_passes = (settings.n_trees - 1) * settings.passes_per_tree + settings.max_depth + 1
         random = np.random.default_rng(settings.seed)
         n_sampled = max(int(settings.feature_share * n_features), 1)
-        self.sampled_features = random.random((n_trees, n_features)).argsort(axis=1)[:, :n_sampled].astype(np.int16)
-        self.row_mixers = random.integers(0, 2**64, n_trees, np.uint64) | np.uint64(1)
-
-    def partial_sums(self, bins: np.ndarray, labels: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """What one block of rows adds to this pass, keyed by tree: histograms, and the oldest cohort's leaf sums."""
-        depth = self.settings.max_depth
-        done = self._cohort(depth).start
-        chance = logistic(sum_leaves(bins, self.splits[:done], self.cuts[:done], self._leaves(self.leaf_sums[:done])))
+        draws = random.random((settings.n_trees, n_features))
+        self.sampled_features = draws.argsort(axis=1)[:, :n_sampled].astype(np.int16)
+        self.row_mixers = random.integers(0, 2**64, settings.n_trees, np.uint64) | np.uint64(1)
+
+    def seedlings(self) -> np.ndarray:
+        """All trees as they are before their first pass."""
+        n_leaves = 2**self.settings.max_depth
+        nodes = [("splits", np.int16, (n_leaves - 1,)), ("cuts", np.uint8, (n_leaves - 1,))]
+        record = [*nodes, ("is_open", bool, (2 * n_leaves - 1,)), ("leaf_sums", complex, (n_leaves,))]
+        trees = np.zeros(self.settings.n_trees, record)
+        trees["cuts"], trees["is_open"][:, 0] = self.settings.n_bins, True
+        return trees
+
+    def growing(self, pass_no: int) -> range:
+        """The trees that a pass works on. All trees before them are finished."""
+        spacing = self.settings.passes_per_tree
+        first = max(-((self.settings.max_depth - pass_no) // spacing), 0)
+        return range(self.settings.n_trees)[first : pass_no // spacing + 1]
+
+    def add_trees(self, margin: np.ndarray, finished: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The margins after more trees, added one by one so that it does not matter when margins are stored."""
+        reached = reached_leaves(bins, finished["splits"], finished["cuts"])
+        for leaves, leaf in zip(self._leaves(finished["leaf_sums"]), reached):
+            margin = margin + leaves.take(leaf)
+        return margin
+
+    def partial_sums(
+        self, pass_no: int, trees: np.ndarray, margin: np.ndarray, block: dict[str, np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """What a block of rows adds to each of the ``growing`` trees: histograms, or at the end its leaf sums."""
+        depth, labels, chance = self.settings.max_depth, block["labels"], logistic(margin)
         weight = np.where(labels, self.settings.positive_weight, 1.0) / GRADIENT_UNIT
         gradients = np.rint(weight * (chance - labels + 1j * chance * (1 - chance))) * GRADIENT_UNIT
-        reached = reached_leaves(bins, self.splits[done:], self.cuts[done:])
-        if oldest := self._cohort(depth):
-            yield oldest.start, self._sum_leaves(oldest, list(islice(reached, len(oldest))), gradients, keys)
-        for level in reversed(range(depth)):
-            for tree, leaf in zip(self._cohort(level), reached):
-                if (is_open := self._open_nodes(tree, level)).any():
-                    yield tree, self._histograms(tree, is_open, leaf >> (depth - level), bins, gradients, keys)
-
-    def decide(self, tree: int, sums: np.ndarray) -> np.ndarray:
-        """From a key's sums over all rows: the best splits of a tree's level, or a cohort's final leaf sums."""
-        return self._settle_leaves(sums) if self._level(tree) == self.settings.max_depth else self._best_splits(sums)
-
-    def adopt(self, tree: int, decision: np.ndarray) -> None:
+        reached = reached_leaves(block["bins"], trees["splits"], trees["cuts"])
+        for number, tree, leaf in zip(self.growing(pass_no), trees, reached):
+            level = self._level(pass_no, number)
+            sampled = gradients * (block["keys"] * self.row_mixers[number] < int(self.settings.row_share * 2**64))
+            if level == depth:
+                sums = np.zeros(2**depth, complex)
+                np.add.at(sums, leaf, sampled)
+                yield number, sums
+            elif (is_open := _open_nodes(tree, level)).any():
+                yield number, self._histograms(number, is_open, leaf >> (depth - level), block["bins"], sampled)
+
+    def decide(self, pass_no: int, number: int, sums: np.ndarray) -> np.ndarray:
+        """From a tree's sums over all rows: the best splits of its level, or its leaf sums as they are."""
+        return sums if self._level(pass_no, number) == self.settings.max_depth else self._best_splits(sums)
+
+    def adopt(self, pass_no: int, number: int, decision: np.ndarray, trees: np.ndarray) -> None:
         """Write a decision of this pass into the trees."""
-        level = self._level(tree)
+        level, tree = self._level(pass_no, number), trees[number]
         if level == self.settings.max_depth:
-            cohort = self._cohort(level)
-            self.leaf_sums[cohort.start : cohort.stop] = decision.view(complex).reshape(len(cohort), -1)
+            tree["leaf_sums"] = decision
         else:
-            nodes = 2**level - 1 + np.flatnonzero(self._open_nodes(tree, level))
-            choices, cuts, left_open, right_open = decision.reshape(4, -1).astype(int)
-            self.splits[tree, nodes], self.cuts[tree, nodes] = self.sampled_features[tree, choices], cuts
-            self.is_open[tree, 2 * nodes + 1], self.is_open[tree, 2 * nodes + 2] = left_open, right_open
+            nodes = 2**level - 1 + np.flatnonzero(_open_nodes(tree, level))
+            choices, tree["cuts"][nodes], tree["is_open"][2 * nodes + 1], tree["is_open"][2 * nodes + 2] = decision
+            tree["splits"][nodes] = self.sampled_features[number, choices]
 
-    def finish(self, features: Sequence[str], edges: np.ndarray) -> TreeEnsemble:
+    def finish(self, trees: np.ndarray, features: Sequence[str], edges: np.ndarray) -> TreeEnsemble:
         """The fitted ensemble, with cuts turned from bin numbers back into feature values."""
         limits = np.column_stack([edges, np.full(len(edges), np.inf)])
-        fit = self._fit(node_sums(self.leaf_sums))
+        fit = self._fit(node_sums(trees["leaf_sums"]))
         return TreeEnsemble(
             features=tuple(features),
             base_margin=0.0,
-            splits=self.splits,
-            cuts=limits[self.splits, self.cuts - 1],
-            leaves=self._leaves(self.leaf_sums),
-            covers=self.leaf_sums.imag.copy(),
-            gains=np.maximum(fit[:, 1::2] + fit[:, 2::2] - fit[:, : self.splits.shape[1]], 0),
+            splits=trees["splits"].copy(),
+            cuts=limits[trees["splits"], trees["cuts"] - 1],
+            leaves=self._leaves(trees["leaf_sums"]),
+            covers=trees["leaf_sums"].imag.copy(),
+            gains=np.maximum(fit[:, 1::2] + fit[:, 2::2] - fit[:, : trees["splits"].shape[1]], 0),
         )
 
-    def _level(self, tree: int) -> int:
-        return self.pass_no - tree // self.settings.trees_per_pass
-
-    def _cohort(self, level: int) -> range:
-        first = (self.pass_no - level) * self.settings.trees_per_pass
-        return range(self.settings.n_trees)[max(first, 0) : max(first + self.settings.trees_per_pass, 0)]
-
-    def _open_nodes(self, tree: int, level: int) -> np.ndarray:
-        """Which nodes of a level hold enough weight to be split."""
-        return self.is_open[tree, 2**level - 1 : 2 ** (level + 1) - 1]
-
-    def _sampled_rows(self, tree: int, keys: np.ndarray) -> np.ndarray:
-        return keys * self.row_mixers[tree] < int(self.settings.row_share * 2**64)
+    def _level(self, pass_no: int, number: int) -> int:
+        return pass_no - number * self.settings.passes_per_tree
 
     def _leaves(self, sums: np.ndarray) -> np.ndarray:
         return -self.settings.learning_rate * sums.real / (sums.imag + self.settings.l2_penalty)
@@ -102,54 +107,33 @@ class GrowingModel:
         return sums.real**2 / (sums.imag + self.settings.l2_penalty)
 
     def _histograms(
-        self,
-        tree: int,
-        is_open: np.ndarray,
-        node: np.ndarray,
-        bins: np.ndarray,
-        gradients: np.ndarray,
-        keys: np.ndarray,
+        self, number: int, is_open: np.ndarray, node: np.ndarray, bins: np.ndarray, gradients: np.ndarray
     ) -> np.ndarray:
-        """Sums per sampled feature, open node and bin. Rows that take no part go to a spare node at the end."""
+        """Sums per sampled feature, open node and bin. The rows of other nodes go to a spare node at the end."""
         n_bins, n_open = self.settings.n_bins, is_open.sum()
-        starts = np.where(is_open, is_open.cumsum() - 1, n_open) * n_bins
-        start = np.where(self._sampled_rows(tree, keys), starts.take(node), n_open * n_bins)
+        start = (np.where(is_open, is_open.cumsum() - 1, n_open) * n_bins).take(node)
         histograms = np.zeros((self.sampled_features.shape[1], (n_open + 1) * n_bins), complex)
-        for histogram, feature in zip(histograms, self.sampled_features[tree]):
+        for histogram, feature in zip(histograms, self.sampled_features[number]):
             np.add.at(histogram, start + bins[feature], gradients)
-        return histograms[:, :-n_bins].ravel().view(float)
-
-    def _best_splits(self, sums: np.ndarray) -> np.ndarray:
-        n_bins = self.settings.n_bins
-        left = sums.view(complex).reshape(self.sampled_features.shape[1], -1, n_bins).swapaxes(0, 1).cumsum(axis=2)
-        whole = left[:, :, -1:]
-        right = whole - left
-        allowed = np.minimum(left.imag, right.imag) >= self.settings.min_child_weight
-        gains = np.where(allowed, self._fit(left) + self._fit(right) - self._fit(whole), 0).reshape(len(left), -1)
-        best, worthwhile = gains.argmax(axis=1), gains.max(axis=1) > MIN_GAIN
-        choices, last_left = np.divmod(best, n_bins)
-        weights = [side.imag[np.arange(len(best)), choices, last_left] for side in (left, right)]
-        stay_open = [worthwhile & (weight >= 2 * self.settings.min_child_weight) for weight in weights]
-        return np.concatenate([choices, np.where(worthwhile, last_left + 1, n_bins), *stay_open], dtype=float)
-
-    def _sum_leaves(
-        self, cohort: range, reached: list[np.ndarray], gradients: np.ndarray, keys: np.ndarray
-    ) -> np.ndarray:
-        """Per tree and leaf: its gradient, then the curvature that it shares with each leaf up to its own tree."""
-        n_leaves, parts = self.leaf_sums.shape[1], []
-        for place, (tree, leaf) in enumerate(zip(cohort, reached)):
-            sampled = self._sampled_rows(tree, keys)
-            curvature, line = gradients.imag * sampled, leaf.astype(int) * n_leaves
-            parts.append(np.bincount(leaf, gradients.real * sampled, n_leaves))
-            parts.extend(np.bincount(line + other, curvature, n_leaves**2) for other in reached[: place + 1])
-        return np.concatenate(parts)
-
-    def _settle_leaves(self, sums: np.ndarray) -> np.ndarray:
-        """Fit a cohort's trees in turn: each one's gradient is first moved by the steps of those before it."""
-        n_leaves, settled = self.leaf_sums.shape[1], []
-        while sums.size:
-            gradient, shared, sums = np.split(sums, [n_leaves, n_leaves + (len(settled) + 1) * n_leaves**2])
-            *with_earlier, own = shared.reshape(-1, n_leaves, n_leaves)
-            moved = sum(curvature @ self._leaves(earlier) for curvature, earlier in zip(with_earlier, settled))
-            settled.append(gradient + moved + 1j * own.diagonal())
-        return np.concatenate(settled).view(float)
+        return histograms.reshape(-1, n_open + 1, n_bins)[:, :-1]
+
+    def _best_splits(self, histograms: np.ndarray) -> np.ndarray:
+        """Four lines with an entry per node: the feature, the cut, and whether each side may be split again."""
+        n_bins, min_weight = self.settings.n_bins, self.settings.min_child_weight
+        decisions = []
+        for node in histograms.swapaxes(0, 1):
+            left = node.cumsum(axis=1).ravel()
+            right = left[-1] - left
+            fits = (self._fit(left) + self._fit(right)) * (np.minimum(left.imag, right.imag) >= min_weight)
+            best = fits.argmax()
+            if fits[best] - self._fit(left[-1]) > MIN_GAIN:
+                stay_open = (side[best].imag >= 2 * min_weight for side in (left, right))
+                decisions.append((best // n_bins, best % n_bins + 1, *stay_open))
+            else:
+                decisions.append((0, n_bins, False, False))
+        return np.array(decisions, int).T
+
+
+def _open_nodes(tree: np.void, level: int) -> np.ndarray:
+    """Which nodes of a level hold enough weight to be split."""
+    return tree["is_open"][2**level - 1 : 2 ** (level + 1) - 1]

@@ -47,15 +47,15 @@ class BoostingSettings:
     feature_share: float = 0.8
     l2_penalty: float = 1.0
     min_child_weight: float = 1.0
-    n_bins: int = 32
-    trees_per_pass: int = 16
+    n_bins: int = 255
+    passes_per_tree: int = 1
     seed: int = 42
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= 8 or not 2 <= self.n_bins <= 255:
             raise ValueError("max_depth must be within 1 to 8 and n_bins within 2 to 255")
-        if min(self.n_trees, self.trees_per_pass) < 1 or self.l2_penalty <= 0:
-            raise ValueError("n_trees, trees_per_pass and l2_penalty must be positive")
+        if min(self.n_trees, self.passes_per_tree) < 1 or self.l2_penalty <= 0:
+            raise ValueError("n_trees, passes_per_tree and l2_penalty must be positive")
         if isinstance(self.positive_weight, str):
             _require_one_of("a positive_weight that is no number", self.positive_weight, "auto")
 

@@ -1,10 +1,11 @@
-"""The recommended Spark session, and running independent Spark actions side by side."""
+"""The recommended Spark session, sharing objects with its tasks, and running independent Spark actions side by side."""
 
+import pickle
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -31,6 +32,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def share(context: SparkContext, value: Any) -> Broadcast:
+    """Broadcast one of this package's objects along with its code, so executors need not have the package."""
+    return context.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: Any) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -137,3 +137,34 @@ def judge_request(request):
         for item in values
     ]
     return ("bad_transaction" if any(offending) else None), offending, values
+
+
+def boosted_margins(values, labels, settings, n_train):
+    """Every row's margin from textbook second-order boosting on the first ``n_train``, one whole tree at a time."""
+    draw, margins = np.random.default_rng(settings.seed), np.zeros(len(labels))
+    levels = np.arange(1, settings.n_bins) / settings.n_bins
+    bins = np.array([np.searchsorted(np.quantile(line[:n_train], levels), line, "right") for line in values])
+    weights = np.where(labels, settings.positive_weight, 1.0) * (np.arange(len(labels)) < n_train)
+
+    def fit(gradient, curvature):
+        return gradient**2 / (curvature + settings.l2_penalty)
+
+    def grow(rows, sums, features, depth):
+        whole, best = sums.sum(axis=1, keepdims=True), (1e-6, None, None)
+        for feature in features if depth else ():
+            left = np.cumsum([np.bincount(bins[feature][rows], line) for line in sums], axis=1)
+            allowed = np.minimum(left, whole - left)[1] >= settings.min_child_weight
+            gains = (fit(*left) + fit(*(whole - left)) - fit(*whole)) * allowed
+            best = max(best, (gains.max(), feature, gains.argmax()), key=lambda split: split[0])
+        if best[1] is None:
+            margins[rows] -= settings.learning_rate * whole[0] / (whole[1] + settings.l2_penalty)
+            return
+        goes_left = bins[best[1]][rows] <= best[2]
+        for side in map(np.flatnonzero, (goes_left, ~goes_left)):
+            grow(rows[side], sums.take(side, axis=1), features, depth - 1)
+
+    for _ in range(settings.n_trees):
+        chance, sampled = 1 / (1 + np.exp(-margins)), weights * (draw.random(len(labels)) < settings.row_share)
+        features = draw.permutation(len(values))[: int(settings.feature_share * len(values))]
+        grow(np.arange(len(labels)), sampled * [chance - labels, chance * (1 - chance)], features, settings.max_depth)
+    return margins

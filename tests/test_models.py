@@ -1,13 +1,14 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.functions.frames import literal_rows
 from riskloom.models import boosting, shapley
 from riskloom.models.boosting import Fit, fit_ensembles
 from riskloom.models.bundle import Bundle, Calibrator
-from riskloom.models.trees import TreeEnsemble, probability_by, reached_leaves
+from riskloom.models.trees import TreeEnsemble, probability_by, reached_leaves, sum_leaves
 from riskloom.operators.scaling import Scaler
 from riskloom.operators.validation import is_scorable
 from riskloom.plans import serving
@@ -22,7 +23,7 @@ SCHEMA = "id bigint, a double, b double, noise double, constant double, y_true i
 N_TRAIN = 1500
 TRAIN = f"id < {N_TRAIN}"
 SAMPLED = BoostingSettings(n_trees=64, max_depth=3, learning_rate=0.1, positive_weight=3.0)
-ONE_BY_ONE = replace(SAMPLED, n_trees=4, trees_per_pass=1, row_share=1.0, feature_share=1.0)
+ONE_BY_ONE = replace(SAMPLED, n_trees=12, row_share=1.0, feature_share=1.0)
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,7 @@ def fitted(spark, rows):
     fits = {
         "sampled": Fit(SAMPLED, TRAIN),
         "one_by_one": Fit(ONE_BY_ONE, TRAIN),
-        "cohort": Fit(replace(ONE_BY_ONE, trees_per_pass=4), TRAIN),
+        "sequential": Fit(replace(ONE_BY_ONE, passes_per_tree=4), TRAIN),
         "no_positives": Fit(ONE_BY_ONE, "y_true = 0"),
         "no_rows": Fit(ONE_BY_ONE, "false"),
     }
@@ -70,25 +71,59 @@ def test_first_split_is_the_best_of_all(rows, fitted):
     assert (trees.splits[0, 0], trees.cuts[0, 0]) == max(gains, key=gains.get)
 
 
-@pytest.mark.parametrize(("name", "tolerance"), [("one_by_one", 1e-6), ("cohort", 0.02)])
-def test_leaves_are_newton_steps_on_what_earlier_trees_leave(rows, fitted, name, tolerance):
+@pytest.mark.parametrize("name", ["one_by_one", "sequential"])
+def test_leaves_are_newton_steps_on_what_earlier_trees_leave(rows, fitted, name):
     values, labels, weights = training_arrays(rows)
     trees, margin = fitted[name], np.zeros(N_TRAIN)
     for leaves, reached in zip(trees.leaves, reached_leaves(values, trees.splits, trees.cuts)):
         chance = 1 / (1 + np.exp(-margin))
         gradient = np.bincount(reached, weights * (chance - labels), 8)
         curvature = np.bincount(reached, weights * chance * (1 - chance), 8)
-        assert leaves == pytest.approx(-0.1 * gradient / (curvature + 1), abs=tolerance)
+        assert leaves == pytest.approx(-0.1 * gradient / (curvature + 1), abs=1e-6)
         margin += leaves[reached]
 
 
 def test_fit_depends_on_neither_partitioning_nor_other_rows(spark, rows, fitted, monkeypatch):
-    monkeypatch.setattr(boosting, "MIN_CELLS_PER_TASK", 1)
+    monkeypatch.setattr(boosting, "MAX_CELLS_PER_SHARD", 2000)
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(boosting, "SUMS_PER_REDUCER", 2)
+    monkeypatch.setattr(boosting, "PASSES_PER_MARGIN", 3)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 6)
     reordered = literal_rows(spark, rows[:N_TRAIN][::-1], SCHEMA).repartition(3)
     (alone,) = fit_ensembles(reordered, FEATURES, "id", [Fit(SAMPLED)])
     assert alone.to_record() == fitted["sampled"].to_record()
 
 
+def test_without_overlap_the_fit_is_plain_sequential_boosting(rows, fitted):
+    values, labels, _ = training_arrays(rows)
+    trees = fitted["sequential"]
+    expected = brute_force.boosted_margins(values, labels, ONE_BY_ONE, N_TRAIN)
+    assert sum_leaves(values, trees.splits, trees.cuts, trees.leaves) == pytest.approx(expected, abs=1e-5)
+
+
+def test_default_fit_loses_nothing_against_sequential_boosting(spark):
+    draw, n_train = np.random.default_rng(3), 52_000
+    values = draw.normal(size=(4, 80_000))
+    log_odds = 2 * values[0] * values[1] + np.sin(3 * values[2]) + 4 * (values[3] > 2.5) - 4
+    labels = (draw.random(80_000) < 1 / (1 + np.exp(-log_odds))).astype(int)
+    table = pa.table({"id": np.arange(80_000), **dict(zip("abcd", values)), "y_true": labels})
+    settings = BoostingSettings(positive_weight=5.0)
+    (trees,) = fit_ensembles(spark.createDataFrame(table[:n_train]), "abcd", "id", [Fit(settings)])
+
+    def losses(margins):
+        loss = np.where(labels, 5 * np.logaddexp(0, -margins), np.logaddexp(0, margins))
+        return np.array([loss[:n_train].mean(), loss[n_train:].mean()])
+
+    ours = losses(sum_leaves(values, trees.splits, trees.cuts, trees.leaves))
+    sequential = losses(brute_force.boosted_margins(values, labels, settings, n_train))
+    assert (ours < 1.02 * sequential).all(), (ours, sequential)
+
+
+def test_shards_grow_with_the_data_whatever_the_cores():
+    assert boosting.shard_count(10**13, cores=2) * boosting.MAX_CELLS_PER_SHARD >= 10**13
+    assert boosting.shard_count(10**8, cores=16) == 16
+
+
 def test_fits_without_positives_or_rows(fitted):
     assert fitted["no_positives"].leaves.min() < 0 == fitted["no_positives"].leaves.max()
     assert not fitted["no_rows"].leaves.any()
