@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged, chunk_bounds, offsets_of, place_in_run, ranges
+from riskloom.session import share
 
 # The byte-level format's rule for cutting a text into words, and the bytes that it writes as themselves.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -122,7 +123,7 @@ def encode_texts(
     A null or empty text has no ids. Every row is encoded on its own, so repeated rows stay and an empty table
     stays empty. Other columns pass through, except that ``ids_col`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share(docs.sparkSession.sparkContext, codec)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
@@ -136,7 +137,7 @@ def decode_ids(docs: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids"
 
     A null list gives the empty text. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share(docs.sparkSession.sparkContext, codec)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:

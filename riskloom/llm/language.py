@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import unwrap_rows, wrap_rows
+from riskloom.session import share
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -109,7 +110,7 @@ def identify_languages(
     one without a letter, and any text under a model without languages is ``und``, scores 0 and is rejected.
     Every row stays, repeated or not. Other columns pass through, except that these three are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession.sparkContext, model)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:

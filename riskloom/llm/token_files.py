@@ -34,6 +34,7 @@ from tokenizers import Tokenizer
 
 from riskloom.functions.frames import extend
 from riskloom.llm.arrays import Ragged, chunk_bounds, split_words
+from riskloom.session import share
 from riskloom.sources.storage import Location
 
 MANIFEST = "manifest"
@@ -119,7 +120,7 @@ def write_token_files(
     """
     out = Location(docs.sparkSession, folder)
     target = out.qualified_path()
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession.sparkContext, encoder)
     id_type = np.uint16 if max(encoder.n_ids - 1, layout.end_id, layout.pad_id) < 1 << 16 else np.uint32
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
