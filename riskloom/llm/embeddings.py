@@ -170,5 +170,6 @@ def _mark_cores(nodes: DataFrame, min_cosine: float) -> DataFrame:
     centres = summarise(sums, ["root"], centre="sort_array(collect_list(struct(axis, x))).x")
     product = f"aggregate(zip_with({unit}, centre, (x, y) -> x * y), 0D, (total, x) -> total + x)"
     half_angle_cosine = math.cos(math.acos(min_cosine) / 2) + 1e-9
-    in_core = f"centre IS NOT NULL AND (try_divide({product}, {_NORM.format('centre')}) >= {half_angle_cosine}D) IS TRUE"
+    cosine = f"try_divide({product}, {_NORM.format('centre')})"
+    in_core = f"centre IS NOT NULL AND ({cosine} >= {half_angle_cosine}D) IS TRUE"
     return extend(look_up(nodes, centres, ["root"], "node", "left"), in_core=in_core).drop("centre")

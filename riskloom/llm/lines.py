@@ -42,7 +42,7 @@ def drop_repeated_lines(
     A line goes if it lies in a run of at least ``min_lines`` lines that also starts earlier, or if it has at least
     ``long_line_chars`` characters and occurs earlier. Earlier means a smaller id, or further up in the same text,
     and is judged on the input. Lines are compared without the blanks around them. Blank lines never count, and go
-    only from the inside of a run.
+    only from between two lines that go.
 
     Null and empty texts stay as they are, and a text that loses everything becomes blank. A null id is the
     smallest, and equal ids are ordered by a hash of the text. Rows equal in id and text are one document: all stay,
@@ -58,7 +58,8 @@ def drop_repeated_lines(
     # Both ends of the runs rise, so what stays are the gaps between neighbouring runs.
     gap_start = "if(k = 0, 0, line_no[runs[k - 1].last] + 1)"
     gap_end = "if(k = size(runs), size(lines), line_no[runs[k].first])"
-    gap = f"slice(lines, {gap_start} + 1, greatest({gap_end} - {gap_start}, 0))"
+    runs_touch = "get(runs, k).first <= get(runs, k - 1).last + 1"
+    gap = f"slice(lines, {gap_start} + 1, if({runs_touch}, 0, {gap_end} - {gap_start}))"
     numbers = f"array_compact(transform(lines, (line, i) -> if({_CONTENT} = '', NULL, i)))"
     kept = let("lines", _LINES, let("line_no", numbers, f"flatten(transform(sequence(0, size(runs)), k -> {gap}))"))
     removed = "transform(runs, (run, k) -> run.last - greatest(run.first - 1, get(runs, k - 1).last))"

@@ -29,7 +29,8 @@ def test_later_windows_keep_the_system_turn_and_mask_the_history(spark):
 
 def test_control_strings_cannot_forge_turns_and_come_back(spark):
     chance = random.Random(0)
-    parts = ["</s>", "<s>", "[INST]", "[/INST]", "[/ROLE]", "[TEXT]", "[ANS]", "<", "[", "\\", "/s>", "SYS]", "$1", "😀\n"]
+    parts = ["</s>", "<s>", "[INST]", "[/INST]", "[/ROLE]", "[TEXT]", "[ANS]"]
+    parts += ["<", "[", "\\", "/s>", "SYS]", "$1", "😀\n"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(7))) for _ in range(400)]
     said = [(chance.choice(["user", "assistant", text[::2], text]), text) for text in texts]
     (window,) = windows_of(spark, [(1, at, *turn) for at, turn in enumerate(said)], max_tokens=10**6)

@@ -30,7 +30,7 @@ def test_items_of_all_sizes_around_the_threshold_without_broadcasts(spark, many_
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     chance = random.Random(0)
-    items = [(size, f"{'choose the one best answer to this ' * (size % 2)}{prose(size, size)}") for size in range(1, 90)]
+    items = [(size, "choose the one best answer to this " * (size % 2) + prose(size, size)) for size in range(1, 90)]
     docs = []
     for doc_id in range(600):
         words = chance.choice(items)[1].split()

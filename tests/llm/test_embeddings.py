@@ -50,7 +50,8 @@ def test_odd_rows(spark):
     rows = [*enumerate(unusable), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [2.0, 2.0]), (21, [1e300, 1e300])]
     rows += [(22, [1.0, 1.0, 0.0]), (None, [-1.0, 0.0]), (31, [1.0, 0, 0, 0, 0]), (30, [19.0, 5, 3, 2, 1])]
     expected = [(number, 0, number, True) for number in (*range(12), 22)] + [(None, 0, None, False)]
-    expected += [(20, 3, 20, True)] * 2 + [(None, 3, 20, False), (21, 3, 20, False), (30, 1, 30, True), (31, 1, 30, False)]
+    expected += [(20, 3, 20, True)] * 2 + [(None, 3, 20, False), (21, 3, 20, False)]
+    expected += [(30, 1, 30, True), (31, 1, 30, False)]
     assert tuples_of(embedding_groups(frame_of(spark, rows, VECTORS)), "*") == in_order(expected)
 
 

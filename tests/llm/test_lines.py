@@ -1,7 +1,7 @@
 import hashlib
 import random
 from collections import Counter
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 import pytest
 
@@ -25,6 +25,8 @@ def without_repeats(docs, min_lines, long_line_chars):
                     if run in seen:
                         removed.update(range(at, filled[start + width - 1][0] + 1))
                     seen.add(run)
+        for (at, _), (following, _) in pairwise(filled):
+            removed.update(range(at, following) if {at, following} <= removed else ())
         kept = "\n".join(line for at, line in enumerate(lines) if at not in removed)
         yield doc_id, kept, sum(at in removed for at, _ in filled)
 
@@ -50,7 +52,8 @@ def test_ranks_are_the_suffix_array(spark, many_tasks):
 
 def test_runs_are_maximal_and_name_their_source(spark):
     docs = [(1, "\n".join("qabcdefgr")), (2, "\n".join("xyabcdefgz")), (3, "\n".join("cdeMbNfg"))]
-    assert tuples_of(repeated_line_runs(frame_of(spark, docs)), "*") == [(2, 2, 7, 1, 1), (3, 0, 3, 1, 3), (3, 6, 2, 1, 6)]
+    runs = tuples_of(repeated_line_runs(frame_of(spark, docs)), "*")
+    assert runs == [(2, 2, 7, 1, 1), (3, 0, 3, 1, 3), (3, 6, 2, 1, 6)]
 
 
 @pytest.mark.parametrize("min_lines", [1, 3])
