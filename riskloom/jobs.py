@@ -37,5 +37,6 @@ def all_jobs() -> dict[str, Job]:
     """Every batch and streaming job by name."""
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            importlib.import_module(module.name)
+            if not module.name.endswith("_sql"):
+                importlib.import_module(module.name)
     return dict(_JOBS)

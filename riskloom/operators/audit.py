@@ -10,6 +10,7 @@ from riskloom.functions.calendar import utc_date, utc_hour
 from riskloom.functions.frames import extend, summarise
 from riskloom.functions.numbers import INFINITY, double
 from riskloom.functions.text import string
+from riskloom.operators.joins import measure
 
 IS_PROBABILITY = "fraud_probability >= 0 AND fraud_probability <= 1"
 
@@ -63,7 +64,7 @@ def stages_in_service(records: DataFrame, events: DataFrame, model_name: str) ->
     )
     during = F.expr("model_version = version AND since <= logged_at AND (logged_at < until OR until IS NULL)")
     return summarise(
-        records.distinct().join(periods, during, "left").fillna("unregistered", ["stage"]),
+        records.distinct().join(measure(periods).for_join(), during, "left").fillna("unregistered", ["stage"]),
         ["model_version", "stage"],
         n_predictions="count(*)",
         n_alerts="count_if(is_fraud)",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import extend, summarise
 from riskloom.functions.numbers import DECISION_METRICS, double
+from riskloom.operators.joins import look_up
 from riskloom.operators.ordering import Running, running
 
 USABLE = "y_true IN (0, 1) AND score >= 0 AND score <= 1"
@@ -16,7 +17,7 @@ Threshold = float | DataFrame
 def with_threshold(frame: DataFrame, threshold: Threshold) -> DataFrame:
     """Add ``threshold``: one number, or a table of group keys and thresholds. Groups it lacks are left out."""
     if isinstance(threshold, DataFrame):
-        return frame.join(threshold, [key for key in threshold.columns if key != "threshold"])
+        return look_up(frame, threshold, [key for key in threshold.columns if key != "threshold"], spread_by="score")
     return extend(frame, threshold=double(threshold))
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -19,14 +19,16 @@ from riskloom.sources.storage import JSON_OPTIONS, pin_and_count
 RANGE = "_range"
 MIN_RANGES = 7
 MIN_ROWS_PER_RANGE = 20_000
+MAX_ROWS_PER_RANGE = 5_000_000
 RANGES_PER_TASK = 4
 SAMPLES_PER_RANGE = 20
 
 
 def range_count(spark: SparkSession, n_rows: int) -> int:
-    """How many ranges keep every shuffle task busy without making the ranges tiny."""
+    """How many ranges bound the size of each, and keep every shuffle task busy without being tiny."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(MIN_RANGES, min(n_rows // MIN_ROWS_PER_RANGE, RANGES_PER_TASK * tasks))
+    busy = min(n_rows // MIN_ROWS_PER_RANGE, RANGES_PER_TASK * tasks)
+    return max(MIN_RANGES, busy, 2 * n_rows // MAX_ROWS_PER_RANGE)
 
 
 def array_literal(json_text: str, element_type: DataType) -> Column:
@@ -133,7 +135,7 @@ def at_ranks(ranged: DataFrame, by: Sequence[str], order: Sequence[str], ranks:
 
     ``ranks`` is an array of ranks, counted from 1, in terms of ``by`` and the group size ``n``. Each rank that
     exists gives a row with ``by``, ``n``, its ``slot`` in the array, the ``order`` columns and ``n_through``, the
-    number of rows up to and including that key.
+    number of rows up to and including that key. Ranges that are too large for one task are cut again.
     """
     keys = [*by, RANGE]
     sizes = extend(
@@ -142,20 +144,23 @@ def at_ranks(ranged: DataFrame, by: Sequence[str], order: Sequence[str], ranks:
         _before=f"sum(_size) {_window(by, [RANGE])} - _size",
     )
     ranked = sizes.selectExpr("*", f"posexplode({ranks}) AS (slot, _rank)")
-    measured = measure(
-        summarise(
-            ranked.where("_rank > _before AND _rank <= _before + _size"),
-            [*keys, "n", "_before"],
-            _ranks="collect_list(struct(slot, _rank))",
-        )
+    holding = summarise(
+        ranked.where("_rank > _before AND _rank <= _before + _size"),
+        [*keys, "n", "_before", "_size"],
+        _ranks="collect_list(struct(slot, _rank))",
     )
+    load = Observation()
+    measured = measure(holding.observe(load, F.expr("max(_size) AS largest")))
     wanted = measured.for_join()
     if measured.is_small:
         ranged = join_keeping_nulls(ranged, wanted.select(*keys), keys)
     distinct = summarise(ranged, [*keys, *order], _ties="count(*)")
-    counted = extend(
-        join_keeping_nulls(distinct, wanted, keys), n_through=f"_before + sum(_ties) {_window(keys, order)}"
-    )
+    if (load.get["largest"] or 0) > MAX_ROWS_PER_RANGE:
+        within = running(distinct.withColumnRenamed(RANGE, "_outer"), [*by, "_outer"], order, _through=Running("_ties"))
+        within = within.withColumnRenamed("_outer", RANGE)
+    else:
+        within = extend(distinct, _through=f"sum(_ties) {_window(keys, order)}")
+    counted = extend(join_keeping_nulls(within, wanted, keys), n_through="_before + _through")
     found = counted.selectExpr("*", "inline(_ranks)").where("_rank > n_through - _ties AND _rank <= n_through")
     return found.select(*by, "n", "slot", *order, "n_through")
 

@@ -1,7 +1,7 @@
 """Quantiles of many features at once, over their finite values.
 
 Spark's exact ``percentile`` holds all distinct values of a column in one task. Here values are counted per range
-first, and only the few ranges that hold a wanted rank are sorted.
+first, and only the few ranges that hold a wanted rank are sorted, after a second cut if they are still large.
 """
 
 import json
@@ -21,6 +21,7 @@ MIN_STRIP_WIDTH = 10
 MAX_STRIP_WIDTH = 64
 PREFERRED_STRIPS = 8
 MIN_EDGES = 31
+MAX_EDGES = 1023
 
 
 def feature_values(frame: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
@@ -64,7 +65,7 @@ def order_statistics(frame: DataFrame, features: Sequence[str], ranks: str) -> D
     and ``n_through``, the number of values at or below it.
     """
     n_rows = frame.count()
-    n_edges = max(MIN_EDGES, range_count(frame.sparkSession, n_rows * len(features)) // len(features))
+    n_edges = min(max(range_count(frame.sparkSession, n_rows * len(features)) // len(features), MIN_EDGES), MAX_EDGES)
     sample = frame.selectExpr(*features).sample(min(SAMPLES_PER_RANGE * n_edges / max(n_rows, 1), 1.0), seed=0)
     edges = sketch_edges(feature_values(sample, features), len(features), n_edges)
     ranged = count_edges(feature_values(frame, features), RANGE, per_feature(edges), n_edges, "<= value")

@@ -4,7 +4,6 @@ A draw of an exact size needs no global sort. Only the sort keys at the cuts are
 projection; each row then compares its own key with them, and the wide rows are never shuffled.
 """
 
-import sys
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -14,11 +13,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.frames import extend, summarise
 from riskloom.functions.hashing import shuffle_key
 from riskloom.operators.joins import look_up
-from riskloom.operators.ordering import RANGE, array_literal, at_ranks, range_count, with_ranges
+from riskloom.operators.ordering import RANGE, array_literal, at_ranks, with_ranges
 from riskloom.sources.storage import JSON_OPTIONS
 
 # Up to this many cuts become constants in the plan; more are joined to the rows.
 MAX_INLINED_STARTS = 16
+# Draws are uniform, so this many of their leading bits cut them into equal ranges.
+DRAW_RANGE_BITS = 10
 
 
 def exact_share(share: float) -> Fraction:
@@ -32,14 +33,14 @@ def deal_at_random(rows: DataFrame, by: Sequence[str], id_column: str, seed: int
     ``ends`` is an array of the running part sizes, but for the last, in terms of ``by`` and the group size ``n``.
     """
     drawn = extend(rows, _draw=shuffle_key(id_column, seed))
-    bits = range_count(rows.sparkSession, sys.maxsize).bit_length()
-    ranged = drawn.selectExpr(*by, "_draw", id_column, f"shiftright(_draw, {64 - bits}) AS {RANGE}")
+    ranged = drawn.selectExpr(*by, "_draw", id_column, f"shiftright(_draw, {64 - DRAW_RANGE_BITS}) AS {RANGE}")
     return _deal(drawn, ranged, by, ["_draw", id_column], ends, name).drop("_draw")
 
 
-def deal_in_order(rows: DataFrame, order: Sequence[str], ends: str, name: str) -> DataFrame:
-    """Like ``deal_at_random`` for the whole table in ascending ``order``, which must end in a unique column."""
-    return _deal(rows, with_ranges(rows.select(*order), order, rows.count()), [], order, ends, name)
+def deal_in_order(rows: DataFrame, order: Sequence[str], ends: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``deal_at_random`` in ascending ``order``, which must end in a unique column."""
+    keys = [*by, *order]
+    return _deal(rows, with_ranges(rows.select(*keys), keys, rows.count()), by, order, ends, name)
 
 
 def _deal(

@@ -8,6 +8,7 @@ from riskloom.functions.frames import extend, summarise
 from riskloom.functions.numbers import DECISION_METRICS, double
 from riskloom.functions.text import string
 from riskloom.operators.curves import USABLE
+from riskloom.operators.joins import look_up
 from riskloom.profiles import ThresholdPolicy
 
 DEFAULT_THRESHOLD = 0.5
@@ -27,7 +28,7 @@ def choose_thresholds(curve: DataFrame, policy: ThresholdPolicy | DataFrame, by:
     of its rows gets an answer, with or without scores.
     """
     if isinstance(policy, DataFrame):
-        judged = curve.join(policy, list(by))
+        judged = look_up(curve, policy, by, spread_by="score")
     else:
         settings = {name: double(getattr(policy, name)) for name in ("min_recall", "cost_fn", "cost_fp")}
         judged = extend(curve, **settings)

@@ -4,8 +4,8 @@ from collections import Counter
 import pytest
 
 from riskloom.functions.frames import literal_rows
-from riskloom.operators import joins
-from riskloom.operators.ordering import RANGE, Running, at_ranks, running, with_ranges
+from riskloom.operators import joins, ordering, quantiles
+from riskloom.operators.ordering import RANGE, Running, at_ranks, running, running_in_ranges, with_ranges
 from tests.brute_force import grouped
 from tests.helpers import assert_same_rows, rows_of
 
@@ -49,8 +49,34 @@ def test_ranges_split_a_hot_key(spark, rows):
     assert max(Counter(row[RANGE] for row in ranged).values()) < len(rows) / 4
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_keys_at_ranks_with_ties(spark, rows, monkeypatch, broadcast_limit):
+def test_ranges_stay_bounded_as_rows_grow(spark):
+    assert all(n / ordering.range_count(spark, n) <= ordering.MAX_ROWS_PER_RANGE for n in (10**7, 10**9, 10**12))
+
+
+@pytest.mark.parametrize("n_rows", [5_000, 50_000])
+def test_quantile_ranges_are_cut_again_until_they_are_bounded(spark, monkeypatch, n_rows):
+    sorted_ranges = []
+
+    def record_sizes(ranged, *arguments, **columns):
+        sorted_ranges.extend(row["count"] for row in ranged.groupBy(RANGE).count().collect())
+        return running_in_ranges(ranged, *arguments, **columns)
+
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_RANGE", 100)
+    monkeypatch.setattr(quantiles, "MAX_EDGES", 3)
+    monkeypatch.setattr(ordering, "running_in_ranges", record_sizes)
+    values = spark.range(n_rows).selectExpr("double(id) AS x")
+    assert quantiles.exact_quantiles(values, ["x"], median=0.5).first().median == (n_rows - 1) / 2
+    assert sum(sorted_ranges) > n_rows / 10 and max(sorted_ranges) <= 100
+
+
+def test_few_but_large_rows_are_not_broadcast(spark):
+    assert joins.measure(spark.range(3).selectExpr("id", "array(struct('x')) AS pieces")).is_small
+    assert not joins.measure(spark.range(3).selectExpr("id", "array(struct(repeat('x', 6000000))) AS pieces")).is_small
+
+
+@pytest.mark.parametrize(("broadcast_limit", "range_limit"), [(0, 10**6), (1000, 10**6), (1000, 20)])
+def test_keys_at_ranks_with_ties(spark, rows, monkeypatch, broadcast_limit, range_limit):
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_RANGE", range_limit)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     expected = []
     for key, group in grouped(rows, "key").items():
