@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.calendar import HOUR_MICROS, period_number, utc_date
+from riskloom.functions.calendar import DAY_MICROS, HOUR_MICROS, period_number, utc_date
 from riskloom.functions.frames import extend, summarise
 from riskloom.functions.geo import great_circle_km, is_valid_place
 from riskloom.functions.numbers import INFINITY
 from riskloom.operators.joins import look_up
 from riskloom.operators.ordering import Running, running_in_ranges, with_ranges
 
-BASELINE_MICROS = 720 * HOUR_MICROS
+BASELINE_DAYS = 30
+BASELINE_MICROS = BASELINE_DAYS * DAY_MICROS
+# The days, counted from that of a payment, in which its baseline or its last hour can begin or end.
+EDGE_DAYS = (-BASELINE_DAYS, -1, 0)
 
 _COUNTED = f"card_id IS NOT NULL AND amount >= 0 AND amount < {INFINITY}"
 
@@ -54,6 +57,7 @@ def payment_velocity(payments: DataFrame) -> DataFrame:
         "baseline_amount",
         "try_divide(amount, baseline_amount) AS amount_ratio",
         f"{great_circle_km('last_seen.place', 'place')} AS km_from_last",
+        "timestamp_micros(instant) AS as_of",
     )
 
 
@@ -64,13 +68,26 @@ def card_instants(payments: DataFrame) -> DataFrame:
     )
 
 
-def latest_velocity(instants: DataFrame, cards: DataFrame) -> DataFrame:
-    """The activity figures of ``cards`` (``card_id``, ``last_ts``) as of their latest payment, which counts."""
+def card_days(instants: DataFrame) -> DataFrame:
+    """``card_instants`` summed per UTC day, under the time of the day's last one."""
+    dated = extend(instants, day=utc_date("txn_ts"))
+    sums = {"txn_ts": "max(txn_ts)", "n": "sum(n)", "total": "sum(total)", "txn_id": "max(txn_id)"}
+    return summarise(dated, ["card_id", "day"], **sums).drop("day")
+
+
+def latest_velocity(instants: DataFrame, days: DataFrame, cards: DataFrame) -> DataFrame:
+    """The activity figures of ``cards`` (``card_id``, ``last_ts``) as of their latest payment, which counts.
+
+    ``instants`` are used on a card's ``EDGE_DAYS``, and the ``days`` sums on all others.
+    """
+    history = extend(instants, is_instant="true").unionByName(extend(days, is_instant="false"))
     aged = extend(
-        look_up(instants, cards, ["card_id"], spread_by="txn_ts"), age="unix_micros(last_ts) - unix_micros(txn_ts)"
+        look_up(history, cards, ["card_id"], spread_by="txn_ts"),
+        age="unix_micros(last_ts) - unix_micros(txn_ts)",
+        on_edge=f"datediff({utc_date('txn_ts')}, {utc_date('last_ts')}) IN {EDGE_DAYS}",
     )
     return summarise(
-        aged.where(f"age <= {BASELINE_MICROS}L"),
+        aged.where(f"age <= {BASELINE_MICROS}L AND is_instant = on_edge"),
         ["card_id", "last_ts"],
         last_txn_id="max(if(age = 0, txn_id, NULL))",
         n_last_hour=f"sum(if(age <= {HOUR_MICROS}L, n, 0))",

@@ -2,18 +2,53 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.calendar import utc_date
+from riskloom.functions.frames import extend
 from riskloom.jobs import job
 from riskloom.operators import activity
+from riskloom.operators.joins import look_up
+from riskloom.operators.splitting import temporal_split
+from riskloom.plans.preprocessing import clean_rows
+from riskloom.profiles import CARD, LABEL
+from riskloom.session import concurrently
+from riskloom.sources.storage import output_folder
 from riskloom.sources.tables import read_table
 
+CARD_HISTORY = ("n_last_hour", "amount_ratio", "km_from_last")
+MERCHANT_HISTORY = {"prior_labelled": "merchant_labelled", "risk_rate": "merchant_risk_rate"}
+
 
 @job()
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each payment its card's recent activity: hourly count, amount against the baseline, and distance."""
-    return activity.payment_velocity(read_table(spark, data_dir, "card_txns"))
+    return activity.payment_velocity(read_table(spark, data_dir, "card_txns")).drop("as_of")
 
 
 @job()
 def merchant_risk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each merchant's fraud rate as of the start of each day on which it was paid."""
     return activity.merchant_risk(read_table(spark, data_dir, "card_txns"))
+
+
+@job()
+def point_in_time_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every clean labelled payment its card's and merchant's history as of then, and split the rows by time.
+
+    The history comes from all payments and is first written as two time-stamped feature tables. No feature sees a
+    payment's own class, or any payment at the same time or later.
+    """
+    out, payments = output_folder(spark, out_dir), read_table(spark, data_dir, "card_txns")
+    merchant_day = ["merchant_id", "txn_date"]
+    dated = extend(payments, txn_date=utc_date("txn_ts")).select("txn_id", *merchant_day, *CARD.columns)
+    cards, merchants, clean = concurrently(
+        spark,
+        lambda: (out / "card_features").write_table(activity.payment_velocity(payments)),
+        lambda: (out / "merchant_features").write_table(activity.merchant_risk(payments)),
+        lambda: clean_rows(dated, CARD, out),
+    )
+    split = temporal_split(clean, CARD.time_column, CARD.id_column, CARD.split)
+    rates = merchants.select(*merchant_day, *MERCHANT_HISTORY).withColumnsRenamed(MERCHANT_HISTORY)
+    rows = look_up(split, rates, merchant_day, spread_by="txn_id", how="left").join(cards, "txn_id", "left")
+    history = [*CARD_HISTORY, *MERCHANT_HISTORY.values()]
+    written = (out / "training_set").write_table(rows.select("txn_id", *CARD.columns, *history, "split"), ["split"])
+    return written.select("txn_id", LABEL, "split", *history)

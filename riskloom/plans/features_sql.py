@@ -1,5 +1,6 @@
 """The results of the feature jobs in DuckDB SQL."""
 
+from riskloom.plans.preprocessing_sql import CARDS_SPLIT_BY_TIME
 from riskloom.plans.shared_sql import utc
 
 COUNTED_PAYMENTS = """
@@ -29,3 +30,12 @@ FROM (SELECT *, {utc("txn_ts")}::DATE AS txn_date FROM card_txns WHERE merchant_
 WINDOW earlier AS (
     PARTITION BY merchant_id ORDER BY txn_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
 """
+
+POINT_IN_TIME_TRAINING_SET = f"""
+SELECT txn_id, y_true, split, n_last_hour, amount_ratio, km_from_last,
+       prior_labelled AS merchant_labelled, risk_rate AS merchant_risk_rate
+FROM ({CARDS_SPLIT_BY_TIME})
+JOIN (SELECT txn_id, merchant_id, {utc("txn_ts")}::DATE AS txn_date FROM card_txns) USING (txn_id)
+LEFT JOIN ({CARD_VELOCITY}) USING (txn_id)
+LEFT JOIN ({MERCHANT_RISK_RATES}) USING (merchant_id, txn_date)
+"""

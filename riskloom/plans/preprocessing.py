@@ -35,10 +35,11 @@ class Prepared:
         return self.scaler.apply(self.rows)
 
 
-def clean_rows(rows: DataFrame, profile: Profile) -> DataFrame:
-    """The valid canonical rows, each once, with ``n_copies``."""
+def clean_rows(rows: DataFrame, profile: Profile, out: Location | None = None) -> DataFrame:
+    """The valid canonical rows, each once, with ``n_copies``. They are stored in ``out``, or else the shared folder."""
     valid = extend(rows.where(is_valid(profile)), **{LABEL: f"int({LABEL})"})
-    return pin_columns(drop_copies(valid, profile.columns, profile.id_column))
+    distinct = drop_copies(valid, profile.columns, profile.id_column)
+    return (out / "clean_rows").write_table(distinct) if out else pin_columns(distinct)
 
 
 def prepare(clean: DataFrame, profile: Profile) -> Prepared:
@@ -49,7 +50,7 @@ def prepare(clean: DataFrame, profile: Profile) -> Prepared:
 
 def preprocess(rows: DataFrame, profile: Profile, out: Location) -> Prepared:
     """Prepare canonical rows and write the scaled splits, the drift reference, the scaler and two reports."""
-    clean = clean_rows(rows, profile)
+    clean = clean_rows(rows, profile, out)
     prepared = prepare(clean, profile)
     scaled = prepared.scaled
     prepared.scaler.save(out)

@@ -72,6 +72,10 @@ class Location:
         table = self.read_table(frame.schema)
         return table.selectExpr(*(f"`{name}`" for name in frame.columns)) if partition_by else table
 
+    def write_partitions(self, frame: DataFrame, partition_by: Sequence[str]) -> None:
+        """Write the Parquet partitions for which the frame has rows, and leave all others as they are."""
+        self._writer(frame, partition_by).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def read_table(self, schema: StructType | str | None = None) -> DataFrame:
         """Read Parquet. Only with a schema can a partitioned table without rows be read."""
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.profiles import CARD
 from riskloom.sources.storage import Location
 
+FILES_PER_BATCH = 1000
 SCHEMAS = {
     "card_txns": (
         "txn_id bigint, txn_ts timestamp, card_id bigint, merchant_id bigint, place struct<lat: double, lon: double>, "
@@ -34,12 +35,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table_location(spark, data_dir, name).read_table()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, with its declared schema."""
     location = table_location(spark, data_dir, name)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
     path = f"{location.path.removesuffix('t')}[t]" if location.is_file() else location.path
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:

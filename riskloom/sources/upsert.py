@@ -44,12 +44,16 @@ class UpsertTable:
         """The ids of the committed loads, oldest first."""
         return [load_id for load_id in map(_load_id, self.folder.finished_tables()) if load_id]
 
-    def read(self, before: object = None) -> DataFrame:
-        """The current rows, or those as of just ``before`` a load, which is what a replay of that load must see."""
+    def read(self, before: object = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those as of just ``before`` a load, which is what a replay of that load must see.
+
+        With a table of ``keys``, only their rows are merged and returned.
+        """
         entries = self.folder.finished_tables()
         ids = [_load_id(entry) for entry in entries]
         live = _live(entries[: ids.index(str(before))] if before is not None and str(before) in ids else entries)
-        return self.merge(self._scan(live)) if self.merge and len(live) > 1 else self._scan(live)
+        rows = self._scan(live) if keys is None else self._scan(live).join(keys, keys.columns, "left_semi")
+        return self.merge(rows) if self.merge and len(live) > 1 else rows
 
     def _scan(self, entries: list[str]) -> DataFrame:
         if not entries:

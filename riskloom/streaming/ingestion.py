@@ -1,17 +1,19 @@
 """Loading delivered files and answering requests as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.functions.frames import summarise
+from riskloom.functions.frames import summarise, union_all
 from riskloom.jobs import job
 from riskloom.operators import deliveries
+from riskloom.operators.joins import look_up, measure
 from riskloom.operators.requests import check_requests, rejections, transactions
 from riskloom.plans.serving import stored_champion
 from riskloom.profiles import CARD, CARD_DELIVERY, LABEL, Profile
 from riskloom.session import concurrently
 from riskloom.sources.csv_files import read_lines, stream_paths
-from riskloom.sources.storage import output_folder, pin
-from riskloom.sources.tables import stream_table, use_all_cores
+from riskloom.sources.storage import Location, output_folder, pin
+from riskloom.sources.tables import SCHEMAS, stream_table, use_all_cores
 from riskloom.sources.upsert import UpsertTable, latest_by
 from riskloom.streaming.runner import drain
 
@@ -32,12 +34,13 @@ def ingest_card_files_stream(
 ) -> DataFrame:
     """Load card files into one typed table as they arrive, setting bad files and lines aside with their reasons.
 
-    Files arrive whole: in the folder ``csv_dir``, or else as new parts of the table of lines.
+    Files arrive whole in the folder ``csv_dir``, or else as parts of the table of lines, cut anywhere and in any
+    order. Lines that come before their file's header are held in ``early_lines`` and loaded along with the header.
     """
     out = output_folder(spark, out_dir)
     features = "".join(f"{name} double, " for name in profile.features)
     payments = UpsertTable(out / "payments", f"file_name string, line_no bigint, {features}{LABEL} int")
-    refused_files = UpsertTable(out / "refused_files", _REFUSED_FILES)
+    refused_files = UpsertTable(out / "refused_files", _REFUSED_FILES, DataFrame.distinct)
     refused_lines = UpsertTable(out / "refused_lines", _REFUSED_LINES)
 
     def load_lines(lines: DataFrame, batch_id: int) -> None:
@@ -55,30 +58,58 @@ def ingest_card_files_stream(
         if paths := [row.path for row in arrived.collect()]:
             load_lines(read_lines(spark, paths), batch_id)
 
+    def load_parts(lines: DataFrame, batch_id: int) -> None:
+        load_lines(_lines_with_headers(lines, batch_id, out), batch_id)
+
     if csv_dir:
         drain(stream_paths(spark, csv_dir), out / "ingest_checkpoint", load_files)
     else:
-        drain(stream_table(spark, data_dir, "card_csv_lines"), out / "ingest_checkpoint", load_lines)
+        drain(stream_table(spark, data_dir, "card_csv_lines"), out / "ingest_checkpoint", load_parts)
     return payments.read()
 
 
+def _lines_with_headers(lines: DataFrame, batch_id: int, out: Location) -> DataFrame:
+    """The data lines that this batch makes readable, with their files' headers. The others are held back."""
+    headers, early = (UpsertTable(out / name, SCHEMAS["card_csv_lines"]) for name in ("headers", "early_lines"))
+    new_headers = headers.upsert(batch_id, lines.where("line_no = 1"))
+    known = pin(headers.read(keys=lines.select("file_name").distinct()))
+    readable = known.selectExpr("file_name", "true AS has_header").distinct()
+    marked = look_up(lines.where("line_no != 1"), readable, ["file_name"], spread_by="line_no", how="left")
+    early.upsert(batch_id, marked.where("has_header IS NULL"))
+    released = look_up(early.read(), new_headers.select("file_name").distinct(), ["file_name"], spread_by="line_no")
+    return union_all([known, marked.where("has_header").drop("has_header"), released])
+
+
+def read_audit_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The predictions that ``serve_requests_stream`` logged, those of each request's lowest accepted delivery."""
+    logged = UpsertTable(Location(spark, out_dir) / "audit_table", _ANSWERS).read()
+    predictions = latest_by("~delivery_id", "request_id")(logged).selectExpr("*", "inline(predictions)")
+    return predictions.select("request_id", "item_no", "delivery_id", "fraud_probability", "is_fraud", "model_version")
+
+
 @job()
 def serve_requests_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
-    """Score requests as they arrive. The audit table shows only a request's first accepted delivery.
+    """Score requests as they arrive. A retry of an answered request is neither scored nor logged again.
 
-    A delivery's predictions, at most 1,000, are stored as one row, so a retry is outranked as a whole.
+    A delivery's predictions, at most 1,000, are stored as one row. Only a delivery that arrives after one with a
+    higher number gives its request a second row, which ``read_audit_table`` resolves.
     """
     out = output_folder(spark, out_dir)
     champion = stored_champion(spark, data_dir, registry_dir)
-    answers = UpsertTable(out / "audit_table", _ANSWERS, latest_by("~delivery_id", "request_id"))
+    answers = UpsertTable(out / "audit_table", _ANSWERS)
     dead_letters = UpsertTable(out / "dead_letters", _DEAD_LETTERS)
 
     def answer(requests: DataFrame, batch_id: int) -> None:
         checked = pin(check_requests(use_all_cores(requests), CARD))
+        firsts = summarise(checked.where("reason IS NULL"), ["request_id"], delivery_id="min(delivery_id)")
+        logged = answers.read(before=batch_id, keys=measure(firsts.select("request_id")).for_join())
+        earlier = logged.selectExpr("request_id AS logged_request", "delivery_id AS logged_delivery")
+        is_retry = F.expr("request_id = logged_request AND logged_delivery <= delivery_id")
+        due = firsts.join(earlier, is_retry, "left_anti")
         answered = summarise(
-            champion.predict(transactions(checked, CARD)),
+            champion.predict(transactions(checked.join(due, "delivery_id", "left_semi"), CARD)),
             ["request_id", "delivery_id", "model_version"],
             predictions="collect_list(struct(item_no, input_hash, fraud_probability, is_fraud, latency_ms))",
         )
@@ -89,5 +120,4 @@ def serve_requests_stream(
         )
 
     drain(stream_table(spark, data_dir, "score_requests"), out / "serving_checkpoint", answer)
-    predictions = answers.read().selectExpr("*", "inline(predictions)")
-    return predictions.select("request_id", "item_no", "delivery_id", "fraud_probability", "is_fraud", "model_version")
+    return read_audit_table(spark, out.path)

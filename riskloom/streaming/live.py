@@ -1,7 +1,8 @@
 """Watermarked views of the prediction stream, for dashboards and paging.
 
 Spark's state store does the bookkeeping and the watermark bounds it. The price is that a row which arrives more
-than ``lateness`` behind the newest one is ignored; the jobs in ``predictions`` give the figures of record.
+than ``lateness`` behind the newest one is ignored. How many were is written per batch to ``late_rows``; the jobs in
+``predictions`` ignore none and give the figures of record.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from riskloom.sources.storage import Location, output_folder
 from riskloom.sources.tables import stream_table
 
 LATENESS = "4 days"
+REPORT_SECONDS = 2
 
 
 @job()
@@ -44,5 +46,14 @@ def timely_label_matches_stream(
 
 def _append_to(folder: Location, stream: DataFrame) -> DataFrame:
     writer = stream.writeStream.format("parquet").option("checkpointLocation", (folder / "checkpoint").path)
-    writer.trigger(availableNow=True).start((folder / "rows").path).awaitTermination()
+    query = writer.trigger(availableNow=True).start((folder / "rows").path)
+    finished, reported = False, -1
+    while not finished:
+        # Spark remembers only the last batches, so they are read while the query runs.
+        finished = query.awaitTermination(REPORT_SECONDS)
+        for progress in (progress for progress in query.recentProgress if progress.batchId > reported):
+            n_late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            counts = {"batch_id": progress.batchId, "n_rows": progress.numInputRows, "n_late": n_late}
+            (folder / "late_rows" / f"{progress.batchId}.json").write_document(counts)
+            reported = progress.batchId
     return (folder / "rows").read_table(stream.schema)

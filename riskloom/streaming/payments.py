@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.calendar import utc_date
 from riskloom.functions.frames import extend, summarise
 from riskloom.jobs import job
-from riskloom.operators.activity import BASELINE_MICROS, card_instants, latest_velocity
+from riskloom.operators.activity import BASELINE_DAYS, EDGE_DAYS, card_days, card_instants, latest_velocity
 from riskloom.operators.binned_drift import DecileBaseline
+from riskloom.operators.joins import measure
 from riskloom.plans.monitoring import CURRENT_FROM, payment_sides
 from riskloom.profiles import CARD
+from riskloom.session import concurrently
+from riskloom.sources.daily import DailyTable, days_of, shifted
 from riskloom.sources.storage import output_folder, pin
 from riskloom.sources.tables import read_table, stream_table
 from riskloom.sources.upsert import UpsertTable, latest_by
-from riskloom.streaming.runner import around, drain
+from riskloom.streaming.runner import drain
 
 _DAILY_DRIFT = "txn_date date, feature string, n_current bigint, psi double"
 _CARD_HISTORY = "card_id bigint, txn_ts timestamp, n bigint, total double, txn_id bigint"
@@ -54,20 +57,29 @@ def drift_stream(
 def card_velocity_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each card's latest activity figures in a table for lookup at scoring time.
 
-    A busy card's 720 hours of payments would not fit one state entry. They are kept in a table, and the cards
-    that a batch touches are summed anew from it.
+    A busy card's 720 hours of payments would not fit one state entry. They are kept in tables, per instant and
+    summed per day. A batch reads the daily sums of its cards' windows, and instants only where a window is cut.
     """
     out = output_folder(spark, out_dir)
-    history = UpsertTable(out / "card_history", _CARD_HISTORY)
+    instants = DailyTable(out / "card_instants", _CARD_HISTORY, "txn_ts")
+    daily = DailyTable(out / "card_days", _CARD_HISTORY, "txn_ts")
     lookup = UpsertTable(out / "card_lookup", _CARD_LOOKUP, latest_by("batch_id", "card_id"))
 
     def update(payments: DataFrame, batch_id: int) -> None:
-        arrived = history.upsert(batch_id, card_instants(payments))
-        touched = summarise(arrived, ["card_id"], newest="max(txn_ts)")
-        known = touched.join(lookup.read(before=batch_id), "card_id", "left")
-        cards = pin(known.selectExpr("card_id", "greatest(newest, last_ts) AS last_ts"))
-        recent = around(history.read(), "txn_ts", cards, "last_ts", before=BASELINE_MICROS)
-        lookup.upsert(batch_id, extend(latest_velocity(recent, cards), batch_id=f"{batch_id}L"))
+        arrived = pin(card_instants(payments))
+        touched, *_ = concurrently(
+            spark,
+            lambda: measure(summarise(arrived, ["card_id"], newest="max(txn_ts)")),
+            lambda: instants.put(batch_id, arrived),
+            lambda: daily.put(batch_id, card_days(arrived)),
+        )
+        known = lookup.read(before=batch_id, keys=touched.for_join().select("card_id"))
+        newest = touched.table.join(known, "card_id", "left")
+        cards = pin(newest.selectExpr("card_id", "greatest(newest, last_ts) AS last_ts"))
+        last_days = days_of(cards, "last_ts")
+        edges = instants.read(shifted(last_days, EDGE_DAYS))
+        between = daily.read(shifted(last_days, set(range(-BASELINE_DAYS, 0)) - set(EDGE_DAYS)))
+        lookup.upsert(batch_id, extend(latest_velocity(edges, between, cards), batch_id=f"{batch_id}L"))
 
     stream = stream_table(spark, data_dir, "card_txns").select("txn_id", "txn_ts", "card_id", "amount")
     drain(stream, out / "velocity_checkpoint", update)

@@ -1,20 +1,27 @@
 """Tables kept up to date from the streams of served predictions and their labels."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.calendar import HOUR_MICROS
+from riskloom.functions.calendar import utc_date
 from riskloom.functions.frames import extend
 from riskloom.jobs import job
 from riskloom.operators import audit
 from riskloom.operators.labels import HAS_LABEL, LABEL_KEY, MATCH_HOURS, PREDICTION_KEY, match_labels
 from riskloom.session import concurrently
+from riskloom.sources.daily import DailyTable, shifted
 from riskloom.sources.storage import output_folder
 from riskloom.sources.tables import SCHEMAS, stream_table
 from riskloom.sources.upsert import UpsertTable
-from riskloom.streaming.runner import around, drain, remember_new
+from riskloom.streaming.runner import drain
 
 _HOURLY_SUMS = """hour_start timestamp, model_version string, n_predictions bigint, n_alerts bigint,
     n_probabilities bigint, probability_sum double"""
+# Adding 0 turns -0.0 into 0.0.
+_RECORD_DIGEST = """unhex(md5(to_json(struct(
+    request_id, unix_micros(logged_at), input_hash, fraud_probability + 0D, is_fraud, latency_ms + 0D, model_version
+))))"""
 _CENTRAL_AUDIT = """request_id string, logged_at timestamp, input_hash string, fraud_probability double,
     is_fraud boolean, model_version string, n_records bigint"""
 _PREDICTIONS = "request_id string, logged_at timestamp, model_version string, is_fraud boolean"
@@ -25,16 +32,25 @@ MATCHES = """event_id bigint, logged_at timestamp, model_version string, is_frau
 
 @job()
 def alert_rates_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep hourly prediction counts, alert rates and mean scores per model version; identical records count once."""
+    """Keep hourly prediction counts, alert rates and mean scores per model version; identical records count once.
+
+    After each batch the finished rates of the days that it touched replace those in ``hourly_alerts``.
+    """
     out = output_folder(spark, out_dir)
-    seen = UpsertTable(out / "counted_records", SCHEMAS["audit_log"])
-    hourly = UpsertTable(out / "hourly_alerts", _HOURLY_SUMS, audit.merge_hourly_sums)
+    seen = DailyTable(out / "counted_records", "logged_at timestamp, digest binary", "logged_at")
+    sums = DailyTable(out / "hourly_sums", _HOURLY_SUMS, "hour_start")
 
     def count(records: DataFrame, batch_id: int) -> None:
-        hourly.upsert(batch_id, audit.hourly_sums(remember_new(seen, batch_id, records, "logged_at")))
+        marked = extend(records, digest=_RECORD_DIGEST)
+        new, days = seen.put_new(batch_id, marked)
+        sums.put(batch_id, audit.hourly_sums(marked.distinct().join(new, "digest", "left_semi")))
+        rates = audit.alert_rates(audit.merge_hourly_sums(sums.read(days)))
+        (out / "hourly_alerts").write_partitions(extend(rates, day=utc_date("hour_start")), ["day"])
 
     drain(stream_table(spark, data_dir, "audit_log"), out / "alerts_checkpoint", count)
-    return audit.alert_rates(hourly.read())
+    no_rates = audit.alert_rates(sums.read([]))
+    published = out / "hourly_alerts"
+    return published.read_table(no_rates.schema).drop("day") if published.exists() else no_rates
 
 
 @job()
@@ -69,21 +85,19 @@ def label_join_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     labels meet the earlier predictions.
     """
     out = output_folder(spark, out_dir)
-    predictions = UpsertTable(out / "seen_predictions", _PREDICTIONS)
-    labels = UpsertTable(out / "seen_labels", _LABELS)
+    predictions = DailyTable(out / "seen_predictions", _PREDICTIONS, "logged_at")
+    labels = DailyTable(out / "seen_labels", _LABELS, "labelled_at")
     matches = UpsertTable(out / "matches", MATCHES)
-    reach = MATCH_HOURS * HOUR_MICROS
+    reach = math.ceil(MATCH_HOURS / 24)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        predicted = batch.where("logged_at IS NOT NULL").select(*PREDICTION_KEY)
-        labelled = batch.where(HAS_LABEL).select(*LABEL_KEY)
-        new_predictions, new_labels = concurrently(
+        (new_predictions, predicted_on), (new_labels, labelled_on) = concurrently(
             spark,
-            lambda: remember_new(predictions, batch_id, predicted, "logged_at"),
-            lambda: remember_new(labels, batch_id, labelled, "labelled_at"),
+            lambda: predictions.put_new(batch_id, batch.where("logged_at IS NOT NULL")),
+            lambda: labels.put_new(batch_id, batch.where(HAS_LABEL)),
         )
-        all_labels = around(labels.read(), "labelled_at", new_predictions, "logged_at", after=reach)
-        waiting = around(predictions.read(before=batch_id), "logged_at", new_labels, "labelled_at", before=reach)
+        all_labels = labels.read(shifted(predicted_on, range(reach + 1)))
+        waiting = predictions.read(shifted(labelled_on, range(-reach, 1)), f"batch < {batch_id}")
         matches.upsert(batch_id, match_labels(new_predictions, all_labels).union(match_labels(waiting, new_labels)))
 
     prediction_stream = stream_table(spark, data_dir, "audit_log").select(*PREDICTION_KEY)

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from riskloom.sources.storage import Location
-from riskloom.sources.upsert import UpsertTable
 
 
 def drain(
@@ -14,19 +13,3 @@ def drain(
     """Pass every micro-batch that the checkpoint has not seen to ``handle``, with its number."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint.path)
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def around(stored: DataFrame, column: str, rows: DataFrame, time: str, before: int = 0, after: int = 0) -> DataFrame:
-    """The stored rows whose ``column`` lies in the span of ``time`` in ``rows``, widened by so many microseconds.
-
-    Loads follow the clock, so this lets a scan skip the files that a batch cannot touch.
-    """
-    first, last = rows.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
-    if first is None:
-        return stored.where("false")
-    return stored.where(f"{column} BETWEEN timestamp_micros({first - before}) AND timestamp_micros({last + after})")
-
-
-def remember_new(seen: UpsertTable, batch_id: int, rows: DataFrame, time: str) -> DataFrame:
-    """Add to ``seen`` the distinct rows that no earlier batch held, and return them."""
-    return seen.upsert(batch_id, rows.distinct().subtract(around(seen.read(before=batch_id), time, rows, time)))

@@ -1,6 +1,8 @@
 """Comparing results, and making small tables."""
 
 import math
+import os
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
@@ -34,10 +36,12 @@ def add_rows(folder: Path, name: str, rows: Iterable[Mapping[str, Any]], schema:
 
 
 def add_file(folder: Path, name: str, part: pa.Table) -> None:
-    """Add an Arrow table as one more file of a table."""
+    """Add an Arrow table as one more file of a table, dated so that a stream takes the files in this order."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(part, table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    number = len(list(table.iterdir()))
+    pq.write_table(part, path := table / f"part-{number:03d}.parquet")
+    os.utime(path, (time.time() + number,) * 2)
 
 
 def forget_last_commit(out: Path) -> None:

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.plans import monitoring, monitoring_sql, service_health, service_health_sql
+from riskloom.sources import tables
 from riskloom.sources.tables import SCHEMAS
-from riskloom.streaming import live, payments, payments_sql, predictions, predictions_sql
+from riskloom.streaming import ingestion, ingestion_sql, live, payments, payments_sql, predictions, predictions_sql
 from tests.helpers import add_file, add_rows, assert_same_rows, duckdb_rows, forget_last_commit, rows_of
 
 START = datetime(2024, 1, 29, tzinfo=UTC)
@@ -27,7 +28,7 @@ def two_deliveries(folder, name):
 
 
 @pytest.mark.parametrize(
-    ("run", "tables", "sql"),
+    ("run", "names", "sql"),
     [
         (predictions.alert_rates_stream, ["audit_log"], predictions_sql.ALERT_RATES_STREAM),
         (predictions.label_join_stream, ["audit_log", "label_events"], predictions_sql.LABEL_JOIN_STREAM),
@@ -38,10 +39,10 @@ def two_deliveries(folder, name):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_two_runs_end_like_one(spark, tiny_data, tmp_path, run, tables, sql):
+def test_two_runs_end_like_one(spark, tiny_data, tmp_path, run, names, sql):
     out = tmp_path / "out"
     for delivery in (0, 1):
-        for name in tables:
+        for name in names:
             add_file(tmp_path, name, two_deliveries(tiny_data, name)[delivery])
         forget_last_commit(out)
         result = run(spark, str(tmp_path), str(out))
@@ -95,3 +96,56 @@ def test_windows_close_with_the_watermark_and_ignore_later_rows(spark, tmp_path)
 def test_timely_rows_match_as_in_the_exact_join(spark, tiny_data):
     expected = duckdb_rows(predictions_sql.LABEL_JOIN_STREAM, tiny_data)
     assert_same_rows(live.timely_label_matches_stream(spark, tiny_data), expected)
+
+
+def test_a_backlog_out_of_order_reports_what_the_watermark_dropped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FILES_PER_BATCH", 1)
+    for hours in ([500], [501], [1, 2, 502]):
+        records = [{"request_id": str(hour), "logged_at": START + timedelta(hours=hour)} for hour in hours]
+        add_rows(tmp_path, "audit_log", records, SCHEMAS["audit_log"])
+    live.closed_alert_windows_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    reports = spark.read.json(str(tmp_path / "out/alert_windows/late_rows")).orderBy("batch_id").collect()
+    assert [(report.n_rows, report.n_late) for report in reports[:3]] == [(1, 0), (1, 0), (3, 2)]
+
+
+@pytest.mark.parametrize("order", ["ascending", "descending"])
+def test_files_cut_across_batches_lose_no_line(spark, tiny_data, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(tables, "FILES_PER_BATCH", 1)
+    lines = pq.read_table(f"{tiny_data}/card_csv_lines.parquet").sort_by([("line_no", order)])
+    for half in (lines[: len(lines) // 2], lines[len(lines) // 2 :]):
+        add_file(tmp_path, "card_csv_lines", half)
+    loaded = ingestion.ingest_card_files_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/ingest_checkpoint/commits/[0-9]"))) == 2
+    assert_same_rows(loaded, duckdb_rows(ingestion_sql.INGEST_CARD_FILES_STREAM, tiny_data))
+
+
+def test_retries_in_a_later_batch_are_not_logged_again(spark, tiny_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FILES_PER_BATCH", 1)
+    requests = pq.read_table(f"{tiny_data}/score_requests.parquet")
+    add_file(tmp_path, "score_requests", requests)
+    add_file(tmp_path, "score_requests", requests.set_column(0, "delivery_id", pc.add(requests["delivery_id"], 10**6)))
+    add_file(tmp_path, "model_bundles", pq.read_table(f"{tiny_data}/model_bundles.parquet"))
+    answers = rows_of(ingestion.serve_requests_stream(spark, str(tmp_path), str(tmp_path / "out")))
+    on_disk = pq.read_table(tmp_path / "out/audit_table")
+    assert sorted(on_disk["request_id"].to_pylist()) == sorted({answer["request_id"] for answer in answers})
+    assert len(on_disk) and pc.max(on_disk["delivery_id"]).as_py() < 10**6
+
+
+def test_rates_are_published_and_a_batch_opens_only_its_own_days(spark, tmp_path):
+    def deliver(*hours):
+        records = [
+            {"request_id": str(hour), "logged_at": START + timedelta(hours=hour), "is_fraud": hour == 0.5}
+            for hour in hours
+        ]
+        add_rows(tmp_path, "audit_log", records, SCHEMAS["audit_log"])
+        predictions.alert_rates_stream(spark, str(tmp_path), str(tmp_path / "out"))
+
+    deliver(0, 24, 48)
+    untouched = list(tmp_path.glob("out/*/day=2024-01-30/batch=0/*.parquet"))
+    assert len(untouched) >= 2
+    for path in untouched:
+        # Corrupted on purpose: reading this day's state would now fail.
+        path.write_bytes(b"not parquet")
+    deliver(0, 0.5, 48.5)
+    published = pq.read_table(tmp_path / "out/hourly_alerts").sort_by("hour_start").to_pylist()
+    assert [(row["n_predictions"], row["alert_rate"]) for row in published] == [(2, 0.5), (1, 0), (2, 0)]
