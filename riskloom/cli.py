@@ -19,7 +19,7 @@ _OPTION_HELP = {
     "cost_fn": "the cost of a missed positive",
     "cost_fp": "the cost of a false alarm",
     "csv_dir": "read the CSV files in this folder instead of the table of lines",
-    "current_from": "the first UTC day of current rows; earlier ones are the drift reference",
+    "current_from": "the first UTC day or time step of current rows; earlier ones are the drift reference",
     "error": "the allowed absolute error",
     "expected_files": "the names of files that must have arrived, separated by commas",
     "fast": "fit only the main model",
@@ -29,13 +29,18 @@ _OPTION_HELP = {
     "max_alert_ratio": "the highest acceptable alert rate, as a multiple of the main version's",
     "min_recall": "the share of positives that must be caught",
     "model_name": "the registered name of the model",
+    "model_stage": "the registry stage whose highest version scores",
     "n_features": "how many features to give per row",
     "rank_error": "the allowed error, as a share of a feature's values",
-    "registry_dir": "score with this registry's Production version instead of the stored champion",
+    "raw_csv": "train on the CSV files at this path, such as an acquisition job's raw folder",
+    "refresh": "draw and save the reference anew although one is saved",
+    "registry_dir": "take the models from this registry",
     "seed": "the seed of the draw",
     "share": "the share of each class to draw",
     "size": "how many rows to draw",
     "stage": "the stage to run",
+    "strict": "stop at any faulty row instead of setting it aside",
+    "table_path": "take the Parquet table at this path as the current rows",
     "window": "the length of a time window",
 }
 

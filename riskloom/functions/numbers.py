@@ -27,21 +27,23 @@ def is_blank(text: str) -> str:
     return f"coalesce(trim({text}) = '', true)"
 
 
-def parse_double(cell: str) -> str:
+def parse_double(cell: str, overflow: bool = False) -> str:
     """A text cell's finite ASCII decimal, or the NaN or infinity it spells out; otherwise null.
 
-    This is stricter than a cast, which also accepts spellings such as ``1d`` and ``0x1p3``.
+    This is stricter than a cast, which also accepts spellings such as ``1d`` and ``0x1p3``. With ``overflow``,
+    a decimal that is too large for a double is an infinity.
     """
+    number = f"try_cast({cell} AS DOUBLE)"
     return f"""CASE
-        WHEN {cell} RLIKE {_DECIMAL} THEN {finite_or_null(f"try_cast({cell} AS DOUBLE)")}
-        WHEN {cell} RLIKE {_INFINITE_WORD} THEN try_cast({cell} AS DOUBLE)
+        WHEN {cell} RLIKE {_DECIMAL} THEN {number if overflow else finite_or_null(number)}
+        WHEN {cell} RLIKE {_INFINITE_WORD} THEN {number}
         WHEN {cell} RLIKE {_NAN_WORD} THEN double('nan')
     END"""
 
 
-def parse_doubles(cells: str) -> str:
+def parse_doubles(cells: str, overflow: bool = False) -> str:
     """``parse_double`` for every element of an array."""
-    return f"transform({cells}, cell -> {parse_double('cell')})"
+    return f"transform({cells}, cell -> {parse_double('cell', overflow)})"
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:

@@ -1,7 +1,7 @@
 """A deployable model: the scaler, trees, optional calibrator and threshold that belong together."""
 
 import time
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,41 +12,20 @@ from riskloom.functions.frames import extend
 from riskloom.functions.numbers import double
 from riskloom.functions.text import string
 from riskloom.models.trees import TreeEnsemble
+from riskloom.operators.calibration import calibrate
 from riskloom.operators.scaling import Scaler
 from riskloom.operators.validation import require_columns
 from riskloom.sources.storage import Location
 
-MAX_CALIBRATOR_LEVELS = 1_000_000
-
-
-@dataclass(frozen=True)
-class Calibrator:
-    """The knots of a piecewise linear, non-decreasing map from raw score to observed positive rate."""
-
-    scores: list[float]
-    rates: list[float]
-
-    @classmethod
-    def from_levels(cls, levels: DataFrame) -> "Calibrator":
-        """Read one model's isotonic levels, whose number grows only with about the cube root of the rows.
-
-        Without levels, scores stay as they are.
-        """
-        rows = levels.select("low", "high", "calibrated").take(MAX_CALIBRATOR_LEVELS + 1)
-        if len(rows) > MAX_CALIBRATOR_LEVELS:
-            raise ValueError("too many levels to ship with a model; join them with operators.calibration.calibrate")
-        knots = dict(sorted((score, rate) for low, high, rate in rows for score in (low, high))) or {0.0: 0.0, 1.0: 1.0}
-        return cls(list(knots), list(knots.values()))
-
 
 @dataclass(frozen=True)
 class Bundle:
-    """Everything needed to turn raw feature values into a decision."""
+    """Everything needed to turn raw feature values into a decision. The calibrator is a table of isotonic levels."""
 
     trees: TreeEnsemble
     scaler: Scaler
     threshold: float
-    calibrator: Calibrator | None = None
+    calibrator: DataFrame | None = None
     version: str = "unknown"
 
     def for_scaled_rows(self) -> "Bundle":
@@ -59,44 +38,51 @@ class Bundle:
         return F.expr(f"CAST(array({', '.join(map(self.scaler.scaled, self.trees.features))}) AS ARRAY<DOUBLE>)")
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability of each raw row. It works alike on batches and streams."""
+        """Add the probability of each raw row."""
+        trees = self.trees
 
         @F.arrow_udf("double")
         def model_probability(vectors: pa.Array) -> pa.Array:
-            return pa.array(self._probabilities(vectors))
+            return pa.array(trees.probabilities(vectors))
 
         # Marked so, the trees are not run a second time for a filter on the score.
-        return rows.withColumn(name, model_probability.asNondeterministic()(self.model_input(rows)))
+        raw = model_probability.asNondeterministic()(self.model_input(rows))
+        return self._calibrated(rows.withColumn(name, raw), name)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the answer that a caller gets, and ``latency_ms``, the row's share of its batch's scoring time."""
+        trees = self.trees
 
         @F.arrow_udf("fraud_probability double, latency_ms double")
         def timed_probability(vectors: pa.Array) -> pa.Array:
             start = time.perf_counter()
-            probabilities = self._probabilities(vectors)
+            probabilities = trees.probabilities(vectors)
             latency = np.full(len(vectors), 1000 * (time.perf_counter() - start) / max(len(vectors), 1))
             return pa.StructArray.from_arrays([probabilities, latency], ["fraud_probability", "latency_ms"])
 
         answered = rows.withColumn("_answer", timed_probability(self.model_input(rows)))
         return extend(
-            answered,
-            fraud_probability="_answer.fraud_probability",
-            is_fraud=f"_answer.fraud_probability >= {double(self.threshold)}",
+            self._calibrated(extend(answered, fraud_probability="_answer.fraud_probability"), "fraud_probability"),
+            is_fraud=f"fraud_probability >= {double(self.threshold)}",
             threshold_used=double(self.threshold),
             model_version=string(self.version),
             latency_ms="_answer.latency_ms",
         ).drop("_answer")
 
-    def _probabilities(self, vectors: pa.Array) -> np.ndarray:
-        raw = self.trees.probabilities(vectors)
-        return np.interp(raw, self.calibrator.scores, self.calibrator.rates).clip(0, 1) if self.calibrator else raw
+    def _calibrated(self, scored: DataFrame, name: str) -> DataFrame:
+        """Without a calibrator, or with one that has no levels, scores stay as they are."""
+        if not self.calibrator:
+            return scored
+        calibrated = calibrate(scored, self.calibrator, score=name)
+        return extend(calibrated, **{name: f"coalesce(calibrated, {name})"}).drop("calibrated")
 
     def save(self, folder: Location) -> None:
-        """Write the parts as JSON files. The threshold goes last, so a bundle that has one is complete."""
+        """Write the parts. The threshold goes last, so a bundle that has one is complete."""
         (folder / "trees.json").write_document(self.trees.to_record())
         self.scaler.save(folder)
-        (folder / "calibrator.json").write_document(self.calibrator and asdict(self.calibrator))
+        if self.calibrator:
+            (folder / "calibrator").write_table(self.calibrator)
+        (folder / "calibrator.json").write_document(self.calibrator and {"method": "isotonic"})
         (folder / "threshold.json").write_document({"threshold": self.threshold})
 
     @classmethod
@@ -107,6 +93,6 @@ class Bundle:
             trees=TreeEnsemble.from_record(**(folder / "trees.json").read_document()),
             scaler=Scaler.load(folder),
             threshold=(folder / "threshold.json").read_document()["threshold"],
-            calibrator=calibrator and Calibrator(**calibrator),
+            calibrator=calibrator and (folder / "calibrator").read_table(),
             version=version,
         )

@@ -27,8 +27,20 @@ class Registry:
         return cls(out / "registry")
 
     def copy_from(self, events: Location) -> None:
-        """Take over the events of another registry's table that this one lacks."""
-        unknown = events.read_table(self.history.schema).subtract(self.history.read())
+        """Take over the events of another registry's table that this one lacks.
+
+        It is an error if one of them reuses a change id, or a version number for another run.
+        """
+        known = self.history.read()
+        unknown = events.read_table(self.history.schema).subtract(known)
+        if self.history.load_ids():
+            version = ["model_name", "model_version"]
+            other_run = unknown.join(known, version, "left_semi").join(known, [*version, "run_id"], "left_anti")
+            if clash := unknown.join(known, "change_id", "left_semi").unionByName(other_run).first():
+                raise ValueError(
+                    f"change {clash.change_id} of {events.path} ({clash.model_name} version {clash.model_version}) "
+                    f"collides with the history in {self.folder.path}"
+                )
         self._commit(f"copy-{events.fingerprint()}", unknown)
 
     def step_name(self, action: str) -> str:
@@ -85,7 +97,25 @@ class Registry:
         version = self.latest_version(model_name, stage)
         if version is None:
             raise LookupError(f"no version of {model_name} is in {stage}")
-        return Bundle.load(self._bundle_folder(model_name, version), str(version))
+        if (bundle := self.stored(model_name, version)) is None:
+            raise LookupError(f"version {version} of {model_name} is in {stage}, but its model is not in the registry")
+        return bundle
+
+    def stored(self, model_name: str, version: int) -> Bundle | None:
+        """A version's bundle, or None if only its history is known."""
+        folder = self._bundle_folder(model_name, version)
+        return Bundle.load(folder, str(version)) if folder.exists() else None
+
+    def adopt(self, model_name: str, bundle: Bundle) -> None:
+        """Store the bundle of a version whose history was copied in, unless it is stored already."""
+        folder = self._bundle_folder(model_name, int(bundle.version))
+        if not (folder / "threshold.json").exists():
+            bundle.save(folder)
+
+    def run_of(self, model_name: str, version: int) -> int:
+        """The run behind a version."""
+        wanted = f"model_name = {string(model_name)} AND model_version = {version}"
+        return self.stages.read().where(wanted).first().run_id
 
     def _bundle_folder(self, model_name: str, version: int) -> Location:
         return self.folder / "bundles" / model_name / version

@@ -61,7 +61,7 @@ def _pool(blocks: pd.DataFrame, by: Sequence[str]) -> pd.DataFrame:
     return blocks.iloc[first].assign(high=high, n_rows=n_rows, n_positives=n_positives)[[*by, *_BLOCK]]
 
 
-def calibrate(scored: DataFrame, levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def calibrate(scored: DataFrame, levels: DataFrame, by: Sequence[str] = (), score: str = "score") -> DataFrame:
     """Add ``calibrated``: a level's value within it, linear between levels and constant beyond the ends.
 
     It is null for a group without levels. Each linear piece is listed under the score cells that it touches,
@@ -80,9 +80,10 @@ def calibrate(scored: DataFrame, levels: DataFrame, by: Sequence[str] = ()) -> D
         [*by, "_cell"],
         _pieces="collect_list(struct(start, high, stop, calibrated AS value, next_value))",
     )
-    placed = extend(scored, _cell=log_odds_cell("score", CELLS_PER_LOG_ODDS))
-    rise = "(piece.next_value - piece.value) * (greatest(score - piece.high, 0D) / (piece.stop - piece.high))"
-    value = f"if(score >= piece.start AND score < piece.stop, least(piece.value + {rise}, piece.next_value), NULL)"
+    placed = extend(scored, _cell=log_odds_cell(score, CELLS_PER_LOG_ODDS))
+    rise = f"(piece.next_value - piece.value) * (greatest({score} - piece.high, 0D) / (piece.stop - piece.high))"
+    inside = f"{score} >= piece.start AND {score} < piece.stop"
+    value = f"if({inside}, least(piece.value + {rise}, piece.next_value), NULL)"
     found = look_up(placed, cells, [*by, "_cell"], spread_by=", ".join(scored.columns), how="left")
     return extend(found, calibrated=f"array_max(transform(_pieces, piece -> {value}))").drop("_cell", "_pieces")
 

@@ -39,14 +39,18 @@ def file_headers(lines: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither a header nor blank."""
+    return lines.where(f"line_no != 1 AND NOT {is_blank('line')}")
+
+
 def declared_cells(lines: DataFrame, headers: DataFrame, profile: Profile) -> DataFrame:
     """The data lines with their ``cells`` in declared order, null where absent.
 
     ``canonical`` tells whether the line's file has all declared columns.
     """
-    data = lines.where(f"line_no != 1 AND NOT {is_blank('line')}")
     layouts = headers.selectExpr("file_name", "positions", "size(missing_columns) = 0 AS canonical")
-    placed = extend(look_up(data, layouts, ["file_name"], spread_by="line_no"), fields=csv_fields("line"))
+    placed = extend(look_up(data_lines(lines), layouts, ["file_name"], spread_by="line_no"), fields=csv_fields("line"))
     picks = ", ".join(f"get(fields, positions[{i}])" for i in range(len(profile.columns)))
     return extend(placed, cells=f"array({picks})").drop("fields")
 
@@ -71,7 +75,7 @@ def acquisition_report(cells: DataFrame, headers: DataFrame, profile: Profile) -
 
 def validation_reports(cells: DataFrame, headers: DataFrame, profile: Profile) -> DataFrame:
     """Per file: every kind of fault in its header and in the declared columns that it has."""
-    parsed = extend(cells, numbers=parse_doubles("cells"))
+    parsed = extend(cells, numbers=parse_doubles("cells", overflow=True))
     judged = extend(parsed, faults=f"filter({cell_faults(profile, 'numbers', 'cells')}, (f, i) -> positions[i] >= 0)")
     totals = summarise(
         judged,
@@ -92,7 +96,7 @@ def validation_reports(cells: DataFrame, headers: DataFrame, profile: Profile) -
 def judge_lines(cells: DataFrame, profile: Profile) -> DataFrame:
     """Each data line's ``numbers``, and the ``reasons`` against loading it. Only a refused line keeps its text."""
     reasons = fault_reasons(cell_faults(profile, "numbers", "cells"), profile.source_columns)
-    parsed = extend(cells, numbers=parse_doubles("cells"))
+    parsed = extend(cells, numbers=parse_doubles("cells", overflow=True))
     judged = extend(parsed, reasons=f"if(canonical, {reasons}, array('file:missing_column'))")
     return judged.selectExpr("file_name", "line_no", "numbers", "reasons", "if(size(reasons) > 0, line, NULL) AS line")
 

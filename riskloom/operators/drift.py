@@ -9,7 +9,8 @@ from riskloom.functions.distributions import chi_square_tail, kolmogorov_tail
 from riskloom.functions.frames import extend, summarise
 from riskloom.functions.numbers import double
 from riskloom.operators.ordering import Running, running
-from riskloom.operators.quantiles import feature_values, name_features
+from riskloom.operators.quantiles import feature_values, name_features, per_feature, sketch_edges
+from riskloom.sources.storage import pin
 
 SIGNIFICANCE = 0.05
 SMALLEST_P_VALUE = 1e-6
@@ -19,6 +20,7 @@ LARGE_REFERENCE = 1000
 FEW_VALUES = 5
 DATASET_DRIFT_SHARE = 0.5
 
+_POINT = "struct(value, r_through, r_sum)"
 _BOTH_SIDES = "n_reference > 0 AND n_current > 0"
 _NORMALIZED_DISTANCE = f"distance / greatest(reference_std, {double(SMALLEST_STD)})"
 _KS_TAIL = kolmogorov_tail("ks_statistic * sqrt(n_reference / (n_reference + n_current) * n_current)")
@@ -141,27 +143,65 @@ def suitable_tests(statistics: DataFrame, few_values: int = FEW_VALUES) -> DataF
         END""",
     )
     drifted = f"if(n_reference > {LARGE_REFERENCE}, {_far('drift_score')}, {_significant('drift_score')})"
-    return scored.selectExpr("feature", "n_distinct", "test_name", "drift_score", f"{drifted} AS drifted")
+    return _per_feature(scored, "n_distinct", "test_name", "drift_score", f"{drifted} AS drifted")
 
 
-def drift_by_period(
-    reference: DataFrame, current: DataFrame, features: Sequence[str], period: str, periods: list
-) -> DataFrame:
-    """The Wasserstein test of the rows of each of ``periods`` against the whole reference.
+def drift_by_period(reference: DataFrame, current: DataFrame, features: Sequence[str], period: str) -> DataFrame:
+    """The Wasserstein test of the rows of each ``period`` against the whole reference, which is never copied.
 
-    The reference is read and counted once; its counts then take part in every period's test.
+    With F the reference's distribution function and G a period's, the distance is the difference of their means
+    plus twice the area in which G lies above F. Between two values of a period G is a constant level, so that area
+    follows from the reference's running count and sum at both ends, and at the value where F reaches the level.
     """
-    keys = [period, "feature_no", "value"]
-    baseline = summarise(feature_values(reference, features), keys[1:], r="count(*)", c="0L")
-    tested = feature_values(current.where(F.col(period).isin(periods)), features, period, "0L AS r", "1L AS c")
-    both = baseline.withColumn(period, F.explode(F.lit(periods))).unionByName(tested)
-    statistics = _statistics(summarise(both, keys, r="sum(r)", c="sum(c)"), keys[:2])
-    named = extend(statistics, normalized_distance=_NORMALIZED_DISTANCE).withColumn(
+    by, known = ["feature_no", period], feature_values(reference, features)
+    both = feature_values(current.where(f"{period} IS NOT NULL"), features, period)
+    both = both.unionByName(known, allowMissingColumns=True)
+    # Measured from about the reference's median, the running sums keep their precision far from zero.
+    origin = F.get(per_feature(sketch_edges(known, len(features), 1)), 0)
+    centred = both.withColumn("value", F.col("value") - origin).where("value IS NOT NULL")
+    counts = summarise(centred, [*by, "value"], r=f"count_if({period} IS NULL)", c=f"count({period})")
+    sums = {"r_through": Running("r"), "r_sum": Running("r * value")}
+    totals = {"n": Running("r", "group"), "r_total": Running("r * value", "group")}
+    placed = pin(running(counts, ["feature_no"], ["value", period], **sums, **totals))
+    steps = running(
+        placed.where("c > 0"),
+        by,
+        ["value"],
+        c_before=Running("c", "before"),
+        m=Running("c", "group"),
+        start=Running(_POINT, "before", "max"),
+    )
+    steps = pin(extend(steps, level="c_before / m * n"))
+
+    def area_up_to(stop: str) -> str:
+        """The area between the level and the reference's count, from the step's start on."""
+        at_stop, at_start = (f"({end}.value * (level - {end}.r_through) + {end}.r_sum)" for end in (stop, "start"))
+        return f"({at_stop} - {at_start})"
+
+    whole_step = f"if(r_through < level, {area_up_to(_POINT)}, 0D)"
+    after_last = "if(c_before + c = m, r_total - r_sum - value * (n - r_through), 0D)"
+    baseline = placed.where("r > 0")
+    crossed = _first_reaching(baseline, steps.where("start.r_through < level AND level <= r_through"), period)
+    terms = steps.selectExpr(*by, f"(value - r_total / n) * c / m + 2 * ({whole_step} + {after_last}) / n AS term")
+    terms = terms.union(crossed.selectExpr(*by, f"2 * {area_up_to('reached')} / n"))
+    spreads = summarise(baseline, ["feature_no"], reference_std="sqrt(sum(r / n * pow(value - r_total / n, 2)))")
+    measured = summarise(terms, by, distance="sum(term)").join(F.broadcast(spreads), "feature_no")
+    named = extend(measured, normalized_distance=_NORMALIZED_DISTANCE).withColumn(
         "feature", F.lit(list(features))[F.col("feature_no")]
     )
     return named.selectExpr(period, "feature", "normalized_distance", f"{_far('normalized_distance')} AS drifted")
 
 
+def _first_reaching(baseline: DataFrame, steps: DataFrame, period: str) -> DataFrame:
+    """Give each step the point ``reached`` at which the reference's running count first attains its level."""
+    asking = steps.selectExpr("feature_no", period, "start", "n", "level", "false AS answers")
+    answering = baseline.selectExpr("feature_no", "double(r_through) AS level", "true AS answers", f"{_POINT} AS point")
+    nearest = Running("if(answers, struct(-level, point), NULL)", "onward", "max")
+    both = asking.unionByName(answering, allowMissingColumns=True)
+    found = running(both, ["feature_no"], ["level", "answers"], nearest=nearest)
+    return extend(found.where("NOT answers"), reached="nearest.point")
+
+
 def drift_summary(report: DataFrame, n_features: int, retrain_share: float, by: Sequence[str] = ()) -> DataFrame:
     """The drifted features and their share, and the ``decision``: ``retrain`` strictly above ``retrain_share``."""
     found = summarise(

@@ -39,17 +39,30 @@ def typed_rows(supplied: DataFrame, profile: Profile, *keep: str) -> DataFrame:
 
     The class stays a double, so that a 1.5 is judged as such.
     """
-    has_text = "string" in map(dict(supplied.dtypes).get, profile.source_columns)
-    cells = _source_cells(supplied, profile, "string" if has_text else "double")
-    parsed = compute_once(supplied, "_values", parse_doubles(cells) if has_text else cells)
+    return as_doubles(supplied, profile.source_columns, profile.columns, *keep)
+
+
+def typed_features(rows: DataFrame, profile: Profile, *keep: str) -> DataFrame:
+    """Like ``typed_rows`` for just the features, found by their canonical names or else by the supplier's."""
+    types, supplied = dict(rows.dtypes), profile.source_columns[:-1]
+    if all(types.get(name) == "double" for name in profile.features):
+        return rows.selectExpr(*keep, *profile.features)
+    return as_doubles(rows, supplied if set(supplied) <= set(types) else profile.features, profile.features, *keep)
+
+
+def as_doubles(rows: DataFrame, columns: Sequence[str], names: Sequence[str], *keep: str) -> DataFrame:
+    """The ``keep`` expressions, then ``columns`` as doubles under new ``names``."""
+    has_text = "string" in map(dict(rows.dtypes).get, columns)
+    cells = _cells(rows, columns, "string" if has_text else "double")
+    parsed = compute_once(rows, "_values", parse_doubles(cells) if has_text else cells)
     # Unpacked by aliases, the columns would make Spark derive exponentially many constraints from a row check.
-    fields = ", ".join(f"_values[{i}] AS {name}" for i, name in enumerate(profile.columns))
+    fields = ", ".join(f"_values[{i}] AS {name}" for i, name in enumerate(names))
     return parsed.selectExpr(*keep, f"inline_outer(array(struct({fields})))")
 
 
-def _source_cells(supplied: DataFrame, profile: Profile, cell_type: str) -> str:
-    require_columns(supplied, profile.source_columns)
-    return f"array({', '.join(f'{cell_type}(`{name}`)' for name in profile.source_columns)})"
+def _cells(rows: DataFrame, columns: Sequence[str], cell_type: str) -> str:
+    require_columns(rows, columns)
+    return f"array({', '.join(f'{cell_type}(`{name}`)' for name in columns)})"
 
 
 def all_finite(names: Sequence[str]) -> str:
@@ -130,7 +143,7 @@ def finish_report(totals: DataFrame, profile: Profile, by: Sequence[str] = ()) -
 
 def cell_counts(untyped: DataFrame, profile: Profile) -> DataFrame:
     """Per supplier column, how many text cells are numbers and how many fail each check."""
-    cells = untyped.selectExpr(f"posexplode({_source_cells(untyped, profile, 'string')}) AS (feature_no, cell)")
+    cells = untyped.selectExpr(f"posexplode({_cells(untyped, profile.source_columns, 'string')}) AS (feature_no, cell)")
     checks = {
         "n_numbers": is_finite("value"),
         "n_null": is_blank("cell"),

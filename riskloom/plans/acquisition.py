@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.frames import literal_rows, summarise
+from riskloom.functions.frames import extend, literal_rows, summarise
 from riskloom.functions.text import string
 from riskloom.jobs import job
 from riskloom.operators import deliveries
+from riskloom.operators.duplicates import drop_copies
 from riskloom.operators.joins import look_up
 from riskloom.operators.validation import typed_rows
 from riskloom.profiles import CARD_DELIVERY, CHAIN, CREDIT, LABEL, Profile
 from riskloom.session import concurrently
-from riskloom.sources.csv_files import append_lines, read_lines, write_cells
+from riskloom.sources.csv_files import append_lines, read_headerless, read_lines, write_cells
 from riskloom.sources.datasets import labelled_transfers
 from riskloom.sources.storage import Location, output_folder, pin
-from riskloom.sources.tables import SCHEMAS, read_table
+from riskloom.sources.tables import SCHEMAS, read_table, use_all_cores
 
 
 def delivered_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
@@ -82,6 +83,55 @@ def acquire_chain_transfers(
     return transfers
 
 
+@job()
+def acquire_chain_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    profile: Profile = CHAIN,
+    csv_dir: str | None = None,
+) -> DataFrame:
+    """Build the canonical chain table from headerless transfer files and their class files, with a report per file.
+
+    The files are in ``features`` and ``classes`` below ``csv_dir``, or else in the two tables of lines. A line with
+    a bad cell or width is quarantined with its reasons, and of sound lines with one id the first counts. A transfer
+    is labelled if its class lines agree on class 1 (illicit) or 2.
+    """
+    out = output_folder(spark, out_dir)
+    transfer_lines, class_lines = (
+        read_lines(spark, f"{csv_dir}/{folder}") if csv_dir else read_table(spark, data_dir, table)
+        for folder, table in (("features", "chain_csv_lines"), ("classes", "chain_class_lines"))
+    )
+    parsed = read_headerless(use_all_cores(transfer_lines), (profile.id_column, "time_step"), profile.features)
+    parsed = (out / "parsed_lines").write_table(extend(parsed, line="if(size(reasons) > 0, line, NULL)"))
+    refused = parsed.where("size(reasons) > 0").select("file_name", "line_no", "line", "reasons")
+    (out / "quarantine").write_table(refused)
+
+    sound = extend(parsed.where("size(reasons) = 0").drop("line", "reasons"), origin="struct(file_name, line_no)")
+    firsts = drop_copies(sound, [profile.id_column], "origin")
+    labelled = pin(firsts.join(_agreed_classes(class_lines, profile), profile.id_column))
+    _publish(labelled.selectExpr(profile.id_column, "time_step", *profile.columns), profile, out)
+    read = summarise(
+        parsed,
+        ["file_name"],
+        n_lines="count(*)",
+        n_refused="count_if(size(reasons) > 0)",
+        n_bad_cells="sum(size(array_remove(reasons, 'line:wrong_width')))",
+    )
+    kept = summarise(labelled, ["file_name"], n_labelled="count(*)", n_illicit=f"sum({LABEL})")
+    return (out / "file_report").write_report(read.join(kept, "file_name", "left").fillna(0))
+
+
+def _agreed_classes(lines: DataFrame, profile: Profile) -> DataFrame:
+    pattern = "r'^ *([0-9]+) *, *(1|2|unknown) *$'"
+    classes = lines.where(f"line RLIKE {pattern}").selectExpr(
+        f"try_cast(regexp_extract(line, {pattern}, 1) AS BIGINT) AS {profile.id_column}",
+        f"regexp_extract(line, {pattern}, 2) AS tx_class",
+    )
+    agreed = summarise(classes, [profile.id_column], tx_class="if(min(tx_class) = max(tx_class), min(tx_class), NULL)")
+    return agreed.where("tx_class != 'unknown'").selectExpr(profile.id_column, f"int(tx_class = '1') AS {LABEL}")
+
+
 def _publish(rows: DataFrame, profile: Profile, out: Location) -> None:
     """Write a canonical table as CSV, and a report of its size against the profile's minimum."""
     report = summarise(

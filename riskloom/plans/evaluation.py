@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.frames import extend
 from riskloom.jobs import job
+from riskloom.models.registry import Registry
 from riskloom.operators import curves, gates, metrics
-from riskloom.operators.splitting import temporal_split
+from riskloom.operators.splitting import split_rows, temporal_split
 from riskloom.plans.preprocessing import clean_rows
 from riskloom.profiles import CARD, PROFILES, Profile
 from riskloom.session import concurrently
 from riskloom.sources.datasets import canonical_rows, run_scores, stored_bundles
-from riskloom.sources.storage import output_folder, pin
+from riskloom.sources.storage import Location, output_folder, pin
 from riskloom.sources.tables import read_table
 
 RUN = ["run_id"]
@@ -46,13 +47,27 @@ def evaluate_validation(
 
 @job(fails_when="verdict != 'passed'")
 def evaluate_holdout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: Profile = CARD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    profile: Profile = CARD,
+    registry_dir: str | None = None,
 ) -> DataFrame:
-    """Gate the stored challenger on the newest payments: against the benchmarks, then against the champion's F1."""
+    """Gate the stored challenger on the newest payments: against the benchmarks, then against the champion's F1.
+
+    With a registry, its Staging version meets its Production version on the test split that training held out.
+    """
     out = output_folder(spark, out_dir)
-    bundles = stored_bundles(spark, data_dir, "challenger")
-    clean = clean_rows(canonical_rows(spark, data_dir, profile), profile)
-    holdout = temporal_split(clean, profile.time_column, profile.id_column, profile.split).where("split = 'test'")
+    clean = clean_rows(canonical_rows(spark, data_dir, profile), profile, out / "holdout")
+    if registry_dir:
+        registry = Registry(Location(spark, registry_dir))
+        bundles, split = {"challenger": registry.load(profile.model_name, "Staging")}, split_rows(clean, profile)
+        if registry.latest_version(profile.model_name, "Production") is not None:
+            bundles["champion"] = registry.load(profile.model_name, "Production")
+    else:
+        bundles = stored_bundles(spark, data_dir, "challenger")
+        split = temporal_split(clean, profile.time_column, profile.id_column, profile.split)
+    holdout = split.where("split = 'test'")
     scored = bundles["challenger"].score(holdout)
     if "champion" in bundles:
         scored = bundles["champion"].score(scored, "champion_score")

@@ -1,25 +1,27 @@
 """Input drift: the leading sign that a model is going stale, long before labels arrive."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.calendar import utc_midnight, utc_week
-from riskloom.functions.frames import extend, summarise
+from riskloom.functions.frames import extend, literal_rows, summarise, union_all
 from riskloom.functions.text import string
 from riskloom.jobs import job
-from riskloom.operators import binned_drift, drift
-from riskloom.operators.validation import typed_rows
+from riskloom.operators import binned_drift, drift, sampling
+from riskloom.operators.scaling import Scaler
+from riskloom.operators.validation import require_columns, typed_rows
 from riskloom.plans.preprocessing import clean_rows, prepare
-from riskloom.profiles import CARD, CHAIN, CREDIT, Profile
+from riskloom.profiles import CARD, CHAIN, CREDIT, LABEL, PROFILES, Profile
 from riskloom.session import concurrently
-from riskloom.sources.datasets import LAST_TRAIN_STEP, canonical_rows
+from riskloom.sources.datasets import LAST_TRAIN_STEP, canonical_rows, feature_rows
 from riskloom.sources.storage import Location, output_folder, pin
 from riskloom.sources.tables import read_table
 from riskloom.sources.upsert import UpsertTable, latest_by
 
 # The first day of current traffic; everything before it is the reference.
-CURRENT_FROM = "2024-01-29"
+CURRENT_FROM = CARD.current_from
 
 Sides = tuple[DataFrame, DataFrame]
 
@@ -78,11 +80,82 @@ def monitor_drift(
     data_dir: str,
     out_dir: str | None = None,
     profile: Profile = CARD,
-    current_from: str = CURRENT_FROM,
+    current_from: str | None = None,
 ) -> DataFrame:
-    """Test every card feature for drift, as a continuous one, and decide whether to retrain."""
-    sides = _card_sides(spark, data_dir, current_from)
-    return report_drift(sides, profile, output_folder(spark, out_dir), few_values=0)[1]
+    """Test a profile's current rows against all its old ones, and decide whether to retrain.
+
+    Unless the profile has coded features, every feature is tested as a continuous one.
+    """
+    profile = profile.changed(current_from=current_from or profile.current_from)
+    sides = feature_rows(spark, data_dir, profile, "old"), feature_rows(spark, data_dir, profile, "current")
+    return report_drift(sides, profile, output_folder(spark, out_dir), drift.FEW_VALUES if profile.coded else 0)[1]
+
+
+def save_reference(rows: DataFrame, profile: Profile, folder: Location) -> None:
+    """Save the scaler and the scaled drift reference of canonical rows, in the layout of a training run.
+
+    Each class is ordered by the SHA-256 of the id, which any other tool can reproduce. Its first rows are the train
+    split, and the first of those the reference.
+    """
+    settings, key = profile.split, profile.id_column
+    share = 1 - sampling.exact_share(settings.test_size) - sampling.exact_share(settings.val_size)
+    n_train = f"(n * {share.numerator} div {share.denominator})"
+    ends = f"array({sampling.sample_size(n_train, settings.reference_share)}, {n_train})"
+    drawn = extend(clean_rows(rows, profile, folder), draw=f"sha2(string({key}), 256)")
+    dealt = sampling.deal_in_order(drawn, ["draw"], ends, "part", by=[LABEL])
+    train = dealt.where("part <= 1")
+    scaler = Scaler.fit(train, () if train.isEmpty() else profile.scaled)
+    scaler.save(folder)
+    (folder / "reference").write_table(scaler.apply(dealt.where("part = 0").selectExpr(key, *profile.columns)))
+
+
+def check_saved_reference(current: DataFrame, profile: Profile, folder: Location) -> DataFrame:
+    """Scale typed rows with a folder's scaler and test them against its reference; one row per feature.
+
+    The folder is one of ``save_reference``, or the output of a preprocessing or training job. It is an error if the
+    scaler, the reference or a feature is missing.
+    """
+    scaler, reference = Scaler.load(folder), (folder / "reference").read_table()
+    for side in (reference, current):
+        require_columns(side, profile.features)
+    report, summary = report_drift((reference, scaler.apply(current)), profile, folder)
+    verdict = summary.first().asDict()
+    settings = [
+        {"feature": name, "center": scaler.center.get(name, 0.0), "spread": scaler.spread.get(name, 1.0), **verdict}
+        for name in profile.features
+    ]
+    schema = "feature string, center double, spread double, drift_share double, decision string"
+    return report.join(literal_rows(folder.spark, settings, schema), "feature").selectExpr(
+        f"{string(profile.name)} AS profile",
+        *("feature", "center", "spread", "n_reference", "n_current"),
+        *("test_name", "drift_score", "drifted", "drift_share", "decision"),
+    )
+
+
+@job()
+def monitor_saved_references(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    profile: Profile | None = None,
+    table_path: str | None = None,
+    refresh: bool = False,
+) -> DataFrame:
+    """Test the current rows of every profile, or of the given one, against the reference saved in its folder.
+
+    The old rows are read only to save a reference where there is none. For ``table_path`` there must be one.
+    """
+    if table_path and not profile:
+        raise ValueError("table_path needs a profile")
+    out = output_folder(spark, out_dir)
+
+    def monitor(chosen: Profile) -> DataFrame:
+        folder = out / chosen.name
+        if refresh or not table_path and "reference" not in folder.finished_tables():
+            save_reference(canonical_rows(spark, data_dir, chosen, "old"), chosen, folder)
+        return check_saved_reference(feature_rows(spark, data_dir, chosen, "current", table_path), chosen, folder)
+
+    return union_all(concurrently(spark, *(partial(monitor, one) for one in ([profile] if profile else PROFILES))))
 
 
 @job()
@@ -90,7 +163,8 @@ def drift_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last_train_step: int = LAST_TRAIN_STEP
 ) -> DataFrame:
     """Report drift for all chain features, choosing each one's test by sample size and number of distinct values."""
-    return report_drift(_chain_sides(spark, data_dir, last_train_step), CHAIN, output_folder(spark, out_dir))[0]
+    report, _ = report_drift(_chain_sides(spark, data_dir, last_train_step), CHAIN, output_folder(spark, out_dir))
+    return report.drop("n_reference", "n_current")
 
 
 @job()
@@ -102,9 +176,10 @@ def holdout_drift_check(
     After a stratified split the two should agree, so this shows the monitor's false alarms. After a temporal
     split it shows the drift that a model meets on its first day.
     """
-    rows = prepare(clean_rows(canonical_rows(spark, data_dir, profile), profile), profile).scaled
+    out = output_folder(spark, out_dir)
+    rows = prepare(clean_rows(canonical_rows(spark, data_dir, profile), profile, out), profile).scaled
     sides = rows.where("in_reference"), rows.where("split = 'test'")
-    return report_drift(sides, profile, output_folder(spark, out_dir))[0]
+    return report_drift(sides, profile, out)[0].drop("n_reference", "n_current")
 
 
 @job()
@@ -124,8 +199,8 @@ def weekly_drift_decisions(
     weeks = summarise(weekly, week, n_current="count(*)", inputs=inputs)
     due = pin(weeks.join(history.read(), [*week, "inputs"], "left_anti"))
     if mondays := [row.week_start for row in due.collect()]:
-        recent = weekly.where(f"txn_ts >= {utc_midnight(str(min(mondays)))}")
-        tested = due.join(drift.drift_by_period(reference, recent, CARD.features, "week_start", mondays), week, "left")
+        recent = weekly.where(f"txn_ts >= {utc_midnight(str(min(mondays)))}").where(weekly.week_start.isin(mondays))
+        tested = due.join(drift.drift_by_period(reference, recent, CARD.features, "week_start"), week, "left")
         decisions = drift.drift_summary(tested, len(CARD.features), CARD.retrain_share, due.columns)
         revision = len(history.load_ids())
         history.upsert(revision, extend(decisions, revision=str(revision)))

@@ -1,7 +1,7 @@
 """Moving model versions through Staging and Production.
 
-Each job works on the registry in its output folder, after copying the table ``registry_events`` into it if there
-is one. It decides from the history as it was before its own changes, so repeating an interrupted job gives the
+Each job works on the registry in its output folder, after copying ``registry_events`` and the stored card models
+into it. It decides from the history as it was before its own changes, so repeating an interrupted job gives the
 same answer and records nothing twice.
 """
 
@@ -11,23 +11,29 @@ from riskloom.functions.frames import extend
 from riskloom.jobs import job
 from riskloom.models.registry import Registry
 from riskloom.operators import releases
-from riskloom.profiles import PROFILES, Profile
+from riskloom.profiles import CARD, PROFILES, Profile
+from riskloom.sources.datasets import stored_bundles
 from riskloom.sources.runs import read_runs
 from riskloom.sources.storage import Location, output_folder, pin
 from riskloom.sources.tables import table_location
 
 
-def _open_registry(data_dir: str, out: Location) -> Registry:
+def open_registry(data_dir: str, out: Location) -> Registry:
+    """The registry of an output folder, with the history and card models of the data folder, if it has any."""
     registry, events = Registry.within(out), table_location(out.spark, data_dir, "registry_events")
     if events.exists():
         registry.copy_from(events)
+        if table_location(out.spark, data_dir, "model_bundles").exists():
+            for bundle in stored_bundles(out.spark, data_dir).values():
+                if bundle.version.isdecimal():
+                    registry.adopt(CARD.model_name, bundle)
     return registry
 
 
 @job()
 def staging_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register the finished runs that clear their profile's validation F1 floor as new Staging versions."""
-    registry = _open_registry(data_dir, output_folder(spark, out_dir))
+    registry = open_registry(data_dir, output_folder(spark, out_dir))
     runs = table_location(spark, data_dir, "model_runs")
     step = registry.step_name(f"stage-{runs.fingerprint()}")
     decisions = pin(releases.staging_decisions(runs.read_table(), registry.history.read(before=step), PROFILES))
@@ -38,7 +44,7 @@ def staging_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 @job()
 def promote_staging_to_production(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move each model's newest Staging version to Production and archive the versions that it replaces."""
-    registry = _open_registry(data_dir, output_folder(spark, out_dir))
+    registry = open_registry(data_dir, output_folder(spark, out_dir))
     step = registry.step_name("release")
     plan = pin(releases.release_plan(releases.current_versions(registry.history.read(before=step))))
     registry.record(step, releases.stage_changes(plan))
@@ -51,7 +57,7 @@ def compare_and_promote(
 ) -> DataFrame:
     """Release each model's Staging challenger only if its holdout F1 beats the champion's by the margin."""
     out = output_folder(spark, out_dir)
-    registry = _open_registry(data_dir, out)
+    registry = open_registry(data_dir, out)
     runs, fingerprint = read_runs(data_dir, out)
     step = registry.step_name(f"compare-{fingerprint}-{margin}")
     versions = releases.current_versions(registry.history.read(before=step))

@@ -15,7 +15,7 @@ from riskloom.plans.preprocessing import scaled_time_and_amount
 from riskloom.plans.validation import quarantine
 from riskloom.profiles import CARD, Profile
 from riskloom.session import concurrently
-from riskloom.sources.datasets import stored_bundles
+from riskloom.sources.datasets import feature_rows, stored_bundles
 from riskloom.sources.storage import Location, output_folder, pin
 from riskloom.sources.tables import read_table, use_all_cores
 
@@ -87,6 +87,37 @@ def score_card_table(
     )[0]
 
 
+def score_rows(
+    rows: DataFrame, profile: Profile, registry: Registry, out: Location, stage: str = "Production"
+) -> DataFrame:
+    """Score typed rows with a profile's registered model; write the predictions and the rows that have none."""
+    bundle = registry.load(profile.model_name, stage)
+    require_columns(rows, [profile.id_column, *profile.features])
+    predictions = bundle.predict(rows.where(is_scorable(profile))).select(profile.id_column, *ANSWER)
+    return concurrently(
+        out.spark,
+        lambda: (out / "predictions").write_table(predictions),
+        lambda: quarantine(rows, profile, out, check_label=False),
+    )[0]
+
+
+@job()
+def score_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    profile: Profile = CARD,
+    registry_dir: str | None = None,
+    model_stage: str = "Production",
+    table_path: str | None = None,
+) -> DataFrame:
+    """Score any profile's current rows, or another table, with its registered model."""
+    out = output_folder(spark, out_dir)
+    registry = Registry(Location(spark, registry_dir)) if registry_dir else Registry.within(out)
+    rows = feature_rows(spark, data_dir, profile, "current", table_path)
+    return score_rows(rows, profile, registry, out / profile.name / "scoring", model_stage)
+
+
 @job()
 def shadow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the challenger beside the champion and report per day where their decisions differ."""

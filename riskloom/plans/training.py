@@ -1,23 +1,32 @@
-"""Jobs that train a model for use: alone, end to end, on drift, or straight into service."""
+"""Jobs that train a model for use: alone, end to end, from files, on drift, in cycles or straight into service."""
 
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.frames import extend, literal_rows
+from riskloom.functions.frames import extend, literal_rows, union_all
+from riskloom.functions.numbers import finite_or_null
+from riskloom.functions.text import string
 from riskloom.jobs import job
 from riskloom.models.bundle import Bundle
 from riskloom.models.registry import Registry
-from riskloom.operators.metrics import classify, decision_metrics
+from riskloom.operators import deliveries
+from riskloom.operators.joins import look_up
+from riskloom.operators.metrics import classify
+from riskloom.plans.acquisition import acquire_card_files, delivered_lines
 from riskloom.plans.monitoring import monitor_drift
-from riskloom.plans.serving import answer_requests
+from riskloom.plans.preprocessing import clean_rows
+from riskloom.plans.release import open_registry
+from riskloom.plans.serving import ANSWER, answer_requests, score_rows
 from riskloom.plans.training_run import STAGES, Result, TrainingRun
-from riskloom.profiles import CARD, CARD_DELIVERY, LABEL, PROFILES, Profile
+from riskloom.profiles import CARD, CARD_DELIVERY, CHAIN, CREDIT, LABEL, PROFILES, Profile
 from riskloom.session import concurrently
-from riskloom.sources.datasets import stored_bundles
-from riskloom.sources.storage import output_folder
-from riskloom.sources.tables import read_table
+from riskloom.sources.csv_files import read_parts, written_places
+from riskloom.sources.datasets import Dataset, feature_rows, stored_bundles
+from riskloom.sources.runs import read_runs
+from riskloom.sources.storage import Location, output_folder, pin
+from riskloom.sources.tables import read_table, table_location
 
 CALIBRATED_COST = CARD.changed(calibration="isotonic", threshold={"strategy": "cost"})
 FIRST_RELEASE = CARD.changed(threshold={"min_recall": 0.80})
@@ -28,17 +37,21 @@ IMPORTED_RUN = 0
 _GATED_METRICS = "roc_auc double, avg_precision double, recall_fraud double, precision_fraud double"
 
 
+def _run_on_tables(spark: SparkSession, data_dir: str, profile: Profile, out: Location) -> TrainingRun:
+    return TrainingRun(Dataset.from_tables(spark, data_dir, profile), profile, out)
+
+
 @job()
 def train_card_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: Profile = CARD
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: Profile = CARD, strict: bool = False
 ) -> DataFrame:
     """Fit the weighted fraud model, tune its threshold, and stage it if its validation F1 is high enough.
 
     The result is every row's score from the model as it was saved.
     """
-    run = TrainingRun(spark, data_dir, profile, output_folder(spark, out_dir))
-    run.fit()
-    bundle, staged = run.bundle(), run.register_if_good_enough()
+    run = _run_on_tables(spark, data_dir, profile, output_folder(spark, out_dir))
+    run.fit(strict)
+    bundle, staged = run.bundle(), run.register_if_good_enough(Registry.within(run.out)) is not None
     scored = bundle.for_scaled_rows().score(run.splits()).select(profile.id_column, LABEL, "split", "score")
     return extend(classify(scored, bundle.threshold), staged=str(staged))
 
@@ -48,7 +61,7 @@ def train_calibrated_cost_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: Profile = CALIBRATED_COST
 ) -> DataFrame:
     """Train with isotonic calibration and choose the threshold with the least cost in calibrated space."""
-    run = TrainingRun(spark, data_dir, profile, output_folder(spark, out_dir))
+    run = _run_on_tables(spark, data_dir, profile, output_folder(spark, out_dir))
     run.fit()
     model = run.bundle().for_scaled_rows()
     scored = model.score(replace(model, calibrator=None).score(run.splits(), "raw_score"))
@@ -62,22 +75,26 @@ def full_training_run(
     out_dir: str | None = None,
     profile: Profile = CARD_DELIVERY,
     stage: str = STAGES[-1],
+    raw_csv: str | None = None,
 ) -> DataFrame:
     """Acquire, validate, preprocess, train and evaluate as one restartable job, or only as far as ``stage``.
 
     Stages that are up to date in ``out_dir`` are not redone. Failed validation stops the run. A model that clears
-    the validation F1 floor is registered in Staging.
+    the validation F1 floor is registered in Staging, after the versions that the data folder's registry knows.
     """
     if stage not in STAGES:
         raise ValueError(f"stage must be one of {', '.join(STAGES)}, not {stage!r}")
-    run = TrainingRun(spark, data_dir, profile, output_folder(spark, out_dir))
+    dataset = Dataset.from_csv(spark, raw_csv, profile) if raw_csv else Dataset.from_tables(spark, data_dir, profile)
+    run = TrainingRun(dataset, profile, output_folder(spark, out_dir))
 
     def validate() -> Result:
         report = run.validate()
         return {"n_valid": report["n_rows"], "validated": report["passed"]}
 
     def train() -> Result:
-        return {"threshold": run.train()["val_metrics"]["threshold"], "staged": run.register_if_good_enough()}
+        threshold = run.train()["val_metrics"]["threshold"]
+        run.register_if_good_enough(open_registry(data_dir, run.out))
+        return {"threshold": threshold}
 
     summary = {}
     for name, step in zip(STAGES, (run.acquire, validate, run.preprocess, train, run.evaluate)):
@@ -97,7 +114,7 @@ def train_all_profiles(
     out = output_folder(spark, out_dir)
 
     def train(chosen: Profile) -> Result:
-        run = TrainingRun(spark, data_dir, chosen, out / chosen.name)
+        run = _run_on_tables(spark, data_dir, chosen, out / chosen.name)
         record = run.fit()
         test = run.bundle().for_scaled_rows().score(run.splits().where("split = 'test'"))
         dump = partial((run.out / "test_predictions").write_table, test.select(chosen.id_column, LABEL, "score"))
@@ -115,38 +132,44 @@ def train_all_profiles(
 def retrain_on_drift(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: Profile = CARD
 ) -> DataFrame:
-    """If the card features have drifted, train a challenger and promote it if it clearly beats the champion.
+    """If the features have drifted, train a challenger and promote it if it clearly beats the champion.
 
-    A restart on the same data finds its stages finished, and so neither trains nor promotes again.
+    The champion is the Production version of the output folder's registry, or else the stored card champion. A
+    restart on the same data finds its stages finished, and so neither trains nor promotes again.
     """
     out = output_folder(spark, out_dir)
     drift = monitor_drift(spark, data_dir, out.path, profile).first()
     outcome = {"drift_share": drift.drift_share, "retrained": drift.decision == "retrain", "action": "no_action"}
     if outcome["retrained"]:
-        run = TrainingRun(spark, data_dir, profile, out / "challenger")
+        run = TrainingRun(Dataset.from_tables(spark, data_dir, profile), profile, out / "challenger", home=out)
         run_id, metrics = run.fit()["run_id"], run.evaluate()
-        champion = stored_bundles(spark, data_dir).get("champion")
-        release = partial(_release_if_better, run, run_id, metrics, champion, Registry.within(out))
+        registry = Registry.within(out)
+        version = run.stage("champion", [], partial(_version_in_production, registry, profile))["champion_version"]
+        if version is not None:
+            champion = registry.stored(profile.model_name, version) or registry.load(profile.model_name)
+        else:
+            champion = stored_bundles(spark, data_dir).get("champion") if profile.name == CARD.name else None
+        release = partial(_release_if_better, run, run_id, metrics, champion, registry)
         outcome |= metrics | run.stage("release", [champion and champion.version, profile.promotion_margin], release)
     schema = f"""drift_share double, retrained boolean, {_GATED_METRICS},
         challenger_f1 double, champion_f1 double, action string"""
     return literal_rows(spark, [outcome], schema)
 
 
+def _version_in_production(registry: Registry, profile: Profile) -> Result:
+    return {"champion_version": registry.latest_version(profile.model_name, "Production")}
+
+
 def _release_if_better(
     run: TrainingRun, run_id: int, metrics: Result, champion: Bundle | None, registry: Registry
 ) -> Result:
-    """Compare both models on the challenger's test rows, which the champion gets raw, as it has its own scaler."""
     profile = run.profile
-    verdict = {"challenger_f1": metrics["f1_fraud"], "champion_f1": None}
-    if champion:
-        test = run.rows.join(run.splits().where("split = 'test'"), profile.id_column, "left_semi")
-        verdict["champion_f1"] = decision_metrics(champion.score(test), metrics["threshold"]).first().f1_fraud
+    verdict = {"challenger_f1": metrics["f1_fraud"], "champion_f1": run.compare_with(champion)}
     if not metrics["passed"]:
         return {**verdict, "action": "gate_failed"}
     if champion and verdict["challenger_f1"] - verdict["champion_f1"] < profile.promotion_margin:
         return {**verdict, "action": "keep"}
-    if champion:
+    if champion and registry.latest_version(profile.model_name, "Production") is None:
         registry.register(profile.model_name, IMPORTED_RUN, champion, "Production")
     registry.promote(profile.model_name, registry.register(profile.model_name, run_id, run.bundle()))
     return {**verdict, "action": "promote"}
@@ -157,9 +180,140 @@ def train_register_serve(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: Profile = FIRST_RELEASE
 ) -> DataFrame:
     """Put a first card model into service: train, register and promote it, then answer the waiting requests."""
-    run = TrainingRun(spark, data_dir, profile, output_folder(spark, out_dir))
+    run = _run_on_tables(spark, data_dir, profile, output_folder(spark, out_dir))
     registry = Registry.within(run.out)
     registry.promote(profile.model_name, registry.register(profile.model_name, run.fit()["run_id"], run.bundle()))
     requests = read_table(spark, data_dir, "score_requests")
     answers = answer_requests(requests, registry.load(profile.model_name, "Production"), profile, run.out / "serving")
     return answers.select("delivery_id", "item_no", "fraud_probability", "is_fraud", "threshold_used", "model_version")
+
+
+@job(fails_when="action IN ('benchmark_failed', 'regression')")
+def release_cycles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: Profile = CARD
+) -> DataFrame:
+    """Train, stage, gate and promote on the old rows and then on the current ones, in one registry.
+
+    Each challenger meets the version that is in Production when its cycle starts. It replaces that champion if it
+    reaches the benchmarks, has no lower F1 on its own test rows, and beats the champion's logged validation F1 by
+    the margin. A restart registers and promotes nothing twice.
+    """
+    out = output_folder(spark, out_dir)
+    registry = open_registry(data_dir, out)
+    runs = [
+        TrainingRun(Dataset.from_tables(spark, data_dir, profile, period), profile, out / f"cycle_{number}", home=out)
+        for number, period in enumerate(("old", "current"), 1)
+    ]
+
+    def train(run: TrainingRun) -> Result:
+        record = run.fit()
+        n_rows = record["n_train"] + record["n_val"] + record["n_test"]
+        return {**run.evaluate(), "n_rows": n_rows, "val_f1": record["val_metrics"]["f1_fraud"]}
+
+    # Training does not depend on the registry, so only the releases take turns.
+    cycles = concurrently(spark, *(partial(train, run) for run in runs))
+    for number, (run, cycle) in enumerate(zip(runs, cycles), 1):
+        cycle["cycle_no"] = number
+        cycle |= run.stage("champion", [], partial(_meet_champion, run, registry, data_dir, out))
+        settings = [profile.staging_f1, profile.promotion_margin]
+        cycle |= run.stage("release", settings, partial(_conclude_cycle, run, registry, cycle))
+    schema = f"""cycle_no int, n_rows bigint, threshold double, val_f1 double, {_GATED_METRICS}, f1_fraud double,
+        new_version int, champion_version int, champion_val_f1 double, champion_f1 double, action string"""
+    return literal_rows(spark, cycles, schema)
+
+
+def _meet_champion(run: TrainingRun, registry: Registry, data_dir: str, home: Location) -> Result:
+    name = run.profile.model_name
+    version, champion, val_f1 = registry.latest_version(name, "Production"), None, None
+    if version is not None:
+        logged = read_runs(data_dir, home)[0].where(f"run_id = {registry.run_of(name, version)}L")
+        val_f1 = logged.selectExpr(f"coalesce(max({finite_or_null('val_metrics.f1_fraud')}), 0D)").first()[0]
+        champion = registry.stored(name, version)
+    return {"champion_version": version, "champion_val_f1": val_f1, "champion_f1": run.compare_with(champion)}
+
+
+def _conclude_cycle(run: TrainingRun, registry: Registry, cycle: Result) -> Result:
+    version, f1, margin = run.register_if_good_enough(registry), cycle["f1_fraud"], run.profile.promotion_margin
+    if version is None:
+        action = "not_staged"
+    elif not cycle["passed"]:
+        action = "benchmark_failed"
+    elif cycle["champion_f1"] is not None and f1 < cycle["champion_f1"]:
+        action = "regression"
+    elif cycle["champion_val_f1"] is not None and f1 - cycle["champion_val_f1"] < margin:
+        action = "keep"
+    else:
+        action = "promote"
+        registry.promote(run.profile.model_name, version)
+    return {"new_version": version, "action": action}
+
+
+@job()
+def score_registered_profiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: Profile | None = None
+) -> DataFrame:
+    """Train the credit and chain models, or the given one, on the old rows, release them and score the current rows.
+
+    Nothing is gated. A profile whose train split lacks a class gets no model and no rows.
+    """
+    out = output_folder(spark, out_dir)
+    registry, profiles = Registry.within(out), [profile] if profile else [CREDIT, CHAIN]
+    runs = [TrainingRun(Dataset.from_tables(spark, data_dir, one, "old"), one, out / one.name, out) for one in profiles]
+
+    def train(run: TrainingRun) -> int | None:
+        run.validate()
+        run.preprocess()
+        n_classes = run.splits().where("split = 'train'").select(LABEL).distinct().count()
+        return run.train()["run_id"] if n_classes == 2 else None
+
+    answers = "fraud_probability double, is_fraud boolean, threshold_used double, model_version string"
+    results = [literal_rows(spark, [], f"profile string, row_id bigint, {answers}")]
+    for one, run, run_id in zip(profiles, runs, concurrently(spark, *(partial(train, run) for run in runs))):
+        if run_id is not None:
+            registry.promote(one.model_name, registry.register(one.model_name, run_id, run.bundle()))
+            scored = score_rows(feature_rows(spark, data_dir, one, "current"), one, registry, run.out / "scoring")
+            results.append(scored.selectExpr(f"{string(one.name)} AS profile", f"{one.id_column} AS row_id", *ANSWER))
+    return union_all(results)
+
+
+@job(fails_when="passed IS NOT TRUE")
+def train_from_card_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    profile: Profile = CARD_DELIVERY,
+    csv_dir: str | None = None,
+) -> DataFrame:
+    """Acquire and validate the delivered card files, train on those that pass, and gate the model.
+
+    One bad cell refuses its whole file. The result has the first copy of every pooled line, by its delivered place.
+    With fewer pooled lines than the profile's minimum nothing is trained, and the model's columns are null.
+    """
+    out, profile = output_folder(spark, out_dir), profile.changed(id_column="origin")
+    acquire_card_files(spark, data_dir, out.path, profile, csv_dir)
+    pooled = _pool_valid_files(delivered_lines(spark, data_dir, csv_dir), profile, out)
+    if pooled.count() < profile.min_rows:
+        untrained = "split string, score double, threshold double, flagged boolean, passed boolean"
+        lines = clean_rows(pooled, profile, out).select("origin.*", LABEL)
+        return lines.unionByName(literal_rows(spark, [], untrained), allowMissingColumns=True)
+    source = Location(spark, csv_dir) if csv_dir else table_location(spark, data_dir, "card_csv_lines")
+    run = TrainingRun(Dataset(pooled, f"{source.fingerprint()}-{profile.positive_rate}"), profile, out)
+    run.preprocess()
+    run.train()
+    bundle, passed = run.bundle(), run.evaluate()["passed"]
+    scored = bundle.for_scaled_rows().score(run.splits()).select("origin.*", LABEL, "split", "score")
+    return extend(classify(scored, bundle.threshold), passed=str(passed))
+
+
+def _pool_valid_files(delivered: DataFrame, profile: Profile, out: Location) -> DataFrame:
+    """Validate the acquired CSV files, and store the rows of those that pass with their delivered ``origin``."""
+    written = read_parts(out / "raw")
+    headers = pin(deliveries.file_headers(written, profile))
+    cells = deliveries.declared_cells(written, headers, profile)
+    reports = deliveries.validation_reports(cells, headers, profile)
+    passing = (out / "validation_reports").write_report(reports, ["file_name"]).where("passed").select("file_name")
+    sound = look_up(cells, passing, ["file_name"], spread_by="line_no")
+    traced = sound.join(written_places(deliveries.data_lines(delivered)), ["file_name", "part", "line_no"])
+    judged = pin(deliveries.judge_lines(extend(traced, line_no="delivered_no"), profile))
+    rows = deliveries.accepted_rows(judged, profile, keep=["struct(file_name, line_no) AS origin"])
+    return (out / "pooled").write_table(rows)

@@ -8,27 +8,27 @@ from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import extend
 from riskloom.models.boosting import Fit, fit_ensembles
-from riskloom.models.bundle import Bundle, Calibrator
+from riskloom.models.bundle import Bundle
 from riskloom.models.registry import Registry
 from riskloom.models.shapley import contribution_summary, with_contributions
 from riskloom.operators import curves
 from riskloom.operators.balance import resolve_weight
 from riskloom.operators.calibration import fit_levels
-from riskloom.operators.gates import benchmark_failures
+from riskloom.operators.gates import benchmark_failures, comparison_table, duel
 from riskloom.operators.metrics import confusion_cells, metric_suite, outcomes_at
 from riskloom.operators.scaling import Scaler
 from riskloom.operators.splitting import SPLITS
 from riskloom.operators.thresholds import DEFAULT_THRESHOLD, choose_thresholds
 from riskloom.operators.validation import is_valid, table_report
 from riskloom.plans.preprocessing import preprocess, read_splits
-from riskloom.plans.validation import quarantine
+from riskloom.plans.validation import quarantine, validate_or_raise
 from riskloom.profiles import Profile
 from riskloom.session import concurrently
-from riskloom.sources.datasets import canonical_rows, source_fingerprint
+from riskloom.sources.datasets import Dataset
 from riskloom.sources.runs import save_run
 from riskloom.sources.storage import Location, pin
 
@@ -43,14 +43,16 @@ class TrainingRun:
     """Call the stages in order; ``acquire`` may be left out. Each returns a small record of its results.
 
     A finished stage leaves that record with a fingerprint of the input files and of all settings up to it. While
-    the fingerprint still holds, calling the stage again only reads the record.
+    the fingerprint still holds, calling the stage again only reads the record. The run's metrics are logged in
+    ``home``, beside the registry that it is meant for; by default that is its own folder.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, profile: Profile, out: Location) -> None:
+    def __init__(self, dataset: Dataset, profile: Profile, out: Location, home: Location | None = None) -> None:
         self.profile = profile
         self.out = out
-        self.rows = canonical_rows(spark, data_dir, profile)
-        self._fingerprint = source_fingerprint(spark, data_dir, profile)
+        self.rows = dataset.rows
+        self._home = home or out
+        self._fingerprint = dataset.fingerprint
         self._record: Result = {}
 
     def acquire(self) -> Result:
@@ -94,12 +96,11 @@ class TrainingRun:
         self._record = self.stage("train", settings, self._train)
         return self._record
 
-    def register_if_good_enough(self) -> bool:
-        """Add the trained model to the folder's registry in Staging if it clears the validation F1 floor."""
-        staged = self._record["val_metrics"]["f1_fraud"] >= self.profile.staging_f1
-        if staged:
-            Registry.within(self.out).register(self.profile.model_name, self._record["run_id"], self.bundle())
-        return staged
+    def register_if_good_enough(self, registry: Registry) -> int | None:
+        """Add the trained model to a registry in Staging if it clears the validation F1 floor; return its version."""
+        if self._record["val_metrics"]["f1_fraud"] < self.profile.staging_f1:
+            return None
+        return registry.register(self.profile.model_name, self._record["run_id"], self.bundle())
 
     def evaluate(self) -> Result:
         """Measure the reloaded model on the test split and hold it against the benchmarks."""
@@ -110,13 +111,28 @@ class TrainingRun:
             suite = metric_suite(curves.score_curve(test), bundle.threshold)
             metrics = extend(suite, failures=benchmark_failures(self.profile.benchmarks)).first().asDict()
             (self.out / "holdout_metrics.json").write_document(metrics)
-            save_run(self.out, {**self._record, "holdout_metrics": metrics})
+            save_run(self._home, {**self._record, "holdout_metrics": metrics})
             return {**metrics, "passed": not metrics["failures"]}
 
         return self.stage("evaluate", dict(self.profile.benchmarks), work)
 
-    def fit(self) -> Result:
-        """Validate without stopping, preprocess and train; the records of the last two in one."""
+    def compare_with(self, champion: Bundle | None) -> float | None:
+        """Write the table of both models' test metrics at this one's threshold, and return the champion's F1.
+
+        The champion gets the rows raw, as it has its own scaler.
+        """
+        challenger, key = self.bundle(), self.profile.id_column
+        clean = (self.out / "clean_rows").read_table()
+        scored = challenger.score(clean.join(self.splits().where("split = 'test'"), key, "left_semi"))
+        both = champion.score(scored, "champion_score") if champion else extend(scored, champion_score="double(NULL)")
+        suites = pin(duel(both, challenger.threshold))
+        (self.out / "comparison").write_csv(comparison_table(suites))
+        return champion and (suites.select("champion.f1_fraud").first()[0] or 0.0)
+
+    def fit(self, strict: bool = False) -> Result:
+        """Validate, preprocess and train; the records of the last two in one. If ``strict``, any fault stops it."""
+        if strict:
+            validate_or_raise(self.rows, self.profile, self.out / "raw_validation_report")
         self.validate()
         return {**self.preprocess(), **self.train()}
 
@@ -151,7 +167,7 @@ class TrainingRun:
         bundle = Bundle(trees, Scaler.load(self.out), DEFAULT_THRESHOLD)
         if profile.calibration == "isotonic":
             levels = fit_levels(curves.score_counts(bundle.for_scaled_rows().score(val)))
-            bundle = replace(bundle, calibrator=Calibrator.from_levels(levels))
+            bundle = replace(bundle, calibrator=pin(levels))
         curve = pin(curves.score_curve(bundle.for_scaled_rows().score(val)))
         bundle = replace(bundle, threshold=choose_thresholds(curve, profile.threshold).first().threshold)
         bundle.save(self.out / "model")
@@ -166,7 +182,7 @@ class TrainingRun:
             "parameters": {**asdict(settings), **asdict(profile.threshold), "calibration": profile.calibration},
             "val_metrics": metrics.asDict(),
         }
-        save_run(self.out, record)
+        save_run(self._home, record)
         return record
 
     def _diagnose(self, bundle: Bundle, val: DataFrame, curve: DataFrame) -> None:

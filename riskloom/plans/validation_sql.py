@@ -39,7 +39,7 @@ rated AS (SELECT *, coalesce(n_positives / nullif(n_rows, 0), 0) AS positive_rat
 faults AS (
     SELECT file_name, CASE
         WHEN coalesce(trim(cell, ' '), '') = '' THEN 'null_value'
-        WHEN {spells_non_finite("cell")} THEN 'non_finite'
+        WHEN {spells_non_finite("cell")} OR isinf(try_cast(cell AS DOUBLE)) THEN 'non_finite'
         WHEN value IS NULL THEN 'not_numeric'
         WHEN name IN ('Time', 'Amount') AND value < 0 THEN 'negative_value'
         WHEN name = 'Class' AND value NOT IN (0, 1) THEN 'bad_target' END AS fault

@@ -79,6 +79,7 @@ class Profile:
 
     A canonical table has the unique ``id_column``, the ``features`` as doubles and the class in ``y_true``.
     ``source_features`` and ``source_target`` are the names that suppliers and callers use for the same columns.
+    Rows whose ``arrival_column`` (a time, date or step) has reached ``current_from`` are current, and earlier ones old.
     """
 
     name: str
@@ -90,6 +91,8 @@ class Profile:
     non_negative: tuple[str, ...] = ()
     coded: tuple[str, ...] = ()
     time_column: str | None = None
+    arrival_column: str | None = None
+    current_from: str | None = None
     min_rows: int = 0
     positive_rate: tuple[float, float] = (0.0, 1.0)
     benchmarks: Mapping[str, float] = field(default_factory=dict)
@@ -155,6 +158,8 @@ CARD = Profile(
     scaled=("time_s", "amount"),
     non_negative=("time_s", "amount"),
     time_column="time_s",
+    arrival_column="txn_ts",
+    current_from="2024-01-29",
     min_rows=200_000,
     positive_rate=(0.0005, 0.05),
     benchmarks={"roc_auc": 0.96, "avg_precision": 0.80, "recall_fraud": 0.78, "precision_fraud": 0.60},
@@ -171,6 +176,8 @@ CREDIT = Profile(
     source_target="y",
     scaled=numbered("x", 23),
     coded=("x2", "x3", "x4", "x6", "x7", "x8", "x9", "x10", "x11"),
+    arrival_column="loaded_on",
+    current_from="2024-01-29",
     min_rows=25_000,
     positive_rate=(0.05, 0.5),
     benchmarks={"roc_auc": 0.74, "avg_precision": 0.50, "recall_fraud": 0.55, "precision_fraud": 0.30},
@@ -183,6 +190,8 @@ CHAIN = Profile(
     id_column="tx_id",
     features=numbered("f", 165),
     scaled=numbered("f", 165),
+    arrival_column="time_step",
+    current_from="35",
     min_rows=40_000,
     positive_rate=(0.05, 0.20),
     benchmarks={"roc_auc": 0.95, "avg_precision": 0.90, "recall_fraud": 0.60, "precision_fraud": 0.80},

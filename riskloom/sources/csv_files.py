@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.frames import extend, summarise
+from riskloom.functions.frames import compute_once, extend, summarise
+from riskloom.functions.numbers import finite_or_null, is_blank, is_finite, parse_doubles
+from riskloom.functions.text import strings
 from riskloom.operators.joins import look_up
+from riskloom.operators.validation import as_doubles, canonical_order
 from riskloom.profiles import Profile, numbered
 from riskloom.sources.storage import Location, pin
 
@@ -14,40 +17,77 @@ LINES_PER_PART = 1_000_000
 
 
 def read_export(spark: SparkSession, path: str, profile: Profile) -> DataFrame:
-    """Files with exactly the profile's source columns, as text for ``typed_rows``. Another header is an error."""
-    schema = ", ".join(f"`{name}` string" for name in profile.source_columns)
-    return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, escape='"')
+    """Canonical rows from files that all have one header, with the canonical or the supplier's names.
+
+    A missing column or a second layout is an error. Without an id column, a row is named by a hash of its cells.
+    """
+    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', recursiveFileLookup=True)
+    if profile.id_column in text.columns:
+        row_id = profile.id_column
+    else:
+        text, row_id = canonical_order(text, profile), f"xxhash64(*) AS {profile.id_column}"
+    columns = profile.columns if set(profile.columns) <= set(text.columns) else profile.source_columns
+    return as_doubles(text, columns, profile.columns, row_id)
 
 
 def read_headerless(
-    spark: SparkSession, path: str, leading: Sequence[str] = ("tx_id bigint", "time_step int"), prefix: str = "f"
+    lines: DataFrame, leading: Sequence[str] = ("tx_id", "time_step"), features: Sequence[str] | None = None
 ) -> DataFrame:
-    """Files without a header, named by position: the ``leading`` columns, then as many features as there are."""
-    width = len(spark.read.csv(path).columns)
-    features = (f"{name} double" for name in numbered(prefix, width - len(leading)))
-    return spark.read.csv(path, schema=", ".join([*leading, *features]))
+    """The lines of headerless files with their cells named by position: whole numbers ``leading``, then doubles.
+
+    Without ``features`` there are as many, ``f1`` onwards, as most lines have. Blank lines are skipped. A cell that
+    is no finite number becomes null, and ``reasons`` names it, as it does a line of another width.
+    """
+    split = extend(lines.where(f"NOT {is_blank('line')}"), cells="split(line, ',')")
+    if features is None:
+        width = split.selectExpr("coalesce(mode(size(cells), true), 0)").first()[0]
+        features = numbered("f", width - len(leading))
+    names = [*leading, *features]
+    whole = "if(cell RLIKE '^ *[0-9]+ *$', try_cast(cell AS BIGINT), NULL)"
+    cell_is_sound = f"if(i < {len(leading)}, get(parsed.ids, i) IS NOT NULL, {is_finite('get(parsed.numbers, i)')})"
+    bad_cells = f"transform({strings(names)}, (name, i) -> if({cell_is_sound}, NULL, concat(name, ':bad_cell')))"
+    ids = f"transform(slice(cells, 1, {len(leading)}), cell -> {whole})"
+    parsed = compute_once(split, "parsed", f"struct({ids} AS ids, {parse_doubles('cells')} AS numbers)")
+    return parsed.selectExpr(
+        *lines.columns,
+        f"if(size(cells) = {len(names)}, array_compact({bad_cells}), array('line:wrong_width')) AS reasons",
+        *(f"get(parsed.ids, {i}) AS {name}" for i, name in enumerate(leading)),
+        *(f"{finite_or_null(f'get(parsed.numbers, {i})')} AS {name}" for i, name in enumerate(features, len(leading))),
+    )
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The lines of text files with distinct names, as ``file_name``, ``line_no`` (from 1) and ``line``.
+    """The lines of text files with distinct names, as ``file_name``, ``line_no`` (from 1) and ``line``."""
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return _number_lines(spark.read.text(paths), file_name=name)
 
-    Large files are still read in parallel: lines are numbered within each block of a file, and the blocks' line
-    counts supply the offsets.
-    """
+
+def read_parts(folder: Location) -> DataFrame:
+    """The lines that ``write_cells`` and ``append_lines`` wrote, numbered within each ``part`` of a file."""
+    text = folder.spark.read.schema("value string, file_name string, part bigint").text(folder.path)
+    return _number_lines(text, file_name="coalesce(file_name, '')", part="part")
+
+
+def written_places(cells: DataFrame) -> DataFrame:
+    """Where ``write_cells`` puts each line: its ``part`` and ``line_no`` there, beside its ``delivered_no``."""
+    place = "row_number() OVER (PARTITION BY file_name, part ORDER BY line_no) + 1L AS line_no"
+    return _with_part(cells).selectExpr("file_name", "part", "line_no AS delivered_no", place)
+
+
+def _number_lines(text: DataFrame, **file_key: str) -> DataFrame:
+    """Large files are still read in parallel: lines are numbered per block, and the blocks' sizes give the offsets."""
     lines = pin(
-        spark.read.text(paths).selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        text.selectExpr(
+            *(f"{sql} AS {name}" for name, sql in file_key.items()),
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
             "value AS line",
         )
     )
-    blocks = summarise(lines, ["file_name", "block"], size="count(*)", first="min(serial)")
-    shifts = blocks.selectExpr(
-        "file_name", "block", "sum(size) OVER (PARTITION BY file_name ORDER BY block) - size - first + 1 AS shift"
-    )
-    shifted = look_up(lines, shifts, ["file_name", "block"], spread_by="block")
-    return shifted.selectExpr("file_name", "serial + shift AS line_no", "line")
+    blocks = summarise(lines, [*file_key, "block"], size="count(*)", first="min(serial)")
+    shift = f"sum(size) OVER (PARTITION BY {', '.join(file_key)} ORDER BY block) - size - first + 1 AS shift"
+    shifted = look_up(lines, blocks.selectExpr(*file_key, "block", shift), [*file_key, "block"], spread_by="block")
+    return shifted.selectExpr(*file_key, "serial + shift AS line_no", "line")
 
 
 def stream_paths(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:

@@ -1,17 +1,26 @@
 """The three data sets in canonical form, the dumped predictions and the stored card models."""
 
+from dataclasses import dataclass
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.calendar import utc_midnight
 from riskloom.functions.frames import extend
+from riskloom.functions.numbers import double
 from riskloom.functions.text import string, strings
 from riskloom.models.bundle import Bundle
 from riskloom.models.trees import TreeEnsemble
 from riskloom.operators.scaling import Scaler
-from riskloom.operators.validation import require_columns, typed_rows
+from riskloom.operators.validation import require_columns, typed_features, typed_rows
 from riskloom.profiles import CARD, CHAIN, CREDIT, LABEL, Profile
+from riskloom.sources.csv_files import read_export
+from riskloom.sources.storage import Location
 from riskloom.sources.tables import read_table, table_location
 
-LAST_TRAIN_STEP = 34
+LAST_TRAIN_STEP = int(CHAIN.current_from) - 1
+
+Period = Literal["all", "old", "current"]
 
 _SOURCE_TABLES = {
     CARD.name: ("card_txns",),
@@ -25,9 +34,24 @@ def source_tables(profile: Profile) -> tuple[str, ...]:
     return _SOURCE_TABLES.get(profile.name, (profile.name,))
 
 
-def source_fingerprint(spark: SparkSession, data_dir: str, profile: Profile) -> str:
-    """A text that changes whenever the profile's tables do."""
-    return "-".join(table_location(spark, data_dir, name).fingerprint() for name in source_tables(profile))
+@dataclass(frozen=True)
+class Dataset:
+    """Canonical rows to train on, and a text that changes whenever they do."""
+
+    rows: DataFrame
+    fingerprint: str
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, profile: Profile, period: Period = "all") -> "Dataset":
+        """A profile's rows in a data folder."""
+        files = [table_location(spark, data_dir, name).fingerprint() for name in source_tables(profile)]
+        chosen = [] if period == "all" else [period, str(profile.current_from)]
+        return cls(canonical_rows(spark, data_dir, profile, period), "-".join(files + chosen))
+
+    @classmethod
+    def from_csv(cls, spark: SparkSession, path: str, profile: Profile) -> "Dataset":
+        """The rows of CSV files with one layout, such as those that an acquisition job wrote."""
+        return cls(read_export(spark, path, profile), Location(spark, path).fingerprint())
 
 
 def label_transfers(features: DataFrame, classes: DataFrame) -> DataFrame:
@@ -41,8 +65,8 @@ def labelled_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_transfers(*(read_table(spark, data_dir, name) for name in source_tables(CHAIN)))
 
 
-def canonical_rows(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
-    """All rows of a profile's data set, valid or not, with just its id, features and class.
+def canonical_rows(spark: SparkSession, data_dir: str, profile: Profile, period: Period = "all") -> DataFrame:
+    """The rows of a profile's data set, valid or not, with just its id, features and class.
 
     A table with other names or types than the canonical ones is read as the supplier's export.
     """
@@ -50,7 +74,7 @@ def canonical_rows(spark: SparkSession, data_dir: str, profile: Profile) -> Data
         rows = labelled_transfers(spark, data_dir)
     else:
         rows = read_table(spark, data_dir, source_tables(profile)[0])
-    types = dict(rows.dtypes)
+    rows, types = in_period(rows, profile, period), dict(rows.dtypes)
     canonical = types.get(LABEL) == "int" and all(types.get(name) == "double" for name in profile.features)
     if not canonical and set(profile.source_columns) <= set(types):
         return typed_rows(rows, profile, profile.id_column)
@@ -58,6 +82,29 @@ def canonical_rows(spark: SparkSession, data_dir: str, profile: Profile) -> Data
     return rows.selectExpr(profile.id_column, *profile.columns)
 
 
+def feature_rows(
+    spark: SparkSession, data_dir: str, profile: Profile, period: Period, table_path: str | None = None
+) -> DataFrame:
+    """The typed features of a period's rows, labelled or not, or else of the Parquet table at ``table_path``."""
+    if table_path:
+        rows = Location(spark, table_path).read_table()
+    else:
+        rows = in_period(read_table(spark, data_dir, source_tables(profile)[0]), profile, period)
+    return typed_features(rows, profile, *{profile.id_column}.intersection(rows.columns))
+
+
+def in_period(rows: DataFrame, profile: Profile, period: Period) -> DataFrame:
+    """The source rows of one period. A day starts at midnight UTC."""
+    if period == "all":
+        return rows
+    if profile.arrival_column is None or profile.current_from is None:
+        raise ValueError(f"profile {profile.name} needs arrival_column and current_from to tell old rows from current")
+    require_columns(rows, [profile.arrival_column])
+    literal = {"timestamp": utc_midnight, "date": lambda day: f"DATE {string(day)}"}
+    start = literal.get(dict(rows.dtypes)[profile.arrival_column], double)(str(profile.current_from))
+    return rows.where(f"{profile.arrival_column} {'<' if period == 'old' else '>='} {start}")
+
+
 def run_scores(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """The predictions that earlier training runs dumped for one split."""
     return read_table(spark, data_dir, "eval_scores").where(f"split = {string(split)}")

@@ -1,3 +1,4 @@
+import hashlib
 import math
 from datetime import date
 
@@ -6,9 +7,11 @@ import pytest
 
 from riskloom.functions.frames import literal_rows
 from riskloom.operators import binned_drift, drift
+from riskloom.operators.ordering import running
 from riskloom.plans import monitoring
-from riskloom.profiles import CHAIN
-from riskloom.sources.storage import pin
+from riskloom.profiles import CARD, CHAIN, CREDIT
+from riskloom.sources.datasets import canonical_rows
+from riskloom.sources.storage import Location, pin
 from tests import brute_force
 from tests.brute_force import finite, grouped
 from tests.helpers import INF, NAN, assert_same_rows, rows_of, table_rows
@@ -66,7 +69,7 @@ def test_each_feature_gets_the_right_test_and_score(spark, n_reference):
     features = list(sides[0][0])
     report = pin(drift.suitable_tests(drift.compare_features(*(as_frame(spark, side) for side in sides), features)))
     expected = [suitable_test(name, *(finite(row[name] for row in side) for side in sides)) for name in features]
-    assert_same_rows(report, expected)
+    assert_same_rows(report.drop("n_reference", "n_current"), expected)
     assert {"shifted", "new_code"} <= set(drift.drift_summary(report, len(features), 0.3).first().drifted_columns)
 
 
@@ -82,7 +85,7 @@ def test_each_period_is_compared_with_the_whole_reference(spark):
     current = [{**row, "period": float(k)} for k, n in enumerate([1, 40, 300]) for row in sample(n, k % 2, seed=k)]
     features = list(reference[0])
     sides = as_frame(spark, reference), as_frame(spark, current)
-    result = drift.drift_by_period(*sides, features, "period", [0.0, 1.0, 2.0])
+    result = drift.drift_by_period(*sides, features, "period")
     found = {(row["period"], row["feature"]): row["normalized_distance"] for row in rows_of(result)}
     for period, rows in grouped(current, "period").items():
         for name in features:
@@ -118,6 +121,70 @@ def test_a_random_holdout_does_not_call_for_retraining(spark, small_data):
     assert len(report) == 30 and sum(row["drifted"] for row in report) <= 9
 
 
+def test_a_temporal_holdout_shows_its_drift(spark, tiny_data):
+    report = monitoring.holdout_drift_check(spark, tiny_data, profile=CARD.changed(split={"strategy": "temporal"}))
+    assert "time_s" in {row.feature for row in report.where("drifted").collect()}
+
+
+def test_the_reference_is_shuffled_once_however_many_periods_there_are(spark, monkeypatch):
+    n_sorted = []
+
+    def count_rows(frame, *arguments, **columns):
+        n_sorted.append(frame.count())
+        return running(frame, *arguments, **columns)
+
+    monkeypatch.setattr(drift, "running", count_rows)
+    reference = spark.range(5000).selectExpr("double(id) AS x")
+    current = spark.range(100).selectExpr("double(id * 50) AS x", "id % 50 AS period")
+    assert drift.drift_by_period(reference, current, ["x"], "period").count() == 50
+    assert max(n_sorted) <= 5100
+
+
+def test_saved_references_of_all_profiles(spark, tiny_data, tmp_path):
+    found = grouped(rows_of(monitoring.monitor_saved_references(spark, tiny_data, str(tmp_path))), "profile")
+    assert {name: len(rows) for name, rows in found.items()} == {"card": 30, "credit": 23, "chain": 165}
+    old, current = {}, []
+    for account in sorted(table_rows(tiny_data, "credit_accounts"), key=lambda row: row["account_id"]):
+        *values, label = cells = tuple(brute_force.number(account[name]) for name in CREDIT.source_columns)
+        if account["loaded_on"] >= date(2024, 1, 29):
+            current.append(values)
+        elif len(finite(values)) == 23 and label in (0, 1):
+            old.setdefault(cells, hashlib.sha256(str(account["account_id"]).encode()).hexdigest())
+    classes = [sorted((cells for cells in old if cells[-1] == label), key=old.get) for label in (0, 1)]
+    train = [rows[: 7 * len(rows) // 10] for rows in classes]
+    reference = np.array([cells for rows in train for cells in rows[: round(len(rows) / 5)]])
+    for row in found["credit"]:
+        place = CREDIT.features.index(row["feature"])
+        low, center, high = np.percentile([cells[place] for rows in train for cells in rows], [25, 50, 75])
+        raw_sides = finite(reference[:, place]), finite(values[place] for values in current)
+        sides = [(side - center) / (high - low or 1) for side in raw_sides]
+        expected = suitable_test(row["feature"], *sides)
+        assert (row["center"], row["spread"]) == pytest.approx((center, high - low or 1))
+        assert (row["n_reference"], row["n_current"], row["test_name"]) == (*map(len, sides), expected["test_name"])
+        assert row["drift_score"] == pytest.approx(expected["drift_score"])
+        assert row["drift_share"] == sum(other["drifted"] for other in found["credit"]) / 23
+
+
+@pytest.mark.parametrize(("profile", "moved"), [(CARD, "amount"), (CREDIT, "x1")], ids=["card", "credit"])
+def test_a_saved_reference_finds_an_injected_shift_without_the_old_rows(spark, tiny_data, tmp_path, profile, moved):
+    folder = Location(spark, str(tmp_path / "out" / profile.name))
+    monitoring.save_reference(canonical_rows(spark, tiny_data, profile), profile, folder)
+    same = (folder / "clean_rows").read_table().join((folder / "reference").read_table(), profile.id_column, "semi")
+
+    def drifted(name, current):
+        current.write.parquet(path := str(tmp_path / name))
+        report = monitoring.monitor_saved_references(spark, "no tables", str(tmp_path / "out"), profile, path)
+        return [row.feature for row in report.where("drifted").collect()]
+
+    assert drifted("same", same) == []
+    assert drifted("shifted", same.withColumn(moved, same[moved] * 3 + 500)) == [moved]
+    with pytest.raises(KeyError, match=moved):
+        drifted("incomplete", same.drop(moved))
+    (tmp_path / "out" / profile.name / "scaler.json").unlink()
+    with pytest.raises(FileNotFoundError, match="scaler"):
+        drifted("unscaled", same)
+
+
 def test_chi_square_of_the_credit_codes(spark, small_data):
     accounts = table_rows(small_data, "credit_accounts")
     results = rows_of(monitoring.drift_chi_square(spark, small_data))

@@ -7,7 +7,7 @@ import pytest
 from riskloom.functions.frames import literal_rows
 from riskloom.models import boosting, shapley
 from riskloom.models.boosting import Fit, fit_ensembles
-from riskloom.models.bundle import Bundle, Calibrator
+from riskloom.models.bundle import Bundle
 from riskloom.models.trees import TreeEnsemble, probability_by, reached_leaves, sum_leaves
 from riskloom.operators.scaling import Scaler
 from riskloom.operators.validation import is_scorable
@@ -130,7 +130,8 @@ def test_fits_without_positives_or_rows(fitted):
 
 
 def test_bundle_round_trip_and_refusal_without_scaler(spark, rows, fitted, tmp_path):
-    bundle = Bundle(fitted["sampled"], Scaler({"a": 0.1}, {"a": 0.7}), 1 / 3, Calibrator([0.1, 0.9], [0.0, 0.8]))
+    levels = spark.createDataFrame([(0.1, 0.1, 0.0), (0.9, 0.9, 0.8)], "low double, high double, calibrated double")
+    bundle = Bundle(fitted["sampled"], Scaler({"a": 0.1}, {"a": 0.7}), 1 / 3, levels)
     folder = Location(spark, str(tmp_path))
     bundle.save(folder)
     frame = literal_rows(spark, rows, SCHEMA)

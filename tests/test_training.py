@@ -10,7 +10,7 @@ import pytest
 
 from riskloom.models.registry import Registry
 from riskloom.plans import analysis, experiments, release, serving, training, training_run
-from riskloom.plans.preprocessing import clean_rows
+from riskloom.plans.preprocessing import clean_rows, prepare
 from riskloom.profiles import CARD, CARD_DELIVERY, CHAIN, CREDIT
 from riskloom.sources.datasets import canonical_rows
 from riskloom.sources.storage import Location
@@ -121,9 +121,12 @@ def test_drift_leads_to_one_training_and_at_most_one_promotion(spark, small_data
     assert registry.history.read().count() == 4
 
 
-def test_a_first_model_goes_into_service(spark, tiny_data):
-    answers = rows_of(training.train_register_serve(spark, tiny_data, profile=small(training.FIRST_RELEASE)))
-    judged = map(brute_force.judge_request, table_rows(tiny_data, "score_requests"))
+def test_a_first_model_goes_into_service(spark, small_data):
+    answers = rows_of(training.train_register_serve(spark, small_data, profile=small(training.FIRST_RELEASE)))
+    flagged = {row[:2]: row.is_fraud for row in serving.serve_requests(spark, small_data).collect()}
+    ranked = [{"y_true": flagged[a["delivery_id"], a["item_no"]], "score": a["fraud_probability"]} for a in answers]
+    assert brute_force.roc_auc(ranked) >= 0.85
+    judged = map(brute_force.judge_request, table_rows(small_data, "score_requests"))
     assert len(answers) == sum(len(items) for reason, _, items in judged if not reason)
     for answer in answers:
         assert answer["model_version"] == "1" and 0 < answer["fraud_probability"] < 1
@@ -131,9 +134,42 @@ def test_a_first_model_goes_into_service(spark, tiny_data):
 
 
 def test_feature_ranking(spark, small_data):
+    train = prepare(clean_rows(canonical_rows(spark, small_data, CARD), CARD), CARD).rows.where("split = 'train'")
+    table = train.select(*CARD.columns).toPandas()
+    clearest = (table.groupby("y_true").mean().diff().iloc[1].abs() / table[list(CARD.features)].std()).idxmax()
     ranked = rows_of(experiments.feature_importance(spark, small_data, profile=small(CARD)).orderBy("rank_no"))
     shares = [row["importance"] for row in ranked]
     assert 0 < len(ranked) <= 15 and shares == sorted(shares, reverse=True) and 0 < sum(shares) < 1 + 1e-12
+    assert clearest in [row["feature"] for row in ranked[:5]]
+
+
+def test_weight_sweep(spark, small_data):
+    sweep = rows_of(experiments.positive_weight_sweep(spark, small_data, small(CARD)).orderBy("positive_weight"))
+    assert tuple(row["positive_weight"] for row in sweep) == experiments.POSITIVE_WEIGHTS
+    assert min(row["avg_precision"] for row in sweep) >= 0.3 and len({row["avg_precision"] for row in sweep}) > 1
+
+
+def test_seeds_give_different_models_of_like_quality(spark, small_data):
+    seeds = rows_of(experiments.seed_variance(spark, small_data, small(CARD)))
+    assert len({row["threshold"] for row in seeds}) == 5 and len({row["tp"] + row["fn"] for row in seeds}) == 1
+    assert np.mean([row["recall_fraud"] for row in seeds]) >= 0.7
+
+
+def test_tuning_fits_both_depths_and_marks_the_best(spark, small_data, monkeypatch):
+    monkeypatch.setattr(experiments, "TREE_SHAPES", ((16, 4), (12, 6)))
+    grid = rows_of(experiments.tune_hyperparameters(spark, small_data, profile=small(CARD)))
+    assert sorted((row["max_depth"], row["positive_weight"]) for row in grid) == [(4, 24), (4, 577), (6, 24), (6, 577)]
+    (best,) = (row["mean_avg_precision"] for row in grid if row["best"])
+    assert best == max(row["mean_avg_precision"] for row in grid) >= 0.6
+
+
+def test_other_data_sets_get_their_own_charts(spark, tiny_data, monkeypatch):
+    monkeypatch.setattr(analysis, "CREDIT", small(CREDIT))
+    monkeypatch.setattr(analysis, "CHAIN", small(CHAIN))
+    points = grouped(rows_of(analysis.dataset_analysis_reports(spark, tiny_data)), "profile")
+    assert set(points) == {"credit", "chain"}
+    for own in points.values():
+        assert {"pr_curve", "confusion_matrix", "feature_importance"} <= set(grouped(own, "chart"))
 
 
 def test_cross_validated_gate_averages_its_folds(spark, small_data):

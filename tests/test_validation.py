@@ -90,10 +90,16 @@ def test_every_payment_is_either_clean_or_quarantined(spark, tiny_data, tmp_path
 def test_uniform_and_headerless_exports(spark, tmp_path):
     (tmp_path / "export.csv").write_text("Amount,V1,Class\n7e0,n/a,1\n")
     export = csv_files.read_export(spark, str(tmp_path / "export.csv"), PROFILE)
-    assert rows_of(validation.typed_rows(export, PROFILE)) == [{"amount": 7, "v1": None, "y_true": 1}]
-    (tmp_path / "plain.csv").write_text("10,1,0.5,2\n")
-    plain = csv_files.read_headerless(spark, str(tmp_path / "plain.csv"))
-    assert rows_of(plain) == [{"tx_id": 10, "time_step": 1, "f1": 0.5, "f2": 2}]
+    assert rows_of(export.drop(PROFILE.id_column)) == [{"amount": 7, "v1": None, "y_true": 1}]
+    # Deliberately corrupted lines follow the first.
+    (tmp_path / "plain.csv").write_text("10,1,0.5,2\n\nx,2,1e999, 3 \n11,1,0.5\n")
+    plain = csv_files.read_headerless(csv_files.read_lines(spark, str(tmp_path / "plain.csv")))
+    assert plain.columns[3:] == ["reasons", "tx_id", "time_step", "f1", "f2"]
+    assert sorted(map(tuple, plain.drop("file_name", "line").collect())) == [
+        (1, [], 10, 1, 0.5, 2),
+        (3, ["tx_id:bad_cell", "f1:bad_cell"], None, 2, None, 3),
+        (4, ["line:wrong_width"], 11, 1, 0.5, None),
+    ]
 
 
 def test_a_wide_typed_table_is_read_under_the_suppliers_names(spark, tmp_path):
