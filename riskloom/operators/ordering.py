@@ -24,10 +24,10 @@ RANGES_PER_TASK = 4
 SAMPLES_PER_RANGE = 20
 
 
-def range_count(spark: SparkSession, n_rows: int) -> int:
+def range_count(spark: SparkSession, n_rows: int, min_rows: int = MIN_ROWS_PER_RANGE) -> int:
     """How many ranges bound the size of each, and keep every shuffle task busy without being tiny."""
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    busy = min(n_rows // MIN_ROWS_PER_RANGE, RANGES_PER_TASK * tasks)
+    busy = min(n_rows // min_rows, RANGES_PER_TASK * tasks)
     return max(MIN_RANGES, busy, 2 * n_rows // MAX_ROWS_PER_RANGE)
 
 
@@ -48,13 +48,14 @@ def count_edges(frame: DataFrame, name: str, edges: Column, max_edges: int, test
     return frame.drop("_edges")
 
 
-def with_ranges(frame: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+def with_ranges(frame: DataFrame, keys: Sequence[str], n_rows: int, min_rows: int = MIN_ROWS_PER_RANGE) -> DataFrame:
     """Add the ``RANGE`` number, which never falls as the keys rise.
 
-    The cuts come from a sample of bounded size. They decide how work is shared, never a result.
+    The cuts come from a sample of bounded size. They decide how work is shared, never a result. Wide rows are worth
+    a range from a lower ``min_rows`` on.
     """
     keyed = extend(frame, _key=f"struct({', '.join(keys)})")
-    share = SAMPLES_PER_RANGE * range_count(frame.sparkSession, n_rows) / max(n_rows, 1)
+    share = SAMPLES_PER_RANGE * range_count(frame.sparkSession, n_rows, min_rows) / max(n_rows, 1)
     sample = keyed.select("_key").sample(min(share, 1.0), seed=0)
     cuts = summarise(
         sample, [], cuts=f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {SAMPLES_PER_RANGE} = 0)"
