@@ -17,6 +17,7 @@ from riskloom.functions.frames import extend, summarise
 from riskloom.llm.frames import let
 from riskloom.operators.ordering import Running, running_in_ranges, with_ranges
 
+MIN_TURNS_PER_RANGE = 500
 BEGIN = "<s>"
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANS]", "</s>")}
 _CONTROL_TAIL = r"\\*(?:/?s>|/?(?:SYS|INST|ANS|ROLE|TEXT)\])"
@@ -106,7 +107,7 @@ def _measure_turns(turns: DataFrame, tokens_col: str | None) -> DataFrame:
     )
     is_known = f"role IN ({', '.join(map(repr, MARKERS))})"
     counted = extend(
-        with_ranges(rows, ["conv_id", "turn"], rows.count()),
+        with_ranges(rows, ["conv_id", "turn"], rows.count(), MIN_TURNS_PER_RANGE),
         tokens=f"greatest(coalesce(tokens, regexp_count(text, r'{_TOKEN}')), 0) "
         f"+ if({is_known}, 2, 3 + regexp_count(role, r'{_TOKEN}'))",
     )

@@ -29,6 +29,7 @@ from riskloom.sources.storage import pin_columns
 
 KEY_BITS = 63
 MIN_PREFIX_BITS = 6
+MIN_WINDOWS_PER_RANGE = 20
 VECTORS_PER_BLOCK = 512
 _NORM = "sqrt(aggregate({0}, 0D, (total, x) -> total + double(x) * x))"
 
@@ -71,8 +72,8 @@ def embedding_groups(
 
     order = ["width", "pass_no", "key", "node"]
     passes = nodes.selectExpr("node", "width", "vector", "posexplode(keys) AS (pass_no, key)")
-    ranged = with_guests(with_ranges(passes, order, n_nodes * n_passes), order, before=window)
-    in_order = ranged.repartition(RANGE).sortWithinPartitions(RANGE, *order)
+    ranged = with_ranges(passes, order, n_nodes * n_passes, MIN_WINDOWS_PER_RANGE * window)
+    in_order = with_guests(ranged, order, before=window).repartition(RANGE).sortWithinPartitions(RANGE, *order)
     edges = in_order.mapInArrow(lambda batches: star_batches(_window_links(batches, window, min_cosine)), EDGES)
 
     labelled = label_nodes(nodes.drop("keys"), edges).where("component_rows > 1")
