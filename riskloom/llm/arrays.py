@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for many sequences that lie end to end in one flat array."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+MAX_CACHED_WORDS = 1 << 19
+MAX_CACHED_WORD_BYTES = 32
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
@@ -19,7 +21,9 @@ def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length - 1``, one after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    positions = np.arange(offsets[-1])
+    positions += np.repeat(starts - offsets[:-1], lengths)
+    return positions
 
 
 def place_in_run(begins_run: np.ndarray) -> np.ndarray:
@@ -71,9 +75,9 @@ class Ragged:
 
     def take(self, indices: np.ndarray) -> "Ragged":
         """The sequences with these indices."""
-        starts = self.offsets[indices]
-        lengths = self.offsets[indices + 1] - starts
-        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
+        starts = self.offsets.take(indices)
+        lengths = self.offsets[1:].take(indices) - starts
+        return Ragged(self.values.take(ranges(starts, lengths)), offsets_of(lengths))
 
     def joined(self, groups: np.ndarray) -> "Ragged":
         """Join sequences ``groups[i] .. groups[i + 1] - 1`` into sequence ``i``."""
@@ -84,6 +88,37 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
 
+class WordCache:
+    """The ids of the short words that a worker has met most often, so that it need not encode them again."""
+
+    def __init__(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._ids = Ragged.of([])
+        self._uses = np.empty(0, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[str]], Ragged]) -> Ragged:
+        """The ids of each word. ``encode`` sees only the distinct words that are not cached."""
+        coded = words.cast(pa.large_string()).dictionary_encode()
+        found = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(found >= 0)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[found.take(hits)] = hits
+        unseen = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(unseen))
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._ids += encode(unseen.to_numpy(zero_copy_only=False).tolist())
+        self._uses = np.append(self._uses + (found >= 0), np.ones(len(unseen), np.int32))
+        ids = self._ids.take(slots).take(coded.indices.to_numpy())
+        if max(len(self._words), self._words.nbytes / MAX_CACHED_WORD_BYTES) > 1.5 * MAX_CACHED_WORDS:
+            self._evict()
+        return ids
+
+    def _evict(self) -> None:
+        short = np.flatnonzero(pc.binary_length(self._words).to_numpy() <= MAX_CACHED_WORD_BYTES)
+        kept = np.sort(short[np.argsort(-self._uses[short], kind="stable")[:MAX_CACHED_WORDS]])
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
+
+
 def chunk_bounds(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut texts into runs of about ``max_bytes``, to bound the memory of a kernel. No text is ever cut."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

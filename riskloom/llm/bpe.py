@@ -2,11 +2,12 @@
 
 The distinct words of a chunk of texts lie end to end in one array of symbols. Each round finds the rank of the new
 adjacent pairs by binary search over the sorted pair keys, and merges every word's lowest-ranked pair at once.
-Nothing is shuffled, and only the vocabulary is broadcast.
+A worker remembers its frequent words. Nothing is shuffled, and only the vocabulary is broadcast.
 """
 
 import json
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Ragged, chunk_bounds, offsets_of, place_in_run, ranges
+from riskloom.llm.arrays import Ragged, WordCache, chunk_bounds, offsets_of, place_in_run, ranges
 from riskloom.session import share
 
 # The byte-level format's rule for cutting a text into words, and the bytes that it writes as themselves.
@@ -34,6 +35,7 @@ class BytePairCodec:
     merged_ids: np.ndarray
     token_bytes: Ragged
     added_tokens: dict[str, int]
+    _cache: WordCache = field(default_factory=WordCache, repr=False)
 
     @classmethod
     def from_file(cls, path: str | Path) -> "BytePairCodec":
@@ -61,7 +63,16 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        words, offsets = self._split(texts.fill_null("").to_pylist())
+        pieces, offsets = _cut_at_spaces(texts.fill_null(""))
+        return self._cache.ids_of(pieces, self._encode_pieces).joined(offsets)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of one sequence of ids."""
+        known = ids[(ids >= 0) & (ids < len(self.token_bytes))].astype(np.int64)
+        return self.token_bytes.take(known).values.tobytes().decode(errors="replace")
+
+    def _encode_pieces(self, pieces: list[str]) -> Ragged:
+        words, offsets = self._split(pieces)
         # The added tokens come first, so they take the first codes and are not merged.
         n_added = len(self.added_tokens)
         coded = pa.array([*self.added_tokens, *words], pa.large_string()).dictionary_encode()
@@ -69,15 +80,10 @@ class BytePairCodec:
         ids += self._merge(Ragged.from_strings(coded.dictionary[n_added:]))
         return ids.take(coded.indices.to_numpy()[n_added:]).joined(offsets)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of one sequence of ids."""
-        known = ids[(ids >= 0) & (ids < len(self.token_bytes))].astype(np.int64)
-        return self.token_bytes.take(known).values.tobytes().decode(errors="replace")
-
     def _split(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         find_words = regex.compile(WORD_PATTERN).findall
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
-        added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         words: list[str] = []
         offsets = [0]
         for text in texts:
@@ -129,7 +135,9 @@ def encode_texts(
     def encode(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value.encode(texts[chunk]).to_lists() for chunk in chunk_bounds(texts)])
 
-    return docs.withColumn(ids_col, encode(F.col(text_col).cast("string")))
+    # Otherwise Spark would encode again for each function that reads the ids.
+    once = encode.asNondeterministic()
+    return docs.withColumn(ids_col, once(F.col(text_col).cast("string")))
 
 
 def decode_ids(docs: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
@@ -146,6 +154,20 @@ def decode_ids(docs: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids"
     return docs.withColumn(text_col, decode(ids_col))
 
 
+def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each space that touches a visible ASCII character; no word reaches across such a cut.
+
+    Returns the pieces and the offset of each text's first one.
+    """
+    spelled = Ragged.from_strings(texts)
+    is_visible = np.pad((spelled.values > 0x20) & (spelled.values < 0x7F), 1)
+    begins = np.append((spelled.values == 0x20) & (is_visible[:-2] | is_visible[2:]), True)
+    begins[spelled.offsets] = True
+    cuts = np.flatnonzero(begins)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(spelled.values))
+    return pieces, np.searchsorted(cuts, spelled.offsets)
+
+
 def _due_merges(ranks: np.ndarray, word: np.ndarray, longest_token: int) -> tuple[np.ndarray, np.ndarray]:
     """Where pairs merge in this round, and which symbols belong to finished words.
 
@@ -177,6 +199,7 @@ def _require_plain_byte_level(spec: dict) -> None:
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token.get(option) for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
+        *(" " in token["content"] for token in spec["added_tokens"]),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
-        raise ValueError("only plain byte-level BPE is supported: no normalizer, prefix, suffix or dropout")
+        raise ValueError("only plain byte-level BPE is read: no normalizer, affixes or spaces in added tokens")
