@@ -58,15 +58,16 @@ def evaluate_holdout(
     With a registry, its Staging version meets its Production version on the test split that training held out.
     """
     out = output_folder(spark, out_dir)
-    clean = clean_rows(canonical_rows(spark, data_dir, profile), profile, out / "holdout")
     if registry_dir:
         registry = Registry(Location(spark, registry_dir))
-        bundles, split = {"challenger": registry.load(profile.model_name, "Staging")}, split_rows(clean, profile)
+        bundles = {"challenger": registry.load(profile.model_name, "Staging")}
         if registry.latest_version(profile.model_name, "Production") is not None:
             bundles["champion"] = registry.load(profile.model_name, "Production")
     else:
         bundles = stored_bundles(spark, data_dir, "challenger")
-        split = temporal_split(clean, profile.time_column, profile.id_column, profile.split)
+    clean = clean_rows(canonical_rows(spark, data_dir, profile), profile, out / "holdout")
+    by_time = profile.time_column, profile.id_column, profile.split
+    split = split_rows(clean, profile) if registry_dir else temporal_split(clean, *by_time)
     holdout = split.where("split = 'test'")
     scored = bundles["challenger"].score(holdout)
     if "champion" in bundles:
