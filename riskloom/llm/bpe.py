@@ -71,6 +71,10 @@ class BytePairCodec:
         known = ids[(ids >= 0) & (ids < len(self.token_bytes))].astype(np.int64)
         return self.token_bytes.take(known).values.tobytes().decode(errors="replace")
 
+    def decode_all(self, sequences: Ragged) -> pa.Array:
+        """The text of each sequence of ids."""
+        return pa.array(map(self.decode, sequences), pa.string(), size=len(sequences))
+
     def _encode_pieces(self, pieces: list[str]) -> Ragged:
         words, offsets = self._split(pieces)
         # The added tokens come first, so they take the first codes and are not merged.
@@ -149,11 +153,31 @@ def decode_ids(docs: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids"
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.decode, Ragged.from_lists(ids)), pa.string(), size=len(ids))
+        return shared.value.decode_all(Ragged.from_lists(ids))
 
     return docs.withColumn(text_col, decode(ids_col))
 
 
+def encode_and_decode(
+    docs: DataFrame, codec: BytePairCodec, text_col: str = "text", result_col: str = "tokens"
+) -> DataFrame:
+    """Add or replace a struct of the ``ids`` of ``encode_texts`` and their ``text`` by ``decode_ids``.
+
+    Unlike the two in turn, this needs only one Python worker per task.
+    """
+    shared = share(docs.sparkSession.sparkContext, codec)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids.to_lists(), shared.value.decode_all(ids)], ["ids", "text"])
+
+    @F.arrow_udf("ids array<int>, text string")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([round_trip(texts[chunk]) for chunk in chunk_bounds(texts)])
+
+    return docs.withColumn(result_col, encode(F.col(text_col).cast("string")))
+
+
 def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each space that touches a visible ASCII character; no word reaches across such a cut.
 
