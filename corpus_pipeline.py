@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.frames import compute_once
-from riskloom.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from riskloom.llm.bpe import BytePairCodec, encode_and_decode
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.frames import ROW, unwrap_rows, wrap_rows
 from riskloom.llm.language import fit_language_model, identify_languages
@@ -52,9 +52,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text again. A null text is empty."""
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER))
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), codec), codec, text_col="decoded")
-    return decoded.selectExpr(
-        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "decoded = coalesce(text, '') AS round_trips"
+    return encode_and_decode(docs.select("doc_id", "text"), codec).selectExpr(
+        "doc_id",
+        "tokens.ids AS token_ids",
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "tokens.text = coalesce(text, '') AS round_trips",
     )
 
 
