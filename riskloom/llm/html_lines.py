@@ -4,15 +4,16 @@ The scanner takes linear time on any input, and accepts unclosed, stray and cut-
 """
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-# What a line's ``marks`` can say: where it stands, that it is running text, and that it is nothing but links.
-IN_FURNITURE, IN_MAIN, IN_ARTICLE, IS_PROSE, IS_LINKS = 1, 2, 4, 8, 16
+# What a line's ``marks`` can say: where it stands, and that it is running text, only links or a title.
+IN_FURNITURE, IN_MAIN, IN_ARTICLE, IS_PROSE, IS_LINKS, IS_TITLE = 1, 2, 4, 8, 16, 32
 # Furniture in the middle of a block, such as a button, whose text is left out of the block's line.
-_HIDES_INLINE = 32
+_HIDES_INLINE = 64
 
 # HTML elements by their part in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,23 +47,28 @@ _NAME_WORD = re.compile(r"(?:has|no|with|without|tag|category)[-_]\S*|[a-z]+")
 
 
 class Line(NamedTuple):
-    """A block's text, its marks, and the number of the element that holds it; 0 is the page itself."""
+    """A block's text and marks. ``container`` numbers the element that holds it, with 0 for the page itself.
+
+    ``layout`` is equal for containers that are reached through the same tags and classes.
+    """
 
     text: str
     marks: int
     container: int
+    layout: int
 
 
 class _Element(NamedTuple):
     tag: str
     marks: int
     container: int
+    layout: int
     block: str
 
 
 def text_lines(html: str) -> Iterator[Line]:
     """The blocks of a page that hold text, with references decoded and white space reduced to single spaces."""
-    stack = [_Element("", 0, 0, "")]
+    stack = [_Element("", 0, 0, 0, "")]
     n_open: Counter[str] = Counter()
     pieces: list[str] = []
     holder, has_own_text, position = stack[0], False, 0
@@ -85,7 +91,7 @@ def text_lines(html: str) -> Iterator[Line]:
         if pieces and (tag in _BLOCKS or not markup[0]):
             if line := " ".join("".join(pieces).split()):
                 is_links = not has_own_text and any(map(str.isalnum, line))
-                yield Line(line, holder.marks | IS_LINKS * is_links, holder.container)
+                yield Line(line, holder.marks | IS_LINKS * is_links, holder.container, holder.layout)
             pieces, has_own_text = [], False
         if slash:
             close(tag)
@@ -110,11 +116,12 @@ def _open(tag: str, attributes: str, number: int, parent: _Element) -> _Element:
     if tag == "article":
         marks |= IN_ARTICLE
     if tag not in _BLOCKS:
-        return _Element(tag, marks, parent.container, parent.block)
+        return _Element(tag, marks, parent.container, parent.layout, parent.block)
     marks &= ~_HIDES_INLINE
     if tag in _PROSE:
-        return _Element(tag, marks | IS_PROSE, parent.container, tag)
-    return _Element(tag, marks & ~IS_PROSE, number, tag)
+        return _Element(tag, marks | IS_PROSE | IS_TITLE * (tag == "h1"), parent.container, parent.layout, tag)
+    layout = zlib.crc32(f"{tag}.{values.get('class')}".encode(), parent.layout) >> 1
+    return _Element(tag, marks & ~IS_PROSE, number, layout, tag)
 
 
 def _closes_itself(attributes: str) -> bool:

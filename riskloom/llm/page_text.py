@@ -7,10 +7,11 @@ lines are shuffled, once.
 
 Two corrections follow. Articles may quote each other, so shared running text inside the article's own element stays.
 And differencing cannot see what changes from page to page, such as comments, nor help a host with a single page, so
-lines that the markup itself places outside the article go as well.
+lines that the template or the markup places outside the article go as well.
 """
 
 from collections.abc import Sequence
+from itertools import compress, islice
 from os.path import commonprefix
 
 import numpy as np
@@ -22,13 +23,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from riskloom.functions.frames import extend
 from riskloom.llm.arrays import Ragged
 from riskloom.llm.frames import GUEST, with_guests
-from riskloom.llm.html_lines import IN_ARTICLE, IN_FURNITURE, IN_MAIN, IS_LINKS, IS_PROSE, text_lines
+from riskloom.llm.html_lines import IN_ARTICLE, IN_FURNITURE, IN_MAIN, IS_LINKS, IS_PROSE, IS_TITLE, text_lines
 from riskloom.operators.ordering import RANGE, with_ranges
 
 NEIGHBOURS_EACH_SIDE = 2
 _URL = r"r'^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)'"
 _ORDER = ["host", "path", "page_id"]
-_LINES = pa.struct({"text": pa.string(), "marks": pa.list_(pa.int8()), "containers": pa.list_(pa.int32())})
+_NUMBERS = pa.list_(pa.int32())
+_LINES = pa.struct({"text": pa.string(), "marks": pa.list_(pa.int8()), "containers": _NUMBERS, "layouts": _NUMBERS})
 _EXTRACT = pa.struct({"text": pa.string(), "n_shared_lines": pa.int32(), "n_marked_lines": pa.int32()})
 
 
@@ -38,15 +40,15 @@ def extract_main_text(
     """One row per page: its id and URL, the main ``text`` with one block per line, and its ``n_chars``.
 
     ``n_shared_lines`` counts the lines that differencing deleted, and ``n_marked_lines`` those deleted afterwards
-    for their markup. The partner is the neighbour with the longest common path prefix, the earlier one on a tie;
+    for their place. The partner is the neighbour with the longest common path prefix, the earlier one on a tie;
     a copy of the page is passed over. Without a partner, as with a null URL, only the markup decides. Null or empty
     HTML gives the empty text. Repeated rows and null ids each get a result, and other columns are ignored.
     """
 
     @F.arrow_udf(from_arrow_type(_LINES))
     def read_lines(sources: pa.Array) -> pa.Array:
-        pages = (list(zip(*text_lines(html.as_py() or ""))) or [(), (), ()] for html in sources)
-        return pa.array([("\n".join(texts), marks, containers) for texts, marks, containers in pages], _LINES)
+        pages = (list(zip(*text_lines(html.as_py() or ""))) or [(), (), (), ()] for html in sources)
+        return pa.array([("\n".join(texts), *columns) for texts, *columns in pages], _LINES)
 
     @F.arrow_udf(from_arrow_type(_EXTRACT))
     def difference(lines: pa.Array, outlines: pa.Array) -> pa.Array:
@@ -112,49 +114,76 @@ def _difference_pages(lines: pa.Array, outlines: pa.Array) -> pa.Array:
     """``outlines`` lists the path and line hashes of each page, followed by those of its neighbours."""
     _, paths, hashes = outlines.flatten().flatten()
     flat = zip(paths.to_pylist(), map(np.ndarray.tolist, Ragged.from_lists(hashes)))
-    texts, all_marks, all_containers = lines.flatten()
-    pages = zip(texts, Ragged.from_lists(all_marks), Ragged.from_lists(all_containers))
+    texts, *per_line = lines.flatten()
+    pages = zip(outlines.value_lengths().to_pylist(), texts, *map(Ragged.from_lists, per_line))
     results = []
-    for (text, marks, containers), n_outlines in zip(pages, outlines.value_lengths().to_pylist()):
-        (path, own), *neighbours = (next(flat) for _ in range(n_outlines))
+    for n_outlines, text, *columns in pages:
+        (path, own), *neighbours = islice(flat, n_outlines)
         neighbours.sort(key=lambda neighbour: -len(commonprefix([path, neighbour[0]])))
-        page = text.as_py().split("\n")[: len(marks)]
-        results.append(_main_text(page, marks, containers, own, [other for _, other in neighbours]))
+        page = _Page(text.as_py().split("\n")[: len(columns[0])], *columns)
+        results.append(page.main_text(own, [other for _, other in neighbours]))
     return pa.array(results, _EXTRACT)
 
 
-def _main_text(
-    lines: list[str], marks: np.ndarray, containers: np.ndarray, own: list[int], neighbours: list[list[int]]
-) -> tuple[str, int, int]:
-    eligible = marks & IN_FURNITURE == 0
-    for region in (IN_MAIN, IN_ARTICLE):
-        if (narrower := eligible & (marks & region > 0)).any():
-            eligible = narrower
-    if not eligible.any():
-        return "", 0, len(lines)
-    shared = np.zeros(len(lines), bool)
-    for other in neighbours:
-        shared[common_subsequence(own, other)] = True
-        if (eligible & ~shared).any():
-            break
-        shared[:] = False
-    body = _article_body(lines, marks, containers, eligible & ~shared) & eligible
-    template = shared & ~body
-    kept = ~template & eligible & (body | (marks & IS_LINKS == 0))
-    n_shared = np.count_nonzero(template)
-    return "\n".join(line for line, keep in zip(lines, kept) if keep), n_shared, np.count_nonzero(~kept) - n_shared
-
-
-def _article_body(lines: list[str], marks: np.ndarray, containers: np.ndarray, is_own: np.ndarray) -> np.ndarray:
-    """The running text of the article element, or else of the element that holds most of the page's own text."""
-    is_prose = marks & IS_PROSE > 0
-    if (marks[is_own] & IN_ARTICLE).any():
-        return is_prose
-    sizes = np.fromiter(map(len, lines), np.int64) * (is_own & (marks & IS_LINKS == 0))
-    container = np.bincount(containers, sizes).argmax()
-    inside = containers == container
-    if container:
-        return inside & is_prose
-    # Straight in the page, the article has no borders but its own first and last line.
-    own = inside & is_own
-    return inside & is_prose & np.maximum.accumulate(own) & np.maximum.accumulate(own[::-1])[::-1]
+class _Page:
+    """The lines of one page. Its methods answer with one flag per line."""
+
+    def __init__(self, lines: list[str], marks: np.ndarray, containers: np.ndarray, layouts: np.ndarray) -> None:
+        self._lines, self._marks, self._containers, self._layouts = lines, marks, containers, layouts
+        self._weights = np.fromiter(map(len, lines), np.int64) * ~self._marked(IS_LINKS)
+
+    def main_text(self, own: list[int], neighbours: list[list[int]]) -> tuple[str, int, int]:
+        """The lines that stay, and how many were deleted as shared and for their place."""
+        eligible = self._content_region()
+        if not eligible.any():
+            return "", 0, len(self._lines)
+        shared = np.zeros(len(self._lines), bool)
+        for other in neighbours:
+            shared[common_subsequence(own, other)] = True
+            if (eligible & ~shared).any():
+                break
+            shared[:] = False
+        body, extent = self._article(eligible, shared)
+        template = shared & ~body
+        kept = ~template & extent & (body | ~self._marked(IS_LINKS))
+        n_shared = np.count_nonzero(template)
+        return "\n".join(compress(self._lines, kept)), n_shared, np.count_nonzero(~kept) - n_shared
+
+    def _marked(self, mark: int) -> np.ndarray:
+        return self._marks & mark > 0
+
+    def _content_region(self) -> np.ndarray:
+        """All but furniture; only the main or article elements if they hold the title or much of the text."""
+        eligible = ~self._marked(IN_FURNITURE)
+        for region in (IN_MAIN, IN_ARTICLE):
+            inside = eligible & self._marked(region)
+            if (inside & self._marked(IS_TITLE)).any() or 3 * self._weights @ inside > self._weights @ eligible:
+                eligible = inside
+        return eligible
+
+    def _article(self, eligible: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The article's running text, and its extent.
+
+        Without an article element, the text is that of the container with most of the page's own words. The extent
+        then runs from the title to the first template line after the text, which would head comments or teasers.
+        """
+        is_own, is_prose = eligible & ~shared, eligible & self._marked(IS_PROSE)
+        if self._marked(IN_ARTICLE)[eligible].all():
+            return is_prose, eligible
+        container = np.bincount(self._containers, self._weights * is_own).argmax()
+        inside = self._containers == container
+        if not container:
+            # Straight in the page, the text has no borders but its own first and last line.
+            inside &= _from_first(inside & is_own) & _up_to_last(inside & is_own)
+        body = inside & is_prose
+        reached = _up_to_last(body | is_own & np.isin(self._layouts, self._layouts[inside]))
+        title = is_own & reached & self._marked(IS_TITLE)
+        return body, eligible & (body | _from_first(title) | ~title.any()) & ~_from_first(shared & ~reached)
+
+
+def _from_first(flags: np.ndarray) -> np.ndarray:
+    return np.logical_or.accumulate(flags)
+
+
+def _up_to_last(flags: np.ndarray) -> np.ndarray:
+    return _from_first(flags[::-1])[::-1]

@@ -67,6 +67,18 @@ def test_differencing_alone_finds_articles_across_range_cuts(spark, many_tasks):
     assert tuples_of(found, "page_id", "text", "n_shared_lines", "n_marked_lines") == in_order(expected)
 
 
+def test_unmarked_adverts_and_comments_go_but_an_interrupted_article_stays(spark):
+    def page(number):
+        # A made-up page with an advert above the title, and comments below a heading of the template.
+        first, second, advert, comment = (prose(10 * number + part, 30 - part) for part in range(4))
+        article = f"<h1>T{number}</h1><div class=a><p>{first}</div><div>Sign up</div><div class=a><p>{second}</div>"
+        source = f"<div>{advert}</div><div>{article}</div><div><h3>Your say</h3><div class=c><p>{comment}</div></div>"
+        return (number, f"http://a.example/{number}", source), (number, f"T{number}\n{first}\n{second}")
+
+    pages, expected = zip(*map(page, range(3)))
+    assert tuples_of(extract_main_text(frame_of(spark, pages, PAGES)), "page_id", "text") == list(expected)
+
+
 def test_odd_rows_and_pages_without_a_partner(spark):
     # A made-up page with every kind of furniture.
     furnished = (

@@ -50,3 +50,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tokenizer_dir, tmp_p
 
 def test_empty_tables(spark, tokenizer_dir, tmp_path):
     assert run(spark, tmp_path, [], []) == []
+
+
+def test_the_last_stage_encodes_each_text_once(spark, tokenizer_dir, capsys):
+    corpus_pipeline.tokenize(spark, frame_of(spark, [(1, "a")]), "no tables").explain()
+    assert capsys.readouterr().out.count("encode(") == 1
