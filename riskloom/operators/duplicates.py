@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from riskloom.functions.frames import summarise
 from riskloom.functions.numbers import ratio_or_zero
 
+# Aggregates over the result of ``drop_copies``.
+REMOVAL_COUNTS = {
+    "n_rows": "coalesce(sum(n_copies), 0)",
+    "n_kept": "count(*)",
+    "n_removed": "coalesce(sum(n_copies - 1), 0)",
+    "removed_share": ratio_or_zero("sum(n_copies - 1)", "sum(n_copies)"),
+}
+
 
 def drop_copies(rows: DataFrame, compared: Sequence[str], id_column: str) -> DataFrame:
     """Of rows equal in ``compared``, keep the one with the lowest id, and add the group's size ``n_copies``.
@@ -24,11 +32,4 @@ def drop_copies(rows: DataFrame, compared: Sequence[str], id_column: str) -> Dat
 
 def removal_report(kept: DataFrame) -> DataFrame:
     """One row that tells how many rows ``drop_copies`` saw, kept and removed."""
-    return summarise(
-        kept,
-        [],
-        n_rows="coalesce(sum(n_copies), 0)",
-        n_kept="count(*)",
-        n_removed="coalesce(sum(n_copies - 1), 0)",
-        removed_share=ratio_or_zero("sum(n_copies - 1)", "sum(n_copies)"),
-    )
+    return summarise(kept, [], **REMOVAL_COUNTS)

@@ -6,6 +6,7 @@ size. Windows run within a range, and one summary row per range carries the resu
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from riskloom.functions.frames import extend, summarise
 from riskloom.operators.joins import join_keeping_nulls, measure
-from riskloom.sources.storage import JSON_OPTIONS, pin_and_count
+from riskloom.sources.storage import JSON_OPTIONS, pin, pin_and_count
 
 RANGE = "_range"
 MIN_RANGES = 7
@@ -107,10 +108,16 @@ def running(frame: DataFrame, by: Sequence[str], order: Sequence[str], /, **colu
 
 def running_in_ranges(ranged: DataFrame, by: Sequence[str], order: Sequence[str], /, **columns: Running) -> DataFrame:
     """``running`` for a frame that has been through ``with_ranges`` and is cheap to read twice."""
+    withins = list(dict.fromkeys(column.within for column in columns.values()))
+    finest = [*by, *dict.fromkeys(chain(*withins)), RANGE]
+    totals = summarise(ranged, finest, **{f"_{name}": f"{c.aggregate}({c.expression})" for name, c in columns.items()})
+    if len(withins) > 1:
+        totals = pin(totals)
     carried = ranged
-    for within in dict.fromkeys(column.within for column in columns.values()):
-        scope = [*by, *within]
-        carries = _carries(ranged, scope, {name: c for name, c in columns.items() if c.within == within})
+    for within in withins:
+        scope, own = [*by, *within], {name: c for name, c in columns.items() if c.within == within}
+        merged = {f"_{name}": f"{c.aggregate}(_{name})" for name, c in own.items()}
+        carries = _carries(summarise(totals, [*scope, RANGE], **merged) if len(withins) > 1 else totals, scope, own)
         carried = join_keeping_nulls(carried, F.broadcast(carries), [*scope, RANGE], "left")
     return carried.selectExpr(
         *(name for name in ranged.columns if name != RANGE),
@@ -118,14 +125,11 @@ def running_in_ranges(ranged: DataFrame, by: Sequence[str], order: Sequence[str]
     )
 
 
-def _carries(ranged: DataFrame, scope: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+def _carries(totals: DataFrame, scope: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """What each range gets from the others of its group.
 
     Only groups that straddle a cut need a row, so there are at most two rows per cut however many groups exist.
     """
-    totals = summarise(
-        ranged, [*scope, RANGE], **{f"_{name}": f"{c.aggregate}({c.expression})" for name, c in columns.items()}
-    )
     carries = [f"{column.carry(f'_{name}', scope)} AS _{name}_carry" for name, column in columns.items()]
     spanning = totals.selectExpr(*scope, RANGE, *carries, f"count(*) {_window(scope)} AS _n_ranges")
     return spanning.where("_n_ranges > 1").drop("_n_ranges")

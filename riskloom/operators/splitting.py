@@ -23,24 +23,27 @@ def effective_strategy(profile: Profile) -> str:
     return profile.split.strategy if profile.time_column else "stratified"
 
 
-def split_rows(rows: DataFrame, profile: Profile) -> DataFrame:
+def split_rows(rows: DataFrame, profile: Profile, sizes: tuple[int, int] | None = None) -> DataFrame:
     """Add ``split`` by the profile's strategy, and ``in_reference`` for the train rows of the drift baseline."""
     settings = profile.split
     if effective_strategy(profile) == "stratified":
         if settings.strategy == "temporal":
             log.warning("profile %s has no time column; splitting it stratified instead of by time", profile.name)
-        return stratified_split(rows, profile.id_column, settings)
+        return stratified_split(rows, profile.id_column, settings, sizes)
     split = temporal_split(rows, profile.time_column, profile.id_column, settings)
     marked = mark_sample(split, ["split", LABEL], profile.id_column, settings.reference_share, settings.seed)
     return extend(marked, in_reference="sampled AND split = 'train'").drop("sampled")
 
 
-def stratified_split(rows: DataFrame, id_column: str, settings: SplitSettings) -> DataFrame:
+def stratified_split(
+    rows: DataFrame, id_column: str, settings: SplitSettings, sizes: tuple[int, int] | None = None
+) -> DataFrame:
     """Add ``split`` and ``in_reference`` at random.
 
     The test and val sizes are rounded up, and every split's positives are within 1 of its proportional share.
+    ``sizes`` are the numbers of rows and of positives, if they are known already.
     """
-    n_rows, n_positives = summarise(rows, [], n_rows="count(*)", n_positives=f"count_if({LABEL} = 1)").first()
+    n_rows, n_positives = sizes or summarise(rows, [], n_rows="count(*)", n_positives=f"count_if({LABEL} = 1)").first()
     test_share, val_share = exact_share(settings.test_size), exact_share(settings.val_size)
     n_test = math.ceil(n_rows * test_share)
     n_held_out = n_test + math.ceil((n_rows - n_test) * val_share / (1 - test_share))

@@ -9,7 +9,7 @@ from riskloom.functions.text import string
 from riskloom.jobs import job
 from riskloom.operators import sampling, splitting
 from riskloom.operators.balance import with_row_weights
-from riskloom.operators.duplicates import drop_copies, removal_report
+from riskloom.operators.duplicates import REMOVAL_COUNTS, drop_copies, removal_report
 from riskloom.operators.joins import look_up
 from riskloom.operators.ordering import Running, running
 from riskloom.operators.scaling import Scaler, estimate_scaler_table, fit_scaler_table
@@ -21,6 +21,17 @@ from riskloom.sources.datasets import LAST_TRAIN_STEP, canonical_rows, labelled_
 from riskloom.sources.storage import Location, output_folder, pin, pin_columns
 from riskloom.sources.tables import read_table
 
+_CLEAN_COUNTS = {**REMOVAL_COUNTS, "n_positives": f"count_if({LABEL} = 1)"}
+_SPLIT_COUNTS = {
+    name: sql
+    for split in splitting.SPLITS
+    for name, sql in (
+        (f"n_{split}", f"count_if(split = '{split}')"),
+        (f"n_{split}_positives", f"count_if(split = '{split}' AND {LABEL} = 1)"),
+        (f"{split}_positive_rate", f"coalesce(avg(if(split = '{split}', {LABEL}, NULL)), 0)"),
+    )
+}
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -37,30 +48,37 @@ class Prepared:
 
 def clean_rows(rows: DataFrame, profile: Profile, out: Location | None = None) -> DataFrame:
     """The valid canonical rows, each once, with ``n_copies``. They are stored in ``out``, or else the shared folder."""
-    valid = extend(rows.where(is_valid(profile)), **{LABEL: f"int({LABEL})"})
-    distinct = drop_copies(valid, profile.columns, profile.id_column)
+    distinct = _valid_once(rows, profile)
     return (out / "clean_rows").write_table(distinct) if out else pin_columns(distinct)
 
 
-def prepare(clean: DataFrame, profile: Profile) -> Prepared:
+def _valid_once(rows: DataFrame, profile: Profile) -> DataFrame:
+    valid = extend(rows.where(is_valid(profile)), **{LABEL: f"int({LABEL})"})
+    return drop_copies(valid, profile.columns, profile.id_column)
+
+
+def prepare(clean: DataFrame, profile: Profile, sizes: tuple[int, int] | None = None) -> Prepared:
     """Split clean rows and fit the scaler."""
-    rows = splitting.split_rows(clean.drop("n_copies"), profile)
+    rows = splitting.split_rows(clean.drop("n_copies"), profile, sizes)
     return Prepared(rows, Scaler.fit(rows.where("split = 'train'"), profile.scaled))
 
 
 def preprocess(rows: DataFrame, profile: Profile, out: Location) -> Prepared:
-    """Prepare canonical rows and write the scaled splits, the drift reference, the scaler and two reports."""
-    clean = clean_rows(rows, profile, out)
-    prepared = prepare(clean, profile)
-    scaled = prepared.scaled
+    """Prepare canonical rows and write the scaled splits, the drift reference, the scaler and two reports.
+
+    All counts are taken while the tables are written.
+    """
+    clean, counts = (out / "clean_rows").write_counted(_valid_once(rows, profile), **_CLEAN_COUNTS)
+    (out / "duplicates_report.json").write_document(counts)
+    prepared = prepare(clean, profile, (counts["n_kept"], counts["n_positives"]))
     prepared.scaler.save(out)
-    concurrently(
+    scaled = prepared.scaled
+    (_, sizes), _ = concurrently(
         out.spark,
-        lambda: (out / "splits").write_table(scaled.drop("in_reference"), ["split"]),
+        lambda: (out / "splits").write_counted(scaled.drop("in_reference"), ["split"], **_SPLIT_COUNTS),
         lambda: (out / "reference").write_table(scaled.where("in_reference").drop("split", "in_reference")),
-        lambda: (out / "duplicates_report").write_json(removal_report(clean)),
-        lambda: (out / "split_report").write_json(splitting.split_summary(prepared.rows)),
     )
+    (out / "split_report.json").write_document(sizes)
     return prepared
 
 

@@ -21,7 +21,6 @@ from riskloom.operators.calibration import fit_levels
 from riskloom.operators.gates import benchmark_failures, comparison_table, duel
 from riskloom.operators.metrics import confusion_cells, metric_suite, outcomes_at
 from riskloom.operators.scaling import Scaler
-from riskloom.operators.splitting import SPLITS
 from riskloom.operators.thresholds import DEFAULT_THRESHOLD, choose_thresholds
 from riskloom.operators.validation import is_valid, table_report
 from riskloom.plans.preprocessing import preprocess, read_splits
@@ -83,8 +82,8 @@ class TrainingRun:
         """Write the splits, the drift reference and the scaler."""
 
         def work() -> Result:
-            rows = preprocess(self.rows, self.profile, self.out).rows
-            return rows.selectExpr(*(f"count_if(split = '{name}') AS n_{name}" for name in SPLITS)).first().asDict()
+            preprocess(self.rows, self.profile, self.out)
+            return (self.out / "split_report.json").read_document()
 
         profile = self.profile
         return self.stage("preprocess", [asdict(profile.split), profile.scaled, profile.time_column], work)

@@ -72,6 +72,14 @@ class Location:
         table = self.read_table(frame.schema)
         return table.selectExpr(*(f"`{name}`" for name in frame.columns)) if partition_by else table
 
+    def write_counted(
+        self, frame: DataFrame, partition_by: Sequence[str] = (), /, **aggregates: str
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """``write_table``, with some aggregates of the rows taken on the way."""
+        totals = Observation()
+        observed = frame.observe(totals, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+        return self.write_table(observed, partition_by), totals.get
+
     def write_partitions(self, frame: DataFrame, partition_by: Sequence[str]) -> None:
         """Write the Parquet partitions for which the frame has rows, and leave all others as they are."""
         self._writer(frame, partition_by).option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -114,7 +114,7 @@ def test_card_preprocessing_scales_by_train_and_writes_its_outputs(spark, small_
         written = pq.read_table(tmp_path / "splits" / f"split={name}").to_pylist()
         assert {(row["txn_id"], row["amount"]) for row in written} == {(r["txn_id"], r["amount_scaled"]) for r in split}
     assert pq.read_table(tmp_path / "reference").num_rows == sum(row["in_reference"] for row in rows)
-    removed = spark.read.json(str(tmp_path / "duplicates_report")).first().n_removed
+    removed = spark.read.json(str(tmp_path / "duplicates_report.json")).first().n_removed
     quarantined = pq.read_table(tmp_path / "quarantine").num_rows
     assert len(rows) + removed + quarantined == len(table_rows(small_data, "card_txns"))
 
