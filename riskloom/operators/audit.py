@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.calendar import utc_date, utc_hour
-from riskloom.functions.frames import extend, summarise
-from riskloom.functions.numbers import INFINITY, double
+from riskloom.functions.frames import compute_once, extend, summarise
+from riskloom.functions.numbers import INFINITY, double, is_blank
 from riskloom.functions.text import string
 from riskloom.operators.joins import measure
 
@@ -42,6 +42,21 @@ def alert_rates(sums: DataFrame) -> DataFrame:
     return rates.drop("n_probabilities", "probability_sum")
 
 
+def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
+    """Each JSON ``line`` that is not blank as a ``record``, or else its text and the ``reason`` against it."""
+    options = "map('columnNameOfCorruptRecord', 'unreadable', 'timeZone', 'UTC')"
+    filled = lines.where(f"NOT {is_blank('line')}")
+    judged = extend(
+        compute_once(filled, "record", f"from_json(line, '{schema}, unreadable string', {options})"),
+        reason="""CASE
+            WHEN record.request_id IS NOT NULL AND record.logged_at IS NULL THEN 'no_time'
+            WHEN record.unreadable IS NOT NULL THEN 'malformed'
+            WHEN record.request_id IS NULL THEN 'no_request'
+        END""",
+    )
+    return extend(judged, line="if(reason IS NULL, NULL, line)")
+
+
 def first_records(counted: DataFrame) -> DataFrame:
     """Each request's earliest record and the sum of ``n_records``. Results can be merged by applying it again."""
     firsts = summarise(

@@ -18,6 +18,7 @@ SCHEMAS = {
         "request_id string, logged_at timestamp, input_hash string, fraud_probability double, is_fraud boolean, "
         "latency_ms double, model_version string"
     ),
+    "audit_json_lines": "file_name string, line_no bigint, line string, shipment_no int",
     "label_events": "event_id bigint, request_id string, labelled_at timestamp, y_true int, channel string",
     "registry_events": (
         "change_id bigint, model_name string, model_version int, run_id bigint, changed_at timestamp, stage string"

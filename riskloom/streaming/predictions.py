@@ -11,7 +11,7 @@ from riskloom.operators import audit
 from riskloom.operators.labels import HAS_LABEL, LABEL_KEY, MATCH_HOURS, PREDICTION_KEY, match_labels
 from riskloom.session import concurrently
 from riskloom.sources.daily import DailyTable, shifted
-from riskloom.sources.storage import output_folder
+from riskloom.sources.storage import output_folder, pin
 from riskloom.sources.tables import SCHEMAS, stream_table
 from riskloom.sources.upsert import UpsertTable
 from riskloom.streaming.runner import drain
@@ -77,6 +77,29 @@ def gather_audit_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return central.read()
 
 
+@job()
+def gather_audit_shipments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gather the audit lines that replicas ship into one record per request, whichever shipment brings them.
+
+    Blank lines are skipped. A line that is no JSON record, or lacks its request or a valid time, is set aside with
+    its place and the reason.
+    """
+    out = output_folder(spark, out_dir)
+    central = UpsertTable(out / "shipped_audit", _CENTRAL_AUDIT, audit.first_records)
+    refused = UpsertTable(out / "refused_audit_lines", f"{SCHEMAS['audit_json_lines']}, reason string")
+
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        parsed = pin(audit.parse_lines(lines, SCHEMAS["audit_log"]))
+        concurrently(
+            spark,
+            lambda: central.upsert(batch_id, parsed.where("reason IS NULL").selectExpr("record.*", "1L AS n_records")),
+            lambda: refused.upsert(batch_id, parsed.where("reason IS NOT NULL")),
+        )
+
+    drain(stream_table(spark, data_dir, "audit_json_lines"), out / "shipments_checkpoint", merge)
+    return central.read()
+
+
 @job()
 def label_join_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match predictions with the labels that follow within thirty days, whichever of the two arrives first.

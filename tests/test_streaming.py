@@ -79,6 +79,20 @@ def test_audit_lines_merge_into_one_record_per_request(spark, tmp_path):
     assert pq.read_table(out / "unreadable_lines").num_rows == 1
 
 
+def test_shipments_merge_and_faulty_lines_are_set_aside(spark, tmp_path, monkeypatch):
+    # Made-up audit lines, most of them deliberately faulty.
+    first = '{"logged_at": "2024-01-01T00:00:05Z", "request_id": "a", "fraud_probability": NaN, "extra": 1}'
+    faulty = [None, " ", first[:12], '{"request_id": "b", "logged_at": "2024-02-31T00:00:00Z"}', '{"is_fraud": true}']
+    monkeypatch.setattr(tables, "FILES_PER_BATCH", 1)
+    for lines in ([first, *faulty], [first, first.replace(":05Z", ":02Z")]):
+        rows = [{"line_no": number, "line": line} for number, line in enumerate(lines, 1)]
+        add_rows(tmp_path, "audit_json_lines", rows, SCHEMAS["audit_json_lines"])
+    (record,) = rows_of(predictions.gather_audit_shipments(spark, str(tmp_path), str(tmp_path / "out")))
+    assert (record["request_id"], record["logged_at"].second, record["n_records"]) == ("a", 2, 3)
+    refused = pq.read_table(tmp_path / "out/refused_audit_lines").to_pylist()
+    assert {row["line_no"]: row["reason"] for row in refused} == {4: "malformed", 5: "no_time", 6: "no_request"}
+
+
 def test_windows_close_with_the_watermark_and_ignore_later_rows(spark, tmp_path):
     def deliver(*hours):
         records = [

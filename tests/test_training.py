@@ -120,6 +120,10 @@ def test_drift_leads_to_one_training_and_at_most_one_promotion(spark, small_data
     assert stages == {4: "Archived", 5: "Production"}
     assert registry.history.read().count() == 4
 
+    monkeypatch.undo()
+    assert act(retrain_share=0.0, benchmarks={}, promotion_margin=1.0, threshold={"min_recall": 1.0}) == "keep"
+    assert json.loads((tmp_path / "challenger/stages/champion.json").read_text())["result"] == {"champion_version": 5}
+
 
 def test_a_first_model_goes_into_service(spark, small_data):
     answers = rows_of(training.train_register_serve(spark, small_data, profile=small(training.FIRST_RELEASE)))
