@@ -97,8 +97,12 @@ class Registry:
         version = self.latest_version(model_name, stage)
         if version is None:
             raise LookupError(f"no version of {model_name} is in {stage}")
+        return self.load_version(model_name, version)
+
+    def load_version(self, model_name: str, version: int) -> Bundle:
+        """A version's bundle. It is an error if only its history is known."""
         if (bundle := self.stored(model_name, version)) is None:
-            raise LookupError(f"version {version} of {model_name} is in {stage}, but its model is not in the registry")
+            raise LookupError(f"version {version} of {model_name} is known, but its model is not in the registry")
         return bundle
 
     def stored(self, model_name: str, version: int) -> Bundle | None:

@@ -146,7 +146,7 @@ def retrain_on_drift(
         registry = Registry.within(out)
         version = run.stage("champion", [], partial(_version_in_production, registry, profile))["champion_version"]
         if version is not None:
-            champion = registry.stored(profile.model_name, version) or registry.load(profile.model_name)
+            champion = registry.load_version(profile.model_name, version)
         else:
             champion = stored_bundles(spark, data_dir).get("champion") if profile.name == CARD.name else None
         release = partial(_release_if_better, run, run_id, metrics, champion, registry)

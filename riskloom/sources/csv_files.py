@@ -64,8 +64,8 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_parts(folder: Location) -> DataFrame:
     """The lines that ``write_cells`` and ``append_lines`` wrote, numbered within each ``part`` of a file."""
-    text = folder.spark.read.schema("value string, file_name string, part bigint").text(folder.path)
-    return _number_lines(text, file_name="coalesce(file_name, '')", part="part")
+    text = folder.spark.read.schema("value string, file_name string, part string").text(folder.path)
+    return _number_lines(text, file_name="coalesce(file_name, '')", part="bigint(part)")
 
 
 def written_places(cells: DataFrame) -> DataFrame:

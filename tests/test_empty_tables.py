@@ -1,16 +1,19 @@
 """Jobs that answer for a fixed set of columns, features or splits still do so without any rows."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.plans import evaluation, exploration, monitoring, preprocessing, validation
+from riskloom.plans import evaluation, exploration, monitoring, preprocessing, training, validation
+from riskloom.profiles import CREDIT
 from tests.helpers import add_file, rows_of
 
 
 @pytest.fixture(scope="module")
 def empty_data(tiny_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in ("card_txns", "credit_accounts", "chain_features", "chain_classes"):
+    for name in ("card_txns", "card_csv_lines", "credit_accounts", "chain_features", "chain_classes"):
         add_file(folder, name, pq.read_schema(f"{tiny_data}/{name}.parquet").empty_table())
     add_file(folder, "model_bundles", pq.read_table(f"{tiny_data}/model_bundles.parquet"))
     return str(folder)
@@ -23,6 +26,9 @@ def empty_data(tiny_data, tmp_path_factory):
         (exploration.explore_cards, "n_values", 2),
         (preprocessing.fit_robust_scaler, "n_values", 165),
         (preprocessing.temporal_split_summary, "n_rows", 3),
+        (preprocessing.preprocess_cards, "txn_id", 0),
+        (partial(training.score_registered_profiles, profile=CREDIT), "row_id", 0),
+        (training.train_from_card_files, "line_no", 0),
         (evaluation.evaluate_holdout, "support_fraud", 1),
         (monitoring.weekly_drift_decisions, "n_current", 0),
     ],

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.models.registry import Registry
+from riskloom.operators.validation import ValidationError
 from riskloom.plans import analysis, experiments, release, serving, training, training_run
 from riskloom.plans.preprocessing import clean_rows, prepare
 from riskloom.profiles import CARD, CARD_DELIVERY, CHAIN, CREDIT
@@ -96,6 +97,12 @@ def test_failed_validation_stops_the_run(spark, tiny_data, tmp_path):
     assert not (tmp_path / "splits").exists()
 
 
+def test_strict_training_stops_at_faulty_rows_after_its_report(spark, tiny_data, tmp_path):
+    with pytest.raises(ValidationError, match="bad_feature"):
+        training.train_card_model(spark, tiny_data, str(tmp_path), strict=True)
+    assert (tmp_path / "raw_validation_report/_SUCCESS").exists() and not (tmp_path / "splits").exists()
+
+
 def test_a_profile_trains_with_its_own_weight_in_its_own_folder(spark, small_data, tmp_path):
     (result,) = rows_of(training.train_all_profiles(spark, small_data, str(tmp_path), small(CREDIT)))
     labels = pq.read_table(tmp_path / "credit/splits/split=train")["y_true"].to_pylist()
