@@ -12,15 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged, WordCache, chunk_bounds, offsets_of, place_in_run, ranges
 from riskloom.session import share
 
-# The byte-level format's rule for cutting a text into words, and the bytes that it writes as themselves.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The byte-level format's rule for cutting ASCII text into words, and the bytes that it writes as themselves.
+WORD_PATTERN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -35,6 +35,7 @@ class BytePairCodec:
     merged_ids: np.ndarray
     token_bytes: Ragged
     added_tokens: dict[str, int]
+    stand_ins: str = field(repr=False)
     _cache: WordCache = field(default_factory=WordCache, repr=False)
 
     @classmethod
@@ -59,6 +60,7 @@ class BytePairCodec:
             merged_ids=np.array([vocabulary[left + right] for left, right in merges], np.int32),
             token_bytes=Ragged.of([spelling.get(number, b"") for number in range(max(spelling) + 1)], np.uint8),
             added_tokens=added,
+            stand_ins=_ascii_stand_ins(),
         )
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -85,17 +87,21 @@ class BytePairCodec:
         return ids.take(coded.indices.to_numpy()[n_added:]).joined(offsets)
 
     def _split(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        find_words = regex.compile(WORD_PATTERN).findall
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
         added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         words: list[str] = []
         offsets = [0]
         for text in texts:
             for index, part in enumerate(added.split(text)):
-                words += [part] if index % 2 else find_words(part, concurrent=False)
+                words += [part] if index % 2 else self._words_of(part)
             offsets.append(len(words))
         return words, np.array(offsets)
 
+    def _words_of(self, text: str) -> list[str]:
+        if text.isascii():
+            return WORD_PATTERN.findall(text)
+        return [text[word.start() : word.end()] for word in WORD_PATTERN.finditer(text.translate(self.stand_ins))]
+
     def _ranks_at(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each of these positions."""
         following = np.minimum(at + 1, len(symbols) - 1)
@@ -178,6 +184,15 @@ def encode_and_decode(
     return docs.withColumn(result_col, encode(F.col(text_col).cast("string")))
 
 
+def _ascii_stand_ins() -> str:
+    """For each code point of the planes that have letters, an ASCII letter, digit, blank or sign of the same class."""
+    points = np.arange(0x80, 0x40000, dtype="<u4")
+    characters = pa.array(np.where((points >= 0xD800) & (points < 0xE000), 0xFFFD, points).astype("<u4").view("<U1"))
+    classes = (pc.utf8_is_alpha, pc.utf8_is_numeric, pc.utf8_is_space)
+    flags = [is_in_class(characters).to_numpy(zero_copy_only=False) for is_in_class in classes]
+    return (bytes(range(0x80)) + np.select(flags, list(b"x0\t"), ord("!")).astype(np.uint8).tobytes()).decode()
+
+
 def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each space that touches a visible ASCII character; no word reaches across such a cut.
 

@@ -1,12 +1,13 @@
 import hashlib
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from riskloom.llm import arrays
 from riskloom.llm.bpe import BytePairCodec, decode_ids, encode_texts
@@ -15,8 +16,7 @@ from tests.helpers import table_rows
 from tests.llm.corpora import CLASHING, frame_of, in_order, tuples_of
 
 AWKWARD = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "'", "'s", "'LL", "<|endoftext|>", "<|", "aa", "0", "é", "😀"]
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
-TEXTS = st.lists(st.one_of(st.sampled_from(AWKWARD), st.text(ASSIGNED, max_size=4))).map("".join)
+TEXTS = st.lists(st.one_of(st.sampled_from(AWKWARD), st.text(max_size=4))).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,14 @@ def test_any_text_is_encoded_as_the_library_does(codec, library, texts):
     assert_like_the_library(codec, library, texts)
 
 
+def test_every_character_is_classed_as_the_library_does(codec):
+    characters = "".join(chr(point) for point in range(0x80, 0x110000) if not 0xD800 <= point < 0xE000)
+    classes = characters.translate(codec.stand_ins)
+    for pattern, stand_in in ((r"\p{L}+", "x"), (r"\p{N}+", "0"), (r"\s+", "\t")):
+        found = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(characters)
+        assert [span for _, span in found] == [run.span() for run in re.finditer(f"{stand_in}+", classes)]
+
+
 def test_very_long_words_merge_in_blocks_with_the_same_result(codec, library):
     chance = random.Random(0)
     runs = "".join(mark * chance.randrange(1, 400) for mark in chance.choices("-=.*", k=200))
