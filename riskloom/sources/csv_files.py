@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.frames import compute_once, extend, summarise
+from riskloom.functions.frames import compute_once, extend, literal_rows, summarise
 from riskloom.functions.numbers import finite_or_null, is_blank, is_finite, parse_doubles
 from riskloom.functions.text import strings
 from riskloom.operators.joins import look_up
@@ -65,6 +65,8 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_parts(folder: Location) -> DataFrame:
     """The lines that ``write_cells`` and ``append_lines`` wrote, numbered within each ``part`` of a file."""
     text = folder.spark.read.schema("value string, file_name string, part string").text(folder.path)
+    if not text.inputFiles():
+        return literal_rows(folder.spark, [], "file_name string, part bigint, line_no bigint, line string")
     return _number_lines(text, file_name="coalesce(file_name, '')", part="bigint(part)")
 
 
