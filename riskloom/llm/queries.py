@@ -6,15 +6,17 @@ Texts and token ids appear as digests here; the operators themselves return them
 import hashlib
 import os
 import zlib
+from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.frames import summarise
 from riskloom.llm.arrays import Ragged
-from riskloom.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from riskloom.llm.bpe import BytePairCodec, encode_and_decode
 from riskloom.llm.chat import format_conversations, read_windows
 from riskloom.llm.decontamination import flag_contamination
 from riskloom.llm.embeddings import embedding_groups
@@ -114,12 +116,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode every document and decode it again, reporting digests of the ids and of the decoded text."""
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir))
     docs = use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return decode_ids(encode_texts(docs, codec), codec, text_col="decoded").select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(tokens: pa.Array) -> pa.Array:
+        ids = Ragged.from_lists(tokens.field("ids"))
+        columns = {
+            "n_tokens": ids.lengths,
+            "ids_sha256": _sha256(own.astype("<u4") for own in ids),
+            "decoded_sha256": _sha256(Ragged.from_strings(tokens.field("text"))),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    return encode_and_decode(docs, codec).withColumn("digests", digests("tokens")).select("doc_id", "digests.*")
 
 
 def token_files(
@@ -137,12 +145,8 @@ def token_files(
     )
 
 
-def _ids_sha256(column: str) -> Column:
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in Ragged.from_lists(lists)], "string")
-
-    return digest(column)
+def _sha256(contents: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
 
 
 def _ids_crc32(column: str) -> Column:
