@@ -5,13 +5,12 @@ Texts and token ids appear as digests here; the operators themselves return them
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.frames import summarise
@@ -137,21 +136,10 @@ def token_files(
     encoder = TextEncoder(tokenizer_file(WORD_LEVEL_TOKENIZER, tokenizer_dir), by_word=True)
     folder = output_folder(spark, out_dir).path
     write_token_files(read_table(spark, data_dir, "documents"), folder, encoder, Layout(END_OF_DOCUMENT))
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_crc32("token_ids").alias("ids_crc32"),
+    return read_token_files(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 
 def _sha256(contents: Iterable[np.ndarray]) -> pa.Array:
     return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
-
-
-def _ids_crc32(column: str) -> Column:
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.astype("<u4")) for ids in Ragged.from_lists(lists)], "int64")
-
-    return checksum(column)

@@ -23,7 +23,6 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark import TaskContext
@@ -33,12 +32,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from riskloom.functions.frames import extend
-from riskloom.llm.arrays import Ragged, chunk_bounds, split_words
+from riskloom.llm.arrays import Ragged, WordCache, chunk_bounds, split_words
 from riskloom.session import share
 from riskloom.sources.storage import Location
 
 MANIFEST = "manifest"
-MAX_CACHED_WORDS = 1 << 20
 _FILE_ROW = pa.schema(
     {
         "shard": pa.int32(),
@@ -79,8 +77,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self._by_word = by_word
-        self._cached_words = pa.array([], pa.large_string())
-        self._cached_ids = Ragged.of([])
+        self._cache = WordCache()
         probe = " One,  two\n3\tfour's "
         if by_word and not np.array_equal(self._each([probe]).values, self._each(probe.split()).values):
             raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
@@ -89,24 +86,12 @@ class TextEncoder:
         """The ids of each text; a null text has none."""
         if not self._by_word:
             return self._each(texts.fill_null("").to_pylist())
-        words, offsets = split_words(texts.cast(pa.large_string()))
-        coded = words.dictionary_encode()
-        return self._word_ids(coded.dictionary).take(coded.indices.to_numpy()).joined(offsets)
+        words, offsets = split_words(texts)
+        return self._cache.ids_of(words, self._each).joined(offsets)
 
     def _each(self, texts: list[str]) -> Ragged:
         return Ragged.of([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts])
 
-    def _word_ids(self, words: pa.Array) -> Ragged:
-        found = pc.index_in(self._cached_words, value_set=words).fill_null(-1).to_numpy()
-        slots = np.full(len(words), -1)
-        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
-        unseen = words.filter(slots < 0)
-        slots[slots < 0] = len(self._cached_words) + np.arange(len(unseen))
-        ids = self._cached_ids + self._each(unseen.to_pylist())
-        if len(ids) <= MAX_CACHED_WORDS:
-            self._cached_words, self._cached_ids = pa.concat_arrays([self._cached_words, unseen]), ids
-        return ids.take(slots)
-
 
 def write_token_files(
     docs: DataFrame, folder: str, encoder: TextEncoder, layout: Layout, id_col: str = "doc_id", text_col: str = "text"
@@ -145,18 +130,22 @@ def write_token_files(
     return (out / MANIFEST).write_table(manifest)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in the files: ``doc_id``, ``start`` (the number of ids before it) and ``token_ids``."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """The documents in the files: ``doc_id``, ``start`` (the number of ids before it) and ``token_ids``.
+
+    The ids are an array, or ``as_bytes`` a string of little-endian unsigned 32-bit integers.
+    """
     out = Location(spark, folder)
     source = out.qualified_path()
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_documents(f"{source}/{file['file_name']}", file["first_token"])
+            yield from _read_documents(f"{source}/{file['file_name']}", file["first_token"], as_bytes)
 
     files = (out / MANIFEST).read_table().select("file_name", "first_token")
     one_per_task = files.repartitionByRange(max(files.count(), 1), "first_token")
-    return one_per_task.mapInArrow(read_files, "doc_id long, start long, token_ids array<int>")
+    ids_type = "binary" if as_bytes else "array<int>"
+    return one_per_task.mapInArrow(read_files, f"doc_id long, start long, token_ids {ids_type}")
 
 
 class TokenSequences:
@@ -244,14 +233,16 @@ def _sequences(ids: np.ndarray, is_end: np.ndarray, doc_ids: pa.Array, layout: L
     return pa.record_batch({**columns, "doc_ids": pa.ListArray.from_arrays(ended_before.astype(np.int32), doc_ids)})
 
 
-def _read_documents(uri: str, start: int) -> Iterator[pa.RecordBatch]:
+def _read_documents(uri: str, start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     unfinished = np.empty(0, np.int32)
     with _open(uri) as source:
         for batch in pa.ipc.open_stream(source):
             ends = np.flatnonzero(batch["document_end"].flatten().to_numpy(zero_copy_only=False))
             offsets = np.concatenate([[0], len(unfinished) + ends + 1])
             ids = np.concatenate([unfinished, batch["input_ids"].flatten().to_numpy()], dtype=np.int32)
-            token_ids = Ragged(ids[: offsets[-1]], offsets).to_lists()
+            whole = Ragged(ids[: offsets[-1]], offsets)
+            packed = (own.astype("<u4").tobytes() for own in whole)
+            token_ids = pa.array(packed, pa.binary()) if as_bytes else whole.to_lists()
             doc_ids = batch["doc_ids"].flatten()
             yield pa.record_batch({"doc_id": doc_ids, "start": start + offsets[:-1], "token_ids": token_ids})
             unfinished, start = ids[offsets[-1] :], start + offsets[-1]
