@@ -70,7 +70,8 @@ def drop_repeated_substrings(
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded_anchors(rows, min_words))
 
     anchors = rows.mapInArrow(lambda batches: _anchors(batches, min_words, crowded.value), "anchor long, doc_id long")
-    compared = extend(anchors, is_shared="min(doc_id) OVER (PARTITION BY anchor) < max(doc_id) OVER (PARTITION BY anchor)")
+    is_shared = "min(doc_id) OVER (PARTITION BY anchor) < max(doc_id) OVER (PARTITION BY anchor)"
+    compared = extend(anchors, is_shared=is_shared)
     shared = summarise(compared.where("is_shared"), ["doc_id"], anchors="collect_list(anchor)")
 
     # Both joins with ``rows`` are left joins on the same columns, so Spark shuffles the texts once for the two.
@@ -109,15 +110,19 @@ class _Windows:
         return np.searchsorted(self.offsets, positions, side="right") - 1
 
     def passages(
-        self, routes: np.ndarray, starts: np.ndarray, stops: np.ndarray, settled: bool = False
+        self, routes: np.ndarray, starts: np.ndarray, stops: np.ndarray, max_words: int
     ) -> Iterator[pa.RecordBatch]:
-        """These word ranges as passages. A ``settled`` one is known to be a repeat and carries no words."""
+        """These word ranges as passages that spell out at most ``max_words``.
+
+        A longer range must be covered by copies of the window that is spelled out. With no words at all, a passage
+        is one that is already known to be a repeat.
+        """
         for first in range(0, len(starts), _PASSAGES_AT_ONCE):
             route, start, stop = (column[first : first + _PASSAGES_AT_ONCE] for column in (routes, starts, stops))
             rows = self.rows_at(start)
             place = [self.chunk["doc_id"].take(rows), self.chunk["variant"].take(rows)]
             place += [start - self.offsets[rows], stop - self.offsets[rows]]
-            words = pa.nulls(len(start), pa.string()) if settled else self._spell(start, stop - start)
+            words = self._spell(start, np.minimum(stop - start, max_words)) if max_words else pa.nulls(len(start))
             yield pa.record_batch([route, *place, words], schema=_PASSAGES)
 
     def _spell(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -152,25 +157,28 @@ def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def _anchors(batches: Iterable[pa.RecordBatch], width: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct anchors, without the crowded ones."""
     for windows in _windows_of(batches, width):
+        rows = windows.rows_at(windows.starts)
         plain = ~_is_among(windows.anchors, crowded)
-        doc_ids = windows.chunk["doc_id"].take(windows.rows_at(windows.starts[plain]))
-        yield pa.record_batch({"anchor": windows.anchors[plain], "doc_id": doc_ids})
+        order = np.argsort(windows.anchors, kind="stable")
+        plain[order[1:]] &= (np.diff(windows.anchors[order]) != 0) | (np.diff(rows[order]) != 0)
+        yield pa.record_batch({"anchor": windows.anchors[plain], "doc_id": windows.chunk["doc_id"].take(rows[plain])})
 
 
 def _crowded_anchors(rows: DataFrame, width: int) -> np.ndarray:
     """The most common anchors of a sample, sorted. They decide how work is shared, never a result."""
     sample = rows.sample(CROWDED_SAMPLE, seed=0)
     anchors = sample.mapInArrow(lambda batches: _anchors(batches, width, np.empty(0)), "anchor long, doc_id long")
-    counts = anchors.distinct().groupBy("anchor").count().where(f"count >= {CROWDED_DOCUMENTS * CROWDED_SAMPLE}")
+    counts = anchors.groupBy("anchor").count().where(f"count >= {CROWDED_DOCUMENTS * CROWDED_SAMPLE}")
     return np.sort(counts.orderBy(F.desc("count")).limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy())
 
 
 def _passages(batches: Iterable[pa.RecordBatch], width: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     for windows in _windows_of(batches, width):
         shared = pc.is_in(windows.anchors, value_set=windows.chunk["anchors"].flatten()).to_numpy(zero_copy_only=False)
-        starts = windows.starts[shared]
-        yield from windows.passages(windows.anchors[shared], starts, starts + windows.counts[shared] + width - 1)
+        starts, stops = windows.starts[shared], (windows.starts + windows.counts + width - 1)[shared]
+        yield from windows.passages(windows.anchors[shared], starts, stops, WINDOWS_PER_PASSAGE + width)
         is_crowded = _is_among(windows.anchors, crowded)
         if is_crowded.any():
             yield from _single_windows(windows, ranges(windows.starts[is_crowded], windows.counts[is_crowded]))
@@ -186,13 +194,19 @@ def _single_windows(windows: _Windows, starts: np.ndarray) -> Iterator[pa.Record
     by_document = np.argsort(doc_ids, kind="stable")
     distinct, firsts = np.unique(routes[by_document], return_index=True)
     earliest = by_document[firsts][np.searchsorted(distinct, routes)]
-    settled = doc_ids > doc_ids[earliest]
+    is_copy = np.ones(len(starts), bool)
     for skip in range(windows.width):
         same = pc.equal(windows.words.take(starts + skip), windows.words.take(starts[earliest] + skip))
-        settled &= same.to_numpy(zero_copy_only=False)
-    yield from windows.passages(routes[~settled], starts[~settled], starts[~settled] + windows.width)
+        is_copy &= same.to_numpy(zero_copy_only=False)
+    settled = is_copy & (doc_ids > doc_ids[earliest])
     begins, stops = _join_overlaps(starts[settled], starts[settled] + windows.width)
-    yield from windows.passages(doc_ids[settled][begins], starts[settled][begins], stops, settled=True)
+    yield from windows.passages(doc_ids[settled][begins], starts[settled][begins], stops, max_words=0)
+
+    # Copies that overlap, as in one word said over and over, share their verdict and travel as one passage.
+    places = np.sort((np.where(is_copy, earliest, np.arange(len(starts))) << 32 | starts)[~settled])
+    begins, stops = _join_overlaps(places, places + windows.width)
+    first, position = places[begins], np.int64(0xFFFFFFFF)
+    yield from windows.passages(routes[first >> 32], first & position, stops & position, windows.width)
 
 
 def _join_overlaps(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,7 +250,8 @@ def _search(shard: pa.RecordBatch, width: int) -> tuple[pa.RecordBatch, pa.Recor
     begins, stops = _join_overlaps(starts, starts + lengths[starts])
     rows = np.searchsorted(streamed.offsets, starts[begins], side="right") - 1
     shift = shard["start"].to_numpy()[rows] - streamed.offsets[rows]
-    columns = [doc_ids[rows], shard["variant"].take(rows), starts[begins] + shift, stops + shift]
+    stops = np.where(stops == streamed.offsets[rows + 1], shard["stop"].to_numpy()[rows], stops + shift)
+    columns = [doc_ids[rows], shard["variant"].take(rows), starts[begins] + shift, stops]
 
     last_route = np.flatnonzero(routes == routes[-1])
     originals = last_route[np.unique(passage_no[last_route], return_index=True)[1]]

@@ -90,6 +90,8 @@ def test_crowded_anchors_and_small_shards_change_nothing(spark, many_tasks, monk
         (doc_id, " ".join([prose(doc_id, 20, 2), *common[chance.randrange(25) :], prose(-doc_id, 9, 30)]))
         for doc_id in chance.sample(range(1000), 120)
     ]
+    docs += [(1000 - n, f"{n} {chance.choice(['la ', 'la di ']) * chance.randrange(40)}end") for n in range(0, 900, 30)]
+    chance.shuffle(docs)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
     try:
         assert_like_brute_force(spark, docs, width)
