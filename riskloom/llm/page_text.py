@@ -27,6 +27,7 @@ from riskloom.llm.html_lines import IN_ARTICLE, IN_FURNITURE, IN_MAIN, IS_LINKS,
 from riskloom.operators.ordering import RANGE, with_ranges
 
 NEIGHBOURS_EACH_SIDE = 2
+MIN_PAGES_PER_RANGE = 200
 _URL = r"r'^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)'"
 _ORDER = ["host", "path", "page_id"]
 _NUMBERS = pa.list_(pa.int32())
@@ -59,7 +60,7 @@ def extract_main_text(
         host=f"nullif(lower(regexp_extract(url, {_URL}, 1)), '')",
         path=f"regexp_extract(url, {_URL}, 2)",
     )
-    ranged = with_ranges(located, _ORDER, located.count())
+    ranged = with_ranges(located, _ORDER, located.count(), MIN_PAGES_PER_RANGE)
     with_neighbours = with_guests(ranged, _ORDER, NEIGHBOURS_EACH_SIDE, NEIGHBOURS_EACH_SIDE)
     parsed = with_neighbours.withColumn("lines", read_lines(F.col("html").cast("string"))).drop("html")
     outlined = extend(
