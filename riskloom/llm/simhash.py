@@ -74,8 +74,10 @@ def drop_near_duplicates(
     It is the one with the smallest id; a null id comes last, and equal ids are decided by a hash of the text.
     """
     grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
-    keepers = grouped.where("key = keeper").select("key")
-    kept = wrap_rows(docs, key=document_key(id_col, text_col)).join(keepers, "key", "left_semi")
+    keepers = grouped.where("key = keeper").select("key").distinct()
+    # Only an inner join on keys of the very same type lets the window reuse the join's shuffle of the texts.
+    key = document_key(id_col, text_col).cast(keepers.schema["key"].dataType)
+    kept = wrap_rows(docs, key=key).join(keepers, "key")
     once = kept.withColumn("copy_no", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     return unwrap_rows(once.where("copy_no = 1"))
 

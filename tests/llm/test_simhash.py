@@ -84,6 +84,12 @@ def test_one_row_of_each_group_stays(spark):
     assert tuples_of(kept, "doc_id", "text") == in_order(ODD[index] for index in (0, 3, 5, 7, 9, 10, 12))
 
 
+def test_the_texts_are_shuffled_once(spark, many_tasks, tiny_data, capsys):
+    drop_near_duplicates(spark.read.parquet(f"{tiny_data}/documents.parquet")).explain("formatted")
+    exchanged = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum(bool(re.search("_row#|text#", columns)) for columns in exchanged) == 1
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(frame_of(spark, [])).count() == 0
 
