@@ -42,7 +42,7 @@ def measure(table: DataFrame) -> Measured:
 
 
 def join_keeping_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which null keys match each other, as they do in a ``groupBy``."""
+    """An inner, left, semi or anti equi-join in which null keys match each other, as they do in a ``groupBy``."""
     renamed = {key: f"_right_{key}" for key in on}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

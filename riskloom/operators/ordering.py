@@ -86,8 +86,8 @@ class Running:
         return f"{self.aggregate}({range_total}) {_window(scope, order, self._side, include_row=False)}"
 
     def value(self, carry: str, scope: Sequence[str], order: Sequence[str]) -> str:
-        """The aggregate within the row's range, combined with the range's carry."""
-        window = _window([*scope, RANGE], [] if self.span == "group" else order, self._side, self.span != "before")
+        """The aggregate among the rows of the same ``scope``, combined with the carry from the rest of the group."""
+        window = _window(scope, [] if self.span == "group" else order, self._side, self.span != "before")
         local = f"{self.aggregate}({self.expression}) {window}"
         if self.aggregate == "max":
             return f"greatest({carry}, {local})"
@@ -121,10 +121,30 @@ def running_in_ranges(ranged: DataFrame, by: Sequence[str], order: Sequence[str]
         carried = join_keeping_nulls(carried, F.broadcast(carries), [*scope, RANGE], "left")
     return carried.selectExpr(
         *(name for name in ranged.columns if name != RANGE),
-        *(f"{c.value(f'_{name}_carry', [*by, *c.within], order)} AS {name}" for name, c in columns.items()),
+        *(f"{c.value(f'_{name}_carry', [*by, *c.within, RANGE], order)} AS {name}" for name, c in columns.items()),
     )
 
 
+def running_by_group_size(
+    frame: DataFrame, by: Sequence[str], order: Sequence[str], min_rows: int, /, **columns: Running
+) -> list[DataFrame]:
+    """``running`` for wide rows that are cheap to read again, and that later steps group by the same keys.
+
+    The first frame has the groups that are no larger than a range. It is partitioned by group, so those steps need no
+    shuffle. Larger groups, of which there are fewer than ranges, follow in a second frame if there are any. They are
+    cut along the first column of the order.
+    """
+    n_rows = frame.count()
+    limit = max(n_rows // range_count(frame.sparkSession, n_rows, min_rows), min_rows)
+    large = measure(summarise(frame, by, _size="count(*)").where(f"_size > {limit}").drop("_size"))
+    values = [f"{c.value('NULL', [*by, *c.within], order)} AS {name}" for name, c in columns.items()]
+    if not large.n_rows:
+        return [frame.selectExpr("*", *values)]
+    whole, cut = (join_keeping_nulls(frame, large.for_join(), by, how) for how in ("anti", "semi"))
+    ranged = with_ranges(cut, [*by, order[0]], cut.count(), min_rows)
+    return [whole.selectExpr("*", *values), running_in_ranges(ranged, by, order, **columns)]
+
+
 def _carries(totals: DataFrame, scope: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """What each range gets from the others of its group.
 

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from riskloom.functions.frames import literal_rows
+from riskloom.functions.frames import literal_rows, union_all
 from riskloom.operators import joins, ordering, quantiles
 from riskloom.operators.ordering import RANGE, Running, at_ranks, running, running_in_ranges, with_ranges
 from tests.brute_force import grouped
@@ -21,14 +21,21 @@ def rows():
     return [{"key": key, "position": at, "amount": draw.randrange(-9, 9)} for key, at in zip(keys, positions)]
 
 
-def test_running_aggregates_equal_whole_group_windows(spark, rows):
+def running_in_two_frames(frame, by, order, **columns):
+    whole, cut = ordering.running_by_group_size(frame, by, order, 100, **columns)
+    assert {row.key for row in cut.collect()} == {"hot", None}
+    return union_all([whole, cut])
+
+
+@pytest.mark.parametrize("add_running", [running, running_in_two_frames])
+def test_running_aggregates_equal_whole_group_windows(spark, rows, add_running):
     expected = []
     for group in grouped(sorted(rows, key=lambda row: row["position"]), "key").values():
         amounts = [row["amount"] for row in group]
         for i, row in enumerate(group):
             sums = {"so_far": sum(amounts[: i + 1]), "rest": sum(amounts[i:]), "total": sum(amounts)}
             expected.append({**row, **sums, "record": max(amounts[:i], default=None)})
-    result = running(
+    result = add_running(
         literal_rows(spark, rows, SCHEMA),
         ["key"],
         ["position"],
