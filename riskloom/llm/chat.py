@@ -6,16 +6,18 @@ backslashes there gets one more. So no text can forge a turn, and the escaping c
 
 Prefix sums of the turns' tokens lay a conversation along a line, which is cut into cells. A window has the turns
 that end in one cell, after the system turn in force and as many of the preceding turns as fit. Those are context:
-only the new assistant turns are under the loss mask. The sums are taken in ranges and a window is bounded by the
-budget, so no task holds a whole conversation.
+only the new assistant turns are under the loss mask.
+
+Sums and windows share one shuffle by conversation. A conversation with more turns than one task should take is summed
+in ranges instead, and shuffled once more by window, which the budget bounds.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.frames import extend, summarise
+from riskloom.functions.frames import extend, summarise, union_all
 from riskloom.llm.frames import let
-from riskloom.operators.ordering import Running, running_in_ranges, with_ranges
+from riskloom.operators.ordering import Running, running_by_group_size
 
 MIN_TURNS_PER_RANGE = 500
 BEGIN = "<s>"
@@ -44,32 +46,8 @@ def format_conversations(
     if not 0 <= 2 * history_tokens < max_tokens:
         raise ValueError("history_tokens must be at least 0 and less than half of max_tokens")
     budget = max_tokens - 1
-    placed = _place_turns(_measure_turns(turns, tokens_col), budget, history_tokens)
-    # A turn is offered as history to both windows that can follow its own; they keep what fits.
-    offered = placed.selectExpr(
-        "conv_id",
-        "system",
-        "overlap",
-        "own_window",
-        "struct(start, tokens, role, piece) AS turn",
-        "explode(sequence(own_window, own_window + if(may_repeat, 2, 0))) AS window_no",
-    )
-    gathered = summarise(
-        extend(offered, new_start="if(window_no = own_window, turn.start, NULL)"),
-        ["conv_id", "window_no", "overlap"],
-        turns="sort_array(collect_list(turn))",
-        n_new_turns="int(count(new_start))",
-        first_new="min(new_start)",
-        stop="max(turn.start + turn.tokens)",
-        system="min_by(if(turn.role = 'system', NULL, struct(system.tokens, system.piece)), new_start)",
-    )
-    earliest = f"greatest(first_new - overlap, stop + coalesce(system.tokens, 0) - {budget})"
-    system = "struct(-1L AS start, system.tokens AS tokens, 'system' AS role, system.piece AS piece)"
-    retained = f"if(system.piece IS NULL, array(), array({system}))"
-    windows = extend(
-        gathered.where("n_new_turns > 0"),
-        turns=f"concat({retained}, filter(turns, turn -> turn.start >= least(first_new, {earliest})))",
-    )
+    placed = (_place_turns(part, budget, history_tokens) for part in _measure_turns(turns, tokens_col))
+    windows = union_all(_gather_windows(part, budget) for part in placed)
     return extend(_render(windows), over_budget=f"n_tokens > {max_tokens}")
 
 
@@ -97,8 +75,11 @@ def _unescape(text: str) -> str:
     return rf"regexp_replace({text}, r'([<\[])\\(?={_CONTROL_TAIL})', '$1')"
 
 
-def _measure_turns(turns: DataFrame, tokens_col: str | None) -> DataFrame:
-    """Each turn's formatted ``piece``, its ``tokens`` with the markers, and the prefix sums around it."""
+def _measure_turns(turns: DataFrame, tokens_col: str | None) -> list[DataFrame]:
+    """Each turn's formatted ``piece``, its ``tokens`` with the markers, and the prefix sums around it.
+
+    Very long conversations come in a frame of their own.
+    """
     rows = turns.select(
         "conv_id",
         "turn",
@@ -107,7 +88,7 @@ def _measure_turns(turns: DataFrame, tokens_col: str | None) -> DataFrame:
     )
     is_known = f"role IN ({', '.join(map(repr, MARKERS))})"
     counted = extend(
-        with_ranges(rows, ["conv_id", "turn"], rows.count(), MIN_TURNS_PER_RANGE),
+        rows,
         tokens=f"greatest(coalesce(tokens, regexp_count(text, r'{_TOKEN}')), 0) "
         f"+ if({is_known}, 2, 3 + regexp_count(role, r'{_TOKEN}'))",
     )
@@ -116,16 +97,17 @@ def _measure_turns(turns: DataFrame, tokens_col: str | None) -> DataFrame:
         for role, (opener, closer) in MARKERS.items()
     )
     piece = f"CASE role {known} ELSE concat('[ROLE]', {_escape('role')}, '[TEXT]', {_escape('text')}, '[/ROLE]') END"
-    summed = running_in_ranges(
+    parts = running_by_group_size(
         counted,
         ["conv_id"],
         ["turn", "role", "text"],
+        MIN_TURNS_PER_RANGE,
         stop=Running("tokens"),
         total=Running("tokens", "group"),
         system=Running(f"if(role = 'system', struct(turn, text, tokens, {piece} AS piece), NULL)", aggregate="max"),
         reserved=Running("if(role = 'system', tokens, 0)", "group", "max"),
     )
-    return extend(summed, start="stop - tokens", piece=piece)
+    return [extend(part, start="stop - tokens", piece=piece) for part in parts]
 
 
 def _place_turns(turns: DataFrame, budget: int, history_tokens: int) -> DataFrame:
@@ -148,6 +130,34 @@ def _place_turns(turns: DataFrame, budget: int, history_tokens: int) -> DataFram
     )
 
 
+def _gather_windows(placed: DataFrame, budget: int) -> DataFrame:
+    """The ``turns`` of each window. A turn is offered as history to both windows that can follow its own."""
+    offered = placed.selectExpr(
+        "conv_id",
+        "system",
+        "overlap",
+        "own_window",
+        "struct(start, tokens, role, piece) AS turn",
+        "explode(sequence(own_window, own_window + if(may_repeat, 2, 0))) AS window_no",
+    )
+    gathered = summarise(
+        extend(offered, new_start="if(window_no = own_window, turn.start, NULL)"),
+        ["conv_id", "window_no", "overlap"],
+        turns="sort_array(collect_list(turn))",
+        n_new_turns="int(count(new_start))",
+        first_new="min(new_start)",
+        stop="max(turn.start + turn.tokens)",
+        system="min_by(if(turn.role = 'system', NULL, struct(system.tokens, system.piece)), new_start)",
+    )
+    earliest = f"greatest(first_new - overlap, stop + coalesce(system.tokens, 0) - {budget})"
+    system = "struct(-1L AS start, system.tokens AS tokens, 'system' AS role, system.piece AS piece)"
+    retained = f"if(system.piece IS NULL, array(), array({system}))"
+    return extend(
+        gathered.where("n_new_turns > 0"),
+        turns=f"concat({retained}, filter(turns, turn -> turn.start >= least(first_new, {earliest})))",
+    )
+
+
 def _render(windows: DataFrame) -> DataFrame:
     opener, closer = MARKERS["assistant"]
     before = f"aggregate(slice(widths, 1, i), {len(BEGIN + opener)}, (total, width) -> total + width)"

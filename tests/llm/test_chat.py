@@ -6,6 +6,7 @@ from itertools import groupby
 
 import pytest
 
+from riskloom.llm import chat
 from riskloom.llm.chat import format_conversations, read_windows
 from riskloom.llm.queries import chat_round_trip
 from tests.llm.corpora import frame_of, tuples_of
@@ -68,7 +69,14 @@ def test_every_turn_is_new_once_and_windows_keep_the_budget(spark, many_tasks, m
         assert done == len(own)
 
 
-def test_digests_of_odd_rows(spark):
+def test_ordinary_conversations_are_shuffled_once(spark):
+    turns = frame_of(spark, [(conv_id, at, "user", "hello") for conv_id in range(20) for at in range(5)], TURNS)
+    assert chat_round_trip(turns)._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+
+
+@pytest.mark.parametrize("turns_per_range", [1, 500])
+def test_digests_of_odd_rows(spark, monkeypatch, turns_per_range):
+    monkeypatch.setattr(chat, "MIN_TURNS_PER_RANGE", turns_per_range)
     long = "word " * 100_000
     turns = [(1, 2, "assistant", long), (1, 1, "user", None), (1, None, None, "first"), (1, 3, "assistant", "é")]
     turns += [(None, 0, "user", "b"), (None, 0, "assistant", "a"), (None, 0, "assistant", "a"), (2, 0, "system", "")]
