@@ -5,15 +5,19 @@ vectors share long prefixes, so they lie close together in key order, and each i
 predecessors. The verified pairs of all passes are united into components. The number of passes grows with the table,
 which keeps the chance of finding a pair the same at every size.
 
+Shuffling every vector in every pass would cost many times the table, so the passes first carry only a sketch of sign
+bits. A vector itself travels just in those passes where its sketch is close to a new set of neighbours.
+
 A window cannot show a vector all its partners in a large group, so the links within each component are then counted
 exactly, in tiles and without listing them. Exact copies are merged first. The *core* of a large component, within half
 the threshold angle of its mean direction, is wholly linked by the triangle inequality and needs no tiles of its own.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,14 +27,17 @@ from riskloom.functions.frames import extend, summarise
 from riskloom.llm.arrays import key_runs
 from riskloom.llm.components import EDGES, Links, label_nodes, spanning_links, star_batches
 from riskloom.llm.frames import let, store_and_count, with_guests
-from riskloom.operators.joins import look_up
-from riskloom.operators.ordering import RANGE, with_ranges
+from riskloom.operators.joins import look_up, measure
+from riskloom.operators.ordering import MIN_RANGES, RANGE, with_ranges
 from riskloom.sources.storage import pin_columns
 
 KEY_BITS = 63
+KEYS_PER_SKETCH = 3
+SKETCH_MISS_CHANCE = 1e-4
 MIN_PREFIX_BITS = 6
 MIN_WINDOWS_PER_RANGE = 20
 VECTORS_PER_BLOCK = 512
+_MEETING = ["node", "partners", "pass_no"]
 _NORM = "sqrt(aggregate({0}, 0D, (total, x) -> total + double(x) * x))"
 
 
@@ -62,7 +69,7 @@ def embedding_groups(
 
     @F.arrow_udf("array<long>")
     def pass_keys(lists: pa.Array) -> pa.Array:
-        return _pass_keys(lists, n_passes, seed)
+        return _pass_keys(lists, n_passes + KEYS_PER_SKETCH - 1, seed)
 
     distinct = summarise(
         rows.where("digest IS NOT NULL"), ["digest"], vector="first(vector)", first="min(id)", n_rows="count(*)"
@@ -70,13 +77,9 @@ def embedding_groups(
     numbered = extend(distinct, node="monotonically_increasing_id()", width="size(vector)")
     nodes, n_nodes = store_and_count(numbered.withColumn("keys", pass_keys("vector")))
 
-    order = ["width", "pass_no", "key", "node"]
-    passes = nodes.selectExpr("node", "width", "vector", "posexplode(keys) AS (pass_no, key)")
-    ranged = with_ranges(passes, order, n_nodes * n_passes, MIN_WINDOWS_PER_RANGE * window)
-    in_order = with_guests(ranged, order, before=window).repartition(RANGE).sortWithinPartitions(RANGE, *order)
-    edges = in_order.mapInArrow(lambda batches: star_batches(_window_links(batches, window, min_cosine)), EDGES)
-
-    labelled = label_nodes(nodes.drop("keys"), edges).where("component_rows > 1")
+    suspects = _screen(nodes, n_nodes, n_passes, window, min_cosine)
+    edges = _verified_edges(suspects, window, min_cosine)
+    labelled = label_nodes(suspects.drop("keys", "passes"), edges).where("component_rows > 1")
     groups = _count_links(labelled, min_cosine).select("digest", "component_first", "n_links")
     return look_up(rows.drop("vector"), groups, ["digest"], "id", "left").select(
         F.col("id").alias(id_col),
@@ -89,10 +92,57 @@ def embedding_groups(
 def passes_needed(n_vectors: int, min_cosine: float, window: int, recall: float) -> int:
     """A pair meets in a pass if it agrees on enough leading bits to narrow all vectors down to one window."""
     prefix_bits = max(math.log2(max(n_vectors, 1) / window), MIN_PREFIX_BITS)
-    meets = min((1 - math.acos(min_cosine) / math.pi) ** prefix_bits, recall)
+    meets = min((1 - math.acos(min_cosine) / math.pi) ** prefix_bits * (1 - SKETCH_MISS_CHANCE), recall)
     return math.ceil(math.log1p(-recall) / math.log1p(-meets))
 
 
+def max_sketch_distance(min_cosine: float) -> int:
+    """The number of differing bits that a pair at the threshold exceeds with at most ``SKETCH_MISS_CHANCE``."""
+    n_bits, differs = KEYS_PER_SKETCH * KEY_BITS, math.acos(min_cosine) / math.pi
+    chances = [math.comb(n_bits, n) * differs**n * (1 - differs) ** (n_bits - n) for n in range(n_bits + 1)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - SKETCH_MISS_CHANCE))
+
+
+def _screen(nodes: DataFrame, n_nodes: int, n_passes: int, window: int, min_cosine: float) -> DataFrame:
+    """The nodes that have copies or may have links, with the ``passes`` in which to compare their vectors.
+
+    Of the passes that show a node the same partners, only the first counts. That loses no pair, because both of its
+    nodes see a new set of partners when they first meet.
+    """
+    sketches = nodes.selectExpr("node", "width", "keys", f"posexplode(slice(keys, 1, {n_passes})) AS (pass_no, key)")
+    sketches = extend(sketches, sketch=f"slice(keys, pass_no + 1, {KEYS_PER_SKETCH})").drop("keys")
+    max_distance = max_sketch_distance(min_cosine)
+    meetings = _in_pass_order(sketches, n_nodes * n_passes, window).mapInArrow(
+        lambda batches: _meetings(batches, window, max_distance), ", ".join(f"{name} long" for name in _MEETING)
+    )
+    first_meetings = summarise(meetings.repartition("node"), ["node", "partners"], pass_no="int(min(pass_no))")
+    wanted = measure(summarise(first_meetings, ["node"], passes="collect_set(pass_no)"))
+    return pin_columns(nodes.join(wanted.for_join(), "node", "left").where("passes IS NOT NULL OR n_rows > 1"))
+
+
+def _verified_edges(suspects: DataFrame, window: int, min_cosine: float) -> DataFrame:
+    """Repeat the passes with the vectors of the suspects. Leaving the others out only brings these closer together."""
+    passes = suspects.selectExpr("node", "width", "vector", "keys", "explode(passes) AS pass_no")
+    passes = extend(passes, key="keys[pass_no]").drop("keys")
+
+    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[Links]:
+        steps = _window_matches(batches, window, "vector", _matrix, lambda *sides: _cosines(*sides) >= min_cosine)
+        return (spanning_links(matches, nodes, neighbours) for _, matches, nodes, neighbours in steps)
+
+    in_order = _in_pass_order(passes, passes.count(), window)
+    return in_order.mapInArrow(lambda batches: star_batches(links(batches)), EDGES)
+
+
+def _in_pass_order(passes: DataFrame, n_rows: int, window: int) -> DataFrame:
+    """Sorted ranges that overlap by a window. Passes are left whole if their ranges would be too short for that."""
+    order, min_rows = ["width", "pass_no", "key", "node"], MIN_WINDOWS_PER_RANGE * window
+    if n_rows < MIN_RANGES * min_rows:
+        ranged = passes.withColumn(RANGE, F.col("pass_no"))
+    else:
+        ranged = with_guests(with_ranges(passes, order, n_rows, min_rows), order, before=window)
+    return ranged.repartition(RANGE).sortWithinPartitions(RANGE, *order)
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     """Vectors of one length as doubles. Scaling each by a power of two prevents overflow and changes no cosine."""
     values = pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(len(lists), -1)
@@ -115,19 +165,51 @@ def _pass_keys(lists: pa.Array, n_passes: int, seed: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(lists) + 1, dtype=np.int32) * n_passes, keys.ravel())
 
 
-def _window_links(batches: Iterable[pa.RecordBatch], window: int, min_cosine: float) -> Iterator[Links]:
-    """Compare every vector of a sorted stream with the ``window`` before it in its pass."""
+def _window_matches(
+    batches: Iterable[pa.RecordBatch],
+    window: int,
+    column: str,
+    read: Callable[[pa.Array], np.ndarray],
+    are_close: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Compare a column of every row of a sorted stream with the ``window`` before it in its pass.
+
+    A step with matches gives the pass number, a boolean matrix, and the nodes of its rows and of its columns.
+    """
     current = None
     for batch in batches:
         for group, run in key_runs(batch, [RANGE, "width", "pass_no"]):
-            if group != current:
-                current, seen, seen_nodes = group, np.empty((0, group[1])), np.empty(0, np.int64)
             for step in (run[start : start + window] for start in range(0, len(run), window)):
-                vectors, nodes = _matrix(step["vector"]), step["node"].to_numpy()
-                seen, seen_nodes = np.vstack([seen[-window:], vectors]), np.append(seen_nodes[-window:], nodes)
+                values, nodes = read(step[column]), step["node"].to_numpy()
+                if group != current:
+                    current, seen, seen_nodes = group, values[:0], nodes[:0]
+                seen, seen_nodes = np.vstack([seen[-window:], values]), np.append(seen_nodes[-window:], nodes)
                 behind = len(seen) - len(step)
-                matches = np.triu(np.tril(_cosines(vectors, seen) >= min_cosine, behind - 1), behind - window)
-                yield spanning_links(matches, nodes, seen_nodes)
+                matches = np.triu(np.tril(are_close(values, seen), behind - 1), behind - window)
+                if matches.any():
+                    yield group[2], matches, nodes, seen_nodes
+
+
+def _meetings(batches: Iterable[pa.RecordBatch], window: int, max_distance: int) -> Iterator[pa.RecordBatch]:
+    """The nodes with close sketches in their windows, each with a hash of the set of those ``partners``."""
+
+    def read(sketches: pa.Array) -> np.ndarray:
+        return pc.list_flatten(sketches).to_numpy().reshape(len(sketches), -1)
+
+    def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        distances = (np.bitwise_count(one[:, None] ^ other) for one, other in zip(left.T, right.T))
+        return sum(distances, np.int16(0)) <= max_distance
+
+    for pass_no, matches, nodes, neighbours in _window_matches(batches, window, "sketch", read, are_close):
+        rows, columns = np.nonzero(matches)
+        rows += len(neighbours) - len(nodes)
+        # Node 0 would hash to 0 and leave no trace in a sum.
+        hashes = pd.util.hash_array(neighbours + 1).view(np.int64)
+        own, other = np.append(rows, columns), np.append(columns, rows)
+        partners = np.zeros(len(neighbours), np.int64)
+        np.add.at(partners, own, hashes[other])
+        met = np.flatnonzero(np.bincount(own))
+        yield pa.record_batch([neighbours[met], partners[met], np.full(len(met), pass_no)], _MEETING)
 
 
 def _count_links(nodes: DataFrame, min_cosine: float) -> DataFrame:

@@ -1,7 +1,7 @@
 import numpy as np
 
 from riskloom.llm import embeddings
-from riskloom.llm.embeddings import embedding_groups, passes_needed
+from riskloom.llm.embeddings import embedding_groups, max_sketch_distance, passes_needed
 from riskloom.llm.queries import embedding_near_duplicates
 from tests.helpers import INF, NAN, table_rows
 from tests.llm.corpora import frame_of, groups_of, in_order, tuples_of
@@ -45,6 +45,26 @@ def test_links_of_groups_larger_than_window_and_block_are_all_counted(spark, man
     assert tuples_of(found, "*") == in_order(plain_groups(ids, vectors))
 
 
+def test_only_vectors_with_close_sketches_are_compared_and_a_lone_pair_once(spark, monkeypatch):
+    verify, compared = embeddings._verified_edges, []
+
+    def record_suspects(suspects, *arguments):
+        compared.extend(suspects.selectExpr("first", "size(passes)").collect())
+        return verify(suspects, *arguments)
+
+    monkeypatch.setattr(embeddings, "_verified_edges", record_suspects)
+    random = np.random.default_rng(2)
+    vectors = random.standard_normal((3000, 256))
+    vectors[:50] = vectors[50:100] + 0.1 * random.standard_normal((50, 256))
+    found = embedding_groups(frame_of(spark, enumerate(vectors.tolist()), VECTORS))
+    assert tuples_of(found.where("NOT kept"), "vec_id", "component_id") == in_order((n + 50, n) for n in range(50))
+    assert sorted(map(tuple, compared)) == [(vec_id, 1) for vec_id in range(100)]
+
+
+def test_sketches_may_differ_more_at_lower_thresholds():
+    assert 0 == max_sketch_distance(1.0) < max_sketch_distance(0.95) < max_sketch_distance(0.5) < 189 // 2
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [2.0, 2.0]), (21, [1e300, 1e300])]
