@@ -78,11 +78,11 @@ def fit_language_model(
     labels raise ``ValueError``, which bounds the model's size.
     """
     columns = F.col(label_col).cast("string").alias("label"), F.col(text_col).cast("string").alias("text")
-    labelled = docs.select(*columns).where("label IS NOT NULL")
-    sizes = dict(labelled.groupBy("label").count().orderBy("label").limit(MAX_LANGUAGES + 1).collect())
+    labelled = docs.select(*columns).where(r"label IS NOT NULL AND text RLIKE r'\p{L}'")
+    n_distinct = labelled.groupBy("label").agg(F.approx_count_distinct("text"))
+    sizes = dict(n_distinct.orderBy("label").limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} values")
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(labelled)
 
     def fit_language(texts: pa.Table) -> pa.Table:
@@ -166,7 +166,10 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """At most ``limit`` distinct texts per language. Large languages are thinned before anything is shuffled."""
+    """At most ``limit`` distinct texts per language. Large languages are thinned before anything is shuffled.
+
+    All copies of a text share one draw, so ``sizes`` must count distinct texts rather than rows.
+    """
     shares = F.create_map(*(F.lit(entry) for label, size in sizes.items() for entry in (label, 1.5 * limit / size)))
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     thinned = drawn.where(F.col("draw") <= shares.cast("map<string, double>")[F.col("label")]).distinct()

@@ -66,3 +66,9 @@ def test_held_out_accuracy(spark, small_data):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
     assert np.mean([row.rejected for row in rows]) < 0.04
+
+
+def test_a_language_of_many_copies_is_still_learned(spark):
+    texts = [("der hund und die katze", "de"), ("the dog and the cat", "en"), ("le chien et le chat", "fr")]
+    model = fit_language_model(frame_of(spark, texts * 500, "text string, lang string"), max_texts_per_language=5)
+    assert model.labels == ("de", "en", "fr")
