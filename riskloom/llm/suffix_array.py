@@ -12,10 +12,13 @@ before them, and a stretch between two of them leaves the loop as soon as all it
 from math import isqrt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.frames import extend, summarise, union_all
 from riskloom.llm.frames import store_and_count
 
+MIN_SUFFIXES_PER_SALT = 250_000
+MAX_CROWDED_BUCKETS = 10_000
 _PLACE = "struct(sequence, position)"
 _STRETCH = "PARTITION BY sequence, stop"
 
@@ -31,7 +34,8 @@ def repeated_suffixes(symbols: DataFrame, exact_depth: int = 1) -> DataFrame:
     """
     symbols, n_symbols = store_and_count(symbols)
     n_buckets = max(64, isqrt(n_symbols) // 4)
-    suffixes = _first_round(symbols, n_buckets)
+    per_salt = max(MIN_SUFFIXES_PER_SALT, n_symbols // MAX_CROWDED_BUCKETS + 1)
+    suffixes = _first_round(symbols, n_buckets, per_salt)
     finished = []
     depth = 1
     while True:
@@ -46,25 +50,26 @@ def repeated_suffixes(symbols: DataFrame, exact_depth: int = 1) -> DataFrame:
         if not n_open:
             return union_all(finished).drop("next", "is_needed", "is_open", "stop")
         depth += step
-        refined = _refine(stored.where("is_open"), depth, f"(next + 1) div {n_symbols // n_buckets + 1}")
+        refined = _refine(stored.where("is_open"), depth, f"(next + 1) div {n_symbols // n_buckets + 1}", per_salt)
         suffixes = refined.unionByName(stored.where("is_needed AND NOT is_open"))
 
 
-def _first_round(symbols: DataFrame, n_buckets: int) -> DataFrame:
+def _first_round(symbols: DataFrame, n_buckets: int, per_salt: int) -> DataFrame:
     """Rank by the first symbol alone, and find the ``stop`` of each stretch of repeated symbols."""
     unknown = {"rank": "0L", "is_open": "true", "stop": "position + 2", "match_length": "0", "source": "NULL"}
     unsorted = extend(symbols.withColumnRenamed("symbol", "next"), **unknown)
     bucket = f"cast(conv(hex(substring(next, 1, 4)), 16, 10) AS long) div {2**32 // n_buckets + 1}"
-    repeated = _refine(unsorted, 1, bucket, min_size=2).drop("next").repartition("sequence").distinct()
+    repeated = _refine(unsorted, 1, bucket, per_salt, min_size=2).drop("next").repartition("sequence").distinct()
     stretches = extend(repeated, stretch="position - row_number() OVER (PARTITION BY sequence ORDER BY position)")
     return extend(stretches, stop="max(position) OVER (PARTITION BY sequence, stretch) + 1").drop("stretch")
 
 
-def _refine(suffixes: DataFrame, depth: int, bucket: str, min_size: int = 1) -> DataFrame:
+def _refine(suffixes: DataFrame, depth: int, bucket: str, per_salt: int, min_size: int = 1) -> DataFrame:
     """Split each interval by ``next`` into the intervals of ``depth``, and move its suffixes to them.
 
     One interval may hold a large share of all suffixes. So they are counted before any shuffle, and the running
-    count is taken in two levels: within and across the ``bucket`` numbers, which rise with ``next``.
+    count is taken in two levels: within and across the ``bucket`` numbers, which rise with ``next``. The join
+    back is salted in the buckets that hold at least ``per_salt`` suffixes, which bounds how many those are.
     """
     intervals = summarise(
         suffixes, ["next", "rank"], size="count(*)", earliest=f"min({_PLACE})", longest="max(stop - position)"
@@ -73,8 +78,14 @@ def _refine(suffixes: DataFrame, depth: int, bucket: str, min_size: int = 1) ->
         extend(intervals.where(f"size >= {min_size}"), bucket=bucket),
         within_bucket="sum(size) OVER (PARTITION BY rank, bucket ORDER BY next) - size",
     )
-    buckets = summarise(extend(suffixes, bucket=bucket), ["rank", "bucket"], size="count(*)").selectExpr(
-        "rank", "bucket", "sum(size) OVER (PARTITION BY rank ORDER BY bucket) - size AS before_bucket"
+    bucketed = extend(suffixes, bucket=bucket)
+    loads = summarise(bucketed, ["rank", "bucket"], size="count(*)", n_salts=f"count(*) div {per_salt} + 1")
+    buckets = loads.selectExpr(
+        "rank", "bucket", "n_salts", "sum(size) OVER (PARTITION BY rank ORDER BY bucket) - size AS before_bucket"
+    )
+    salted = extend(
+        bucketed.join(F.broadcast(loads.where("n_salts > 1").drop("size")), ["rank", "bucket"], "left"),
+        salt="if(n_salts IS NULL, 0L, pmod(xxhash64(sequence, position), n_salts))",
     )
     placed = intervals.join(buckets, ["rank", "bucket"]).selectExpr(
         "next",
@@ -82,11 +93,12 @@ def _refine(suffixes: DataFrame, depth: int, bucket: str, min_size: int = 1) ->
         "earliest",
         "rank + before_bucket + within_bucket AS first_slot",
         f"size > 1 AND longest > {depth} AS can_split",
+        "explode(sequence(0L, n_salts - 1)) AS salt",
     )
     shared = f"least(stop - position, {depth})"
     is_longer_copy = f"{_PLACE} > earliest AND {shared} > match_length"
     moved = extend(
-        suffixes.join(placed, ["next", "rank"]),
+        salted.join(placed, ["next", "rank", "salt"]),
         rank="first_slot",
         is_open="can_split",
         match_length=f"if({is_longer_copy}, {shared}, match_length)",

@@ -5,6 +5,7 @@ from itertools import pairwise, takewhile
 
 import pytest
 
+from riskloom.llm import suffix_array
 from riskloom.llm.lines import drop_repeated_lines, repeated_line_runs
 from riskloom.llm.queries import line_dedup
 from riskloom.llm.suffix_array import repeated_suffixes
@@ -65,6 +66,13 @@ def test_random_lines_match_brute_force(spark, min_lines):
     assert tuples_of(found, "doc_id", "text", "n_lines_removed") == in_order(without_repeats(docs, min_lines, 10))
 
 
+def test_lines_of_every_document_are_salted_without_changing_the_result(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(suffix_array, "MIN_SUFFIXES_PER_SALT", 10)
+    docs = [(n, f"own {n}\nhome\nabout\nsection {n % 30}\ncontact\nend {n}") for n in range(100)]
+    found = drop_repeated_lines(frame_of(spark, docs))
+    assert tuples_of(found, "doc_id", "text", "n_lines_removed") == in_order(without_repeats(docs, 2, 40))
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {number}\np\nq" for number in range(20_000))
     docs = [(1, None), (2, ""), (3, "\n \n"), (None, "a\nb"), (4, "a\n\nb\nc"), (5, "x\ny"), (5, "x\ny"), (6, "x\ny")]
