@@ -7,16 +7,18 @@ among all hashes of a document.
 
 Items are partitioned by size, and a partition's ``k`` exceeds the number of shingles that its largest item may miss.
 An item that is contained must therefore hit, so the search loses nothing. Candidates are verified on the shingles
-themselves. Everything is built-in expressions, and the corpus is shuffled only if the candidates outgrow a broadcast.
+themselves, which a document lists once however many items it holds. Everything is built-in expressions. What outgrows
+a broadcast is replaced by a Bloom filter, so only the texts and hashes that may have a partner are ever shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.frames import compute_once, extend, summarise
-from riskloom.llm.frames import document_key, let, unwrap_rows, wrap_rows
-from riskloom.operators.joins import measure
-from riskloom.sources.storage import pin_and_count
+from riskloom.functions.frames import extend, summarise
+from riskloom.llm.frames import document_key, unwrap_rows, wrap_rows
+from riskloom.llm.sparse_joins import attach_to_few, possible_partners
+from riskloom.operators.joins import Measured, look_up, measure
+from riskloom.sources.storage import pin
 
 SPARE_HASHES = 2
 # Shingles of more items than this, such as a shared instruction, enter a sketch last: each hit names all those items.
@@ -45,14 +47,17 @@ def flag_contamination(
         raise ValueError("min_containment must be above 0 and at most 1")
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    worded = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0").distinct()
+    items = measure(extend(worded, wording="xxhash64(words)"))
+    candidates = _candidates(texts, _sketches(items.table, shingle_words, min_containment), shingle_words)
     found = summarise(
-        _contained_items(texts, benchmark, shingle_words, min_containment).distinct(),
+        _containments(texts, items, candidates, shingle_words).where(F.col("containment") >= min_containment),
         ["key"],
         n_items="count(*)",
         best="min(struct(-containment AS negated, item_id))",
     )
     return unwrap_rows(
-        wrap_rows(docs, key=key).join(measure(found).for_join(), "key", "left"),
+        attach_to_few(wrap_rows(docs, key=key), found, "key"),
         contaminated=F.col("n_items").isNotNull(),
         n_items=F.coalesce("n_items", F.lit(0)),
         item_id=F.col("best.item_id"),
@@ -73,29 +78,32 @@ def drop_contaminated(
     return unwrap_rows(flag_contamination(rows, benchmark, shingle_words, min_containment).where("NOT contaminated"))
 
 
-def _contained_items(texts: DataFrame, benchmark: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
-    """The verified matches: a document's ``key``, ``item_id``, the item's ``wording`` and their ``containment``."""
-    worded = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0").distinct()
-    items = measure(extend(worded, wording="xxhash64(words)"))
-    sketches, n_hashes = pin_and_count(_sketches(items.table, shingle_words, min_containment))
-    hashes = _shingle_hashes(texts.selectExpr("key", f"{_WORDS} AS words"), "key", shingle_words)
-    hits = hashes.join(F.broadcast(sketches) if n_hashes <= MAX_BROADCAST_HASHES else sketches, "hash")
+def _candidates(texts: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFrame:
+    """The pairs of a document's ``key`` and an item's ``wording`` in which the document has enough of the sketch."""
+    index = measure(sketches)
+    hashes = _shingles(extend(texts, words=_WORDS), shingle_words, "key").drop("shingle")
+    if index.n_rows <= MAX_BROADCAST_HASHES:
+        hits = hashes.join(F.broadcast(index.table), "hash")
+    else:
+        hits = look_up(pin(possible_partners(hashes, index.table, "hash").distinct()), index, ["hash"], "key")
     counted = summarise(hits, ["key", "wording", "min_hits"], n_hits="size(collect_set(hash))")
-    candidates = measure(counted.where("n_hits >= min_hits").select("key", "wording"))
-    pairs = texts.join(candidates.for_join(), "key").join(items.for_join(), "wording")
-    in_document = _shingles(_WORDS, shingle_words)
-    containment = let(
-        "wanted",
-        f"array_distinct({_shingles('words', shingle_words)})",
-        f"size(array_intersect({in_document}, wanted)) / size(wanted)",
-    )
-    verified = compute_once(pairs, "containment", containment).where(F.col("containment") >= min_containment)
-    return verified.select("key", "item_id", "wording", "containment")
+    return pin(counted.where("n_hits >= min_hits").select("key", "wording"))
+
+
+def _containments(texts: DataFrame, items: Measured, candidates: DataFrame, shingle_words: int) -> DataFrame:
+    """The exact ``containment`` of each candidate, by ``key`` and ``item_id``. Hashes only narrow down the search."""
+    pair = ["key", "item_id", "wording"]
+    wanted = _shingles(look_up(candidates, items, ["wording"], "key"), shingle_words, *pair).drop("hash")
+    offered = _shingles(extend(possible_partners(texts, candidates, "key"), words=_WORDS), shingle_words, "key")
+    offered = possible_partners(offered, _shingles(items.table, shingle_words), "hash")
+    present = offered.selectExpr("key", "shingle").distinct().withColumn("is_present", F.lit(True))
+    compared = wanted.repartition("key", "shingle").distinct().join(present, ["key", "shingle"], "left")
+    return summarise(compared, pair, containment="count(is_present) / count(*)")
 
 
 def _sketches(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
     """Each wording's smallest hashes, and how many of them a document that contains it must have."""
-    hashes = _shingle_hashes(items, "wording", shingle_words).distinct()
+    hashes = _shingles(items, shingle_words, "wording").drop("shingle").distinct()
     common = summarise(hashes, ["hash"], is_common=f"count(*) > {COMMON_SHINGLE_ITEMS}").where("is_common")
     ranked = extend(
         hashes.join(common, "hash", "left"),
@@ -113,13 +121,8 @@ def _sketches(items: DataFrame, shingle_words: int, min_containment: float) -> D
     )
 
 
-def _shingle_hashes(worded: DataFrame, key: str, shingle_words: int) -> DataFrame:
-    """One row per shingle. Unlike a lambda over the words, this form runs in generated code."""
-    starts = worded.selectExpr(key, "words", f"explode(sequence(0, greatest(size(words) - {shingle_words}, 0))) AS i")
-    shingle = ", ".join(f"get(words, i + {offset})" for offset in range(shingle_words))
-    return starts.selectExpr(key, f"xxhash64({shingle}) AS hash")
-
-
-def _shingles(words: str, shingle_words: int) -> str:
-    starts = f"sequence(1, greatest(size(own) - {shingle_words - 1}, 1))"
-    return let("own", words, f"transform({starts}, i -> array_join(slice(own, i, {shingle_words}), ' '))")
+def _shingles(worded: DataFrame, shingle_words: int, *keep: str) -> DataFrame:
+    """One row per ``shingle``, with its ``hash``. Unlike a lambda over the words, this form runs in generated code."""
+    starts = worded.selectExpr(*keep, "words", f"explode(sequence(0, greatest(size(words) - {shingle_words}, 0))) AS i")
+    words = ", ".join(f"get(words, i + {offset})" for offset in range(shingle_words))
+    return starts.selectExpr(*keep, f"xxhash64({words}) AS hash", f"concat_ws(' ', {words}) AS shingle")

@@ -56,6 +56,13 @@ def test_odd_rows(spark):
     assert tuples_of(kept, "doc_id", "text") == in_order(docs[index] for index in (0, 1, 6, 8))
 
 
+def test_a_document_that_holds_the_whole_benchmark(spark):
+    items = [(number, prose(number, 30)) for number in range(3000)]
+    docs = [(1, "\n".join(text for _, text in items)), (2, prose(3000, 1000))]
+    found = flag_contamination(frame_of(spark, docs), frame_of(spark, items, ITEMS))
+    assert tuples_of(found, *FLAGS) == [(1, True, 3000, 0, 1.0), (2, False, 0, None, 0.0)]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(frame_of(spark, [(1, "a b c d e")]), frame_of(spark, [], ITEMS)).count() == 1
     assert drop_contaminated(frame_of(spark, []), frame_of(spark, [(None, "a b c d e")], ITEMS)).count() == 0
