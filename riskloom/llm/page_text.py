@@ -10,7 +10,6 @@ And differencing cannot see what changes from page to page, such as comments, no
 lines that the template or the markup places outside the article go as well.
 """
 
-from collections.abc import Sequence
 from itertools import compress, islice
 from os.path import commonprefix
 
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from riskloom.functions.frames import extend
+from riskloom.llm.alignment import common_subsequence
 from riskloom.llm.arrays import Ragged
 from riskloom.llm.frames import GUEST, with_guests
 from riskloom.llm.html_lines import IN_ARTICLE, IN_FURNITURE, IN_MAIN, IS_LINKS, IS_PROSE, IS_TITLE, text_lines
@@ -84,33 +84,6 @@ def extract_main_text(
     )
 
 
-def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
-    """The positions in ``ours`` of a longest subsequence that ``theirs`` also has."""
-    common = set(ours).intersection(theirs)
-    positions = [index for index, line in enumerate(ours) if line in common]
-    ours, theirs = [ours[index] for index in positions], [line for line in theirs if line in common]
-    return positions if ours == theirs else [positions[index] for index in _align(np.array(ours), np.array(theirs))]
-
-
-def _align(ours: np.ndarray, theirs: np.ndarray) -> list[int]:
-    """Hirschberg's algorithm, which needs only linear memory."""
-    if np.array_equal(ours, theirs):
-        return list(range(len(ours)))
-    if len(ours) == 1 or not len(theirs):
-        return [0] if ours[0] in theirs else []
-    half = len(ours) // 2
-    cut = np.argmax(_prefix_lengths(ours[:half], theirs) + _prefix_lengths(ours[: half - 1 : -1], theirs[::-1])[::-1])
-    return _align(ours[:half], theirs[:cut]) + [half + index for index in _align(ours[half:], theirs[cut:])]
-
-
-def _prefix_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``ours`` and each prefix of ``theirs``."""
-    lengths = np.zeros(len(theirs) + 1, np.int32)
-    for line in ours:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (theirs == line)))
-    return lengths
-
-
 def _difference_pages(lines: pa.Array, outlines: pa.Array) -> pa.Array:
     """``outlines`` lists the path and line hashes of each page, followed by those of its neighbours."""
     _, paths, hashes = outlines.flatten().flatten()

@@ -1,13 +1,16 @@
 import html
+import random
 import re
 from functools import cache
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.llm.alignment import common_subsequence
 from riskloom.llm.html_lines import text_lines
-from riskloom.llm.page_text import common_subsequence, extract_main_text
+from riskloom.llm.page_text import extract_main_text
 from riskloom.llm.queries import page_main_text
 from tests.helpers import table_rows
 from tests.llm.corpora import frame_of, in_order, prose, tuples_of
@@ -36,6 +39,26 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
     assert all(ours[position] in remaining for position in positions)
 
 
+@pytest.mark.parametrize("n_kinds", [1, 2, 7, 60, 2000])
+def test_alignment_of_pages_with_rare_and_frequent_lines(n_kinds):
+    chance = random.Random(n_kinds)
+    weights = [1 / rank for rank in range(1, n_kinds + 1)]
+    ours, theirs = (chance.choices(range(n_kinds), weights, k=size) for size in (1500, 1100))
+    lengths = np.zeros(len(theirs) + 1, int)
+    for line in ours:
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + np.equal(theirs, line)))
+    positions = common_subsequence(ours, theirs)
+    remaining = iter(theirs)
+    assert positions == sorted(set(positions)) and len(positions) == lengths[-1]
+    assert all(ours[position] in remaining for position in positions)
+
+
+def test_alignment_of_very_long_pages():
+    lines = list(range(200_000))
+    assert common_subsequence(lines, lines[150_000:] + lines[:150_000]) == lines[:150_000]
+    assert len(common_subsequence([0, 1] * 20_000, [1, 0] * 20_000)) == 39_999
+
+
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
