@@ -43,12 +43,22 @@ def format_conversations(
     come first, equal ones go by role and text, and repeated rows are repeated turns. An empty table gives no
     windows, and other columns are ignored.
     """
+    return union_all(windows_by_conversation_size(turns, max_tokens, history_tokens, tokens_col))
+
+
+def windows_by_conversation_size(
+    turns: DataFrame, max_tokens: int = 1024, history_tokens: int = 256, tokens_col: str | None = None
+) -> list[DataFrame]:
+    """``format_conversations`` for callers that go on to group by conversation.
+
+    The first frame is partitioned by ``conv_id``, which a union would lose. Very long conversations, if there are any,
+    follow in a second one.
+    """
     if not 0 <= 2 * history_tokens < max_tokens:
         raise ValueError("history_tokens must be at least 0 and less than half of max_tokens")
     budget = max_tokens - 1
     placed = (_place_turns(part, budget, history_tokens) for part in _measure_turns(turns, tokens_col))
-    windows = union_all(_gather_windows(part, budget) for part in placed)
-    return extend(_render(windows), over_budget=f"n_tokens > {max_tokens}")
+    return [extend(_render(_gather_windows(part, budget)), over_budget=f"n_tokens > {max_tokens}") for part in placed]
 
 
 def read_windows(windows: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.frames import summarise
+from riskloom.functions.frames import summarise, union_all
 from riskloom.llm.arrays import Ragged
 from riskloom.llm.bpe import BytePairCodec, encode_and_decode
-from riskloom.llm.chat import format_conversations, read_windows
+from riskloom.llm.chat import read_windows, windows_by_conversation_size
 from riskloom.llm.decontamination import flag_contamination
 from riskloom.llm.embeddings import embedding_groups
 from riskloom.llm.language import fit_language_model, identify_languages
@@ -87,7 +87,11 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 
     A SHA-256 digest needs its whole input in one row, so this report, unlike the operator, gathers each conversation.
     """
-    windows = read_windows(format_conversations(turns)).selectExpr(
+    return union_all(map(_conversation_digests, windows_by_conversation_size(turns)))
+
+
+def _conversation_digests(formatted: DataFrame) -> DataFrame:
+    windows = read_windows(formatted).selectExpr(
         "conv_id",
         "window_no",
         "size(new_turns) AS n_turns",

@@ -74,6 +74,12 @@ def test_ordinary_conversations_are_shuffled_once(spark):
     assert chat_round_trip(turns)._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
 
 
+def test_a_very_long_conversation_does_not_make_the_others_shuffle_again(spark):
+    turns = [(conv_id, at, "user", "hello") for conv_id in range(200) for at in range(5 if conv_id else 600)]
+    plan = chat_round_trip(frame_of(spark, turns, TURNS))._jdf.queryExecution().executedPlan().initialPlan()
+    assert plan.nodeName() == "Union" and plan.children().head().toString().count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("turns_per_range", [1, 500])
 def test_digests_of_odd_rows(spark, monkeypatch, turns_per_range):
     monkeypatch.setattr(chat, "MIN_TURNS_PER_RANGE", turns_per_range)
