@@ -22,6 +22,8 @@ MAX_STRIP_WIDTH = 64
 PREFERRED_STRIPS = 8
 MIN_EDGES = 31
 MAX_EDGES = 1023
+MAX_BROADCAST_EDGES = 1 << 22
+_CUTS = "feature_no int, cuts array<double>"
 
 
 def feature_values(frame: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
@@ -58,18 +60,31 @@ def sketch_edges(values: DataFrame, n_features: int, n_edges: int) -> list[list[
     return [found.get(number, []) for number in range(n_features)]
 
 
+def value_ranges(
+    frame: DataFrame, features: Sequence[str], *keep: str, max_edges: int = MAX_BROADCAST_EDGES
+) -> DataFrame:
+    """``feature_values`` with the ``RANGE`` of each value within its feature, and whether it ``opens_range``.
+
+    The cuts come from a sample, so a value that fills more than about one range almost surely opens one. They decide
+    how work is shared, never a result.
+    """
+    spark, n_rows, width = frame.sparkSession, frame.count(), len(features)
+    n_edges = min(max(min(range_count(spark, n_rows * width), MAX_BROADCAST_EDGES) // width, MIN_EDGES), max_edges)
+    sample = frame.selectExpr(*features).sample(min(SAMPLES_PER_RANGE * n_edges / max(n_rows, 1), 1.0), seed=0)
+    sketched = enumerate(sketch_edges(feature_values(sample, features), width, n_edges))
+    cuts = literal_rows(spark, ({"feature_no": n, "cuts": own} for n, own in sketched), _CUTS)
+    cells = feature_values(frame, features, *keep).join(F.broadcast(cuts), "feature_no")
+    ranged = count_edges(cells, RANGE, F.col("cuts"), n_edges, "<= value")
+    return extend(ranged, opens_range=f"get(cuts, {RANGE} - 1) <=> value").drop("cuts")
+
+
 def order_statistics(frame: DataFrame, features: Sequence[str], ranks: str) -> DataFrame:
     """The exact values at ``ranks``, an array in terms of the feature's number of values ``n``.
 
     One row per feature with values: ``feature_no``, ``n`` and ``found``, which holds for each rank the ``value``
     and ``n_through``, the number of values at or below it.
     """
-    n_rows = frame.count()
-    n_edges = min(max(range_count(frame.sparkSession, n_rows * len(features)) // len(features), MIN_EDGES), MAX_EDGES)
-    sample = frame.selectExpr(*features).sample(min(SAMPLES_PER_RANGE * n_edges / max(n_rows, 1), 1.0), seed=0)
-    edges = sketch_edges(feature_values(sample, features), len(features), n_edges)
-    ranged = count_edges(feature_values(frame, features), RANGE, per_feature(edges), n_edges, "<= value")
-    found = at_ranks(ranged, ["feature_no"], ["value"], ranks)
+    found = at_ranks(value_ranges(frame, features, max_edges=MAX_EDGES), ["feature_no"], ["value"], ranks)
     return summarise(found, ["feature_no", "n"], found="sort_array(collect_list(struct(slot, value, n_through)))")
 
 

@@ -1,5 +1,6 @@
 import hashlib
 import math
+import re
 from datetime import date
 
 import numpy as np
@@ -7,7 +8,8 @@ import pytest
 
 from riskloom.functions.frames import literal_rows
 from riskloom.operators import binned_drift, drift
-from riskloom.operators.ordering import running
+from riskloom.operators.ordering import RANGE, running
+from riskloom.operators.quantiles import value_ranges
 from riskloom.plans import monitoring
 from riskloom.profiles import CARD, CHAIN, CREDIT
 from riskloom.sources.datasets import canonical_rows
@@ -73,6 +75,21 @@ def test_each_feature_gets_the_right_test_and_score(spark, n_reference):
     assert {"shifted", "new_code"} <= set(drift.drift_summary(report, len(features), 0.3).first().drifted_columns)
 
 
+def test_cells_take_one_exchange(spark, capsys):
+    statistics = drift.compare_features(*(as_frame(spark, sample(300, k, seed=k)) for k in (0, 1)), ["steady", "coded"])
+    statistics.collect()
+    statistics.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert sorted(re.findall(r"- (\w*Exchange) .*REPARTITION_BY_COL", final_plan)) == ["Exchange", "ReusedExchange"]
+    assert not re.search(r"hashpartitioning\(feature_no#\d+, _range#\d+, \d+\), ENSURE_REQUIREMENTS", final_plan)
+
+
+def test_a_frequent_value_opens_a_range_so_that_no_range_is_crowded(spark):
+    cells = value_ranges(spark.range(30_000).selectExpr("double(if(id % 3 = 0, 12345, id)) AS x"), ["x"])
+    assert cells.where("opens_range AND value = 12345").count() == 10_000
+    assert max(row["count"] for row in cells.where("NOT opens_range").groupBy(RANGE).count().collect()) < 3000
+
+
 def test_stability_index_of_constant_and_absent_features(spark):
     sides = [as_frame(spark, sample(50, shift, seed=shift)) for shift in (0, 1)]
     indexes = binned_drift.stability_indexes(*sides, ["constant", "vanished", "never_there"])
