@@ -3,7 +3,11 @@
 In each pass a vector's key is the signs of its projections on random directions, read as one binary number. Similar
 vectors share long prefixes, so they lie close together in key order, and each is compared with a bounded window of its
 predecessors. The verified pairs of all passes are united into components. The number of passes grows with the table,
-which keeps the chance of finding a pair the same at every size.
+so that a pair shares a prefix in one of them with the same chance at every size.
+
+Where more vectors share a prefix than a window holds, they are also compared block by block, so that chance does not
+depend on how the vectors are spread. This is quadratic in the size of such a *crowd*, except for its largest component,
+whose members the windows have united already.
 
 Shuffling every vector in every pass would cost many times the table, so the passes first carry only a sketch of sign
 bits. A vector itself travels just in those passes where its sketch is close to a new set of neighbours.
@@ -20,12 +24,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.functions.frames import extend, summarise
 from riskloom.llm.arrays import key_runs
-from riskloom.llm.components import EDGES, Links, label_nodes, spanning_links, star_batches
+from riskloom.llm.components import EDGES, Links, connected_components, label_nodes, spanning_links, star_batches
 from riskloom.llm.frames import let, store_and_count, with_guests
 from riskloom.operators.joins import look_up, measure
 from riskloom.operators.ordering import MIN_RANGES, RANGE, with_ranges
@@ -37,7 +41,9 @@ SKETCH_MISS_CHANCE = 1e-4
 MIN_PREFIX_BITS = 6
 MIN_WINDOWS_PER_RANGE = 20
 VECTORS_PER_BLOCK = 512
+VECTORS_PER_CROWD_BLOCK = 2048
 _MEETING = ["node", "partners", "pass_no"]
+_CROWD = ["width", "pass_no", "prefix"]
 _NORM = "sqrt(aggregate({0}, 0D, (total, x) -> total + double(x) * x))"
 
 
@@ -53,8 +59,9 @@ def embedding_groups(
     """One row per vector: its id, ``n_links``, ``component_id`` (the smallest id reachable) and ``kept``.
 
     Vectors are linked if their cosine, in double precision, is at least ``min_cosine``; none below it ever is.
-    ``recall`` is the chance aimed at for a lone pair right at the threshold. A vector that is null, empty or zero,
-    or that has a null or non-finite component, links with nothing, and neither do vectors of different lengths.
+    ``recall`` is the chance aimed at for a lone pair right at the threshold, however many vectors lie around it.
+    A vector that is null, empty or zero, or that has a null or non-finite component, links with nothing, and neither
+    do vectors of different lengths.
     Every row is a vector of its own, so repeated rows link with each other. A row without id names no component
     and is not kept. An empty table gives no rows, and other columns are ignored.
     """
@@ -65,7 +72,8 @@ def embedding_groups(
         vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")),
         digest=f"if({usable}, struct(xxhash64(vector) AS high, xxhash64(1, vector) AS low), NULL)",
     )
-    n_passes = passes_needed(rows.count(), min_cosine, window, recall)
+    n_vectors = rows.count()
+    n_passes = passes_needed(n_vectors, min_cosine, window, recall)
 
     @F.arrow_udf("array<long>")
     def pass_keys(lists: pa.Array) -> pa.Array:
@@ -79,6 +87,13 @@ def embedding_groups(
 
     suspects = _screen(nodes, n_nodes, n_passes, window, min_cosine)
     edges = _verified_edges(suspects, window, min_cosine)
+    prefix = f"shiftright(key, {KEY_BITS - prefix_bits(n_vectors, window)})"
+    sketches = extend(_sketches(nodes, n_passes), prefix=prefix).drop("key")
+    crowds = measure(summarise(sketches, _CROWD, size="count(*)").where(f"size > {window}").drop("size"))
+    if crowds.n_rows:
+        edges = _with_crowd_edges(edges, look_up(sketches, crowds, _CROWD, "node"), nodes, window, min_cosine)
+        linked = measure(edges.selectExpr("explode(array(child, parent)) AS node", "true AS is_linked").distinct())
+        suspects = nodes.join(linked.for_join(), "node", "left").where("is_linked OR n_rows > 1").drop("is_linked")
     labelled = label_nodes(suspects.drop("keys", "passes"), edges).where("component_rows > 1")
     groups = _count_links(labelled, min_cosine).select("digest", "component_first", "n_links")
     return look_up(rows.drop("vector"), groups, ["digest"], "id", "left").select(
@@ -89,10 +104,15 @@ def embedding_groups(
     )
 
 
+def prefix_bits(n_vectors: int, window: int) -> int:
+    """The leading bits that narrow evenly spread vectors down to half a window, so that few prefixes are crowded."""
+    return max(math.ceil(math.log2(2 * max(n_vectors, 1) / window)), MIN_PREFIX_BITS)
+
+
 def passes_needed(n_vectors: int, min_cosine: float, window: int, recall: float) -> int:
-    """A pair meets in a pass if it agrees on enough leading bits to narrow all vectors down to one window."""
-    prefix_bits = max(math.log2(max(n_vectors, 1) / window), MIN_PREFIX_BITS)
-    meets = min((1 - math.acos(min_cosine) / math.pi) ** prefix_bits * (1 - SKETCH_MISS_CHANCE), recall)
+    """A pair meets in a pass if it agrees on the prefix: in a window, or else in the blocks of a crowd."""
+    agrees = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits(n_vectors, window)
+    meets = min(agrees * (1 - SKETCH_MISS_CHANCE), recall)
     return math.ceil(math.log1p(-recall) / math.log1p(-meets))
 
 
@@ -103,16 +123,20 @@ def max_sketch_distance(min_cosine: float) -> int:
     return int(np.searchsorted(np.cumsum(chances), 1 - SKETCH_MISS_CHANCE))
 
 
+def _sketches(nodes: DataFrame, n_passes: int) -> DataFrame:
+    """The ``key`` and ``sketch`` of each node in each pass."""
+    passes = nodes.selectExpr("node", "width", "keys", f"posexplode(slice(keys, 1, {n_passes})) AS (pass_no, key)")
+    return extend(passes, sketch=f"slice(keys, pass_no + 1, {KEYS_PER_SKETCH})").drop("keys")
+
+
 def _screen(nodes: DataFrame, n_nodes: int, n_passes: int, window: int, min_cosine: float) -> DataFrame:
     """The nodes that have copies or may have links, with the ``passes`` in which to compare their vectors.
 
     Of the passes that show a node the same partners, only the first counts. That loses no pair, because both of its
     nodes see a new set of partners when they first meet.
     """
-    sketches = nodes.selectExpr("node", "width", "keys", f"posexplode(slice(keys, 1, {n_passes})) AS (pass_no, key)")
-    sketches = extend(sketches, sketch=f"slice(keys, pass_no + 1, {KEYS_PER_SKETCH})").drop("keys")
     max_distance = max_sketch_distance(min_cosine)
-    meetings = _in_pass_order(sketches, n_nodes * n_passes, window).mapInArrow(
+    meetings = _in_pass_order(_sketches(nodes, n_passes), n_nodes * n_passes, window).mapInArrow(
         lambda batches: _meetings(batches, window, max_distance), ", ".join(f"{name} long" for name in _MEETING)
     )
     first_meetings = summarise(meetings.repartition("node"), ["node", "partners"], pass_no="int(min(pass_no))")
@@ -133,6 +157,76 @@ def _verified_edges(suspects: DataFrame, window: int, min_cosine: float) -> Data
     return in_order.mapInArrow(lambda batches: star_batches(links(batches)), EDGES)
 
 
+def _with_crowd_edges(
+    edges: DataFrame, members: DataFrame, nodes: DataFrame, window: int, min_cosine: float
+) -> DataFrame:
+    """Add the links between the ``members`` of each crowd that ``edges`` leaves in different components.
+
+    As in the windows, sketches go first, and only the vectors whose sketches are close to another follow.
+    """
+    max_distance = max_sketch_distance(min_cosine)
+
+    def screen_tile(tile: pa.Table) -> pa.Table:
+        matches, left, right = _tile_matches(tile, "sketch", _bits, lambda *sides: _distances(*sides) <= max_distance)
+        met = np.union1d(left[matches.any(axis=1)], right[matches.any(axis=0)])
+        return tile.select([*_CROWD, "node", "root"]).take(met)
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        matches, left, right = _tile_matches(tile, "vector", _matrix, lambda *sides: _cosines(*sides) >= min_cosine)
+        root = tile["root"].to_numpy()
+        return pa.Table.from_batches(star_batches([spanning_links(matches, root[left], root[right])]))
+
+    roots = connected_components(edges)
+    members = pin_columns(extend(members.join(roots, "node", "left"), root="coalesce(root, node)"))
+    schema = "width int, pass_no int, prefix long, node long, root long"
+    close = measure(_crowd_tiles(members, "sketch", window).applyInArrow(screen_tile, schema).distinct())
+    known = roots.selectExpr("node AS child", "root AS parent")
+    if not close.n_rows:
+        return known
+    suspects = nodes.select("node", "vector").join(close.for_join(), "node")
+    return known.unionByName(pin_columns(_crowd_tiles(suspects, "vector", window).applyInArrow(link_tile, EDGES)))
+
+
+def _crowd_tiles(members: DataFrame, column: str, window: int) -> GroupedData:
+    """Tiles in which all members of a crowd meet. Its largest component is the core if it outgrows a window."""
+    parts = summarise(members, [*_CROWD, "root"], size="count(*)")
+    core_size = f"if(max(size) > {window}, max(size), 0)"
+    sizes = summarise(
+        parts,
+        _CROWD,
+        core="max(struct(size, root)).root",
+        outer_blocks=f"ceil((sum(size) - {core_size}) / {VECTORS_PER_CROWD_BLOCK})",
+        core_blocks=f"ceil({core_size} / {VECTORS_PER_CROWD_BLOCK})",
+    )
+    sized = extend(look_up(members, sizes, _CROWD, "node"), in_core="core_blocks > 0 AND root = core")
+    return _tiles(sized, _CROWD, "root", column)
+
+
+def _tiles(sized: DataFrame, by: list[str], *columns: str) -> GroupedData:
+    """Deal each group into its outer and core blocks, and pair these, ``low`` with ``high``, unless both are core."""
+    placed = extend(
+        sized,
+        block="if(in_core, outer_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), outer_blocks))",
+    )
+    partners = "sequence(0, outer_blocks + if(in_core, 0, core_blocks) - 1)"
+    tiled = placed.where("outer_blocks > 0").selectExpr("*", f"explode({partners}) AS partner")
+    return tiled.selectExpr(
+        *by, "node", *columns, "block", "least(block, partner) AS low", "greatest(block, partner) AS high"
+    ).groupBy(*by, "low", "high")
+
+
+def _tile_matches(
+    tile: pa.Table,
+    column: str,
+    read: Callable[[pa.Array], np.ndarray],
+    are_close: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The close pairs of different components as a boolean matrix, and the tile's rows along its two sides."""
+    values, block, root = read(tile[column]), tile["block"].to_numpy(), tile["root"].to_numpy()
+    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+    return are_close(values[left], values[right]) & (root[left, None] != root[right]), left, right
+
+
 def _in_pass_order(passes: DataFrame, n_rows: int, window: int) -> DataFrame:
     """Sorted ranges that overlap by a window. Passes are left whole if their ranges would be too short for that."""
     order, min_rows = ["width", "pass_no", "key", "node"], MIN_WINDOWS_PER_RANGE * window
@@ -153,6 +247,14 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 
+def _bits(sketches: pa.Array) -> np.ndarray:
+    return pc.list_flatten(sketches).to_numpy().reshape(len(sketches), -1)
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return sum((np.bitwise_count(one[:, None] ^ other) for one, other in zip(left.T, right.T)), np.int16(0))
+
+
 def _pass_keys(lists: pa.Array, n_passes: int, seed: int) -> pa.Array:
     keys = np.zeros((len(lists), n_passes), np.int64)
     widths = pc.list_value_length(lists).to_numpy()
@@ -192,15 +294,8 @@ def _window_matches(
 
 def _meetings(batches: Iterable[pa.RecordBatch], window: int, max_distance: int) -> Iterator[pa.RecordBatch]:
     """The nodes with close sketches in their windows, each with a hash of the set of those ``partners``."""
-
-    def read(sketches: pa.Array) -> np.ndarray:
-        return pc.list_flatten(sketches).to_numpy().reshape(len(sketches), -1)
-
-    def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        distances = (np.bitwise_count(one[:, None] ^ other) for one, other in zip(left.T, right.T))
-        return sum(distances, np.int16(0)) <= max_distance
-
-    for pass_no, matches, nodes, neighbours in _window_matches(batches, window, "sketch", read, are_close):
+    steps = _window_matches(batches, window, "sketch", _bits, lambda *sides: _distances(*sides) <= max_distance)
+    for pass_no, matches, nodes, neighbours in steps:
         rows, columns = np.nonzero(matches)
         rows += len(neighbours) - len(nodes)
         # Node 0 would hash to 0 and leave no trace in a sum.
@@ -223,15 +318,6 @@ def _count_links(nodes: DataFrame, min_cosine: float) -> DataFrame:
         core_rows="sum(if(in_core, n_rows, 0))",
     )
     sized = look_up(nodes, sizes, ["root"], "node", "left").fillna({"outer_blocks": 1, "core_blocks": 0})
-    placed = extend(
-        sized,
-        block="if(in_core, outer_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), outer_blocks))",
-    )
-    partners = "sequence(0, outer_blocks + if(in_core, 0, core_blocks) - 1)"
-    tiled = placed.where("outer_blocks > 0").selectExpr("*", f"explode({partners}) AS partner")
-    tiled = tiled.selectExpr(
-        "root", "node", "n_rows", "vector", "block", "least(block, partner) AS low", "greatest(block, partner) AS high"
-    )
 
     def count_tile(tile: pa.Table) -> pa.Table:
         vectors, block = _matrix(tile["vector"]), tile["block"].to_numpy()
@@ -241,7 +327,7 @@ def _count_links(nodes: DataFrame, min_cosine: float) -> DataFrame:
             matches &= block[:, None] != block
         return pa.table({"node": tile["node"], "n_matches": matches @ tile["n_rows"].to_numpy()})
 
-    tiles = tiled.groupBy("root", "low", "high").applyInArrow(count_tile, "node long, n_matches long")
+    tiles = _tiles(sized, ["root"], "n_rows", "vector").applyInArrow(count_tile, "node long, n_matches long")
     counted = sized.join(summarise(tiles, ["node"], n_matches="sum(n_matches)"), "node", "left")
     return extend(counted, n_links="coalesce(n_matches, 0) + if(in_core, core_rows, 0) - 1")
 

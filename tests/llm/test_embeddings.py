@@ -1,4 +1,7 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
 from riskloom.llm import embeddings
 from riskloom.llm.embeddings import embedding_groups, max_sketch_distance, passes_needed
@@ -33,6 +36,27 @@ def test_recall_of_pairs_at_the_threshold(spark):
     assert len(linked) >= 0.98 * 2000
 
 
+@pytest.mark.parametrize("n_vectors", [3000, 12_000])
+def test_recall_of_lone_pairs_in_a_dense_third_of_the_table(spark, monkeypatch, tmp_path, n_vectors):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_CROWD_BLOCK", 300)
+    random = np.random.default_rng(3)
+    centre = unit(random.standard_normal(64))
+    spread, noise = unit(random.standard_normal((2, n_vectors // 6, 64)))
+    bases = unit(np.sqrt(0.85) * centre + np.sqrt(0.15) * spread)
+    sideways = unit(noise - (noise * bases).sum(axis=1, keepdims=True) * bases)
+    dense = np.vstack([bases, 0.9501 * bases + np.sqrt(1 - 0.9501**2) * sideways])
+    vectors = np.vstack([dense, unit(random.standard_normal((n_vectors - len(dense), 64)))])
+    linked = np.vstack([block @ vectors.T >= 0.95 for block in np.array_split(vectors, 20)])
+    pq.write_table(pa.table({"vec_id": range(n_vectors), "embedding": vectors.tolist()}), tmp_path / "vectors.parquet")
+    found = embedding_groups(spark.read.parquet(str(tmp_path)), window=16)
+    _, n_links, component = np.array(sorted(found.select("vec_id", "n_links", "component_id").collect())).T
+    one, other = np.nonzero(np.triu(linked, 1))
+    missed = component[one] != component[other]
+    assert len(one) >= len(bases) and missed.mean() <= 0.002
+    lost_links = np.bincount(np.append(one[missed], other[missed]), minlength=n_vectors)
+    assert np.array_equal(n_links + lost_links, linked.sum(axis=1) - 1)
+
+
 def test_links_of_groups_larger_than_window_and_block_are_all_counted(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(embeddings, "VECTORS_PER_BLOCK", 40)
     random = np.random.default_rng(1)
