@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.frames import extend, summarise
 from riskloom.llm.frames import ROW, document_key, let, unwrap_rows, wrap_rows
 from riskloom.llm.suffix_array import repeated_suffixes
+from riskloom.operators.joins import look_up
 
 _LINES = r"split(text, '\n')"
 _CONTENT = r"btrim(line, ' \t\r')"
@@ -18,14 +19,19 @@ _IN_ORDER = "PARTITION BY sequence ORDER BY position"
 
 
 def repeated_line_runs(
-    docs: DataFrame, min_lines: int = 2, long_line_chars: int = 40, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_lines: int = 2,
+    long_line_chars: int = 40,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    frequent_line_count: int = 20,
 ) -> DataFrame:
     """The maximal runs that ``drop_repeated_lines`` deletes, each with the earlier place that it repeats.
 
     The columns are the id, ``first_line``, ``n_lines``, ``source_id`` and ``source_line``. Lines are counted from 0
     without the blank ones. Runs that repeat different places may overlap.
     """
-    return _runs(docs, min_lines, long_line_chars, id_col, text_col).select(
+    return _runs(docs, min_lines, long_line_chars, id_col, text_col, frequent_line_count).select(
         F.col("sequence.id").alias(id_col),
         "first_line",
         "n_lines",
@@ -35,21 +41,27 @@ def repeated_line_runs(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = 2, long_line_chars: int = 40, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_lines: int = 2,
+    long_line_chars: int = 40,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    frequent_line_count: int = 20,
 ) -> DataFrame:
     """Rewrite the texts without their repeated lines, and add ``n_lines_removed`` and ``longest_run``.
 
-    A line goes if it lies in a run of at least ``min_lines`` lines that also starts earlier, or if it has at least
-    ``long_line_chars`` characters and occurs earlier. Earlier means a smaller id, or further up in the same text,
-    and is judged on the input. Lines are compared without the blanks around them. Blank lines never count, and go
-    only from between two lines that go.
+    A line goes if it lies in a run of at least ``min_lines`` lines that also starts earlier, or if it occurs earlier
+    and is no chance repeat: it has at least ``long_line_chars`` characters, or the corpus holds it at least
+    ``frequent_line_count`` times. Earlier means a smaller id, or further up in the same text, and is judged on the
+    input. Lines are compared without the blanks around them. Blank lines never count, and go only from between two
+    lines that go.
 
     Null and empty texts stay as they are, and a text that loses everything becomes blank. A null id is the
     smallest, and equal ids are ordered by a hash of the text. Rows equal in id and text are one document: all stay,
     with the same result. Other columns pass through, except that the two new ones are replaced.
     """
     runs = summarise(
-        _runs(docs, min_lines, long_line_chars, id_col, text_col),
+        _runs(docs, min_lines, long_line_chars, id_col, text_col, frequent_line_count),
         ["sequence"],
         runs="sort_array(collect_list(struct(first_line AS first, first_line + n_lines - 1 AS last)))",
         longest_run="max(n_lines)",
@@ -71,7 +83,9 @@ def drop_repeated_lines(
     )
 
 
-def _runs(docs: DataFrame, min_lines: int, long_line_chars: int, id_col: str, text_col: str) -> DataFrame:
+def _runs(
+    docs: DataFrame, min_lines: int, long_line_chars: int, id_col: str, text_col: str, frequent_line_count: int
+) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     texts = docs.select(document_key(id_col, text_col).alias("sequence"), F.col(text_col).alias("text"))
@@ -80,8 +94,13 @@ def _runs(docs: DataFrame, min_lines: int, long_line_chars: int, id_col: str, te
         f"line -> struct(unhex(md5(line)) AS symbol, length(line) >= {long_line_chars} AS is_long))"
     )
     lines = texts.selectExpr("sequence", f"posexplode({line_ids}) AS (position, line)")
-    suffixes = repeated_suffixes(lines.select("sequence", "position", "line.*"), exact_depth=min_lines)
-    blocks = suffixes.where(f"match_length >= if(is_long, 1, {min_lines})").selectExpr(
+    symbols = extend(lines, symbol="line.symbol", short_line="if(line.is_long, NULL, line.symbol)").drop("line")
+    suffixes = repeated_suffixes(symbols, exact_depth=min_lines)
+    # Counted among the suffixes, where repeated rows have become one document.
+    counted = summarise(suffixes, ["short_line"], is_frequent=f"count(short_line) >= {frequent_line_count}")
+    later = suffixes.where("match_length > 0")
+    copies = look_up(later, counted.where("is_frequent"), ["short_line"], "sequence", "left")
+    blocks = copies.where(f"match_length >= {min_lines} OR short_line IS NULL OR is_frequent").selectExpr(
         "sequence",
         "position",
         "source",

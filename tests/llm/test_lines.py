@@ -13,14 +13,16 @@ from tests.helpers import table_rows
 from tests.llm.corpora import CLASHING, frame_of, in_order, tuples_of
 
 
-def without_repeats(docs, min_lines, long_line_chars):
+def without_repeats(docs, min_lines, long_line_chars, frequent_line_count=20):
     seen = set()
+    counts = Counter(line.strip(" \t\r") for _, text in set(docs) for line in text.split("\n"))
     for doc_id, text in sorted(docs):
         lines = text.split("\n")
         filled = [(at, line.strip(" \t\r")) for at, line in enumerate(lines) if line.strip(" \t\r")]
         removed = set()
         for start, (at, line) in enumerate(filled):
-            for width in {min_lines, 1 if len(line) >= long_line_chars else min_lines}:
+            goes_alone = len(line) >= long_line_chars or counts[line] >= frequent_line_count
+            for width in {min_lines, 1 if goes_alone else min_lines}:
                 run = tuple(content for _, content in filled[start : start + width])
                 if len(run) == width:
                     if run in seen:
@@ -73,6 +75,14 @@ def test_lines_of_every_document_are_salted_without_changing_the_result(spark, m
     assert tuples_of(found, "doc_id", "text", "n_lines_removed") == in_order(without_repeats(docs, 2, 40))
 
 
+def test_a_short_lone_line_goes_if_it_is_frequent_and_repeated_rows_count_once(spark):
+    frequent = [(n, f"own {n}\nShare this\nend {n}") for n in range(20)]
+    rare = [(n, f"own {n}\nYes.\nend {n}") for n in range(20, 39)]
+    found = drop_repeated_lines(frame_of(spark, frequent + rare * 2))
+    expected = [(*doc, 0) for doc in frequent[:1] + rare * 2] + [(n, f"own {n}\nend {n}", 1) for n in range(1, 20)]
+    assert tuples_of(found, "doc_id", "text", "n_lines_removed") == in_order(expected)
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {number}\np\nq" for number in range(20_000))
     docs = [(1, None), (2, ""), (3, "\n \n"), (None, "a\nb"), (4, "a\n\nb\nc"), (5, "x\ny"), (5, "x\ny"), (6, "x\ny")]
