@@ -1,16 +1,16 @@
 """The main text of web pages, by differencing each page with the one whose URL is nearest.
 
 Pages of one host are sorted by URL path. A page's lines are aligned with those of its nearest neighbour by their
-longest common subsequence, and the shared lines, which are the site's template, are deleted. The order is cut into
-ranges that lend each other their outermost pages, so a host of any size is spread over many tasks. Only the text
-lines are shuffled, once.
+longest common subsequence, and the shared lines, which are the site's template, are deleted. A run of adjacent copies
+is one step in that order, however long it is. The order is cut into ranges, so a host of any size is spread over many
+tasks. The search carries only line hashes; a page is parsed again when it meets its shared lines.
 
 Two corrections follow. Articles may quote each other, so shared running text inside the article's own element stays.
 And differencing cannot see what changes from page to page, such as comments, nor help a host with a single page, so
 lines that the template or the markup places outside the article go as well.
 """
 
-from itertools import compress, islice
+from itertools import compress
 from os.path import commonprefix
 
 import numpy as np
@@ -19,19 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from riskloom.functions.frames import extend
+from riskloom.functions.frames import extend, summarise, union_all
 from riskloom.llm.alignment import common_subsequence
 from riskloom.llm.arrays import Ragged
-from riskloom.llm.frames import GUEST, with_guests
+from riskloom.llm.frames import GUEST, store_and_count, with_guests
 from riskloom.llm.html_lines import IN_ARTICLE, IN_FURNITURE, IN_MAIN, IS_LINKS, IS_PROSE, IS_TITLE, text_lines
-from riskloom.operators.ordering import RANGE, with_ranges
+from riskloom.operators.joins import measure
+from riskloom.operators.ordering import RANGE, Running, running_in_ranges, with_ranges
+from riskloom.sources.storage import pin_columns
 
-NEIGHBOURS_EACH_SIDE = 2
 MIN_PAGES_PER_RANGE = 200
 _URL = r"r'^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)'"
-_ORDER = ["host", "path", "page_id"]
-_NUMBERS = pa.list_(pa.int32())
-_LINES = pa.struct({"text": pa.string(), "marks": pa.list_(pa.int8()), "containers": _NUMBERS, "layouts": _NUMBERS})
+_ORDER = ["host", "path", "key"]
+_OUTLINE = pa.struct({"text": pa.string(), "content_lines": pa.list_(pa.int32())})
+_MATCH = pa.struct({"n_common": pa.int32(), "shared": pa.binary()})
 _EXTRACT = pa.struct({"text": pa.string(), "n_shared_lines": pa.int32(), "n_marked_lines": pa.int32()})
 
 
@@ -42,39 +43,35 @@ def extract_main_text(
 
     ``n_shared_lines`` counts the lines that differencing deleted, and ``n_marked_lines`` those deleted afterwards
     for their place. The partner is the neighbour with the longest common path prefix, the earlier one on a tie;
-    a copy of the page is passed over. Without a partner, as with a null URL, only the markup decides. Null or empty
-    HTML gives the empty text. Repeated rows and null ids each get a result, and other columns are ignored.
+    copies, which hold all the page's content, are passed over however many they are. Without a partner, as with a
+    null URL, only the markup decides. Null or empty HTML gives the empty text. Repeated rows and null ids each get a
+    result, and other columns are ignored.
     """
 
-    @F.arrow_udf(from_arrow_type(_LINES))
-    def read_lines(sources: pa.Array) -> pa.Array:
-        pages = (list(zip(*text_lines(html.as_py() or ""))) or [(), (), (), ()] for html in sources)
-        return pa.array([("\n".join(texts), *columns) for texts, *columns in pages], _LINES)
+    @F.arrow_udf(from_arrow_type(_OUTLINE))
+    def outline(sources: pa.Array) -> pa.Array:
+        return pa.array([_Page(html.as_py()).outline() for html in sources], _OUTLINE)
 
     @F.arrow_udf(from_arrow_type(_EXTRACT))
-    def difference(lines: pa.Array, outlines: pa.Array) -> pa.Array:
-        return _difference_pages(lines, outlines)
+    def extract(sources: pa.Array, shared: pa.Array) -> pa.Array:
+        return pa.array([_Page(html.as_py()).main_text(bits.as_py()) for html, bits in zip(sources, shared)], _EXTRACT)
 
+    html = F.col(html_col).cast("string").alias("html")
     located = extend(
-        pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")),
+        pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html),
         host=f"nullif(lower(regexp_extract(url, {_URL}, 1)), '')",
         path=f"regexp_extract(url, {_URL}, 2)",
+        key="struct(page_id, xxhash64(url, html) AS digest)",
     )
-    ranged = with_ranges(located, _ORDER, located.count(), MIN_PAGES_PER_RANGE)
-    with_neighbours = with_guests(ranged, _ORDER, NEIGHBOURS_EACH_SIDE, NEIGHBOURS_EACH_SIDE)
-    parsed = with_neighbours.withColumn("lines", read_lines(F.col("html").cast("string"))).drop("html")
-    outlined = extend(
-        parsed.repartition(RANGE),
-        outline=r"struct(host, path, transform(split(lines.text, '\n'), line -> xxhash64(line)) AS hashes)",
+    outlines = located.where("host IS NOT NULL").withColumn("outline", outline("html"))
+    outlines = outlines.selectExpr(
+        *_ORDER,
+        r"transform(split(outline.text, '\n'), line -> xxhash64(line)) AS hashes",
+        "outline.content_lines",
     )
-    neighbours = ", ".join(
-        f"{side}(outline, {distance}) OVER (PARTITION BY {RANGE} ORDER BY {', '.join(_ORDER)}, outline.hashes)"
-        for distance in range(1, NEIGHBOURS_EACH_SIDE + 1)
-        for side in ("lag", "lead")
-    )
-    paired = extend(outlined, neighbours=f"array({neighbours})").where(f"NOT {GUEST}")
-    outlines = F.expr("array_prepend(filter(neighbours, other -> other.host = host), outline)")
-    return paired.withColumn("extract", difference("lines", outlines)).select(
+    shared = measure(_shared_lines(_number_runs(outlines)))
+    extracted = located.join(shared.for_join(), "key", "left").withColumn("extract", extract("html", "shared"))
+    return extracted.select(
         F.col("page_id").alias(id_col),
         F.col("url").alias(url_col),
         "extract.text",
@@ -84,39 +81,85 @@ def extract_main_text(
     )
 
 
-def _difference_pages(lines: pa.Array, outlines: pa.Array) -> pa.Array:
-    """``outlines`` lists the path and line hashes of each page, followed by those of its neighbours."""
-    _, paths, hashes = outlines.flatten().flatten()
-    flat = zip(paths.to_pylist(), map(np.ndarray.tolist, Ragged.from_lists(hashes)))
-    texts, *per_line = lines.flatten()
-    pages = zip(outlines.value_lengths().to_pylist(), texts, *map(Ragged.from_lists, per_line))
+def _number_runs(outlines: DataFrame) -> DataFrame:
+    """Add ``run_no``, which counts through a host in URL order and is equal for adjacent pages of equal content."""
+    stored, n_pages = store_and_count(extend(outlines, content="xxhash64(transform(content_lines, i -> hashes[i]))"))
+    ranged = with_guests(with_ranges(stored, _ORDER, n_pages, MIN_PAGES_PER_RANGE), _ORDER, before=1)
+    previous = f"lag(struct(host, content)) OVER (PARTITION BY {RANGE} ORDER BY {', '.join(_ORDER)})"
+    flagged = extend(ranged, is_copy=f"struct(host, content) <=> {previous}").where(f"NOT {GUEST}")
+    numbered = running_in_ranges(flagged, ["host"], ["path", "key", "is_copy"], run_no=Running("int(NOT is_copy)"))
+    return pin_columns(numbered.drop(GUEST, "content", "is_copy"))
+
+
+def _shared_lines(numbered: DataFrame) -> DataFrame:
+    """By ``key``, one bit for each line of a page that tells whether it is ``shared`` with the page's partner.
+
+    Pages meet the near end of the runs on both sides. Those that may have a better partner further out, because a
+    run holds all their content, double their reach until they find one or the host ends.
+    """
+
+    @F.arrow_udf(from_arrow_type(_MATCH))
+    def align(pairs: pa.Array) -> pa.Array:
+        return _align_pairs(pairs)
+
+    by_url = "struct(path, hashes), struct(path, key)"
+    runs = pin_columns(summarise(numbered, ["host", "run_no"], first=f"min_by({by_url})", last=f"max_by({by_url})"))
+    pending = numbered.where("size(content_lines) > 0")
+    found, near, far = [], 1, 1
+    while True:
+        steps = pending.selectExpr("*", f"explode(sequence({near}, {far}) || sequence(-{far}, -{near})) AS step")
+        pairs = extend(steps, run_no="run_no + step").join(runs, ["host", "run_no"])
+        pair = "struct(path, hashes, content_lines, if(step > 0, first, last) AS other)"
+        matches = pairs.withColumn("match", align(F.expr(pair))).select("key", "step", "match.*")
+        partner = "struct(-n_common AS negated, abs(step) AS distance, step, shared)"
+        best = summarise(
+            matches,
+            ["key"],
+            partner=f"min({partner}) FILTER (WHERE shared IS NOT NULL)",
+            n_beyond=f"max(n_common) FILTER (WHERE abs(step) = {far})",
+        )
+        is_open = "n_beyond > coalesce(-partner.negated, -1)"
+        best, n_open = store_and_count(best, is_open)
+        found.append(best)
+        if not n_open:
+            return summarise(union_all(found), ["key"], shared="min(partner).shared")
+        pending = pending.join(best.where(is_open), "key", "semi")
+        near, far = far + 1, 2 * far + 1
+
+
+def _align_pairs(pairs: pa.Array) -> pa.Array:
+    """The length of each pair's common path prefix, and its shared lines unless these are all the page's content."""
+    paths, hashes, content_lines, others = pairs.flatten()
+    other_paths, other_hashes = others.flatten()
+    prefixes = map(commonprefix, zip(paths.to_pylist(), other_paths.to_pylist()))
     results = []
-    for n_outlines, text, *columns in pages:
-        (path, own), *neighbours = islice(flat, n_outlines)
-        neighbours.sort(key=lambda neighbour: -len(commonprefix([path, neighbour[0]])))
-        page = _Page(text.as_py().split("\n")[: len(columns[0])], *columns)
-        results.append(page.main_text(own, [other for _, other in neighbours]))
-    return pa.array(results, _EXTRACT)
+    for prefix, own, other, content in zip(prefixes, *map(Ragged.from_lists, (hashes, other_hashes, content_lines))):
+        shared = np.zeros(len(own), bool)
+        shared[common_subsequence(own.tolist(), other.tolist())] = True
+        results.append((len(prefix), None if shared[content].all() else np.packbits(shared).tobytes()))
+    return pa.array(results, _MATCH)
 
 
 class _Page:
     """The lines of one page. Its methods answer with one flag per line."""
 
-    def __init__(self, lines: list[str], marks: np.ndarray, containers: np.ndarray, layouts: np.ndarray) -> None:
-        self._lines, self._marks, self._containers, self._layouts = lines, marks, containers, layouts
-        self._weights = np.fromiter(map(len, lines), np.int64) * ~self._marked(IS_LINKS)
+    def __init__(self, html: str | None) -> None:
+        self._lines, *columns = list(zip(*text_lines(html or ""))) or [(), (), (), ()]
+        self._marks, self._containers, self._layouts = np.array(columns, np.int64)
+        self._weights = np.fromiter(map(len, self._lines), np.int64) * ~self._marked(IS_LINKS)
+
+    def outline(self) -> tuple[str, list[int]]:
+        """All lines, and the numbers of those that may belong to the article."""
+        return "\n".join(self._lines), np.flatnonzero(self._content_region()).tolist()
 
-    def main_text(self, own: list[int], neighbours: list[list[int]]) -> tuple[str, int, int]:
+    def main_text(self, shared_bits: bytes | None) -> tuple[str, int, int]:
         """The lines that stay, and how many were deleted as shared and for their place."""
         eligible = self._content_region()
         if not eligible.any():
             return "", 0, len(self._lines)
         shared = np.zeros(len(self._lines), bool)
-        for other in neighbours:
-            shared[common_subsequence(own, other)] = True
-            if (eligible & ~shared).any():
-                break
-            shared[:] = False
+        if shared_bits:
+            shared[:] = np.unpackbits(np.frombuffer(shared_bits, np.uint8), count=len(shared))
         body, extent = self._article(eligible, shared)
         template = shared & ~body
         kept = ~template & extent & (body | ~self._marked(IS_LINKS))

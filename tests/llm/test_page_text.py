@@ -90,6 +90,22 @@ def test_differencing_alone_finds_articles_across_range_cuts(spark, many_tasks):
     assert tuples_of(found, "page_id", "text", "n_shared_lines", "n_marked_lines") == in_order(expected)
 
 
+def test_every_page_in_a_long_run_of_copies_is_differenced(spark, many_tasks):
+    story, other = ["Story", prose(1, 30)], ["Other", prose(2, 30)]
+    # Made-up recrawls: equal ones, ones whose furniture differs, and ones that each add a line to the first.
+    crawls = [("a", story, "")] * 300 + [("a", other, "")]
+    crawls += [("b", other, "")] + [("b", story, f"<aside>Visitor {number}</aside>") for number in range(9)]
+    crawls += [("c", story, "")] + [("c", [*story, prose(3 + number, 30)], "") for number in range(4)]
+    crawls += [("c", other, "")]
+    pages = [
+        (number, f"http://{host}.example/{number:03d}", unmarked_page(host, lines) + furniture)
+        for number, (host, lines, furniture) in enumerate(crawls)
+    ]
+    expected = [(number, "\n".join(lines), 3) for number, (_, lines, _) in enumerate(crawls)]
+    found = extract_main_text(frame_of(spark, pages * 2, PAGES))
+    assert tuples_of(found, "page_id", "text", "n_shared_lines") == in_order(expected * 2)
+
+
 def test_unmarked_adverts_and_comments_go_but_an_interrupted_article_stays(spark):
     def page(number):
         # A made-up page with an advert above the title, and comments below a heading of the template.
