@@ -14,7 +14,7 @@ a broadcast is replaced by a Bloom filter, so only the texts and hashes that may
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.frames import extend, summarise
+from riskloom.functions.frames import extend, summarise, union_all
 from riskloom.llm.frames import document_key, unwrap_rows, wrap_rows
 from riskloom.llm.sparse_joins import attach_to_few, possible_partners
 from riskloom.operators.joins import Measured, look_up, measure
@@ -38,8 +38,8 @@ def flag_contamination(
     """Add ``contaminated``, ``n_items`` found, and the ``item_id`` and ``containment`` of the best of them.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, so spacing,
-    punctuation and case do not hide an item. A text shorter than a shingle is one shingle, so such an item is found
-    only in a document of the same words. Null and wordless texts match nothing, nor does an empty benchmark. Of
+    punctuation and case do not hide an item. An item shorter than a shingle is one shingle, and is found wherever
+    its words follow each other. Null and wordless texts match nothing, nor does an empty benchmark. Of
     equally contained items the smallest id is shown, and a repeated item counts once. Every document row stays,
     whatever its id. Other columns pass through, except that these four are replaced.
     """
@@ -49,9 +49,10 @@ def flag_contamination(
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     worded = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0").distinct()
     items = measure(extend(worded, wording="xxhash64(words)"))
-    candidates = _candidates(texts, _sketches(items.table, shingle_words, min_containment), shingle_words)
+    lengths = _shingle_lengths(items.table, shingle_words)
+    candidates = _candidates(texts, _sketches(items.table, shingle_words, min_containment), lengths)
     found = summarise(
-        _containments(texts, items, candidates, shingle_words).where(F.col("containment") >= min_containment),
+        _containments(texts, items, candidates, shingle_words, lengths).where(F.col("containment") >= min_containment),
         ["key"],
         n_items="count(*)",
         best="min(struct(-containment AS negated, item_id))",
@@ -78,10 +79,21 @@ def drop_contaminated(
     return unwrap_rows(flag_contamination(rows, benchmark, shingle_words, min_containment).where("NOT contaminated"))
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFrame:
+def _shingle_lengths(items: DataFrame, shingle_words: int) -> list[int]:
+    """The numbers of words that the items' shingles have, of which there are at most ``shingle_words``."""
+    lengths = items.selectExpr(f"least(size(words), {shingle_words})").distinct().collect()
+    return sorted(length for (length,) in lengths) or [shingle_words]
+
+
+def _offered(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """The documents' shingles of all these lengths, by ``key``."""
+    return union_all(_shingles(extend(texts, words=_WORDS), length, "key") for length in lengths)
+
+
+def _candidates(texts: DataFrame, sketches: DataFrame, lengths: list[int]) -> DataFrame:
     """The pairs of a document's ``key`` and an item's ``wording`` in which the document has enough of the sketch."""
     index = measure(sketches)
-    hashes = _shingles(extend(texts, words=_WORDS), shingle_words, "key").drop("shingle")
+    hashes = _offered(texts, lengths).drop("shingle")
     if index.n_rows <= MAX_BROADCAST_HASHES:
         hits = hashes.join(F.broadcast(index.table), "hash")
     else:
@@ -90,11 +102,13 @@ def _candidates(texts: DataFrame, sketches: DataFrame, shingle_words: int) -> Da
     return pin(counted.where("n_hits >= min_hits").select("key", "wording"))
 
 
-def _containments(texts: DataFrame, items: Measured, candidates: DataFrame, shingle_words: int) -> DataFrame:
+def _containments(
+    texts: DataFrame, items: Measured, candidates: DataFrame, shingle_words: int, lengths: list[int]
+) -> DataFrame:
     """The exact ``containment`` of each candidate, by ``key`` and ``item_id``. Hashes only narrow down the search."""
     pair = ["key", "item_id", "wording"]
     wanted = _shingles(look_up(candidates, items, ["wording"], "key"), shingle_words, *pair).drop("hash")
-    offered = _shingles(extend(possible_partners(texts, candidates, "key"), words=_WORDS), shingle_words, "key")
+    offered = _offered(possible_partners(texts, candidates, "key"), lengths)
     offered = possible_partners(offered, _shingles(items.table, shingle_words), "hash")
     present = offered.selectExpr("key", "shingle").distinct().withColumn("is_present", F.lit(True))
     compared = wanted.repartition("key", "shingle").distinct().join(present, ["key", "shingle"], "left")

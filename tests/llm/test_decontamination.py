@@ -1,5 +1,6 @@
 import random
 
+import pytest
 import regex
 
 from riskloom.llm import decontamination
@@ -13,15 +14,15 @@ ITEMS = "item_id long, text string"
 FLAGS = ("doc_id", "contaminated", "n_items", "item_id", "containment")
 
 
-def shingles(text):
+def shingles(text, length=5):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
+    return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} if words else set()
 
 
 def plain_flags(docs, items):
     wanted = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
     for doc_id, text in docs:
-        own = shingles(text)
+        own = set().union(*(shingles(text, length) for length in range(1, 6)))
         found = sorted((-share, item_id) for item_id, item in wanted if (share := len(item & own) / len(item)) >= 0.8)
         yield (doc_id, True, len(found), found[0][1], -found[0][0]) if found else (doc_id, False, 0, None, 0.0)
 
@@ -42,6 +43,19 @@ def test_items_of_all_sizes_around_the_threshold_without_broadcasts(spark, many_
     assert tuples_of(flag_contamination(frame_of(spark, docs), frame_of(spark, items, ITEMS)), *FLAGS) == expected
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, monkeypatch, broadcasts):
+    if not broadcasts:
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    items = [(1, "a"), (2, "b c"), (3, "d e f"), (4, "g h i j"), (5, "k l m n o")]
+    docs = [(1, "a x x x x x"), (2, "x x x B, c x x"), (3, "x x x x d e f"), (4, "x g h i j k l m n o")]
+    docs += [(5, "c b x d e x f g h i aa bc")]
+    found = flag_contamination(frame_of(spark, docs), frame_of(spark, items, ITEMS))
+    expected = [(n, True, 1, n, 1.0) for n in (1, 2, 3)] + [(4, True, 2, 4, 1.0), (5, False, 0, None, 0.0)]
+    assert tuples_of(found, *FLAGS) == expected
+
+
 def test_odd_rows(spark):
     # A made-up test question.
     question = "Which river runs through the old town of Ambleton?"
@@ -53,7 +67,7 @@ def test_odd_rows(spark):
     assert tuples_of(flag_contamination(*frames), *FLAGS) == in_order(plain_flags(docs, items))
     kept = drop_contaminated(*frames)
     assert kept.columns == ["doc_id", "text", *CLASHING]
-    assert tuples_of(kept, "doc_id", "text") == in_order(docs[index] for index in (0, 1, 6, 8))
+    assert tuples_of(kept, "doc_id", "text") == in_order(docs[index] for index in (0, 1, 8))
 
 
 def test_a_document_that_holds_the_whole_benchmark(spark):
