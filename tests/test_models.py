@@ -124,6 +124,27 @@ def test_shards_grow_with_the_data_whatever_the_cores():
     assert boosting.shard_count(10**8, cores=16) == 16
 
 
+def test_models_with_unequal_row_sets_load_all_cores_evenly(spark, rows, monkeypatch):
+    settings, frame = replace(SAMPLED, n_trees=3), literal_rows(spark, rows, SCHEMA)
+    fits = [Fit(replace(settings, positive_weight=weight), TRAIN) for weight in range(1, 9)]
+    fits += [Fit(settings, f"id % 3 != {fold}") for fold in range(3)] + [Fit(settings, "id < 4")]
+    uncut = [trees.to_record() for trees in fit_ensembles(frame, FEATURES, "id", fits)]
+    loads, boost = [], boosting._boost
+
+    def record_loads(blocks, tasks, forests):
+        no_trees = [trees[:0] for trees in forests]
+        for shard, own in enumerate(blocks.glom().collect()):
+            stored = tasks.store_margins(no_trees, shard, own)
+            loads.append(sum(len(block["keys"]) * len(block["margins"]) for block in stored))
+        boost(blocks, tasks, forests)
+
+    monkeypatch.setattr(boosting, "MIN_CELLS_PER_SHARD", 100)
+    monkeypatch.setattr(boosting, "_boost", record_loads)
+    assert [trees.to_record() for trees in fit_ensembles(frame, FEATURES, "id", fits)] == uncut
+    assert sum(loads) == 8 * N_TRAIN + 2 * len(rows) + 4
+    assert max(loads) < 1.1 * sum(loads) / spark.sparkContext.defaultParallelism
+
+
 def test_fits_without_positives_or_rows(fitted):
     assert fitted["no_positives"].leaves.min() < 0 == fitted["no_positives"].leaves.max()
     assert not fitted["no_rows"].leaves.any()
