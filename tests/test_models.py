@@ -145,6 +145,14 @@ def test_models_with_unequal_row_sets_load_all_cores_evenly(spark, rows, monkeyp
     assert max(loads) < 1.1 * sum(loads) / spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("n_cells", [10**8, 6 * 10**8, 10**11])
+def test_five_row_sets_fill_whole_waves_of_bounded_tasks(n_cells):
+    teams = boosting.form_teams([n_cells] * 5, [[model] for model in range(5)], cores=12)
+    n_shards = teams[-1].shards.stop
+    assert n_shards % 12 == 0 and 5 * n_cells / n_shards <= boosting.MAX_CELLS_PER_SHARD
+    assert [team.stop - team.start for team in teams] == pytest.approx([n_shards / 5] * 5)
+
+
 def test_fits_without_positives_or_rows(fitted):
     assert fitted["no_positives"].leaves.min() < 0 == fitted["no_positives"].leaves.max()
     assert not fitted["no_rows"].leaves.any()
