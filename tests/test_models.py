@@ -153,6 +153,14 @@ def test_five_row_sets_fill_whole_waves_of_bounded_tasks(n_cells):
     assert [team.stop - team.start for team in teams] == pytest.approx([n_shards / 5] * 5)
 
 
+def test_a_sweep_uses_all_cores_and_copies_only_rows_that_fit():
+    for n_cells in (10**7, 10**8, 10**11):
+        teams = boosting.form_teams([n_cells], [list(range(8))], cores=12)
+        assert sorted(model for team in teams for model in team.models) == list(range(8))
+        assert teams[-1].shards.stop % 12 == 0
+        assert len(teams) == 1 or len(teams) * n_cells <= 12 * boosting.MAX_CELLS_PER_SHARD
+
+
 def test_fits_without_positives_or_rows(fitted):
     assert fitted["no_positives"].leaves.min() < 0 == fitted["no_positives"].leaves.max()
     assert not fitted["no_rows"].leaves.any()
