@@ -7,7 +7,7 @@ from riskloom.functions.frames import extend, summarise
 from riskloom.functions.geo import great_circle_km, is_valid_place
 from riskloom.functions.numbers import INFINITY
 from riskloom.operators.joins import look_up
-from riskloom.operators.ordering import Running, running_in_ranges, with_ranges
+from riskloom.operators.ordering import Running, running_counted
 
 BASELINE_DAYS = 30
 BASELINE_MICROS = BASELINE_DAYS * DAY_MICROS
@@ -37,10 +37,11 @@ def payment_velocity(payments: DataFrame) -> DataFrame:
         events, block=period_number("instant", BASELINE_MICROS), place=f"if(kind <= {_ARRIVES}, place, NULL)"
     ).drop("t")
     order = ["instant", "kind", "txn_id"]
-    totals = running_in_ranges(
-        with_ranges(timeline, ["card_id", *order], 4 * payments.count()),
+    totals = running_counted(
+        timeline,
         ["card_id"],
         order,
+        4 * payments.count(),
         n_last_hour=Running(f"int(kind = {_ARRIVES}) - int(kind = {_LEAVES_HOUR})"),
         n_baseline=Running(f"int(kind = {_ARRIVES}) - int(kind = {_LEAVES_BASELINE})"),
         last_seen=Running(

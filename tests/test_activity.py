@@ -3,6 +3,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from riskloom.operators import ordering
 from riskloom.plans.features import card_velocity
 from riskloom.plans.features_sql import CARD_VELOCITY
 from riskloom.sources.tables import SCHEMAS
@@ -37,6 +38,14 @@ def test_velocity_at_the_edges_of_its_windows(spark, payments, tmp_path):
     assert_same_rows(card_velocity(spark, str(tmp_path)), duckdb_rows(CARD_VELOCITY, tmp_path))
 
 
+def test_velocity_tasks_stay_small_for_a_busy_card(spark, payments, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW_TASK", 80)
+    add_rows(tmp_path, "card_txns", payments, SCHEMAS["card_txns"])
+    result = card_velocity(spark, str(tmp_path))
+    assert max(result.rdd.glom().map(len).collect()) <= 40
+    assert_same_rows(result, duckdb_rows(CARD_VELOCITY, tmp_path))
+
+
 def test_late_payments_count_without_moving_a_card_back(spark, payments, tmp_path):
     newest_first = sorted(payments, key=lambda row: row["txn_ts"], reverse=True)
     for delivery in (newest_first[:250], newest_first[250:]):
