@@ -1,10 +1,11 @@
 import random
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.operators import ordering
-from riskloom.plans.features import card_velocity
+from riskloom.plans.features import card_velocity, point_in_time_training_set
 from riskloom.plans.features_sql import CARD_VELOCITY
 from riskloom.sources.tables import SCHEMAS
 from riskloom.streaming.payments import card_velocity_stream
@@ -46,6 +47,14 @@ def test_velocity_tasks_stay_small_for_a_busy_card(spark, payments, tmp_path, mo
     assert_same_rows(result, duckdb_rows(CARD_VELOCITY, tmp_path))
 
 
+def test_training_set_builds_its_card_features_in_small_tasks(spark, payments, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW_TASK", 80)
+    add_rows(tmp_path, "card_txns", payments, SCHEMAS["card_txns"])
+    point_in_time_training_set(spark, str(tmp_path), str(tmp_path / "out"))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("out/card_features/*.parquet")]
+    assert sum(sizes) == len(duckdb_rows(CARD_VELOCITY, tmp_path)) and max(sizes) <= 40
+
+
 def test_late_payments_count_without_moving_a_card_back(spark, payments, tmp_path):
     newest_first = sorted(payments, key=lambda row: row["txn_ts"], reverse=True)
     for delivery in (newest_first[:250], newest_first[250:]):

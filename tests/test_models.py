@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from riskloom.functions.frames import literal_rows
 from riskloom.models import boosting, shapley
@@ -161,6 +162,16 @@ def test_a_sweep_uses_all_cores_and_copies_only_rows_that_fit():
         assert len(teams) == 1 or len(teams) * n_cells <= 12 * boosting.MAX_CELLS_PER_SHARD
 
 
+def test_every_pass_releases_its_shuffle(spark, rows, monkeypatch):
+    released, release = [], RDD.cleanShuffleDependencies
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda rdd: released.append(release(rdd)))
+    monkeypatch.setattr(boosting, "MIN_CELLS_PER_SHARD", 100)
+    settings = replace(SAMPLED, n_trees=2)
+    folds = [Fit(settings, f"id % 5 != {fold}") for fold in range(5)]
+    assert all(trees.leaves.any() for trees in fit_ensembles(literal_rows(spark, rows, SCHEMA), FEATURES, "id", folds))
+    assert len(released) == settings.n_trees + settings.max_depth
+
+
 def test_fits_without_positives_or_rows(fitted):
     assert fitted["no_positives"].leaves.min() < 0 == fitted["no_positives"].leaves.max()
     assert not fitted["no_rows"].leaves.any()
