@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.distributions import chi_square_tail, kolmogorov_tail
-from riskloom.functions.frames import compute_once, extend, summarise, union_all
+from riskloom.functions.frames import extend, summarise
 from riskloom.functions.numbers import double
-from riskloom.operators.ordering import RANGE, Running, running, running_in_ranges
-from riskloom.operators.quantiles import feature_values, name_features, per_feature, sketch_edges, value_ranges
+from riskloom.operators.ordering import Running, running
+from riskloom.operators.quantiles import feature_values, name_features, per_feature, sketch_edges
+from riskloom.operators.value_counts import running_value_counts
 from riskloom.sources.storage import pin
 
 SIGNIFICANCE = 0.05
@@ -33,34 +34,15 @@ END"""
 def compare_features(reference: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per feature with the sizes and statistics behind all tests. Spark prunes those that go unused.
 
-    Cells are shuffled once, by range, which serves both their counting and the running totals. The frequent values,
-    which open a range, are counted before that. Both tables are read several times.
+    Values are counted before their one shuffle, which goes by range. Both tables are read several times.
     """
-    sides = (side.selectExpr(*features, f"{flag} AS _in_reference") for side, flag in ((reference, 1), (current, 0)))
-    cells = value_ranges(union_all(sides), features, "_in_reference AS r", "1 - _in_reference AS c")
-    # A filter on the plain flag would copy each step of the binary search into the next one twice.
-    cells = compute_once(cells, "opens_range", "opens_range")
-    keys, sums = ["feature_no", RANGE, "value"], {"r": "sum(r)", "c": "sum(c)"}
-    frequent = summarise(cells.where("opens_range"), keys, **sums)
-    thinned = cells.where("NOT opens_range").drop("opens_range").unionByName(frequent)
-    counts = summarise(thinned.repartition("feature_no", RANGE), keys, **sums)
+    counts = running_value_counts(reference, current, features)
     sizes = ["n_reference", "n_current", "n_distinct", "n_unseen"]
     return name_features(_statistics(counts, ["feature_no"]), features, sizes)
 
 
-def _statistics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Reduce each distinct value's reference count ``r`` and current count ``c`` to one row per group."""
-    ordered = running_in_ranges(
-        counts,
-        by,
-        ["value"],
-        r_through=Running("r"),
-        c_through=Running("c"),
-        previous=Running("value", "before", "max"),
-        n=Running("r", "group"),
-        m=Running("c", "group"),
-        r_total=Running("r * value", "group"),
-    )
+def _statistics(ordered: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce ``running_value_counts`` to one row per group."""
     shares = extend(
         ordered,
         gap_below="abs(try_divide(r_through - r, n) - try_divide(c_through - c, m))",

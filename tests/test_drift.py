@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from riskloom.functions.frames import literal_rows
-from riskloom.operators import binned_drift, drift
+from riskloom.operators import binned_drift, drift, value_counts
 from riskloom.operators.ordering import RANGE, running
 from riskloom.operators.quantiles import value_ranges
 from riskloom.plans import monitoring
@@ -84,6 +84,30 @@ def test_cells_take_one_exchange(spark, capsys):
     assert not re.search(r"hashpartitioning\(feature_no#\d+, _range#\d+, \d+\), ENSURE_REQUIREMENTS", final_plan)
 
 
+def test_cells_are_shuffled_in_pieces_rather_than_one_by_one(spark, monkeypatch):
+    sides = [spark.range(first, first + 20_000, 1, 2).selectExpr("double(id) AS x") for first in (0, 5000)]
+    shuffled, repartition = [], type(sides[0]).repartition
+    monkeypatch.setattr(type(sides[0]), "repartition", lambda *given: shuffled.append(given[0]) or repartition(*given))
+    found = drift.compare_features(*sides, ["x"]).first()
+    assert (found.ks_statistic, found.distance, found.n_distinct) == pytest.approx((0.25, 5000, 25_000))
+    assert 0 < sum(frame.count() for frame in shuffled) <= 4 * 32
+
+
+def test_running_counts_are_exact_across_runs_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr(value_counts, "CELLS_PER_RUN", 1)
+    odd = "array(NULL, double('nan'), double('inf'), double('-0.0'), 7D, 7D, 7D)"
+    cell = f"if(id % 10 < 7, {odd}[int(id % 10)], id % 101 - 50) AS x"
+    sides = [spark.range(n_rows, numPartitions=1).selectExpr(cell) for n_rows in (25_000, 300)]
+    old, new = (line[np.isfinite(line)] for line in (side.toArrow()["x"].to_numpy() for side in sides))
+    values = np.union1d(old, new).tolist()
+    found = sorted(value_counts.running_value_counts(*sides, ["x"]).collect(), key=lambda row: row.value)
+    assert [(row.previous, row.value) for row in found] == list(zip([None, *values], values))
+    for row in found:
+        assert (row.r, row.c) == ((old == row.value).sum(), (new == row.value).sum())
+        assert (row.r_through, row.c_through) == ((old <= row.value).sum(), (new <= row.value).sum())
+        assert (row.n, row.m, row.r_total) == (len(old), len(new), old.sum())
+
+
 def test_a_frequent_value_opens_a_range_so_that_no_range_is_crowded(spark):
     cells = value_ranges(spark.range(30_000).selectExpr("double(if(id % 3 = 0, 12345, id)) AS x"), ["x"])
     assert cells.where("opens_range AND value = 12345").count() == 10_000
