@@ -3,6 +3,7 @@
 A set of features is worth the margin that results from following the row at the nodes that test them and
 averaging both children by cover elsewhere. One leaf's part in that game involves only the features on its path
 and depends only on which turns of the path the row takes, so it is tabulated once and looked up for every row.
+Neighbouring leaves share most of their path, and so one table.
 """
 
 import numpy as np
@@ -57,19 +58,40 @@ def _contributions(trees: TreeEnsemble, values: np.ndarray) -> np.ndarray:
     depth = n_leaves.bit_length() - 1
     path = ((n_leaves + np.arange(n_leaves))[:, None] >> np.arange(depth, -1, -1)) - 1
     parents, children = path[:, :-1], path[:, 1:]
-    turn_bits = (1 << np.arange(depth, dtype=np.uint8))[:, None]
+    groups = _leaf_groups(parents, children % 2 == 0)
     total = np.zeros_like(values)
     for splits, cuts, leaves, covers in zip(trees.splits, trees.cuts, trees.leaves, node_sums(trees.covers)):
         chances = covers[children] / np.maximum(covers[parents], np.finfo(float).tiny)
         tables = leaves[:, None, None] * _path_shares(splits[parents], chances)
-        goes_right = values[splits] >= cuts[:, None]
-        for nodes, turns_right, table in zip(parents, children % 2 == 0, tables):
-            taken = ((goes_right[nodes] == turns_right[:, None]) * turn_bits).sum(axis=0, dtype=np.uint8).astype(int)
-            for feature, shares in zip(splits[nodes], table):
-                total[feature] += shares.take(taken)
+        for nodes, entries, firsts in groups:
+            outcomes = np.zeros(values.shape[1], np.uint16)
+            for node in nodes[::-1]:
+                outcomes += outcomes
+                outcomes += values[splits[node]] >= cuts[node]
+            outcomes = outcomes.astype(int)
+            for feature, shares in zip(splits[nodes], np.add.reduceat(tables.take(entries), firsts)):
+                total[feature] += shares.take(outcomes)
     return total
 
 
+def _leaf_groups(parents: np.ndarray, turns_right: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of neighbouring leaves whose paths have at most nine nodes between them.
+
+    Each has its nodes, its entries in the flattened tables of the leaves, and the first line of those for each node.
+    The entries have a line per leaf and step, ordered by node, and a column per bit set of nodes that send a row right.
+    """
+    n_leaves, depth = parents.shape
+    steps, groups = np.arange(depth), []
+    for leaves in np.arange(n_leaves).reshape(-1, min(n_leaves, 8 if depth <= 5 else 4)):
+        nodes, bits = np.unique(parents[leaves], return_inverse=True)
+        goes_right = (np.arange(2 ** len(nodes)) >> bits.reshape(-1, depth, 1)) & 1
+        taken = ((goes_right == turns_right[leaves, :, None]) << steps[:, None]).sum(axis=1, keepdims=True)
+        entries = ((leaves[:, None] * depth + steps)[..., None] * 2**depth + taken).reshape(bits.size, -1)
+        by_node = bits.argsort(axis=None, kind="stable")
+        groups.append((nodes, entries[by_node], np.searchsorted(bits.take(by_node), np.arange(len(nodes)))))
+    return groups
+
+
 def _path_shares(features: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """The Shapley values for a leaf worth 1, indexed by leaf, step of its path and the bit set of turns taken.
 

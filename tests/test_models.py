@@ -210,6 +210,30 @@ def test_shapley_values_equal_the_sum_over_all_feature_sets(spark):
         assert row["contributions"] == pytest.approx(expected, abs=1e-12)
 
 
+@pytest.mark.parametrize(("depth", "n_sweeps"), [(1, 1), (3, 7), (4, 16), (5, 36), (6, 112)])
+def test_neighbouring_leaves_share_their_sweeps_over_the_rows(depth, n_sweeps):
+    sweeps = []
+
+    class Counting(np.ndarray):
+        def __setitem__(self, feature, line):
+            sweeps.append(feature)
+            super().__setitem__(feature, line)
+
+    draw, n_leaves = np.random.default_rng(depth), 2**depth
+    tree = {
+        "features": draw.choice(FEATURES, n_leaves - 1).tolist(),
+        "cuts": draw.integers(-2, 3, n_leaves - 1).tolist(),
+        "leaves": draw.normal(size=n_leaves).tolist(),
+        "covers": draw.integers(1, 99, n_leaves).tolist(),
+    }
+    values = draw.integers(-3, 4, (len(FEATURES), 10)).astype(float)
+    found = shapley._contributions(TreeEnsemble.from_record(FEATURES, 0.0, [tree]), values.view(Counting))
+    assert len(sweeps) == n_sweeps
+    for line, contributions in zip(values.T, found.T.tolist()):
+        expected = [brute_force.shapley_value([tree], dict(zip(FEATURES, line)), FEATURES, name) for name in FEATURES]
+        assert contributions == pytest.approx(expected, abs=1e-12)
+
+
 def test_explanations_of_the_champion(spark, tiny_data):
     champion = serving.stored_champion(spark, tiny_data)
     payments = read_table(spark, tiny_data, "card_txns").where(is_scorable(CARD))
