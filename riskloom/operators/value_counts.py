@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.frames import extend, summarise, union_all
 from riskloom.operators.ordering import RANGE
-from riskloom.operators.quantiles import range_cuts
+from riskloom.operators.quantiles import range_cuts, row_runs
 
 CELLS_PER_RUN = 1 << 21
 
@@ -59,7 +59,7 @@ def counted_pieces(rows: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFram
     edges = [np.array(own, float) for own in cuts]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches):
+        for run in row_runs(batches, CELLS_PER_RUN / (len(edges) + 1)):
             in_reference = run["_in_reference"].to_numpy()
             for number, own in enumerate(edges):
                 cells = run[number].to_numpy() + 0.0
@@ -70,18 +70,6 @@ def counted_pieces(rows: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFram
     return rows.mapInArrow(count, _PIECES)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, n_cells = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_cells += batch.num_rows * batch.num_columns
-        if n_cells >= CELLS_PER_RUN:
-            yield pa.Table.from_batches(held)
-            held, n_cells = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _cut_into_pieces(feature_no: int, in_reference: bool, cells: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
     values, counts = np.unique(cells, return_counts=True)
     bounds = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])

@@ -10,6 +10,7 @@ from riskloom.models import boosting, shapley
 from riskloom.models.boosting import Fit, fit_ensembles
 from riskloom.models.bundle import Bundle
 from riskloom.models.trees import TreeEnsemble, probability_by, reached_leaves, sum_leaves
+from riskloom.operators import quantiles
 from riskloom.operators.scaling import Scaler
 from riskloom.operators.validation import is_scorable
 from riskloom.plans import serving
@@ -17,7 +18,7 @@ from riskloom.profiles import CARD, BoostingSettings
 from riskloom.sources.storage import Location
 from riskloom.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, assert_within_ranks, rows_of
 
 FEATURES = ("a", "b", "noise", "constant")
 SCHEMA = "id bigint, a double, b double, noise double, constant double, y_true int"
@@ -120,6 +121,29 @@ def test_default_fit_loses_nothing_against_sequential_boosting(spark):
     assert (ours < 1.02 * sequential).all(), (ours, sequential)
 
 
+def test_bin_edges_keep_their_rank_error_with_few_values_in_the_sketch(spark, monkeypatch):
+    sketched, condense = [], quantiles.from_sorted_runs
+
+    def record_size(*arguments):
+        condensed = condense(*arguments)
+        sketched.append(condensed.count())
+        return condensed
+
+    monkeypatch.setattr(boosting, "SKETCH_ACCURACY", 500)
+    monkeypatch.setattr(quantiles, "ROWS_PER_RUN", 20_000)
+    monkeypatch.setattr(quantiles, "from_sorted_runs", record_size)
+    frame = spark.range(0, 100_000, 1, 3).selectExpr("double(id) AS a", "exp(hash(id) / 1e8) AS b", "id % 7 * 1D AS c")
+    conditions = ["true", "a < 25000"]
+    sizes, strides = boosting._sizes_and_strides(frame, conditions)
+    edges = boosting._bin_edges(frame, "abc", conditions, [255, 255], strides)
+    assert sizes == [100_000, 25_000] and sketched[0] < 3 * sum(sizes) / 20
+    for where, own in zip(conditions, edges):
+        for column, found in zip(frame.where(where).toArrow().columns, own):
+            values = np.sort(column)
+            for number, edge in enumerate(found, 1):
+                assert_within_ranks(edge, values, np.sin(np.pi / 2 * number / 255) ** 2, 1 / 500)
+
+
 def test_shards_grow_with_the_data_whatever_the_cores():
     assert boosting.shard_count(10**13, cores=2) * boosting.MAX_CELLS_PER_SHARD >= 10**13
     assert boosting.shard_count(10**8, cores=16) == 16
