@@ -196,6 +196,23 @@ def test_every_pass_releases_its_shuffle(spark, rows, monkeypatch):
     assert len(released) == settings.n_trees + settings.max_depth
 
 
+def test_histograms_are_added_up_in_tasks_of_like_size(spark, monkeypatch):
+    sizes, add_up = [], boosting._add_up
+
+    def record_sizes(sums, n_parts, n_trees):
+        totals = add_up(sums, n_parts, n_trees)
+        if n_trees == 5:
+            sizes.extend(sum(part.size for _, part in own) for own in totals.glom().collect())
+        return totals
+
+    monkeypatch.setattr(boosting, "MIN_CELLS_PER_SHARD", 100)
+    monkeypatch.setattr(boosting, "_add_up", record_sizes)
+    bits = [f"double(getbit(id, {bit})) AS {name}" for bit, name in enumerate("abcdefghij")]
+    frame = spark.range(4096).selectExpr("id", *bits, "pmod(hash(id), 2) AS y_true")
+    fit_ensembles(frame, "abcdefghij", "id", [Fit(BoostingSettings(n_trees=5, positive_weight=1.0))])
+    assert max(sizes) <= sum(sizes) / 3
+
+
 def test_fits_without_positives_or_rows(fitted):
     assert fitted["no_positives"].leaves.min() < 0 == fitted["no_positives"].leaves.max()
     assert not fitted["no_rows"].leaves.any()
