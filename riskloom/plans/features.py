@@ -10,7 +10,7 @@ from riskloom.operators.joins import look_up
 from riskloom.operators.splitting import temporal_split
 from riskloom.plans.preprocessing import clean_rows
 from riskloom.profiles import CARD, LABEL
-from riskloom.session import concurrently
+from riskloom.session import concurrently, shuffles_sized_for
 from riskloom.sources.storage import output_folder
 from riskloom.sources.tables import read_table
 
@@ -40,15 +40,16 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str, out_dir: str
     out, payments = output_folder(spark, out_dir), read_table(spark, data_dir, "card_txns")
     merchant_day = ["merchant_id", "txn_date"]
     dated = extend(payments, txn_date=utc_date("txn_ts")).select("txn_id", *merchant_day, *CARD.columns)
-    cards, merchants, clean = concurrently(
-        spark,
-        lambda: (out / "card_features").write_table(activity.payment_velocity(payments)),
-        lambda: (out / "merchant_features").write_table(activity.merchant_risk(payments)),
-        lambda: clean_rows(dated, CARD, out),
-    )
-    split = temporal_split(clean, CARD.time_column, CARD.id_column, CARD.split)
-    rates = merchants.select(*merchant_day, *MERCHANT_HISTORY).withColumnsRenamed(MERCHANT_HISTORY)
-    rows = look_up(split, rates, merchant_day, spread_by="txn_id", how="left").join(cards, "txn_id", "left")
-    history = [*CARD_HISTORY, *MERCHANT_HISTORY.values()]
-    written = (out / "training_set").write_table(rows.select("txn_id", *CARD.columns, *history, "split"), ["split"])
+    with shuffles_sized_for(spark, payments.count()):
+        cards, merchants, clean = concurrently(
+            spark,
+            lambda: (out / "card_features").write_table(activity.payment_velocity(payments)),
+            lambda: (out / "merchant_features").write_table(activity.merchant_risk(payments)),
+            lambda: clean_rows(dated, CARD, out),
+        )
+        split = temporal_split(clean, CARD.time_column, CARD.id_column, CARD.split)
+        rates = merchants.select(*merchant_day, *MERCHANT_HISTORY).withColumnsRenamed(MERCHANT_HISTORY)
+        rows = look_up(split, rates, merchant_day, spread_by="txn_id", how="left").join(cards, "txn_id", "left")
+        history = [*CARD_HISTORY, *MERCHANT_HISTORY.values()]
+        written = (out / "training_set").write_table(rows.select("txn_id", *CARD.columns, *history, "split"), ["split"])
     return written.select("txn_id", LABEL, "split", *history)

@@ -4,9 +4,11 @@ from datetime import UTC, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom import session
 from riskloom.operators import ordering
 from riskloom.plans.features import card_velocity, point_in_time_training_set
 from riskloom.plans.features_sql import CARD_VELOCITY
+from riskloom.profiles import CARD
 from riskloom.sources.tables import SCHEMAS
 from riskloom.streaming.payments import card_velocity_stream
 from riskloom.streaming.payments_sql import CARD_VELOCITY_STREAM
@@ -55,6 +57,20 @@ def test_training_set_builds_its_card_features_in_small_tasks(spark, payments, t
     assert sum(sizes) == len(duckdb_rows(CARD_VELOCITY, tmp_path)) and max(sizes) <= 40
 
 
+def test_training_set_is_deduplicated_and_joined_in_small_tasks(spark, payments, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_SHUFFLE_PARTITION", 30)
+    valid = [{**row, **dict.fromkeys(CARD.features, float(row["txn_id"])), "y_true": 0} for row in payments]
+    add_rows(tmp_path, "card_txns", valid, SCHEMAS["card_txns"])
+    at_scale = spark.newSession()
+    at_scale.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    point_in_time_training_set(at_scale, str(tmp_path), str(tmp_path / "out"))
+    for table in ("clean_rows", "training_set"):
+        sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob(f"out/{table}/**/*.parquet")]
+        assert sum(sizes) == len(valid) and max(sizes) <= 60
+    assert at_scale.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_late_payments_count_without_moving_a_card_back(spark, payments, tmp_path):
     newest_first = sorted(payments, key=lambda row: row["txn_ts"], reverse=True)
     for delivery in (newest_first[:250], newest_first[250:]):
