@@ -186,6 +186,22 @@ def test_a_sweep_uses_all_cores_and_copies_only_rows_that_fit():
         assert len(teams) == 1 or len(teams) * n_cells <= 12 * boosting.MAX_CELLS_PER_SHARD
 
 
+def test_overlapping_folds_hand_each_row_to_the_tasks_once(spark, rows, monkeypatch):
+    frame, settings = literal_rows(spark, rows, SCHEMA), replace(SAMPLED, n_trees=2)
+    (alone,) = fit_ensembles(frame.where("id % 5 != 3"), FEATURES, "id", [Fit(settings)])
+    handed, apply = [], type(frame).mapInArrow
+    monkeypatch.setattr(type(frame), "mapInArrow", lambda own, *rest: handed.append(own.count()) or apply(own, *rest))
+    folds = fit_ensembles(frame, FEATURES, "id", [Fit(settings, f"id % 5 != {fold}") for fold in range(5)])
+    assert set(handed) == {len(rows)} and folds[3].to_record() == alone.to_record()
+
+
+def test_values_on_an_edge_fall_into_the_bin_above_it():
+    draw = np.random.default_rng(2)
+    values, edges = draw.integers(-99, 99, (3, 500)) / 2, np.sort(draw.integers(-40, 40, (2, 3, 254)))
+    expected = [[np.searchsorted(*pair, side="right") for pair in zip(own, values)] for own in edges]
+    assert np.array_equal(boosting._bin_numbers(values, edges), expected)
+
+
 def test_every_pass_releases_its_shuffle(spark, rows, monkeypatch):
     released, release = [], RDD.cleanShuffleDependencies
     monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda rdd: released.append(release(rdd)))
