@@ -6,10 +6,11 @@ import pytest
 from riskloom.functions.frames import literal_rows
 from riskloom.operators import validation
 from riskloom.plans import acquisition
+from riskloom.plans.training_run import TrainingRun
 from riskloom.plans.validation import check_file_headers, quarantine_card_rows, validate_card_files, validate_or_raise
 from riskloom.profiles import Profile, numbered
 from riskloom.sources import csv_files
-from riskloom.sources.datasets import canonical_rows
+from riskloom.sources.datasets import Dataset, canonical_rows
 from riskloom.sources.storage import Location
 from riskloom.streaming.ingestion import ingest_card_files_stream
 from tests.helpers import INF, NAN, add_rows, rows_of, table_rows
@@ -161,3 +162,15 @@ def test_arriving_files_are_loaded_once(spark, csv_dir, tmp_path):
     assert sorted(tuple(row)[1:] for row in loaded) == [(2, 2, 1, 0), (2, 8, 9, 1), (4, 4, 3, 1), (5, 6, 5, 0)]
     assert pq.read_table(tmp_path / "refused_files")["file_name"].to_pylist() == ["lacking.csv"]
     assert pq.read_table(tmp_path / "refused_lines").num_rows == 6
+
+
+def test_a_training_run_parses_its_text_once(spark, tmp_path):
+    # The cells are made up for the test, one of them unreadable on purpose.
+    cells = [{"id": i, "Amount": f" {i}.5", "V1": "1e3" if i else "n/a", "Class": str(i % 2)} for i in range(8)]
+    add_rows(tmp_path, PROFILE.name, cells, "id bigint, Amount string, V1 string, Class string")
+    dataset = Dataset.from_tables(spark, str(tmp_path), PROFILE)
+    run = TrainingRun(dataset, PROFILE, Location(spark, str(tmp_path / "out")))
+    assert run.validate()["n_rows"] == 7
+    assert not set(run.rows.inputFiles()) & set(dataset.rows.inputFiles())
+    assert rows_of(run.rows.orderBy("id")) == rows_of(dataset.rows.orderBy("id"))
+    assert pq.read_table(tmp_path / "out/quarantine")["id"].to_pylist() == [0]
