@@ -174,3 +174,14 @@ def test_a_training_run_parses_its_text_once(spark, tmp_path):
     assert not set(run.rows.inputFiles()) & set(dataset.rows.inputFiles())
     assert rows_of(run.rows.orderBy("id")) == rows_of(dataset.rows.orderBy("id"))
     assert pq.read_table(tmp_path / "out/quarantine")["id"].to_pylist() == [0]
+
+
+def test_wide_rows_are_checked_without_a_long_chain_of_conditions(spark, capsys):
+    names = numbered("f", 165)
+    cells = [("f1", -1e308), ("f1", None), ("f80", NAN), ("f164", INF), ("f165", -INF), ("f165", None)]
+    rows = [{"id": i, **dict.fromkeys(names, 1.0), name: value} for i, (name, value) in enumerate(cells)]
+    frame = literal_rows(spark, rows, ", ".join(["id int", *(f"{name} double" for name in names)])).localCheckpoint()
+    finite = frame.where(validation.all_finite(names)).select("id")
+    finite.explain("formatted")
+    assert capsys.readouterr().out.count(" AND ") < 10
+    assert rows_of(finite) == [{"id": 0}]
