@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from riskloom.functions.frames import literal_rows, union_all
@@ -76,6 +77,27 @@ def test_quantile_ranges_are_cut_again_until_they_are_bounded(spark, monkeypatch
     assert sum(sorted_ranges) > n_rows / 10 and max(sorted_ranges) <= 100
 
 
+def test_exact_quantiles_do_not_make_a_row_of_every_cell(spark, monkeypatch):
+    exploded, explode = [], quantiles.feature_values
+
+    def record_size(frame, *arguments):
+        exploded.append(frame.count())
+        return explode(frame, *arguments)
+
+    monkeypatch.setattr(quantiles, "feature_values", record_size)
+    monkeypatch.setattr(quantiles, "ROWS_PER_RUN", 10_000)
+    monkeypatch.setattr(quantiles, "MAX_RUN_WIDTH", 2)
+    odd = "array(NULL, double('nan'), double('-inf'), -0D, 0D, id / 8, -id / 8)[int(id % 7)] AS odd"
+    frame = spark.range(0, 60_000, 1, 2).selectExpr("hash(id) / 4 AS spread", "double(id % 3) AS tied", odd)
+    found = quantiles.exact_quantiles(frame, frame.columns, low=0.0, q25=0.25, median=0.5, high=1.0).collect()
+    assert len(found) == 3 and sum(exploded) < 6_000
+    table = frame.toArrow()
+    for feature, *figures in found:
+        values = table[feature].to_numpy()
+        values = values[np.isfinite(values)]
+        assert figures == [len(values), *np.quantile(values, [0, 0.25, 0.5, 1])]
+
+
 def test_few_but_large_rows_are_not_broadcast(spark):
     assert joins.measure(spark.range(3).selectExpr("id", "array(struct('x')) AS pieces")).is_small
     assert not joins.measure(spark.range(3).selectExpr("id", "array(struct(repeat('x', 6000000))) AS pieces")).is_small
