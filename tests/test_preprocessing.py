@@ -42,6 +42,16 @@ def test_stratified_split_sizes(spark, n_rows, n_positives):
     assert_stratified(rows_of(splitting.stratified_split(rows, "id", SplitSettings())))
 
 
+def test_parts_follow_the_sort_order_without_building_keys_per_row(spark, capsys):
+    times = [None, None, None, -INF, 0.0, -0.0, 0.0, INF, NAN, NAN]
+    rows = [{"kind": kind, "time": time, "id": i} for kind in ("a", None) for i, time in enumerate(times)]
+    frame = literal_rows(spark, rows[::-1], "kind string, time double, id int").localCheckpoint()
+    dealt = sampling.deal_in_order(frame, ["time", "id"], "array(1, 5, 9)", "part", ["kind"])
+    dealt.explain("formatted")
+    assert "struct(" not in capsys.readouterr().out
+    assert_same_rows(dealt, [{**row, "part": sum(row["id"] >= first for first in (1, 5, 9))} for row in rows])
+
+
 def test_draws_depend_on_the_seed_but_not_on_order_or_id(spark):
     rows = spark.range(2003).selectExpr("concat('row-', id) AS name", "id", "id % 3 AS kind")
 
