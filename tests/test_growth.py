@@ -60,3 +60,26 @@ def test_a_pass_sweeps_each_feature_once_for_two_trees(depth, monkeypatch):
         patch.setattr(np, "add", CountingAdd())
         assert len(list(grower.partial_sums(depth, trees, margin, block))) == depth + 1
     assert 0 < sum(sweeps) <= (depth // 2 * N_FEATURES + 1) * N_ROWS
+
+
+@pytest.mark.parametrize("depth", [4, 5])
+def test_rows_in_common_nodes_are_swept_once_for_all_trees(depth, monkeypatch):
+    grower, trees, margin, block = grown(depth)
+    trees["cuts"] = 246
+    single = dict(grower.partial_sums(depth, trees, margin, block))
+    doubled = {name: np.tile(column, 2) for name, column in block.items()}
+    add, sweeps = np.add, []
+
+    class CountingAdd:
+        reduce = add.reduce
+
+        def at(self, sums, places, values):
+            sweeps.append(len(places))
+            add.at(sums, places, values)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", CountingAdd())
+        found = dict(grower.partial_sums(depth, trees, np.tile(margin, 2), doubled))
+    assert found.keys() == single.keys()
+    assert all(np.array_equal(found[number], 2 * sums) for number, sums in single.items())
+    assert sum(sweeps) <= (1.25 * N_FEATURES + 1) * 2 * N_ROWS
