@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.frames import summarise
+from riskloom.functions.frames import feature_matrix, summarise
 from riskloom.functions.text import strings
 from riskloom.models.bundle import Bundle
-from riskloom.models.trees import TreeEnsemble, feature_matrix, node_sums
+from riskloom.models.trees import TreeEnsemble, node_sums
 from riskloom.operators.quantiles import name_features
 
 

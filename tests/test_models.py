@@ -144,6 +144,33 @@ def test_bin_edges_keep_their_rank_error_with_few_values_in_the_sketch(spark, mo
                 assert_within_ranks(edge, values, np.sin(np.pi / 2 * number / 255) ** 2, 1 / 500)
 
 
+def test_wide_rows_in_short_partitions_are_condensed_before_the_sketch(spark, monkeypatch):
+    sketched, condense = [], quantiles.from_sorted_runs
+
+    def record_size(*arguments):
+        condensed = condense(*arguments)
+        sketched.append(condensed.count())
+        return condensed
+
+    monkeypatch.setattr(boosting, "SKETCH_ACCURACY", 200)
+    monkeypatch.setattr(quantiles, "ROWS_PER_RUN", 4000)
+    monkeypatch.setattr(quantiles, "MAX_RUN_WIDTH", 1)
+    monkeypatch.setattr(quantiles, "from_sorted_runs", record_size)
+    noise = [f"double(hash(id, '{name}')) AS {name}" for name in "abc"]
+    frame = spark.range(0, 8000, 1, 16).selectExpr("id", *noise, "double(id) AS d", "int(id >= 6000) AS y_true")
+    (trees,) = fit_ensembles(frame, "abcd", "id", [Fit(replace(ONE_BY_ONE, n_trees=1))])
+    assert sketched[0] <= 4 * 8000 / 10
+    assert trees.splits[0, 0] == 3 and abs(trees.cuts[0, 0] - 6000) <= 8000 / 200
+
+
+def test_features_reach_the_tasks_as_one_column(spark, rows, monkeypatch):
+    frame = literal_rows(spark, rows, SCHEMA)
+    handed, apply = [], type(frame).mapInArrow
+    monkeypatch.setattr(type(frame), "mapInArrow", lambda own, *rest: handed.append(own.dtypes) or apply(own, *rest))
+    fit_ensembles(frame, FEATURES, "id", [Fit(replace(SAMPLED, n_trees=1))])
+    assert [[kind for _, kind in types if "double" in kind] for types in handed] == [["array<double>"]] * 2
+
+
 def test_shards_grow_with_the_data_whatever_the_cores():
     assert boosting.shard_count(10**13, cores=2) * boosting.MAX_CELLS_PER_SHARD >= 10**13
     assert boosting.shard_count(10**8, cores=16) == 16
