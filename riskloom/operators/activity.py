card_velocity: stop copying the sort key in the range search

Symptom: card_velocity took 845 JVM and 20 GC seconds per GB of input (no Python), over half of it in two scan stages.
Evidence: the plan cast each event's struct key at every step of the range search, because the event kind was not nullable while the cuts are; both stages took 9 JVM CPU seconds on 500,000 payments.
Fix: make the events with posexplode_outer, which gives the same rows with a nullable kind, so keys and cuts are compared as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 557 -> 357 s, shuffle 0.58 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.26 GB, longest task 19 -> 3 s, peak JVM execution memory of a task 235 -> 104 MB; at 6 GB of input CPU 2027 -> 487 s, shuffle 3.41 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.58 GB, longest task 40 -> 5 s, peak JVM execution memory of a task 638 -> 294 MB; with hot keys, at 1 GB of input CPU 887 -> 380 s, shuffle 0.58 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 235 -> 104 MB.

@@ -30,8 +30,9 @@ def payment_velocity(payments: DataFrame) -> DataFrame:
     """
     place = f"if({is_valid_place('place')}, place, NULL) AS place"
     located = payments.where(_COUNTED).selectExpr("txn_id", "card_id", "amount", "unix_micros(txn_ts) AS t", place)
+    # The outer form makes ``kind`` nullable, as in the range cuts. Otherwise each comparison with one copies the key.
     events = located.selectExpr(
-        "*", f"posexplode(array(t, t, t + {HOUR_MICROS}L, t + {BASELINE_MICROS}L)) AS (kind, instant)"
+        "*", f"posexplode_outer(array(t, t, t + {HOUR_MICROS}L, t + {BASELINE_MICROS}L)) AS (kind, instant)"
     )
     timeline = extend(
         events, block=period_number("instant", BASELINE_MICROS), place=f"if(kind <= {_ARRIVES}, place, NULL)"

@@ -1,3 +1,4 @@
+import math
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -41,6 +42,33 @@ def test_velocity_at_the_edges_of_its_windows(spark, payments, tmp_path):
     assert_same_rows(card_velocity(spark, str(tmp_path)), duckdb_rows(CARD_VELOCITY, tmp_path))
 
 
+def test_velocity_of_repeated_undated_and_cardless_payments(spark, tmp_path):
+    def payment(txn_id, card_id, minute, amount, place=None):
+        time = None if minute is None else datetime(2024, 1, 1, 0, minute, tzinfo=UTC)
+        return {"txn_id": txn_id, "card_id": card_id, "txn_ts": time, "amount": amount, "place": place}
+
+    add_rows(tmp_path, "card_txns", [payment(8, None, 0, 1.0), payment(9, 1, 0, None), {}], SCHEMAS["card_txns"])
+    assert_same_rows(card_velocity(spark, str(tmp_path)), [])
+
+    twice = payment(2, 1, 0, 10.0, (0.0, 90.0))
+    rows = [payment(1, 1, None, 99.0, (0.0, 0.0)), twice, twice, payment(2, 1, 1, 40.0), payment(None, 1, 2, 5.0)]
+    add_rows(tmp_path, "card_txns", rows, SCHEMAS["card_txns"])
+    result = card_velocity(spark, str(tmp_path))
+    expected = [
+        (1, 1, 0, None, None, None),
+        *[(2, 1, 0, None, None, 6371 * math.pi / 2)] * 2,
+        (2, 1, 2, 10.0, 4.0, None),
+        (None, 1, 3, 20.0, 0.25, None),
+    ]
+    assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])
+
+
+def test_velocity_events_find_their_range_without_converting_their_key(spark, tiny_data, capsys):
+    card_velocity(spark, tiny_data).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "<= _key#" in plan and "cast(_key#" not in plan
+
+
 def test_velocity_tasks_stay_small_for_a_busy_card(spark, payments, tmp_path, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_WINDOW_TASK", 80)
     add_rows(tmp_path, "card_txns", payments, SCHEMAS["card_txns"])
