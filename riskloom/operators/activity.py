card_velocity: make events only for the payments of busy cards

Symptom: card_velocity still took 706 JVM and 50 GC seconds per GB of input (no Python).
Evidence: every payment became four events that were ranged, totalled, shuffled and sorted three times (1,988,864 rows for 497,216 payments), although only cards with many payments need that.
Fix: cards with at most 500 payments in each 30-day block get plain sliding windows over one row per payment, added up in the same order; busier cards keep the running totals over ranges, and the number of tasks grows with the rows on both paths.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 557 -> 357 s, shuffle 0.58 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.26 GB, longest task 19 -> 3 s, peak JVM execution memory of a task 235 -> 104 MB; at 6 GB of input CPU 2027 -> 487 s, shuffle 3.41 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.58 GB, longest task 40 -> 5 s, peak JVM execution memory of a task 638 -> 294 MB; with hot keys, at 1 GB of input CPU 887 -> 380 s, shuffle 0.58 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 235 -> 104 MB.

@@ -6,15 +6,19 @@ from riskloom.functions.calendar import DAY_MICROS, HOUR_MICROS, period_number,
 from riskloom.functions.frames import extend, summarise
 from riskloom.functions.geo import great_circle_km, is_valid_place
 from riskloom.functions.numbers import INFINITY
-from riskloom.operators.joins import look_up
-from riskloom.operators.ordering import Running, running_counted
+from riskloom.operators.joins import look_up, measure
+from riskloom.operators.ordering import Running, deal_whole_groups, max_whole_group, running_counted
+from riskloom.sources.storage import pin
 
 BASELINE_DAYS = 30
 BASELINE_MICROS = BASELINE_DAYS * DAY_MICROS
 # The days, counted from that of a payment, in which its baseline or its last hour can begin or end.
 EDGE_DAYS = (-BASELINE_DAYS, -1, 0)
+# A sliding frame is added up anew for every payment. Up to this many in 720 hours, that costs less than events do.
+MAX_QUIET_PER_BLOCK = 500
 
 _COUNTED = f"card_id IS NOT NULL AND amount >= 0 AND amount < {INFINITY}"
+_SIGHTING = "if(place IS NOT NULL, struct(instant, txn_id, place), NULL)"
 
 # The events that a payment puts on its card's timeline, in their order within one instant.
 _LOOKS_BACK, _ARRIVES, _LEAVES_HOUR, _LEAVES_BASELINE = range(4)
@@ -23,13 +27,69 @@ _LOOKS_BACK, _ARRIVES, _LEAVES_HOUR, _LEAVES_BASELINE = range(4)
 def payment_velocity(payments: DataFrame) -> DataFrame:
     """Per payment: the card's payments in the last hour, its 720-hour mean amount, and the distance travelled.
 
-    A sliding window frame would put a busy card in one task and cost its size for every row. Instead payments
-    enter and leave the windows as events, and each figure is a running total over them. Amounts are never
-    subtracted, which would lose precision: with time cut into window-long blocks, a window holds what has
-    arrived in this block plus what is still to leave in it.
+    Sliding window frames are cheapest for a quiet card, but would put a busy one in one task and cost its size for
+    every row. Busy cards therefore get running totals over events. Amounts are never subtracted, which would lose
+    precision: with time cut into window-long blocks, a window holds what has arrived in this block plus what is
+    still to leave in it.
     """
     place = f"if({is_valid_place('place')}, place, NULL) AS place"
     located = payments.where(_COUNTED).selectExpr("txn_id", "card_id", "amount", "unix_micros(txn_ts) AS t", place)
+    busy_cards = measure(_busy_cards(located))
+    quiet, busy = (look_up(located, busy_cards, ["card_id"], spread_by="txn_id", how=how) for how in ("anti", "semi"))
+    n_payments = payments.count()
+    totals = _totals_from_frames(quiet, n_payments).unionByName(_totals_from_events(pin(busy), n_payments))
+    return extend(totals, baseline_amount="try_divide(arrived + to_leave, n_baseline)").selectExpr(
+        "txn_id",
+        "card_id",
+        "n_last_hour",
+        "baseline_amount",
+        "try_divide(amount, baseline_amount) AS amount_ratio",
+        f"{great_circle_km('last_seen.place', 'place')} AS km_from_last",
+        "timestamp_micros(instant) AS as_of",
+    )
+
+
+def _busy_cards(located: DataFrame) -> DataFrame:
+    """The cards with too many payments in some block for a sliding frame, or too many in all for one task."""
+    blocks = summarise(extend(located, block=period_number("t", BASELINE_MICROS)), ["card_id", "block"], n="count(*)")
+    cards = summarise(blocks, ["card_id"], busy=f"max(n) > {MAX_QUIET_PER_BLOCK} OR sum(n) > {max_whole_group()}")
+    return cards.where("busy").select("card_id")
+
+
+def _totals_from_frames(located: DataFrame, n_payments: int) -> DataFrame:
+    """The window totals of at most ``n_payments`` payments of quiet cards.
+
+    Along ``position`` every block is followed by a gap of its own length, so that a frame holds either this block's
+    part of a window or the previous block's. The first is added oldest first and the second newest first, as the
+    events are, so both ways round alike.
+    """
+
+    def earlier(reach: int | str) -> str:
+        return f"OVER (PARTITION BY card_id ORDER BY position RANGE BETWEEN {reach} PRECEDING AND 1 PRECEDING)"
+
+    def across_gap(reach: int) -> str:
+        frame = f"BETWEEN {BASELINE_MICROS} FOLLOWING AND {BASELINE_MICROS + reach} FOLLOWING"
+        return f"OVER (PARTITION BY card_id ORDER BY position DESC RANGE {frame})"
+
+    by_card = deal_whole_groups(located, ["card_id"], n_payments).withColumnRenamed("t", "instant")
+    spaced = extend(by_card, position=f"instant + {period_number('instant', BASELINE_MICROS)} * {BASELINE_MICROS}L")
+    recent = extend(
+        spaced.sortWithinPartitions("card_id", "position", "txn_id"),
+        n_last_hour=f"count(position) {earlier(HOUR_MICROS)}",
+        n_baseline=f"count(position) {earlier(BASELINE_MICROS)}",
+        last_seen=f"if(instant IS NULL, NULL, max({_SIGHTING}) {earlier('UNBOUNDED')})",
+        arrived=f"coalesce(sum(amount) {earlier(BASELINE_MICROS)}, 0)",
+    )
+    return extend(
+        recent.sortWithinPartitions("card_id", "position", "txn_id", ascending=[True, False, False]),
+        n_last_hour=f"n_last_hour + count(position) {across_gap(HOUR_MICROS)}",
+        n_baseline=f"n_baseline + count(position) {across_gap(BASELINE_MICROS)}",
+        to_leave=f"coalesce(sum(amount) {across_gap(BASELINE_MICROS)}, 0)",
+    ).drop("position")
+
+
+def _totals_from_events(located: DataFrame, n_payments: int) -> DataFrame:
+    """The same totals for cards of any size. Payments enter and leave the windows as events on the card's timeline."""
     # The outer form makes ``kind`` nullable, as in the range cuts. Otherwise each comparison with one copies the key.
     events = located.selectExpr(
         "*", f"posexplode_outer(array(t, t, t + {HOUR_MICROS}L, t + {BASELINE_MICROS}L)) AS (kind, instant)"
@@ -42,25 +102,14 @@ def payment_velocity(payments: DataFrame) -> DataFrame:
         timeline,
         ["card_id"],
         order,
-        4 * payments.count(),
+        4 * n_payments,
         n_last_hour=Running(f"int(kind = {_ARRIVES}) - int(kind = {_LEAVES_HOUR})"),
         n_baseline=Running(f"int(kind = {_ARRIVES}) - int(kind = {_LEAVES_BASELINE})"),
-        last_seen=Running(
-            f"if(kind = {_ARRIVES} AND place IS NOT NULL, struct(instant, txn_id, place), NULL)", aggregate="max"
-        ),
+        last_seen=Running(f"if(kind = {_ARRIVES}, {_SIGHTING}, NULL)", aggregate="max"),
         arrived=Running(f"if(kind = {_ARRIVES}, amount, 0D)", within=("block",)),
         to_leave=Running(f"if(kind = {_LEAVES_BASELINE}, amount, 0D)", "onward", within=("block",)),
     )
-    looks = extend(totals.where(f"kind = {_LOOKS_BACK}"), baseline_amount="try_divide(arrived + to_leave, n_baseline)")
-    return looks.selectExpr(
-        "txn_id",
-        "card_id",
-        "n_last_hour",
-        "baseline_amount",
-        "try_divide(amount, baseline_amount) AS amount_ratio",
-        f"{great_circle_km('last_seen.place', 'place')} AS km_from_last",
-        "timestamp_micros(instant) AS as_of",
-    )
+    return totals.where(f"kind = {_LOOKS_BACK}").drop("kind", "block")
 
 
 def card_instants(payments: DataFrame) -> DataFrame:

@@ -37,6 +37,19 @@ def _shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def max_whole_group() -> int:
+    """The most rows that a group may have to share a window task with others instead of being cut into ranges."""
+    return ROWS_PER_WINDOW_TASK // RANGES_PER_TASK
+
+
+def deal_whole_groups(frame: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition at most ``n_rows`` rows for windows over small groups. More rows make more tasks, not larger ones."""
+    n_tasks = n_rows // ROWS_PER_WINDOW_TASK
+    if n_tasks > 1:
+        return frame.repartition(max(n_tasks, _shuffle_tasks(frame.sparkSession)), *by)
+    return frame.repartition(*by)
+
+
 def array_literal(json_text: str, element_type: DataType) -> Column:
     """A constant array of any type, sent in one call rather than one per element."""
     return F.from_json(F.lit(json_text), ArrayType(element_type), JSON_OPTIONS)

@@ -6,14 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom import session
-from riskloom.operators import ordering
+from riskloom.operators import activity, joins, ordering
 from riskloom.plans.features import card_velocity, point_in_time_training_set
 from riskloom.plans.features_sql import CARD_VELOCITY
 from riskloom.profiles import CARD
 from riskloom.sources.tables import SCHEMAS
 from riskloom.streaming.payments import card_velocity_stream
 from riskloom.streaming.payments_sql import CARD_VELOCITY_STREAM
-from tests.helpers import INF, NAN, add_rows, assert_same_rows, duckdb_rows
+from tests.helpers import INF, NAN, add_rows, assert_same_rows, duckdb_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -37,12 +37,44 @@ def payments():
     return rows
 
 
+@pytest.fixture(scope="module")
+def burst(payments):
+    """More payments of card 1 in one instant than a sliding frame may hold."""
+    return [{**payments[0], "txn_id": txn_id, "card_id": 1, "amount": 2.5} for txn_id in range(1000, 1600)]
+
+
 def test_velocity_at_the_edges_of_its_windows(spark, payments, tmp_path):
     add_rows(tmp_path, "card_txns", payments, SCHEMAS["card_txns"])
     assert_same_rows(card_velocity(spark, str(tmp_path)), duckdb_rows(CARD_VELOCITY, tmp_path))
 
 
-def test_velocity_of_repeated_undated_and_cardless_payments(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_only_the_payments_of_busy_cards_become_events(spark, payments, burst, tmp_path, monkeypatch, broadcast_limit):
+    cards_with_events = set()
+
+    def record_cards(timeline, *arguments, **columns):
+        cards_with_events.update(row.card_id for row in timeline.collect())
+        return ordering.running_counted(timeline, *arguments, **columns)
+
+    monkeypatch.setattr(activity, "running_counted", record_cards)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    add_rows(tmp_path, "card_txns", payments + burst, SCHEMAS["card_txns"])
+    assert_same_rows(card_velocity(spark, str(tmp_path)), duckdb_rows(CARD_VELOCITY, tmp_path))
+    assert cards_with_events == {1}
+
+
+def test_frames_and_events_give_the_same_digits(spark, tiny_data, monkeypatch):
+    from_frames = rows_of(card_velocity(spark, tiny_data))
+    monkeypatch.setattr(activity, "MAX_QUIET_PER_BLOCK", 0)
+    # A cut regroups the sums of the card that it falls in.
+    monkeypatch.setattr(ordering, "MIN_RANGES", 0)
+    assert_same_rows(card_velocity(spark, tiny_data), from_frames, tolerance=0)
+
+
+@pytest.mark.parametrize("max_quiet", [0, 500])
+def test_velocity_of_repeated_undated_and_cardless_payments(spark, tmp_path, monkeypatch, max_quiet):
+    monkeypatch.setattr(activity, "MAX_QUIET_PER_BLOCK", max_quiet)
+
     def payment(txn_id, card_id, minute, amount, place=None):
         time = None if minute is None else datetime(2024, 1, 1, 0, minute, tzinfo=UTC)
         return {"txn_id": txn_id, "card_id": card_id, "txn_ts": time, "amount": amount, "place": place}
@@ -63,8 +95,9 @@ def test_velocity_of_repeated_undated_and_cardless_payments(spark, tmp_path):
     assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])
 
 
-def test_velocity_events_find_their_range_without_converting_their_key(spark, tiny_data, capsys):
-    card_velocity(spark, tiny_data).explain("formatted")
+def test_velocity_events_find_their_range_without_converting_their_key(spark, burst, tmp_path, capsys):
+    add_rows(tmp_path, "card_txns", burst, SCHEMAS["card_txns"])
+    card_velocity(spark, str(tmp_path)).explain("formatted")
     plan = capsys.readouterr().out
     assert "<= _key#" in plan and "cast(_key#" not in plan
 
