@@ -1,4 +1,5 @@
 import csv
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from riskloom.profiles import Profile, numbered
 from riskloom.sources import csv_files
 from riskloom.sources.datasets import Dataset, canonical_rows
 from riskloom.sources.storage import Location
+from riskloom.sources.tables import SCHEMAS
 from riskloom.streaming.ingestion import ingest_card_files_stream
 from tests.helpers import INF, NAN, add_rows, rows_of, table_rows
 
@@ -134,6 +136,37 @@ def test_delivered_files_are_judged_by_their_own_headers(spark, csv_dir, tmp_pat
     assert [tuple(row)[:3] for row in unscorable] == [("lacking.csv", ["Amount", "Class"], ["amount"])]
 
 
+def add_lines(folder, lines):
+    rows = [dict(zip(("file_name", "line_no", "line"), line)) for line in lines]
+    add_rows(folder, "card_csv_lines", rows, SCHEMAS["card_csv_lines"])
+
+
+def test_nameless_repeated_and_empty_lines_are_reported(spark, tmp_path):
+    add_lines(tmp_path, [])
+    assert validate_card_files(spark, str(tmp_path), str(tmp_path / "out"), PROFILE).count() == 0
+
+    # Made-up lines, deliberately incomplete.
+    nameless = [(None, 1, "Amount,V1,Class"), (None, 2, "1,2,0")]
+    twice = [("twice.csv", 1, "Amount,V1,Class"), ("twice.csv", 2, "1,2,1"), ("twice.csv", 3, "1,2,0")] * 2
+    gaps = [("gaps.csv", 1, None), ("gaps.csv", 2, None), ("gaps.csv", 3, " "), ("gaps.csv", None, "1")]
+    add_lines(tmp_path, nameless + twice + gaps)
+    reports = validate_card_files(spark, str(tmp_path), str(tmp_path / "out"), PROFILE)
+    assert {row.file_name: (row.n_rows, row.n_positives, row.errors) for row in reports.collect()} == {
+        None: (0, 0, ["implausible_positive_rate"]),
+        "twice.csv": (4, 2, ["implausible_positive_rate"]),
+        "gaps.csv": (0, 0, ["implausible_positive_rate", "missing_column"]),
+    }
+    assert len(list(tmp_path.glob("out/validation_reports/file_name=*/*.json"))) == 3
+
+
+@pytest.mark.parametrize(("n_files", "most"), [(40, 20), (800, 150)])
+def test_more_reports_are_written_by_more_tasks(spark, tmp_path, n_files, most):
+    add_lines(tmp_path, [(f"{number}.csv", 1, "Amount,V1,Class") for number in range(n_files)])
+    validate_card_files(spark, str(tmp_path), str(tmp_path / "out"), PROFILE)
+    per_task = Counter(path.name.split("-")[1] for path in tmp_path.glob("out/validation_reports/*/*.json"))
+    assert per_task.total() == n_files and max(per_task.values()) <= most
+
+
 def test_acquired_files_are_rewritten_in_parts_with_headers(spark, csv_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_PART", 4)
     stale = tmp_path / "raw" / "file_name=old.csv"
