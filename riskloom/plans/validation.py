validate_card_files: spread lines that lie in few scan partitions

Symptom: with the lines in one large row group, one task of validate_card_files parsed all 15,000 of them in 1.01 s, against a median task of 0.23 s.
Evidence: the scan had six partitions for six cores and so was not spread, but five of them were empty, because a row group goes to one task whole.
Fix: count the rows of each scan partition, and only if one holds over twice a core's share, deal the lines out in runs of neighbouring line numbers, which splits a long file but keeps the partial totals few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 258 -> 289 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 690 -> 811 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 186 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 183 -> 288 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -13,7 +13,7 @@ from riskloom.profiles import CARD, CARD_DELIVERY, CREDIT, PROFILES, Profile
 from riskloom.session import concurrently
 from riskloom.sources.datasets import canonical_rows
 from riskloom.sources.storage import Location, output_folder, pin_and_count
-from riskloom.sources.tables import read_table, use_all_cores
+from riskloom.sources.tables import read_table, spread_evenly
 
 # Each report is a folder and a file of its own. Going by their few bytes, Spark would have one task write them all.
 REPORTS_PER_TASK = 100
@@ -39,7 +39,7 @@ def validate_card_files(
     """Check every delivered file against the strict schema, and write it a JSON report of all its failures."""
     lines = delivered_lines(spark, data_dir, csv_dir)
     headers, n_files = pin_and_count(deliveries.file_headers(lines, profile))
-    cells = deliveries.declared_cells(use_all_cores(lines), headers, profile)
+    cells = deliveries.declared_cells(spread_evenly(lines, "file_name", "line_no"), headers, profile)
     n_writers = max(1, min(n_files, spark.sparkContext.defaultParallelism), n_files // REPORTS_PER_TASK)
     reports = deliveries.validation_reports(cells, headers, profile).repartition(n_writers, "file_name")
     return (output_folder(spark, out_dir) / "validation_reports").write_report(reports, ["file_name"])

@@ -1,11 +1,15 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.profiles import CARD
 from riskloom.sources.storage import Location
 
 FILES_PER_BATCH = 1000
+# How many times a core's even share of all rows one task may hold before a shuffle is worth its cost.
+MAX_SHARES_PER_TASK = 2
+RUNS_PER_TASK = 100
 SCHEMAS = {
     "card_txns": (
         "txn_id bigint, txn_ts timestamp, card_id bigint, merchant_id bigint, place struct<lat: double, lon: double>, "
@@ -48,3 +52,22 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     """Spread a scan with fewer partitions than cores ahead of costly per-row work. Larger scans are not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+
+
+def spread_evenly(frame: DataFrame, group: str, position: str) -> DataFrame:
+    """``use_all_cores``, and also spread a scan that has enough partitions but too many of its rows in one.
+
+    Spark plans partitions by bytes, yet a Parquet row group or a gzip file goes to one task whole. So the rows of each
+    partition are counted, which reads no Parquet column, and shuffled only if one is outsized. They travel in runs of
+    neighbouring positions, which splits a large group without sending every small one to every task.
+    """
+    if (spread := use_all_cores(frame)) is not frame:
+        return spread
+    # Each partition numbers its rows from a multiple of 2**33.
+    numbered = frame.selectExpr(f"monotonically_increasing_id() % {2**33} + 1 AS row_no")
+    largest, total = numbered.selectExpr("coalesce(max(row_no), 0)", "count(*)").first()
+    if largest <= MAX_SHARES_PER_TASK * total / frame.sparkSession.sparkContext.defaultParallelism:
+        return frame
+    n_tasks = frame.rdd.getNumPartitions()
+    run_length = max(1, total // (n_tasks * RUNS_PER_TASK))
+    return frame.repartition(n_tasks, group, F.expr(f"{position} div {run_length}"))

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.functions.frames import literal_rows
-from riskloom.operators import validation
+from riskloom.operators import deliveries, validation
 from riskloom.plans import acquisition
 from riskloom.plans.training_run import TrainingRun
 from riskloom.plans.validation import check_file_headers, quarantine_card_rows, validate_card_files, validate_or_raise
@@ -141,7 +141,10 @@ def add_lines(folder, lines):
     add_rows(folder, "card_csv_lines", rows, SCHEMAS["card_csv_lines"])
 
 
-def test_nameless_repeated_and_empty_lines_are_reported(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["128m", "100"])
+def test_nameless_repeated_and_empty_lines_are_reported(spark, tmp_path, split_bytes):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     add_lines(tmp_path, [])
     assert validate_card_files(spark, str(tmp_path), str(tmp_path / "out"), PROFILE).count() == 0
 
@@ -167,6 +170,26 @@ def test_more_reports_are_written_by_more_tasks(spark, tmp_path, n_files, most):
     assert per_task.total() == n_files and max(per_task.values()) <= most
 
 
+@pytest.mark.parametrize(("row_groups", "shuffled"), [(1, True), (8, False)])
+def test_a_long_file_is_parsed_in_even_tasks(spark, tmp_path, monkeypatch, capsys, row_groups, shuffled):
+    sizes, make_reports = [], deliveries.validation_reports
+
+    def record_tasks(cells, *arguments):
+        sizes.extend(cells.rdd.glom().map(len).collect())
+        cells.explain()
+        return make_reports(cells, *arguments)
+
+    monkeypatch.setattr(deliveries, "validation_reports", record_tasks)
+    lines = [("long.csv", 1, "Amount,V1,Class"), *(("long.csv", i, f"{i},1,{int(i % 4 == 0)}") for i in range(2, 4002))]
+    for group in range(row_groups):
+        add_lines(tmp_path, lines[group::row_groups])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    report = validate_card_files(session, str(tmp_path), str(tmp_path / "out"), PROFILE).first()
+    assert report.passed and report.n_rows == sum(sizes) == 4000 and max(sizes) <= 1200
+    assert ("REPARTITION" in capsys.readouterr().out) == shuffled
+
+
 def test_acquired_files_are_rewritten_in_parts_with_headers(spark, csv_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_PART", 4)
     stale = tmp_path / "raw" / "file_name=old.csv"
